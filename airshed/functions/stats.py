@@ -35,28 +35,34 @@ def name_of_greatest(values: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(value == highest, name) for name, value in values.items()])
 
 
-def varies(value: Column | str, over: WindowSpec | None = None, noise: float = 0.0) -> Column:
-    """Aggregate: whether the values differ by more than the share `noise` of their size.
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether the values differ. The computed variance of equal ones need not be 0."""
+    return F.min(value) < F.max(value)
 
-    Extremes decide, since the computed variance of equal values need not be zero.
-    """
-    low, high = aggregate_over(F.min(value), over), aggregate_over(F.max(value), over)
-    return high - low > F.abs(high) * noise
+
+def pair_moments(x: Column | str, y: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate: a struct of all that `correlation_from` needs to know about the complete pairs."""
+    x, y = as_column(x), as_column(y)
+    moments = {"covariance": F.covar_pop(x, y)}
+    for side, value in (("x", F.when(y.isNotNull(), x)), ("y", F.when(x.isNotNull(), y))):
+        moments[f"spread_{side}"] = F.stddev_pop(value)
+        moments[f"low_{side}"] = F.min(value)
+        moments[f"high_{side}"] = F.max(value)
+    return F.struct(*[aggregate_over(value, over).alias(name) for name, value in moments.items()])
 
 
-def pearson(
-    x: Column | str, y: Column | str, over: WindowSpec | None = None, noise: float = 0.0
-) -> Column:
-    """Aggregate: correlation over the rows that have both values; null unless both vary there.
+def correlation_from(moments: Column | str, noise: float = 0.0) -> Column:
+    """Pearson's correlation; null unless each side's extremes differ by over the share `noise`.
 
     The built-in `corr` fails under ANSI mode as soon as one side is constant.
     """
-    x, y = as_column(x), as_column(y)
-    paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    spread_x, spread_y = (aggregate_over(F.stddev_pop(side), over) for side in (paired_x, paired_y))
-    ratio = F.try_divide(aggregate_over(F.covar_pop(x, y), over), spread_x * spread_y)
-    both_vary = varies(paired_x, over, noise) & varies(paired_y, over, noise)
-    return F.when(both_vary, clamp(nan_to_null(ratio), -1.0, 1.0))
+    moments = as_column(moments)
+    ratio = F.try_divide(moments["covariance"], moments["spread_x"] * moments["spread_y"])
+    defined = F.abs(ratio) < 2
+    for side in "xy":
+        high = moments[f"high_{side}"].cast("double")
+        defined &= high - moments[f"low_{side}"] > F.abs(high) * noise
+    return F.when(defined, F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0)))
 
 
 def aggregate_over(aggregate: Column, window: WindowSpec | None) -> Column:

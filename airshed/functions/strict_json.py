@@ -27,19 +27,16 @@ _FITTING_VALUES = {
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
     """Add column `name`: `text` decoded by `schema`, or null if it is no complete JSON object."""
-    first_try, untyped = F.col("_first_try"), F.col("_untyped")
-    flawed = first_try["flawed"].isNotNull()
-    second_try = F.get(_parse_enclosed(text, _with_untyped_leaves(schema))["documents"], 0)
-    whole = ~flawed & first_try["complete"] & (F.size(first_try["documents"]) == 1)
-    document = F.when(whole, F.get(first_try["documents"], 0)).when(
-        untyped.isNotNull(), typed_value(untyped, schema)
-    )
+    parsed = F.col("_parsed")
+    first, flawed = F.get(parsed["documents"], 0), parsed["flawed"].isNotNull()
+    flawless = ~flawed & parsed["complete"] & (F.size(parsed["documents"]) == 1)
+    wrongly_typed = flawed & is_json_object(text)
+    document = F.when(flawless, first).when(wrongly_typed, _last_values(text, first, schema))
     return (
-        rows.withColumn("_first_try", _parse_enclosed(text, schema))
-        .withColumn("_untyped", F.when(flawed & is_json_object(text), second_try))
+        rows.withColumn("_parsed", _parse_enclosed(text, schema))
         # Filters cannot move below a generator, where each would parse the text again.
         .withColumn(name, F.explode(F.array(document)))
-        .drop("_first_try", "_untyped")
+        .drop("_parsed")
     )
 
 
@@ -49,14 +46,10 @@ def is_json_object(text: Column) -> Column:
     return _parse_enclosed(text, no_fields).eqNullSafe(_parse_enclosed(F.lit("{}"), no_fields))
 
 
-def typed_value(value: Column, declared: T.DataType) -> Column:
-    """A variant, or a struct of them, as its declared type; null where the JSON type differs."""
-    if isinstance(declared, T.StructType):
-        return F.struct(*[typed_value(value[f.name], f.dataType).alias(f.name) for f in declared])
-    if declared.typeName() not in _FITTING_VALUES:
-        return value
-    fits = F.schema_of_variant(value).rlike(_FITTING_VALUES[declared.typeName()])
-    return F.when(fits, value.try_cast(declared))
+def typed_value(variant: Column, declared: T.DataType) -> Column:
+    """A variant as a string or number of the declared type; null if its JSON type differs."""
+    fits = F.schema_of_variant(variant).rlike(_FITTING_VALUES[declared.typeName()])
+    return F.when(fits, variant.try_cast(declared))
 
 
 def _parse_enclosed(text: Column, schema: T.StructType) -> Column:
@@ -71,9 +64,27 @@ def _parse_enclosed(text: Column, schema: T.StructType) -> Column:
     return F.from_json(enclosed, envelope, _OPTIONS)
 
 
-def _with_untyped_leaves(declared: T.DataType) -> T.DataType:
-    if isinstance(declared, T.StructType):
-        return T.StructType(
-            [T.StructField(f.name, _with_untyped_leaves(f.dataType)) for f in declared]
-        )
-    return T.VariantType() if declared.typeName() in _FITTING_VALUES else declared
+def _last_values(text: Column, first_reading: Column, schema: T.StructType) -> Column:
+    """Decode again level by level, in types that take any value, and check the types afterwards.
+
+    `first_reading` is null where the text is the content of a JSON string and no real object.
+    """
+
+    def lenient(declared: T.DataType) -> T.DataType:
+        if isinstance(declared, T.StructType):
+            return T.StringType()
+        return declared if isinstance(declared, T.ArrayType) else T.VariantType()
+
+    def checked(level: Column, field: T.StructField) -> Column:
+        value, declared = level[field.name], field.dataType
+        if isinstance(declared, T.StructType):
+            return _last_values(value, first_reading[field.name], declared)
+        return value if isinstance(declared, T.ArrayType) else typed_value(value, declared)
+
+    def fields(level: Column) -> Column:
+        return F.struct(*[checked(level, field).alias(field.name) for field in schema])
+
+    shallow = T.StructType([T.StructField(f.name, lenient(f.dataType)) for f in schema])
+    # As the argument of a lambda, the level is parsed once for all of its fields.
+    decoded = F.transform(F.array(F.from_json(text, shallow)), fields)[0]
+    return F.when(first_reading.isNotNull(), decoded)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.clock import DAY, hour_of_day, period_start
 from airshed.functions.columns import one_row_each
-from airshed.functions.stats import varies
+from airshed.functions.stats import ROUNDING_NOISE, varies
 from airshed.model import POLLUTANTS
 from airshed.operators.totals import placed
 
@@ -33,116 +33,119 @@ def hourly_baselines(readings: DataFrame, min_values: int = 10) -> DataFrame:
 
 def unusual_values(readings: DataFrame, baselines: DataFrame, min_z: float = 3.0) -> DataFrame:
     """The concentrations that lie at least `min_z` deviations above their hourly baseline."""
-    compared = readings.withColumn("hour_of_day", hour_of_day("ts")).join(
-        baselines, ["city", "hour_of_day"]
+    per_pollutant = one_row_each(
+        "pollutant",
+        POLLUTANTS,
+        concentration=F.col,
+        baseline_mean=lambda name: F.col(f"mean_{name}"),
+        deviation=lambda name: F.col(f"deviation_{name}"),
+    )
+    compared = (
+        readings.withColumn("hour_of_day", hour_of_day("ts"))
+        .join(baselines, ["city", "hour_of_day"])
+        .select("message_id", "city", "ts", per_pollutant)
     )
-    return _far_above(compared, "message_id", min_z)
+    return _far_above(compared, min_z).select("message_id", *_FINDING_COLUMNS)
 
 
 def spikes(readings: DataFrame, min_z: float = 4.0, min_values: int = 12) -> DataFrame:
     """The concentrations at least `min_z` deviations above the city's preceding 24 hours.
 
-    Only the seconds whose highest value is a spike are joined back to the readings.
+    Baselines are computed per second, and only the seconds whose highest concentration is a spike
+    are joined back to the readings.
     """
     rows = placed(readings).select("reading_id", "city", "ts", *POLLUTANTS)
-    baselines = _trailing_baselines(_per_second(rows.distinct()), min_values)
-    top_z = F.greatest(*[_z_score(F.col(f"max_{name}"), name) for name in POLLUTANTS])
-    compared = rows.join(baselines.where(top_z >= min_z), ["city", "ts"])
-    return _far_above(compared, "reading_id", min_z).distinct()
+    baselines = _pooled(_trailing_sums(_per_second(rows.distinct())), min_values)
+    spiking = _far_above(baselines, min_z).drop("concentration", "z_score")
+    own_value = F.coalesce(*[F.when(F.col("pollutant") == p, F.col(p)) for p in POLLUTANTS])
+    compared = rows.join(spiking, ["city", "ts"]).withColumn("concentration", own_value)
+    return _far_above(compared, min_z).select("reading_id", *_FINDING_COLUMNS).distinct()
 
 
-def _z_score(value: Column, pollutant: str) -> Column:
-    return F.try_divide(value - F.col(f"mean_{pollutant}"), f"deviation_{pollutant}")
-
-
-def _far_above(compared: DataFrame, id_column: str, min_z: float) -> DataFrame:
-    per_pollutant = one_row_each(
-        "pollutant",
-        POLLUTANTS,
-        concentration=F.col,
-        baseline_mean=lambda name: F.col(f"mean_{name}"),
-        z_score=lambda name: _z_score(F.col(name), name),
-    )
-    findings = compared.select(id_column, "city", "ts", per_pollutant)
-    return findings.where(F.col("z_score") >= min_z).select(id_column, *_FINDING_COLUMNS)
+def _far_above(compared: DataFrame, min_z: float) -> DataFrame:
+    """Add z_score and keep those from `min_z`, even where rounding left an exact tie just below."""
+    z_score = F.try_divide(F.col("concentration") - F.col("baseline_mean"), "deviation")
+    return compared.withColumn("z_score", z_score).where(F.col("z_score") >= min_z - ROUNDING_NOISE)
 
 
 def _per_second(rows: DataFrame) -> DataFrame:
-    """Per city and second, each pollutant's count, maximum, mean and sum of squared deviations."""
-
-    def summary(name: str) -> list[Column]:
-        spread = F.when(varies(name), F.var_pop(name) * F.count(name)).otherwise(0.0)
-        return [
-            F.count(name).alias(f"count_{name}"),
-            F.max(name).alias(f"max_{name}"),
-            F.when(varies(name), F.avg(name)).otherwise(F.max(name)).alias(f"level_{name}"),
-            spread.alias(f"spread_{name}"),
-        ]
-
-    return rows.groupBy("city", "ts").agg(*[part for p in POLLUTANTS for part in summary(p)])
+    """Per city and second, each pollutant's count, maximum, mean and variance."""
+    figures = {"count": F.count, "max": F.max, "mean": F.avg, "variance": F.var_pop}
+    return rows.groupBy("city", "ts").agg(
+        *[of(name).alias(f"{figure}_{name}") for name in POLLUTANTS for figure, of in figures.items()]
+    )
 
 
-def _trailing_baselines(seconds: DataFrame, min_values: int) -> DataFrame:
-    """Mean and deviation of the 24 hours before each second.
+def _trailing_sums(seconds: DataFrame) -> DataFrame:
+    """Per second and pollutant, the sums of the 24 hours before, in two parts.
 
     A sliding frame would add up a whole day again for every row. But those 24 hours are the part
     of today before this time of day, plus the part of yesterday from it on: two running sums, in
-    opposite directions, over one city's two days.
+    opposite directions, over two days of one city.
     """
     today = F.col("days_later") == 0
     two_days = Window.partitionBy("city", "day_start")
     forward = two_days.orderBy("time_of_day")
     backward = two_days.orderBy(F.desc("time_of_day"), F.desc("days_later"))
-    rows = seconds.withColumn("days_later", F.explode(F.lit([0, 1]))).withColumns(
-        {
-            "day_start": period_start("ts", DAY) + F.col("days_later") * DAY,
-            "time_of_day": F.pmod("ts", F.lit(DAY)),
-        }
+    rows = (
+        seconds.withColumn("days_later", F.explode(F.lit([0, 1])))
+        .withColumn("day_start", period_start("ts", DAY) + F.col("days_later") * DAY)
+        .withColumn("time_of_day", F.pmod("ts", F.lit(DAY)))
+    )
+    rows = _with_running_sums(rows, "yesterday", ~today, backward).where(today)
+    rows = _with_running_sums(rows, "today", today, forward)
+    per_pollutant = one_row_each(
+        "pollutant",
+        POLLUTANTS,
+        concentration=lambda name: F.col(f"max_{name}"),
+        yesterday=lambda name: F.col(f"yesterday_{name}"),
+        today=lambda name: F.col(f"today_{name}"),
     )
-    rows = _with_running_moments(rows, "yesterday", ~today, backward).where(today)
-    rows = _with_running_moments(rows, "today", today, forward)
-    baselines = [part for name in POLLUTANTS for part in _pooled_baseline(name, min_values)]
-    return rows.select("city", "ts", *[f"max_{name}" for name in POLLUTANTS], *baselines)
+    return rows.select("city", "ts", per_pollutant)
 
 
-def _with_running_moments(
-    rows: DataFrame, part: str, counted: Column, order: WindowSpec
-) -> DataFrame:
-    """Add count, mean and squared deviations of the earlier `counted` rows, per pollutant.
+def _with_running_sums(rows: DataFrame, part: str, counted: Column, order: WindowSpec) -> DataFrame:
+    """Add, per pollutant, the count, sum and sum of squares of the earlier `counted` rows.
 
-    Sums are taken around the first counted value. That avoids cancellation, and leaves the
-    deviations of equal values exactly zero.
+    Values are measured from the first of them, their origin, so that the squares do not cancel.
     """
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
 
-    def moments(name: str) -> dict[str, Column]:
-        weight = F.when(counted, F.col(f"count_{name}"))
-        offset = F.col(f"level_{name}") - F.col(f"origin_{name}")
-        count, shift = F.sum(weight).over(earlier), F.sum(weight * offset).over(earlier)
-        squares = F.sum(F.col(f"spread_{name}") + weight * offset * offset).over(earlier)
-        return {
-            f"{part}_count_{name}": count,
-            f"{part}_mean_{name}": F.col(f"origin_{name}") + F.try_divide(shift, count),
-            f"{part}_spread_{name}": squares - F.try_divide(shift * shift, count),
-        }
-
-    origins = {
-        f"origin_{name}": F.first(F.when(counted, F.col(f"level_{name}")), True).over(so_far)
-        for name in POLLUTANTS
-    }
-    columns = {column: value for name in POLLUTANTS for column, value in moments(name).items()}
-    return rows.withColumns(origins).withColumns(columns).drop(*origins)
-
-
-def _pooled_baseline(name: str, min_values: int) -> list[Column]:
-    """Merge the two parts by the pairwise formula of Chan, Golub and LeVeque."""
-    (count_a, mean_a, spread_a), (count_b, mean_b, spread_b) = (
-        [F.coalesce(f"{part}_{moment}_{name}", F.lit(0.0)) for moment in ("count", "mean", "spread")]
-        for part in ("yesterday", "today")
-    )
+    def origin(name: str) -> Column:
+        return F.first(F.when(counted, F.col(f"mean_{name}")), ignorenulls=True).over(so_far)
+
+    def sums(name: str) -> Column:
+        weight = F.when(counted, F.col(f"count_{name}").cast("double"))
+        offset = F.col(f"mean_{name}") - F.col(f"origin_{name}")
+        square = F.col(f"variance_{name}") + offset * offset
+        return F.struct(
+            F.col(f"origin_{name}").alias("origin"),
+            F.sum(weight).over(earlier).alias("count"),
+            F.sum(weight * offset).over(earlier).alias("offsets"),
+            F.sum(weight * square).over(earlier).alias("squares"),
+        )
+
+    with_origins = rows.withColumns({f"origin_{name}": origin(name) for name in POLLUTANTS})
+    return with_origins.withColumns({f"{part}_{name}": sums(name) for name in POLLUTANTS})
+
+
+def _pooled(sums: DataFrame, min_values: int) -> DataFrame:
+    """Merge the two parts by the formula of Chan, Golub and LeVeque, and keep usable baselines."""
+
+    def moments(part: Column) -> list[Column]:
+        shift = F.try_divide(part["offsets"], part["count"])
+        figures = (part["count"], part["origin"] + shift, part["squares"] - shift * part["offsets"])
+        return [F.coalesce(figure, F.lit(0.0)) for figure in figures]
+
+    count_a, mean_a, spread_a = moments(F.col("yesterday"))
+    count_b, mean_b, spread_b = moments(F.col("today"))
     count, gap = count_a + count_b, mean_b - mean_a
     share_b = F.try_divide(count_b, count)
-    spread = spread_a + spread_b + gap * gap * count_a * share_b
-    deviation = F.when((count >= min_values) & (spread > 0), F.sqrt(spread / (count - 1)))
-    return [(mean_a + gap * share_b).alias(f"mean_{name}"), deviation.alias(f"deviation_{name}")]
+    variance = F.try_divide(spread_a + spread_b + F.pow(gap, 2) * count_a * share_b, count - 1)
+    return (
+        sums.where(count >= min_values)
+        .withColumns({"baseline_mean": mean_a + gap * share_b, "deviation": F.sqrt(variance)})
+        .where(F.col("deviation") > F.abs("baseline_mean") * ROUNDING_NOISE)
+        .drop("yesterday", "today")
+    )

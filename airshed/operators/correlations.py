@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.clock import HOUR
 from airshed.functions.columns import one_row_each
-from airshed.functions.stats import ROUNDING_NOISE, clamp, pearson
+from airshed.functions.stats import ROUNDING_NOISE, clamp, correlation_from, pair_moments
 from airshed.model import AIR_MEASURES, POLLUTANTS
 from airshed.operators.ordering import in_slices, with_earlier_sums
 from airshed.operators.totals import hourly_means, named
@@ -30,9 +30,10 @@ def pollutant_pairs(readings: DataFrame) -> DataFrame:
             F.get(F.lit(list(firsts)), "pair").alias("pollutant_a"),
             F.get(F.lit(list(seconds)), "pair").alias("pollutant_b"),
             F.regr_count("a", "b").alias("pair_count"),
-            pearson("a", "b").alias("correlation"),
+            pair_moments("a", "b").alias("moments"),
         )
-        .drop("pair")
+        .withColumn("correlation", correlation_from("moments"))
+        .drop("pair", "moments")
     )
 
 
@@ -51,8 +52,10 @@ def lagged_correlations(readings: DataFrame, max_lag_hours: int = 12) -> DataFra
         .groupBy("city", "pollutant", "lag_hours")
         .agg(
             F.count("*").alias("pair_count"),
-            pearson("temperature", "value", noise=ROUNDING_NOISE).alias("correlation"),
+            pair_moments("temperature", "value").alias("moments"),
         )
+        .withColumn("correlation", correlation_from("moments", ROUNDING_NOISE))
+        .drop("moments")
     )
 
 

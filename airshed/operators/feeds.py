@@ -64,7 +64,7 @@ def combined_messages(polls: DataFrame) -> DataFrame:
     """
     head = F.struct("city", F.unix_seconds("weather_fetched_at").alias("timestamp"), "temperature")
     entry = F.when(is_json_object(F.col("air_quality")), F.col("air_quality")).otherwise("null")
-    unclosed = F.rtrim(F.to_json(head, {"ignoreNullFields": "false"}), F.lit("}"))
+    unclosed = F.btrim(F.to_json(head, {"ignoreNullFields": "false"}), F.lit("}"))
     payload = F.concat(unclosed, F.lit(',"air_quality":'), entry, F.lit("}"))
     return polls.where(_succeeded()).select(
         F.col("poll_id").alias("key"), payload.cast("binary").alias("payload")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import one_row_each
-from airshed.functions.stats import name_of_greatest, pearson, toward_zero
+from airshed.functions.stats import correlation_from, name_of_greatest, pair_moments, toward_zero
 from airshed.model import MEASURES, POLLUTANTS, POOR_AQI
 from airshed.operators.totals import named
 
@@ -44,10 +44,11 @@ def city_statistics(readings: DataFrame, *periods: str) -> DataFrame:
             toward_zero(F.max("temperature")).alias("temperature_max"),
             F.min("aqi").alias("aqi_min"),
             F.max("aqi").alias("aqi_max"),
-            pearson("temperature", "aqi").alias("temp_aqi_correlation"),
+            pair_moments("temperature", "aqi").alias("moments"),
             F.count_if(F.col("aqi") >= POOR_AQI).try_cast("int").alias("high_aqi_hours"),
         )
         .withColumn("main_pollutant", main_pollutant())
+        .withColumn("temp_aqi_correlation", correlation_from("moments"))
         .select("city", *periods, *STATISTIC_TYPES)
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import HOUR
-from airshed.functions.stats import ROUNDING_NOISE, aggregate_over, pearson
+from airshed.functions.stats import ROUNDING_NOISE, aggregate_over, correlation_from, pair_moments
 from airshed.model import AIR_MEASURES, LIMITS, MEASURES, WINDOW_HOURS
 from airshed.operators.totals import hourly_totals, means_from_totals, sliding_totals
 
@@ -31,7 +31,8 @@ def window_averages(window_totals: DataFrame) -> DataFrame:
 
 def city_correlations(windows: DataFrame) -> DataFrame:
     """Per city, how its windows' mean temperature correlates with each other mean."""
-    return windows.groupBy("city").agg(F.count("*").alias("window_count"), *_correlations())
+    moments = windows.groupBy("city").agg(F.count("*").alias("window_count"), *_moments())
+    return _as_correlations(moments)
 
 
 def threshold_temperatures(windows: DataFrame, limits: dict[str, float] = LIMITS) -> DataFrame:
@@ -45,16 +46,22 @@ def with_city_insights(windows: DataFrame, limits: dict[str, float] = LIMITS) ->
     Window functions read the input once, where joining two aggregates would read it three times.
     """
     city = Window.partitionBy("city")
-    return windows.select("*", *_correlations(city), *_threshold_temperatures(limits, city))
+    moments = windows.select("*", *_moments(city), *_threshold_temperatures(limits, city))
+    return _as_correlations(moments)
 
 
-def _correlations(over: WindowSpec | None = None) -> list[Column]:
+def _moments(over: WindowSpec | None = None) -> list[Column]:
     return [
-        pearson("avg_temperature", f"avg_{name}", over, ROUNDING_NOISE).alias(column)
+        pair_moments("avg_temperature", f"avg_{name}", over).alias(column)
         for name, column in CORRELATION_COLUMNS.items()
     ]
 
 
+def _as_correlations(moments: DataFrame) -> DataFrame:
+    columns = CORRELATION_COLUMNS.values()
+    return moments.withColumns({name: correlation_from(name, ROUNDING_NOISE) for name in columns})
+
+
 def _threshold_temperatures(
     limits: dict[str, float], over: WindowSpec | None = None
 ) -> list[Column]:

@@ -9,6 +9,7 @@ from airshed.sources.store import Store
 from airshed.sources.topics import FolderTopic, Topic
 from airshed.streaming import all_consumers, archive, monitoring, statistics, windows
 from airshed.streaming.replay import replay_day_by_day
+from airshed.streaming.runner import wait_for
 from airshed.streaming.window_results import LIVE_RESULTS, start_window_results
 
 
@@ -73,8 +74,7 @@ def stream_window_version_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour averages that are final after two hours' allowance for late messages."""
     topic, store = _topic_and_store(spark, data_dir)
-    for query in windows.start_closed_windows(topic, store):
-        query.awaitTermination()
+    wait_for(*windows.start_closed_windows(topic, store))
     return store.read(windows.CLOSED_WINDOWS).drop("window_date")
 
 

@@ -105,4 +105,4 @@ baselines AS (
 SELECT message_id, pollutant, city, ts, concentration, baseline_mean,
     (concentration - baseline_mean) / deviation AS z_score
 FROM (SELECT *, ts // 3600 % 24 AS hour_of_day FROM live)
-JOIN baselines USING (city, pollutant, hour_of_day) WHERE z_score >= 3"""
+JOIN baselines USING (city, pollutant, hour_of_day) WHERE round(z_score, 11) >= 3"""

@@ -63,4 +63,4 @@ FROM (SELECT DISTINCT * FROM concentrations)
 WINDOW w AS (
     PARTITION BY city, pollutant ORDER BY ts RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER w >= 12 AND min(concentration) OVER w < max(concentration) OVER w
-    AND z_score >= 4"""
+    AND round(z_score, 11) >= 4"""

@@ -25,7 +25,8 @@ class JdbcTable:
     """Executors load rows into a staging table in parallel; one transaction then applies them.
 
     Readers therefore never see half a batch, and neither a retried task nor a replayed batch
-    stores a row twice.
+    stores a row twice. The database must compare text exactly, as PostgreSQL does, since names
+    that differ in case or trailing spaces are different cities.
     """
 
     def __init__(self, spark: SparkSession, database: Database, layout: Layout):

@@ -130,10 +130,12 @@ def start_limit_breaches(
     )
 
     def write(changed: DataFrame, batch: str) -> None:
+        key = ["city", "reading_date"]
         with cached(changed):
-            city_dates = changed.select("city", "reading_date")
-            daily = changed.select("city", "reading_date", totals.mean_per_row("pollutant", POLLUTANTS))
-            table.upsert(limits.breaches(daily, rules), scope=city_dates)
+            # State is saved only when the whole batch is read, which a join with no rules skips.
+            if changed.count():
+                daily = changed.select(*key, totals.mean_per_row("pollutant", POLLUTANTS))
+                table.upsert(limits.breaches(daily, rules), scope=changed.select(*key))
 
     return start_stream("limit_breaches", days, write, store, every_seconds, "update")
 

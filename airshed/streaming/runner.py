@@ -42,7 +42,8 @@ def start_stream(
         with _adaptive_execution(spark, store.spark.conf.get(_ADAPTIVE)):
             write(batch, f"{stream_id}-{number}")
 
-    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
+    once = every_seconds is None
+    trigger = {"availableNow": True} if once else {"processingTime": f"{every_seconds} seconds"}
     return (
         rows.writeStream.outputMode(output_mode)
         .foreachBatch(handle)
@@ -72,6 +73,16 @@ def start_consumer(
     return start_stream(name, topic.stream(store.spark), write, store, every_seconds)
 
 
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, or on Ctrl-C, stop the others too."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def quarantine_of(consumer: str) -> Layout:
     """The table of the messages that the consumer of that name skipped."""
     return replace(REJECTED_MESSAGES, name=f"{consumer}_quarantine")
