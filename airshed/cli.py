@@ -17,7 +17,7 @@ from airshed.model import POLL_SECONDS, REFRESH_SECONDS
 from airshed.session import build_session
 from airshed.settings import OPTIONS, Settings
 from airshed.sources.inputs import CITY_STATS
-from airshed.streaming import monitoring, statistics, windows
+from airshed.streaming import monitoring, sessions, statistics, windows
 from airshed.streaming.all_consumers import start_all_consumers
 from airshed.streaming.archive import start_archive, start_deduplication
 from airshed.streaming.producer import start_producer
@@ -169,7 +169,7 @@ def _limit_breaches(given: Settings) -> None:
 @_consumer("sessions")
 def _sessions(given: Settings) -> None:
     """Track periods of uninterrupted reporting, and flag silent cities."""
-    wait_for(monitoring.start_reporting_sessions(given.topic, given.store, given.every_seconds))
+    wait_for(sessions.start_reporting_sessions(given.topic, given.store, given.every_seconds))
 
 
 @_consumer("unusual-values", "readings")

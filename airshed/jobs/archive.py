@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import utc_date, week_start
-from airshed.model import READING_TYPES
+from airshed.model import ARRIVAL_ORDER, READING_KEY, READING_TYPES
 from airshed.operators import archive
+from airshed.operators.dates import dates_in, with_reading_date
 from airshed.operators.messages import encode, usable_readings
 from airshed.operators.ordering import last_per_key
 from airshed.operators.windows import AVERAGE_COLUMNS
 from airshed.session import cached
 from airshed.sources.inputs import READINGS
 from airshed.sources.layout import Layout
-from airshed.sources.parquet_table import dates_in
 from airshed.sources.store import Store
 from airshed.sources.topics import Topic
 
@@ -68,7 +68,7 @@ def load_current_readings(readings: DataFrame, store: Store) -> None:
 def merge_messages(messages: DataFrame, store: Store) -> None:
     """Let the last message per city and time stand, rewriting only the dates that have one."""
     table = store.table(CURRENT_READINGS)
-    standing = last_per_key(usable_readings(messages), archive.READING_KEY, archive.ARRIVAL_ORDER)
+    standing = last_per_key(usable_readings(messages), READING_KEY, ARRIVAL_ORDER)
     with cached(standing):
         dates = dates_in(with_reading_date(standing), "reading_date")
         table.replace(with_reading_date(archive.merge(table.read(dates), standing)), dates)
@@ -87,10 +87,5 @@ def replay_archive(readings: DataFrame, topic: Topic) -> None:
 
 def roll_up_history(readings: DataFrame, store: Store) -> None:
     """Store the summaries of `readings`, which should cover whole weeks, in place of older ones."""
-    summaries = archive.rollup(readings).withColumn("week_date", utc_date(week_start("period_start")))
-    store.table(HISTORY).upsert(summaries)
-
-
-def with_reading_date(readings: DataFrame) -> DataFrame:
-    """Add the UTC date by which tables of readings are divided."""
-    return readings.withColumn("reading_date", utc_date("ts"))
+    week_date = utc_date(week_start("period_start"))
+    store.table(HISTORY).upsert(archive.rollup(readings).withColumn("week_date", week_date))

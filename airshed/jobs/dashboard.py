@@ -21,12 +21,14 @@ CITY_MAP = Layout(
         "row_count": "bigint",
     },
     key=("city",),
+    served=True,
 )
 
 TEMPERATURE_SERIES = Layout(
     "temperature_series",
     {"city": "string", "stat_id": "bigint", "stored_at": "timestamp", "temperature_mean": "double"},
     key=("stat_id",),
+    served=True,
 )
 
 POLLUTANT_PANEL = Layout(
@@ -40,6 +42,7 @@ POLLUTANT_PANEL = Layout(
         "mean_value": "double",
     },
     key=("city", "pollutant"),
+    served=True,
 )
 
 

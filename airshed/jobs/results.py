@@ -5,20 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import utc_date
-from airshed.jobs.archive import with_reading_date
-from airshed.model import READING_TYPES
+from airshed.model import READING_KEY, READING_TYPES, WINDOW_KEY
 from airshed.operators import windows
-from airshed.operators.archive import READING_KEY, on_dates
+from airshed.operators.dates import dates_in, on_dates, with_reading_date, with_window_date
 from airshed.operators.messages import usable_readings
 from airshed.operators.totals import hourly_totals, means_from_totals, sliding_totals
 from airshed.session import cached
 from airshed.sources.layout import Layout
-from airshed.sources.parquet_table import dates_in
 from airshed.sources.store import Store
 
-WINDOW_KEY = ("city", "window_start")
-
 RESULTS = Layout(
     "air_quality_results",
     {
@@ -86,13 +81,9 @@ def apply_messages(readings: DataFrame, messages: DataFrame, store: Store) -> No
         store.table(WINDOW_AVERAGES).upsert(with_window_date(touched))
 
 
-def with_window_date(rows: DataFrame) -> DataFrame:
-    """Add the UTC date by which tables of windows are divided."""
-    return rows.withColumn("window_date", utc_date("window_start"))
-
-
 def _touched_windows(archived: DataFrame, applied: DataFrame, incoming: DataFrame) -> DataFrame:
-    unarchived = applied.join(archived.select(*READING_KEY).distinct(), READING_KEY, "left_anti")
+    counted = archived.select(*READING_KEY).distinct()
+    unarchived = applied.join(counted, list(READING_KEY), "left_anti")
     added = hourly_totals(unarchived).withColumn("message_count", F.col("reading_count"))
     marks = hourly_totals(incoming, measures=()).withColumnRenamed("reading_count", "touches")
     hourly = (

@@ -9,6 +9,11 @@ MEASURES = ("temperature", *AIR_MEASURES)
 MEASURE_TYPES = {"temperature": "double", "aqi": "int", **dict.fromkeys(POLLUTANTS, "double")}
 READING_TYPES = {"city": "string", "ts": "bigint", **MEASURE_TYPES}
 READING_COLUMNS = tuple(READING_TYPES)
+DASHBOARD_VALUES = tuple(f"{name}_mean" for name in ("aqi", "temperature", *POLLUTANTS))
+
+READING_KEY = ("city", "ts")
+WINDOW_KEY = ("city", "window_start")
+ARRIVAL_ORDER = ("received_at", "message_id")
 
 # Mean levels from which air counts as polluted: index points for aqi, else µg/m³.
 LIMITS = {"aqi": 100, "so2": 80, "no2": 70, "pm10": 50, "pm2_5": 25, "o3": 100, "co": 9400}
@@ -27,6 +32,12 @@ WINDOW_HOURS = 24
 POLL_SECONDS = 120
 REFRESH_SECONDS = 60
 
+# A longer silence of a city is an outage.
+OUTAGE_SECONDS = 7200
+
+# A city with more readings than this is never handed to a single task.
+CROWDED_CITY_ROWS = 50_000
+
 # Name, latitude and longitude of the cities on the map when no city list is given.
 DEFAULT_CITIES = (
     ("Rabat", 34.0209, -6.8416),

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.model import POOR_AQI
-from airshed.operators.archive import ARRIVAL_ORDER
+from airshed.model import ARRIVAL_ORDER, POOR_AQI
 from airshed.operators.ordering import POSITION, in_slices, with_earlier_max
 
 
@@ -52,8 +51,8 @@ def alert_turns(timeline: DataFrame) -> DataFrame:
 
 def standing_after(timeline: DataFrame, turns: DataFrame, standing: DataFrame) -> DataFrame:
     """Each city's newest time, and when its open alert was raised, after `turns`."""
-    raised_ts = F.when(F.col("alert") == "raised", F.col("ts"))
-    last_turns = turns.groupBy("city").agg(F.max(F.struct("ts", raised_ts.alias("raised_ts"))).alias("turn"))
+    raised_ts = F.when(F.col("alert") == "raised", F.col("ts")).alias("raised_ts")
+    last_turns = turns.groupBy("city").agg(F.max(F.struct("ts", raised_ts)).alias("turn"))
     open_since = F.when(F.isnull("turn"), F.col("raised_ts")).otherwise(F.col("turn.raised_ts"))
     return (
         timeline.groupBy("city")

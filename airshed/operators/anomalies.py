@@ -1,15 +1,22 @@
 """Readings far above what is normal for their city."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import DAY, hour_of_day, period_start
+from airshed.functions.clock import DAY, WEEK, hour_of_day, period_start
 from airshed.functions.columns import one_row_each
+from airshed.functions.moments import pool_preceding
 from airshed.functions.stats import ROUNDING_NOISE, varies
 from airshed.model import POLLUTANTS
 from airshed.operators.totals import placed
 
 _FINDING_COLUMNS = ("pollutant", "city", "ts", "concentration", "baseline_mean", "z_score")
+_FIGURES_PER_SECOND = {"count": F.count, "mean": F.avg, "variance": F.var_pop, "peak": F.max}
+_SPIKING_SECONDS = (
+    "city string, ts bigint, pollutant string, baseline_mean double, deviation double"
+)
 
 
 def hourly_baselines(readings: DataFrame, min_values: int = 10) -> DataFrame:
@@ -51,12 +58,22 @@ def unusual_values(readings: DataFrame, baselines: DataFrame, min_z: float = 3.0
 def spikes(readings: DataFrame, min_z: float = 4.0, min_values: int = 12) -> DataFrame:
     """The concentrations at least `min_z` deviations above the city's preceding 24 hours.
 
-    Baselines are computed per second, and only the seconds whose highest concentration is a spike
-    are joined back to the readings.
+    A sliding window frame would add up a whole day again for every reading. Instead readings are
+    reduced to one row per second, and a task works through one week of a city with the day before.
+    Only the seconds whose highest concentration is a spike are joined back to the readings.
     """
+
+    def find(key: tuple[pa.Scalar, ...], seconds: pa.Table) -> pa.Table:
+        return _spiking_seconds(seconds, key[1].as_py(), min_z, min_values)
+
     rows = placed(readings).select("reading_id", "city", "ts", *POLLUTANTS)
-    baselines = _pooled(_trailing_sums(_per_second(rows.distinct())), min_values)
-    spiking = _far_above(baselines, min_z).drop("concentration", "z_score")
+    weeks = F.array(period_start("ts", WEEK), period_start(F.col("ts") + DAY, WEEK))
+    spiking = (
+        _per_second(rows.distinct())
+        .withColumn("week_start", F.explode(F.array_distinct(weeks)))
+        .groupBy("city", "week_start")
+        .applyInArrow(find, _SPIKING_SECONDS)
+    )
     own_value = F.coalesce(*[F.when(F.col("pollutant") == p, F.col(p)) for p in POLLUTANTS])
     compared = rows.join(spiking, ["city", "ts"]).withColumn("concentration", own_value)
     return _far_above(compared, min_z).select("reading_id", *_FINDING_COLUMNS).distinct()
@@ -69,83 +86,35 @@ def _far_above(compared: DataFrame, min_z: float) -> DataFrame:
 
 
 def _per_second(rows: DataFrame) -> DataFrame:
-    """Per city and second, each pollutant's count, maximum, mean and variance."""
-    figures = {"count": F.count, "max": F.max, "mean": F.avg, "variance": F.var_pop}
     return rows.groupBy("city", "ts").agg(
-        *[of(name).alias(f"{figure}_{name}") for name in POLLUTANTS for figure, of in figures.items()]
+        *[
+            aggregate(name).alias(f"{figure}_{name}")
+            for figure, aggregate in _FIGURES_PER_SECOND.items()
+            for name in POLLUTANTS
+        ]
     )
 
 
-def _trailing_sums(seconds: DataFrame) -> DataFrame:
-    """Per second and pollutant, the sums of the 24 hours before, in two parts.
-
-    A sliding frame would add up a whole day again for every row. But those 24 hours are the part
-    of today before this time of day, plus the part of yesterday from it on: two running sums, in
-    opposite directions, over two days of one city.
-    """
-    today = F.col("days_later") == 0
-    two_days = Window.partitionBy("city", "day_start")
-    forward = two_days.orderBy("time_of_day")
-    backward = two_days.orderBy(F.desc("time_of_day"), F.desc("days_later"))
-    rows = (
-        seconds.withColumn("days_later", F.explode(F.lit([0, 1])))
-        .withColumn("day_start", period_start("ts", DAY) + F.col("days_later") * DAY)
-        .withColumn("time_of_day", F.pmod("ts", F.lit(DAY)))
+def _spiking_seconds(seconds: pa.Table, start: int, min_z: float, min_values: int) -> pa.Table:
+    """Of one city's seconds from `start` on, those with a spike, and the baseline that it beats."""
+    seconds = seconds.sort_by("ts")
+    ts = seconds["ts"].to_numpy()
+    counts, means, variances, peaks = (
+        np.column_stack([seconds[f"{figure}_{name}"].to_numpy() for name in POLLUTANTS])
+        for figure in _FIGURES_PER_SECOND
     )
-    rows = _with_running_sums(rows, "yesterday", ~today, backward).where(today)
-    rows = _with_running_sums(rows, "today", today, forward)
-    per_pollutant = one_row_each(
-        "pollutant",
-        POLLUTANTS,
-        concentration=lambda name: F.col(f"max_{name}"),
-        yesterday=lambda name: F.col(f"yesterday_{name}"),
-        today=lambda name: F.col(f"today_{name}"),
-    )
-    return rows.select("city", "ts", per_pollutant)
-
-
-def _with_running_sums(rows: DataFrame, part: str, counted: Column, order: WindowSpec) -> DataFrame:
-    """Add, per pollutant, the count, sum and sum of squares of the earlier `counted` rows.
-
-    Values are measured from the first of them, their origin, so that the squares do not cancel.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-
-    def origin(name: str) -> Column:
-        return F.first(F.when(counted, F.col(f"mean_{name}")), ignorenulls=True).over(so_far)
-
-    def sums(name: str) -> Column:
-        weight = F.when(counted, F.col(f"count_{name}").cast("double"))
-        offset = F.col(f"mean_{name}") - F.col(f"origin_{name}")
-        square = F.col(f"variance_{name}") + offset * offset
-        return F.struct(
-            F.col(f"origin_{name}").alias("origin"),
-            F.sum(weight).over(earlier).alias("count"),
-            F.sum(weight * offset).over(earlier).alias("offsets"),
-            F.sum(weight * square).over(earlier).alias("squares"),
-        )
-
-    with_origins = rows.withColumns({f"origin_{name}": origin(name) for name in POLLUTANTS})
-    return with_origins.withColumns({f"{part}_{name}": sums(name) for name in POLLUTANTS})
-
-
-def _pooled(sums: DataFrame, min_values: int) -> DataFrame:
-    """Merge the two parts by the formula of Chan, Golub and LeVeque, and keep usable baselines."""
-
-    def moments(part: Column) -> list[Column]:
-        shift = F.try_divide(part["offsets"], part["count"])
-        figures = (part["count"], part["origin"] + shift, part["squares"] - shift * part["offsets"])
-        return [F.coalesce(figure, F.lit(0.0)) for figure in figures]
-
-    count_a, mean_a, spread_a = moments(F.col("yesterday"))
-    count_b, mean_b, spread_b = moments(F.col("today"))
-    count, gap = count_a + count_b, mean_b - mean_a
-    share_b = F.try_divide(count_b, count)
-    variance = F.try_divide(spread_a + spread_b + F.pow(gap, 2) * count_a * share_b, count - 1)
-    return (
-        sums.where(count >= min_values)
-        .withColumns({"baseline_mean": mean_a + gap * share_b, "deviation": F.sqrt(variance)})
-        .where(F.col("deviation") > F.abs("baseline_mean") * ROUNDING_NOISE)
-        .drop("yesterday", "today")
+    moments = np.where(counts > 0, [counts, means, counts * variances], 0)
+    count, mean, squares = pool_preceding(moments, np.arange(len(ts)) - ts.searchsorted(ts - DAY))
+    deviation = np.sqrt(squares / np.maximum(count - 1, 1))
+    usable = (count >= min_values) & (deviation > np.abs(mean) * ROUNDING_NOISE)
+    beaten = peaks - mean >= (min_z - ROUNDING_NOISE) * deviation
+    rows, columns = np.nonzero(usable & beaten & (ts >= start)[:, None])
+    return pa.table(
+        {
+            "city": seconds["city"].take(rows),
+            "ts": ts[rows],
+            "pollutant": pa.array(POLLUTANTS).take(columns),
+            "baseline_mean": mean[rows, columns],
+            "deviation": deviation[rows, columns],
+        }
     )

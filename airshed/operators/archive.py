@@ -1,27 +1,15 @@
 """Versions and summaries of archived readings."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import DAY, HOUR, date_start, period_start, utc_date, week_start
+from airshed.functions.clock import DAY, HOUR, period_start, week_start
 from airshed.functions.columns import one_row_each
-from airshed.model import MEASURES, READING_COLUMNS
+from airshed.model import ARRIVAL_ORDER, MEASURES, READING_COLUMNS, READING_KEY
 from airshed.operators.totals import means_from_totals, placed, summed, total_types, totals
 
-READING_KEY = ["city", "ts"]
-ARRIVAL_ORDER = ("received_at", "message_id")
-
-
-def on_dates(readings: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The readings of some UTC dates. The range of times lets the scan skip other row groups."""
-    if not dates:
-        return readings.limit(0)
-    first, last = date_start(F.lit(min(dates))), date_start(F.lit(max(dates))) + DAY - 1
-    return readings.where(F.col("ts").between(first, last) & utc_date("ts").isin(list(dates)))
-
 
 def current_versions(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Per city and time, the measures of the version with the highest reading_id."""
@@ -65,7 +53,7 @@ def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
     return (
         stored.select(*READING_KEY, version.alias("old"), "outcome")
-        .join(incoming.select(*READING_KEY, version.alias("new")), READING_KEY, "full")
+        .join(incoming.select(*READING_KEY, version.alias("new")), list(READING_KEY), "full")
         .withColumns({"standing": F.when(applies, new).otherwise(old), "outcome": outcome})
         .select(*READING_KEY, "standing.measures.*", "standing.arrival.*", "outcome")
     )

@@ -2,14 +2,13 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import HOUR
 from airshed.functions.columns import one_row_each
-from airshed.functions.stats import ROUNDING_NOISE, clamp, correlation_from, pair_moments
-from airshed.model import AIR_MEASURES, POLLUTANTS
-from airshed.operators.ordering import in_slices, with_earlier_sums
+from airshed.functions.stats import ROUNDING_NOISE, correlation_from, pair_moments
+from airshed.model import POLLUTANTS
 from airshed.operators.totals import hourly_means, named
 
 
@@ -41,77 +40,21 @@ def lagged_correlations(readings: DataFrame, max_lag_hours: int = 12) -> DataFra
     """Per city, pollutant and lag, how hourly means correlate with the temperature hours before."""
     recent = Window.partitionBy("city").orderBy("hour_start").rangeBetween(-max_lag_hours * HOUR, 0)
     warmth = F.struct(F.col("hour_start").alias("earlier_hour"), "temperature")
+    before = F.collect_list(F.when(F.isnotnull("temperature"), warmth)).over(recent)
     lag_hours = ((F.col("hour_start") - F.col("earlier_hour")) / HOUR).cast("int")
+    per_pollutant = one_row_each(
+        "pollutant", POLLUTANTS, pair_count=lambda name: F.col(f"count_{name}"), moments=F.col
+    )
     return (
         hourly_means(readings, ["temperature", *POLLUTANTS])
-        .withColumn("before", F.collect_list(F.when(F.isnotnull("temperature"), warmth)).over(recent))
+        .withColumn("before", before)
         .select("city", "hour_start", *POLLUTANTS, F.inline("before"))
-        .withColumn("lag_hours", lag_hours)
-        .unpivot(["city", "lag_hours", "temperature"], list(POLLUTANTS), "pollutant", "value")
-        .where(F.isnotnull("value"))
-        .groupBy("city", "pollutant", "lag_hours")
+        .groupBy("city", lag_hours.alias("lag_hours"))
         .agg(
-            F.count("*").alias("pair_count"),
-            pair_moments("temperature", "value").alias("moments"),
+            *[F.count(name).alias(f"count_{name}") for name in POLLUTANTS],
+            *[pair_moments("temperature", name).alias(name) for name in POLLUTANTS],
         )
+        .select("city", "lag_hours", per_pollutant)
         .withColumn("correlation", correlation_from("moments", ROUNDING_NOISE))
-        .drop("moments")
-    )
-
-
-def rank_correlations(readings: DataFrame) -> DataFrame:
-    """Spearman's correlation of temperature with each other measure, per city.
-
-    Readings are never sorted. Ranks come from running counts over distinct values: first of the
-    temperatures, and then of each measure, whose values carry the sums of their temperature ranks.
-    """
-    rows = named(readings).where(F.isnotnull("temperature"))
-    ranked_pairs = one_row_each(
-        "measure",
-        AIR_MEASURES,
-        value=lambda name: F.col(name).cast("double"),
-        rank=lambda name: F.col(f"rank_{name}"),
-    )
-    values = (
-        rows.join(_temperature_ranks(rows), ["city", "temperature"])
-        .select("city", ranked_pairs)
-        .where(F.isnotnull("value"))
-        .groupBy("city", "measure", "value")
-        .agg(
-            F.count("*").alias("ties"),
-            F.sum("rank").alias("rank_sum"),
-            F.sum(F.pow("rank", 2)).alias("rank_squares"),
-            F.min("rank").alias("lowest_rank"),
-        )
-    )
-    sliced = in_slices(values, "city", "measure", "value")
-    ties, count = F.col("ties"), F.sum("ties")
-    value_rank, mean_rank = _mean_rank(F.col("below"), ties), (count + 1) / 2
-
-    def centred(products: Column | str) -> Column:
-        return F.sum(products) / count - F.pow(mean_rank, 2)
-
-    spread = F.sqrt(centred("rank_squares") * centred(ties * F.pow(value_rank, 2)))
-    correlation = F.try_divide(centred(F.col("rank_sum") * value_rank), spread)
-    both_vary = (F.count("*") > 1) & (F.min("lowest_rank") < mean_rank)
-    return (
-        with_earlier_sums(sliced, {"below": ties}, per=["city", "measure"])
-        .groupBy("city", "measure")
-        .agg(
-            count.alias("pair_count"),
-            F.when(both_vary, clamp(correlation, -1.0, 1.0)).alias("rank_correlation"),
-        )
+        .select("city", "pollutant", "lag_hours", "pair_count", "correlation")
     )
-
-
-def _temperature_ranks(rows: DataFrame) -> DataFrame:
-    """Each temperature's rank among the city's readings that have the measure, per measure."""
-    counts = rows.groupBy("city", "temperature").agg(*[F.count(m).alias(m) for m in AIR_MEASURES])
-    below = {f"below_{name}": F.col(name) for name in AIR_MEASURES}
-    ranks = [_mean_rank(F.col(f"below_{m}"), F.col(m)).alias(f"rank_{m}") for m in AIR_MEASURES]
-    sliced = in_slices(counts, "city", "temperature")
-    return with_earlier_sums(sliced, below, per=["city"]).select("city", "temperature", *ranks)
-
-
-def _mean_rank(below: Column, ties: Column) -> Column:
-    return below + (ties + 1) / 2

@@ -6,14 +6,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import DAY, HOUR, hour_of_day, period_start, utc_date
+from airshed.functions.clock import DAY, hour_of_day, period_start, utc_date
 from airshed.functions.columns import one_row_each
-from airshed.model import MEASURES, PLAUSIBLE, POLLUTANTS
-from airshed.operators.archive import current_versions, on_dates
+from airshed.model import MEASURES, OUTAGE_SECONDS, PLAUSIBLE, POLLUTANTS
+from airshed.operators.archive import current_versions
+from airshed.operators.dates import dates_in, on_dates
 from airshed.operators.totals import named, placed, summed
-from airshed.sources.parquet_table import dates_in
-
-OUTAGE_SECONDS = 2 * HOUR
 
 
 def value_report(readings: DataFrame) -> DataFrame:

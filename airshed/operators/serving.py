@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from airshed.functions.clock import HOUR, period_start
 from airshed.functions.columns import one_row_each
 from airshed.functions.stats import nan_to_null
-from airshed.model import POLLUTANTS
+from airshed.model import DASHBOARD_VALUES, POLLUTANTS
 from airshed.operators.ordering import in_slices, last_per_key, with_row_number
 from airshed.operators.statistics import main_pollutant
 from airshed.operators.totals import mean_from_totals, named, totals
-from airshed.sources.inputs import DASHBOARD_VALUES
 
 PANEL_COLUMNS = 3
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import period_start
-from airshed.operators.quality import OUTAGE_SECONDS
+from airshed.model import OUTAGE_SECONDS
 
 
 def reporting_spans(readings: DataFrame, max_gap: int = OUTAGE_SECONDS) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import DAY, HOUR
@@ -35,23 +35,29 @@ def daily_changes(readings: DataFrame) -> DataFrame:
 def filled_hourly_series(readings: DataFrame, max_gap_hours: int = 3) -> DataFrame:
     """Hourly means per city and measure, with short gaps bridged by a straight line."""
     measures = ["temperature", *POLLUTANTS]
-    series = Window.partitionBy("city", "measure").orderBy("hour_start")
-    hours_to_next = ((F.lead("hour_start").over(series) - F.col("hour_start")) / HOUR).cast("int")
-    span, step, mean = F.col("span"), F.col("step"), F.col("mean")
-    last_step = F.when(span <= max_gap_hours + 1, span - 1).otherwise(0)
+    in_time = Window.partitionBy("city").orderBy("hour_start")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+
+    def last_measured(name: str) -> Column:
+        point = F.when(F.isnotnull(name), F.struct("hour_start", F.col(name).alias("mean")))
+        return F.last(point, ignorenulls=True).over(earlier)
+
+    series = one_row_each("measure", measures, mean=F.col, last=lambda name: F.col(f"last_{name}"))
+    span = ((F.col("hour_start") - F.col("last.hour_start")) / HOUR).cast("int")
+    bridged_hours = F.when(span <= max_gap_hours + 1, span - 1).otherwise(0)
+    mean, back = F.col("mean"), F.col("hours_back")
     return (
         hourly_means(readings, measures)
-        .repartition("city")
-        .unpivot(["city", "hour_start"], measures, "measure", "mean")
+        .withColumns({f"last_{name}": last_measured(name) for name in measures})
+        .select("city", "hour_start", series)
         .where(mean.isNotNull())
-        .withColumns({"span": hours_to_next, "rise": F.lead("mean").over(series) - mean})
-        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
+        .withColumn("hours_back", F.explode(F.sequence(F.lit(0), bridged_hours)))
         .select(
             "city",
             "measure",
-            (F.col("hour_start") + step * HOUR).alias("hour_start"),
-            (mean + F.zeroifnull(F.col("rise") * step / span)).alias("hourly_value"),
-            (step > 0).alias("interpolated"),
+            (F.col("hour_start") - back * HOUR).alias("hour_start"),
+            (mean - F.zeroifnull((mean - F.col("last.mean")) * back / span)).alias("hourly_value"),
+            (back > 0).alias("interpolated"),
         )
     )
 

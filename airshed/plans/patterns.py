@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import correlations, patterns, statistics
+from airshed.operators import correlations, patterns, ranks, statistics
 from airshed.sources.inputs import READINGS
 
 
@@ -38,7 +38,7 @@ def lagged_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFr
 
 def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature against each measure by rank, which spikes and wrong units do not sway."""
-    return correlations.rank_correlations(READINGS.load(spark, data_dir))
+    return ranks.rank_correlations(READINGS.load(spark, data_dir))
 
 
 def pollutant_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries that run a consumer until it has caught up with the topic, and give what it stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from airshed.operators.statistics import STATISTIC_TYPES
 from airshed.sources.inputs import CITIES, LIMIT_RULES, READINGS, TOPIC_MESSAGES
 from airshed.sources.store import Store
 from airshed.sources.topics import FolderTopic, Topic
-from airshed.streaming import all_consumers, archive, monitoring, statistics, windows
+from airshed.streaming import all_consumers, archive, monitoring, sessions, statistics, windows
 from airshed.streaming.replay import replay_day_by_day
 from airshed.streaming.runner import wait_for
 from airshed.streaming.window_results import LIVE_RESULTS, start_window_results
@@ -67,7 +69,8 @@ def stream_window_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_version_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of windows that are logged when each date's messages come as one batch."""
     topic, store = _topic_and_store(spark, data_dir)
-    replay_day_by_day(topic.read(spark), lambda days: windows.start_version_log(days, store))
+    start = partial(windows.start_version_log, store=store, every_seconds=0)
+    replay_day_by_day(topic.read(spark), start)
     return store.read(windows.WINDOW_VERSIONS).drop("message_count")
 
 
@@ -103,8 +106,8 @@ def stream_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's periods of uninterrupted reporting, and whether it has fallen silent."""
     topic, store = _topic_and_store(spark, data_dir)
-    monitoring.start_reporting_sessions(topic, store).awaitTermination()
-    return store.read(monitoring.REPORTING_SESSIONS).drop("last_batch")
+    sessions.start_reporting_sessions(topic, store).awaitTermination()
+    return store.read(sessions.REPORTING_SESSIONS).drop("last_batch", "end_date")
 
 
 def stream_unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:

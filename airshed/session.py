@@ -1,7 +1,6 @@
 """The Spark session, and intermediate results that survive the loss of executors."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,11 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airshed.sources.files import Location
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream state grows with the number of cities, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Noting the Python call site of every expression can take longer than a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -42,8 +50,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/airshed-{uuid.uuid4().hex}"
+    """A new, empty folder in the shared folder, which lasts until the application ends."""
+    return Location(spark, shared_folder(spark)).temporary_folder().path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet: joins see the true size and scans prune columns."""
-    path = scratch_path(rows.sparkSession)
+    path = f"{scratch_path(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

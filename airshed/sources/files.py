@@ -61,14 +61,24 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def temporary_folder(self) -> "Location":
+        """A new folder inside this one, which is removed when the application ends."""
+        made = self._new_folder()
+        self._system.deleteOnExit(made._path)
+        return made
+
     @contextmanager
     def work_folder(self) -> Iterator["Location"]:
         """A new folder inside this one. It is removed after the block, unless the block fails."""
-        name = uuid.uuid4().hex
-        yield self / name
+        made = self._new_folder()
+        yield made
         # Files go first, so that no marker outlives the data that it vouches for.
-        made = self / name
         for status in self._system.listStatus(made._path):
             if status.isFile():
                 self._system.delete(status.getPath(), False)
         self._system.delete(made._path, True)
+
+    def _new_folder(self) -> "Location":
+        made = self / f"airshed-{uuid.uuid4().hex}"
+        made.make_folder()
+        return made

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.model import DEFAULT_CITIES, POLLUTANTS, READING_TYPES
+from airshed.model import DASHBOARD_VALUES, DEFAULT_CITIES, READING_TYPES
 from airshed.session import small_frame
 
 
@@ -52,8 +52,6 @@ _RESPONSE_TYPES = {
     "body_text": "string",
 }
 
-DASHBOARD_VALUES = tuple(f"{name}_mean" for name in ("aqi", "temperature", *POLLUTANTS))
-
 READINGS = InputTable("readings", {"reading_id": "bigint", **READING_TYPES})
 TOPIC_MESSAGES = InputTable(
     "topic_messages", {"message_id": "bigint", "received_at": "timestamp", "payload": "binary"}

@@ -43,14 +43,15 @@ class JdbcTable:
             self._execute(f"CREATE UNIQUE INDEX {name}_key ON {name} ({_quoted(self.layout.key)})")
 
     def read(self) -> DataFrame:
-        """All rows, read in parallel over ranges of the first whole-number key column."""
+        """All rows, read in parallel over ranges of a whole-number column, best of the key."""
         reader = self._spark.read.format("jdbc").options(
             url=self._database.url,
             dbtable=self.layout.name,
             fetchsize=10_000,
             **self._database.properties,
         )
-        split = next((c for c in self.layout.key if self.layout.columns[c] == "bigint"), None)
+        columns = self.layout.columns
+        split = next((c for c in (*self.layout.key, *columns) if columns[c] == "bigint"), None)
         if split:
             low, high = self._range_of(split)
             reader = reader.options(
@@ -76,6 +77,11 @@ class JdbcTable:
         delete = f"DELETE FROM {self.layout.name} WHERE {self._key_is_in(self._staging)}"
         self._execute(delete, self._insert())
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the content of the table."""
+        self._load(rows, self._staging, "overwrite")
+        self._execute(f"DELETE FROM {self.layout.name}", self._insert())
+
     def _insert(self) -> str:
         """DISTINCT removes the rows that a task staged again after its executor was lost."""
         columns = _quoted(self.layout.columns)

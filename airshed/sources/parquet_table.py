@@ -7,20 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from airshed.operators.dates import dates_in
 from airshed.session import cached
 from airshed.sources.files import Location, append_parquet
 from airshed.sources.layout import Layout
 
-
-def dates_in(rows: DataFrame, column: str) -> list[date]:
-    """The distinct values of a date column. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
+# A table without dates lies in one partition. Spark swaps a partition only when the new files are
+# complete, whereas it empties an unpartitioned table before it starts to write.
+_SOLE_PARTITION = "part"
 
 
 class ParquetTable:
     """The folder `<root>/<name>`, for one writer at a time and any Parquet reader.
 
-    A table is fed either by `append_batch` alone or by the other writes.
+    A table is fed either by `append_batch` alone or by the other writes. Only a folder that was
+    created as this table is ever written to, and only partition by partition.
     """
 
     def __init__(self, root: Location, layout: Layout):
@@ -29,7 +30,7 @@ class ParquetTable:
         self._folder = root / layout.name
         self._schema_file = root / f"_schemas/{layout.name}"
         self._staging = root / f"_staging/{layout.name}"
-        self._by_date = [layout.date_column] if layout.date_column else []
+        self._partition = layout.date_column or _SOLE_PARTITION
 
     def prepare(self) -> None:
         """Create the table if it is absent, and finish a replacement that was interrupted."""
@@ -50,24 +51,23 @@ class ParquetTable:
         """Whether the table has no files yet."""
         return not self._folder.names()
 
+    def dates(self) -> list[date]:
+        """The dates that have a partition, in order."""
+        return [date.fromisoformat(name.partition("=")[2]) for name in self._folder.names()]
+
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """All rows, or those of `dates`, in which case no other date's files are listed."""
+        paths = [self._folder.path]
+        if dates is not None:
+            present = set(self._partitions_of(dates)) & set(self._folder.names())
+            paths = [f"{self._folder.path}/{name}" for name in sorted(present)]
         reader = self._spark.read.schema(self.layout.ddl).option("basePath", self._folder.path)
-        if dates is None:
-            return reader.parquet(self._folder.path).select(*self.layout.columns)
-        present = sorted(set(self._date_folders(dates)) & set(self._folder.names()))
-        paths = [f"{self._folder.path}/{name}" for name in present]
         return reader.parquet(*paths).select(*self.layout.columns)
 
     def append_batch(self, rows: DataFrame, batch: str) -> None:
-        """Append a micro-batch in folders of its own, which a replay of the batch replaces."""
-        (
-            self.layout.conform(rows)
-            .withColumn("batch", F.lit(batch))
-            .write.partitionBy(*self._by_date, "batch")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._folder.path, mode="overwrite")
-        )
+        """Append a micro-batch in partitions of its own, which a replay of the batch replaces."""
+        labelled = self._with_partition(rows).withColumn("batch", F.lit(batch))
+        self._swap_in(labelled.write.partitionBy(self._partition, "batch"))
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet."""
@@ -89,7 +89,8 @@ class ParquetTable:
             return
         with cached(self.layout.conform(rows)) as rows:
             if scope is None:
-                scope = rows.select(*dict.fromkeys([*self.layout.key, *self._by_date]))
+                identifying = (*self.layout.key, self.layout.date_column)
+                scope = rows.select(*[name for name in rows.columns if name in identifying])
             dates = self._dates_of(scope)
             if dates != []:
                 kept = self.read(dates).join(scope, scope.columns, "left_anti")
@@ -99,12 +100,15 @@ class ParquetTable:
         """Make `rows` the content of the table, or of `dates`. They may derive from the table."""
         if self.is_empty():
             self._append(rows)
-        else:
+        elif dates != []:
             self._rewrite(rows, dates)
 
+    def _append(self, rows: DataFrame) -> None:
+        append_parquet(self._writer(rows), self._folder.path)
+
     def _rewrite(self, rows: DataFrame, dates: Sequence[date] | None) -> None:
         """Stage the new content in full before any old row goes, so that no stop loses rows."""
-        replaced = self._date_folders(dates)
+        replaced = self._folder.names() if dates is None else self._partitions_of(dates)
         with self._staging.work_folder() as staged:
             self._writer(rows).parquet((staged / "rows").path)
             (staged / "ready").write_text(json.dumps(replaced))
@@ -112,31 +116,30 @@ class ParquetTable:
 
     def _publish(self, staged: Location) -> None:
         content = staged / "rows"
-        rows = self._spark.read.schema(self.layout.ddl).parquet(content.path)
-        (
-            rows.write.partitionBy(*self._by_date)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._folder.path, mode="overwrite")
-        )
-        # A dynamic overwrite passes over the dates that have no rows left.
+        rows = self._with_partition(self._spark.read.schema(self.layout.ddl).parquet(content.path))
+        self._swap_in(rows.write.partitionBy(self._partition))
+        # A dynamic overwrite passes over the partitions that have no rows left.
         for name in set(json.loads((staged / "ready").read_text())) - set(content.names()):
-            no_rows = rows.drop(*self._by_date).limit(0)
+            no_rows = rows.drop(self._partition).limit(0)
             no_rows.write.parquet((self._folder / name).path, mode="overwrite")
 
-    def _append(self, rows: DataFrame) -> None:
-        append_parquet(self._writer(rows), self._folder.path)
+    def _swap_in(self, writer: DataFrameWriter) -> None:
+        dynamic = writer.option("partitionOverwriteMode", "dynamic")
+        dynamic.parquet(self._folder.path, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives each date evenly sized files, however many rows it has."""
+        rows = self._with_partition(rows)
+        if self.layout.date_column:
+            rows = rows.hint("rebalance", self._partition)
+        return rows.write.partitionBy(self._partition)
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
         rows = self.layout.conform(rows)
-        if self._by_date:
-            rows = rows.hint("rebalance", *self._by_date)
-        return rows.write.partitionBy(*self._by_date)
+        return rows if self.layout.date_column else rows.withColumn(self._partition, F.lit("all"))
 
     def _dates_of(self, rows: DataFrame) -> list[date] | None:
-        return dates_in(rows, self.layout.date_column) if self._by_date else None
+        return dates_in(rows, self.layout.date_column) if self.layout.date_column else None
 
-    def _date_folders(self, dates: Sequence[date] | None) -> list[str]:
-        if dates is None:
-            return self._folder.names() if self._by_date else []
-        return [f"{self.layout.date_column}={day.isoformat()}" for day in dates]
+    def _partitions_of(self, dates: Sequence[date]) -> list[str]:
+        return [f"{self._partition}={day.isoformat()}" for day in dates]

@@ -5,9 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.jobs.archive import with_reading_date
-from airshed.model import READING_TYPES
-from airshed.operators.archive import ARRIVAL_ORDER, READING_KEY
+from airshed.model import ARRIVAL_ORDER, READING_KEY, READING_TYPES
+from airshed.operators.dates import with_reading_date
 from airshed.operators.ordering import first_per_key
 from airshed.sources.layout import Layout
 from airshed.sources.store import Store
@@ -21,7 +20,7 @@ RAW_READINGS = Layout(
     date_column="reading_date",
 )
 
-CLEAN_READINGS = replace(RAW_READINGS, name="clean_readings", key=tuple(READING_KEY))
+CLEAN_READINGS = replace(RAW_READINGS, name="clean_readings", key=READING_KEY)
 
 
 def start_archive(topic: Topic, store: Store, every_seconds: int | None = None) -> StreamingQuery:

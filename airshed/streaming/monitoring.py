@@ -1,19 +1,19 @@
-"""Consumers that watch the network: alerts, broken limits, unusual values and silent cities."""
+"""Consumers that watch the network: alerts, broken limits and unusual values."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.clock import utc_date
-from airshed.jobs.archive import with_reading_date
 from airshed.model import POLLUTANTS
-from airshed.operators import alerts, anomalies, limits, sessions, totals
+from airshed.operators import alerts, anomalies, limits, totals
+from airshed.operators.dates import with_reading_date
 from airshed.operators.messages import usable_readings
 from airshed.session import cached
 from airshed.sources.layout import Layout
 from airshed.sources.store import Store
 from airshed.sources.topics import Topic
-from airshed.streaming.runner import start_stream
+from airshed.streaming.runner import start_stream, with_event_time
 
 ALERTS = Layout(
     "alerts",
@@ -74,19 +74,6 @@ UNUSUAL_VALUES = Layout(
     served=True,
 )
 
-REPORTING_SESSIONS = Layout(
-    "reporting_sessions",
-    {
-        "city": "string",
-        "first_ts": "bigint",
-        "last_ts": "bigint",
-        "message_count": "bigint",
-        "session_state": "string",
-        "last_batch": "string",
-    },
-    key=("city", "first_ts"),
-)
-
 
 def start_alerts(topic: Topic, store: Store, every_seconds: int | None = None) -> StreamingQuery:
     """Log an alert when a city's air turns poor, and another when it recovers.
@@ -120,11 +107,9 @@ def start_limit_breaches(
     """
     table = store.table(LIMIT_BREACHES)
     readings = usable_readings(topic.stream(store.spark))
-    timed = readings.withColumn("event_time", F.timestamp_seconds("ts"))
-    if late_seconds is not None:
-        timed = timed.withWatermark("event_time", f"{late_seconds} seconds")
     days = (
-        timed.groupBy("city", F.window("event_time", "24 hours"))
+        with_event_time(readings, late_seconds)
+        .groupBy("city", F.window("event_time", "24 hours"))
         .agg(*totals.totals(POLLUTANTS))
         .withColumn("reading_date", utc_date(F.unix_seconds("window.start")))
     )
@@ -156,28 +141,3 @@ def start_unusual_values(
         table.append_batch(flagged, batch)
 
     return start_stream("unusual_values", topic.stream(store.spark), write, store, every_seconds)
-
-
-def start_reporting_sessions(
-    topic: Topic, store: Store, every_seconds: int | None = None
-) -> StreamingQuery:
-    """Keep each city's periods of uninterrupted reporting, and flag cities that fell silent.
-
-    Spark's session windows are only handed out once closed, or all at once. Here the table is the
-    state: a batch's spans are merged into it, so a late message can still join two sessions.
-    """
-    table = store.table(REPORTING_SESSIONS)
-
-    def write(messages: DataFrame, batch: str) -> None:
-        stored = table.read()
-        replayed = stored.where(F.col("last_batch") == batch)
-        spans = sessions.reporting_spans(usable_readings(messages))
-        spans = spans.join(replayed, "city", "left_anti").unionByName(stored.select(*spans.columns))
-        with cached(sessions.join_spans(spans)) as joined:
-            newest_ts = joined.agg(F.max("last_ts")).first()[0]
-            if newest_ts is not None:
-                current = sessions.with_session_state(joined, newest_ts)
-                table.replace(current.withColumn("last_batch", F.lit(batch)))
-
-    messages = topic.stream(store.spark)
-    return start_stream("reporting_sessions", messages, write, store, every_seconds)

@@ -13,20 +13,20 @@ from airshed.sources.topics import FolderTopic, Topic
 
 
 def replay_day_by_day(messages: DataFrame, start: Callable[[Topic], StreamingQuery]) -> None:
-    """Give a consumer exactly one batch per UTC date of arrival, in date order.
+    """Give a consumer exactly one batch per UTC date of arrival, in date order, and then stop it.
 
-    `start` must start the consumer so that it stops when it has caught up. A date is released to
-    it as a whole folder, so the date can be as many files as it needs.
+    `start` must start the consumer so that it keeps running. A date is released to it by renaming
+    a whole folder, so the date can be as many files as it needs.
     """
     work = Location(messages.sparkSession, scratch_path(messages.sparkSession))
     held, released = work / "held", work / "released"
     dated = messages.withColumn("arrival", utc_date(F.unix_seconds("received_at")))
     dated.write.partitionBy("arrival").parquet(held.path)
     released.make_folder()
-    topic = FolderTopic(released.path)
-    days = held.names()
-    for day in days:
-        (held / day).move_to(released / day)
-        start(topic).awaitTermination()
-    if not days:
-        start(topic).awaitTermination()
+    consumer = start(FolderTopic(released.path))
+    try:
+        for day in held.names():
+            (held / day).move_to(released / day)
+            consumer.processAllAvailable()
+    finally:
+        consumer.stop()

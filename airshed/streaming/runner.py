@@ -73,6 +73,14 @@ def start_consumer(
     return start_stream(name, topic.stream(store.spark), write, store, every_seconds)
 
 
+def with_event_time(readings: DataFrame, late_seconds: int | None) -> DataFrame:
+    """Add event_time, the time of the poll, with a watermark unless `late_seconds` is None."""
+    timed = readings.withColumn("event_time", F.timestamp_seconds("ts"))
+    if late_seconds is None:
+        return timed
+    return timed.withWatermark("event_time", f"{late_seconds} seconds")
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, or on Ctrl-C, stop the others too."""
     try:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.clock import utc_date
-from airshed.model import READING_TYPES
-from airshed.operators.archive import ARRIVAL_ORDER
+from airshed.model import ARRIVAL_ORDER, READING_TYPES
 from airshed.operators.messages import usable_readings
 from airshed.operators.ordering import last_per_key
 from airshed.operators.serving import with_coordinates

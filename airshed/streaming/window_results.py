@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.jobs.results import RESULTS, WINDOW_KEY, with_window_date
-from airshed.model import LIMITS
+from airshed.jobs.results import RESULTS
+from airshed.model import LIMITS, WINDOW_KEY
 from airshed.operators import totals, windows
+from airshed.operators.dates import dates_in, with_window_date
 from airshed.session import cached
 from airshed.sources.layout import Layout
-from airshed.sources.parquet_table import dates_in
 from airshed.sources.store import Store
 from airshed.sources.topics import Topic
 from airshed.streaming.runner import BatchWriter, start_consumer
@@ -51,25 +51,27 @@ def start_window_results(
 def window_writer(store: Store) -> BatchWriter:
     """Adds readings to `LIVE_WINDOWS`. A window notes its last batch, so a replay passes it by."""
     table = store.table(LIVE_WINDOWS)
-    key = [*WINDOW_KEY, "window_date"]
 
     def stamped(window_totals: DataFrame, batch: str) -> DataFrame:
-        return window_totals.select("*", *totals.means_from_totals(), F.lit(batch).alias("last_batch"))
+        last_batch = F.lit(batch).alias("last_batch")
+        return window_totals.select("*", *totals.means_from_totals(), last_batch)
 
     def write(readings: DataFrame, batch: str) -> None:
         additions = with_window_date(totals.sliding_totals(totals.hourly_totals(readings)))
         if table.is_empty():
-            table.upsert(stamped(additions, batch))
+            table.replace(stamped(additions, batch))
             return
         with cached(additions):
-            stored = table.read(dates_in(additions, "window_date")).join(additions, key, "left_semi")
-            replayed = F.bool_or(F.col("last_batch").eqNullSafe(batch)).alias("replayed")
+            dates = dates_in(additions, "window_date")
+            stored = table.read(dates)
+            done = stored.where(F.col("last_batch") == batch)
             merged = (
-                stored.unionByName(additions, allowMissingColumns=True)
-                .groupBy(*key)
-                .agg(*totals.summed(totals.total_types()), replayed)
+                additions.join(done, list(WINDOW_KEY), "left_anti")
+                .unionByName(stored.select(*additions.columns))
+                .groupBy(*WINDOW_KEY, "window_date")
+                .agg(*totals.summed(totals.total_types()))
             )
-            table.upsert(stamped(merged.where(~F.col("replayed")), batch))
+            table.replace(stamped(merged, batch), dates)
 
     return write
 
@@ -79,7 +81,8 @@ def results_writer(store: Store, limits: dict[str, float] = LIMITS) -> BatchWrit
     table = store.table(LIVE_RESULTS)
 
     def write(readings: DataFrame, batch: str) -> None:
-        changed = store.read(LIVE_WINDOWS).join(readings.select("city").distinct(), "city")
+        cities = readings.select("city").distinct()
+        changed = store.read(LIVE_WINDOWS).join(cities, "city", "left_semi")
         table.upsert(windows.with_city_insights(windows.window_averages(changed), limits))
 
     return write

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.clock import HOUR, utc_date
-from airshed.jobs.results import WINDOW_KEY, with_window_date
-from airshed.model import LIMITS, READING_TYPES, WINDOW_HOURS
+from airshed.model import LIMITS, READING_TYPES, WINDOW_HOURS, WINDOW_KEY
 from airshed.operators import totals, windows
+from airshed.operators.dates import with_window_date
 from airshed.operators.messages import usable_readings
 from airshed.operators.ordering import last_per_key
 from airshed.sources.layout import Layout
 from airshed.sources.store import Store
 from airshed.sources.topics import Topic
-from airshed.streaming.runner import start_stream
+from airshed.streaming.runner import start_stream, with_event_time
 
 ON_TIME_SECONDS = 2 * HOUR
 
@@ -100,11 +100,9 @@ def window_updates(readings: DataFrame, late_seconds: int | None) -> DataFrame:
     By default every message counts and state is kept for good. With `late_seconds`, a window's
     state is dropped that long after its end, and later messages for it are ignored.
     """
-    timed = readings.withColumn("event_time", F.timestamp_seconds("ts"))
-    if late_seconds is not None:
-        timed = timed.withWatermark("event_time", f"{late_seconds} seconds")
     return (
-        timed.groupBy("city", _sliding("event_time"))
+        with_event_time(readings, late_seconds)
+        .groupBy("city", _sliding("event_time"))
         .agg(
             utc_date(F.unix_seconds(F.max("received_at"))).alias("batch_date"),
             F.count("*").alias("message_count"),
@@ -131,9 +129,7 @@ def start_closed_windows(
     readings = usable_readings(topic.stream(store.spark))
     on_time = (F.unix_seconds("received_at") - F.col("ts")).between(0, late_seconds)
     closed = (
-        readings.where(on_time)
-        .withColumn("event_time", F.timestamp_seconds("ts"))
-        .withWatermark("event_time", f"{late_seconds} seconds")
+        with_event_time(readings.where(on_time), late_seconds)
         .groupBy("city", F.window("event_time", "1 hour"))
         .agg(*totals.totals())
         .groupBy("city", _sliding("window"))

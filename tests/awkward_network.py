@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from airshed.model import LIMITS, MEASURES, POLLUTANTS
+from airshed.model import DASHBOARD_VALUES, LIMITS, MEASURES, POLLUTANTS
 from airshed.sources import inputs
 from tests.rows import START, air_quality, arrow_table, moment, payload, response
 
@@ -128,7 +128,7 @@ def _statistics(chance: random.Random) -> list[dict]:
         stored_at = None if chance.random() < 0.3 else moment(at)
         values = {
             name: chance.choice([-1.5, 0.0, 2.0, 2.0, 7.25, None, float("nan")])
-            for name in inputs.DASHBOARD_VALUES
+            for name in DASHBOARD_VALUES
         }
         city = chance.choice(NAMES)
         rows.append({"stat_id": stat_id, "city": city, "stored_at": stored_at, **values})

@@ -5,7 +5,7 @@ import pytest
 from airshed.functions.clock import HOUR
 from airshed.sources import inputs
 from airshed.sources.topics import FolderTopic
-from airshed.streaming import archive, monitoring, statistics, windows
+from airshed.streaming import archive, monitoring, sessions, statistics, windows
 from airshed.streaming.producer import LIVE_FAILED_POLLS, start_producer
 from airshed.streaming.runner import wait_for
 from tests.rows import START, arrow_table, frame, land, message, response, tuples
@@ -83,8 +83,8 @@ def test_later_message_withdraws_the_only_breach_of_a_date(spark, topic, store,
 def test_late_message_joins_two_sessions(topic, store, send):
     def sessions_after(*messages):
         send(*messages)
-        wait_for(monitoring.start_reporting_sessions(topic, store))
-        stored = store.read(monitoring.REPORTING_SESSIONS)
+        wait_for(sessions.start_reporting_sessions(topic, store))
+        stored = store.read(sessions.REPORTING_SESSIONS)
         return tuples(stored, "city", "message_count", "session_state")
 
     apart = sessions_after(message(1, "A", START), message(2, "A", START + 4 * HOUR))

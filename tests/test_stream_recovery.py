@@ -14,7 +14,7 @@ from airshed.plans import feeds_sql, messages_sql, streams_sql
 from airshed.sources import inputs
 from airshed.sources.store import Store
 from airshed.sources.topics import FolderTopic
-from airshed.streaming import all_consumers, archive, monitoring, statistics, windows
+from airshed.streaming import all_consumers, archive, monitoring, sessions, statistics, windows
 from airshed.streaming.producer import start_producer
 from airshed.streaming.runner import quarantine_of, wait_for
 from airshed.streaming.window_results import LIVE_RESULTS, start_window_results
@@ -110,8 +110,8 @@ CONSUMERS = {
         streams_sql.STREAM_LIMIT_BREACHES,
     ),
     "reporting_sessions": Consumer(
-        plain(monitoring.start_reporting_sessions),
-        table(monitoring.REPORTING_SESSIONS),
+        plain(sessions.start_reporting_sessions),
+        table(sessions.REPORTING_SESSIONS),
         streams_sql.STREAM_REPORTING_SESSIONS,
     ),
     "unusual_values": Consumer(
