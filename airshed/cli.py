@@ -12,7 +12,7 @@ from importlib import import_module
 from pyspark.sql import SparkSession
 
 from airshed import plans
-from airshed.jobs import archive, dashboard, end_to_end, producer, quarantine, results
+from airshed.jobs import archive, dashboard, end_to_end, models, producer, quarantine, results
 from airshed.model import POLL_SECONDS, REFRESH_SECONDS
 from airshed.session import build_session
 from airshed.settings import OPTIONS, Settings
@@ -254,6 +254,24 @@ def _rollup(given: Settings) -> None:
     archive.roll_up_history(given.readings(), given.store)
 
 
+@_command("forecast", "readings", "store")
+def _forecast(given: Settings) -> None:
+    """Learn to forecast fine particles six hours ahead, and score it on the last days."""
+    models.forecast_particles(given.readings(), given.store)
+
+
+@_command("risk", "readings", "store")
+def _risk(given: Settings) -> None:
+    """Learn the chance of a day over the fine-particle limit, and score it on the last days."""
+    models.estimate_risks(given.readings(), given.store)
+
+
+@_command("impute", "readings", "store")
+def _impute(given: Settings) -> None:
+    """Learn the index level from concentrations, and supply it where it is missing."""
+    models.impute_levels(given.readings(), given.store)
+
+
 @_command("query", "query")
 def _query(given: Settings) -> None:
     """Run one of the ready-made queries over a folder of input tables."""

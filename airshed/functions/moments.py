@@ -1,32 +1,43 @@
-"""Pooling the moments of groups of values inside a task.
+"""Means and variances over trailing windows, for use inside a task.
 
-Moments are arrays whose first axis holds count, mean and the sum of squared deviations, and whose
-second axis runs over rows. They are only ever pooled, never subtracted, so a huge value leaves no
-trace in the windows that no longer hold it.
+Moments are arrays whose first axis holds count, mean and the sum of squared deviations, whose
+second axis runs over rows, and whose third runs over measures. They are only ever pooled, never
+subtracted, so a huge value leaves no trace in the windows that no longer hold it.
 """
 
 import numpy as np
 
 
-def pool(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def trailing_moments(times: np.ndarray, moments: np.ndarray, length: int) -> np.ndarray:
+    """For each row, the moments from `length` before its time up to that time, which is excluded.
+
+    `times` must be sorted. They are cut into periods of `length`, so that every window is the end
+    of one period followed by the start of the next, and one pass each way serves all windows.
+    """
+    period_start = times.searchsorted(times - times % length)
+    window_start, window_end = times.searchsorted(times - length), times.searchsorted(times)
+    periods = np.split(moments, np.unique(period_start)[1:], axis=1)
+    up_to_row = np.hstack([_running(period) for period in periods])
+    from_row_on = np.hstack([_running(period[:, ::-1])[:, ::-1] for period in periods])
+    return _pool(
+        np.where((window_start < period_start)[:, None], from_row_on[:, window_start], 0),
+        np.where((period_start < window_end)[:, None], up_to_row[:, window_end - 1], 0),
+    )
+
+
+def _running(moments: np.ndarray) -> np.ndarray:
+    """Each row pooled with all before it. Measuring from the first value keeps rounding small."""
+    counts, means, squares = moments
+    origin = means[(counts > 0).argmax(axis=0), np.arange(counts.shape[1])]
+    gaps = means - origin
+    count, total, raw_squares = np.cumsum([counts, counts * gaps, squares + counts * gaps**2], 1)
+    shift = total / np.maximum(count, 1)
+    return np.array([count, (origin + shift) * (count > 0), raw_squares - total * shift])
+
+
+def _pool(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The moments of two groups together, by the formula of Chan, Golub and LeVeque."""
     (count_a, mean_a, squares_a), (count_b, mean_b, squares_b) = a, b
     count, gap = count_a + count_b, mean_b - mean_a
     shift = gap * (count_b / np.maximum(count, 1))
     return np.array([count, mean_a + shift, squares_a + squares_b + count_a * shift * gap])
-
-
-def pool_preceding(moments: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each row, the pooled moments of the `sizes` rows before it.
-
-    A window is put together from blocks of 1, 2, 4, ... rows, one for each bit of its size.
-    """
-    pooled, starts = np.zeros_like(moments), np.arange(len(sizes))
-    blocks, length = moments, 1
-    while length <= sizes.max():
-        rows = np.flatnonzero(sizes & length)
-        starts[rows] -= length
-        pooled[:, rows] = pool(pooled[:, rows], blocks[:, starts[rows]])
-        blocks = pool(blocks[:, :-length], blocks[:, length:])
-        length *= 2
-    return pooled

@@ -40,29 +40,31 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def pair_moments(x: Column | str, y: Column | str, over: WindowSpec | None = None) -> Column:
-    """Aggregate: a struct of all that `correlation_from` needs to know about the complete pairs."""
-    x, y = as_column(x), as_column(y)
-    moments = {"covariance": F.covar_pop(x, y)}
-    for side, value in (("x", F.when(y.isNotNull(), x)), ("y", F.when(x.isNotNull(), y))):
-        moments[f"spread_{side}"] = F.stddev_pop(value)
-        moments[f"low_{side}"] = F.min(value)
-        moments[f"high_{side}"] = F.max(value)
-    return F.struct(*[aggregate_over(value, over).alias(name) for name, value in moments.items()])
+def pair_moments(x: str, y: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate: all that `correlation_from` needs to know about the rows that have both columns.
+
+    xx, yy and xy add up products of deviations from the means. Each side's noise is how large its
+    sum of squares can get from rounding alone.
+    """
+    moments = {
+        "xy": f"regr_sxy({y}, {x})",
+        "xx": f"regr_sxx({y}, {x})",
+        "yy": f"regr_syy({y}, {x})",
+        "x_noise": f"sum(if({y} IS NULL, NULL, {ROUNDING_NOISE**2} * {x} * {x}))",
+        "y_noise": f"sum(if({x} IS NULL, NULL, {ROUNDING_NOISE**2} * {y} * {y}))",
+    }
+    return F.struct(*[aggregate_over(F.expr(sql), over).alias(n) for n, sql in moments.items()])
 
 
-def correlation_from(moments: Column | str, noise: float = 0.0) -> Column:
-    """Pearson's correlation; null unless each side's extremes differ by over the share `noise`.
+def correlation_from(moments: str) -> Column:
+    """Pearson's correlation from a column of `pair_moments`; null unless both sides vary.
 
-    The built-in `corr` fails under ANSI mode as soon as one side is constant.
+    The built-in `corr` fails under ANSI mode as soon as one side is constant, and it takes the
+    rounding errors of a constant side for variation.
     """
-    moments = as_column(moments)
-    ratio = F.try_divide(moments["covariance"], moments["spread_x"] * moments["spread_y"])
-    defined = F.abs(ratio) < 2
-    for side in "xy":
-        high = moments[f"high_{side}"].cast("double")
-        defined &= high - moments[f"low_{side}"] > F.abs(high) * noise
-    return F.when(defined, F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0)))
+    xy, xx, yy = (f"{moments}.{name}" for name in ("xy", "xx", "yy"))
+    both_vary = f"{xx} > {moments}.x_noise AND {yy} > {moments}.y_noise"
+    return F.expr(f"if({both_vary}, greatest(-1, least(1, {xy} * pow({xx} * {yy}, -0.5))), NULL)")
 
 
 def aggregate_over(aggregate: Column, window: WindowSpec | None) -> Column:

@@ -25,6 +25,11 @@ _FITTING_VALUES = {
 }
 
 
+def numbers(*names: str) -> T.StructType:
+    """The schema of an object whose fields are all numbers."""
+    return T.StructType([T.StructField(name, T.DoubleType()) for name in names])
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
     """Add column `name`: `text` decoded by `schema`, or null if it is no complete JSON object."""
     parsed = F.col("_parsed")

@@ -1,6 +1,6 @@
 """The producer: from landed feed responses to one message per successful poll."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import utc_date
@@ -37,8 +37,8 @@ def publish_polls(air: DataFrame, weather: DataFrame, topic: Topic, store: Store
     """
     with cached(feeds.pair_polls(air, weather)) as polls:
         topic.publish_new(feeds.combined_messages(polls))
-        dates = F.array_compact(F.array(*_response_dates()))
-        judged = polls.select(*feeds.POLL_KEY, F.explode(F.array_distinct(dates)).alias("poll_date"))
+        dates = F.array_distinct(F.array_compact(F.array(*_response_dates())))
+        judged = polls.select(*feeds.POLL_KEY, F.explode(dates).alias("poll_date"))
         store.table(FAILED_POLLS).upsert(failure_log(polls), scope=judged)
 
 
@@ -47,5 +47,5 @@ def failure_log(polls: DataFrame) -> DataFrame:
     return feeds.failed_polls(polls).withColumn("poll_date", F.coalesce(*_response_dates()))
 
 
-def _response_dates() -> list:
+def _response_dates() -> list[Column]:
     return [utc_date(F.unix_seconds(f"{feed}_fetched_at")) for feed in ("air", "weather")]

@@ -61,7 +61,8 @@ def level_shifts(
 def _hourly_anomalies(readings: DataFrame) -> DataFrame:
     """How far the logarithms of the pollutants, and the temperature, are from the daily cycle."""
     logs = [F.avg(F.ln(name)).alias(name) for name in EMITTED]
-    believable = F.when(F.col("temperature").between(*PLAUSIBLE["temperature"]), F.col("temperature"))
+    temperature = F.col("temperature")
+    believable = F.when(temperature.between(*PLAUSIBLE["temperature"]), temperature)
     same_hour = Window.partitionBy("city", hour_of_day("hour_start"))
     off_cycle = {name: F.col(name) - F.avg(name).over(same_hour) for name in (*EMITTED, "warmth")}
     anomaly = F.try_divide(
@@ -90,7 +91,8 @@ def _apart_from_peers(days: DataFrame) -> DataFrame:
     return (
         days.join(regional, ["city", "day_start"], "left")
         .fillna(0.0, "regional")
-        .select("city", "day_start", "regional", (F.col("anomaly") - F.col("regional")).alias("local"))
+        .withColumn("local", F.col("anomaly") - F.col("regional"))
+        .select("city", "day_start", "regional", "local")
     )
 
 
@@ -100,8 +102,8 @@ def _weather_sketches(days: DataFrame) -> DataFrame:
     A shift alters only one of those changes. Days are folded into a fixed number of slots with
     random signs, which keeps distances about the same for an archive of any length.
     """
-    city = Window.partitionBy("city")
-    change = F.col("anomaly") - F.avg("anomaly").over(city.orderBy("day_start").rangeBetween(-DAY, -DAY))
+    day_before = Window.partitionBy("city").orderBy("day_start").rangeBetween(-DAY, -DAY)
+    change = F.col("anomaly") - F.avg("anomaly").over(day_before)
     sign = F.pmod(F.xxhash64("day_start"), F.lit(2)) * 2 - 1
     slot = F.pmod((F.col("day_start") / DAY).cast("int"), F.lit(_SKETCH_SIZE))
 

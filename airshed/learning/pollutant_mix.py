@@ -37,7 +37,7 @@ def city_clusters(readings: DataFrame, count: int = 4, min_readings: int = 24) -
     gaps = [F.col("point")[axis] - own_centre[axis] for axis in range(len(POLLUTANTS))]
     return (
         grouped.withColumn("groups", in_order.scalar())
-        .withColumn("cluster_id", (F.array_position("groups.group", F.col("group")) - 1).cast("int"))
+        .withColumn("cluster_id", F.array_position("groups.group", F.col("group")).cast("int") - 1)
         .withColumn("distance", F.sqrt(sum(gap * gap for gap in gaps)))
         .select("city", "reading_count", "cluster_id", "distance")
     )
@@ -46,7 +46,7 @@ def city_clusters(readings: DataFrame, count: int = 4, min_readings: int = 24) -
 def principal_components(readings: DataFrame, count: int = 3) -> DataFrame:
     """The leading eigenvectors of the pollutants' correlation matrix, over complete readings.
 
-    One pass reduces the archive to the six-by-six matrix. There are none if a pollutant is constant.
+    One pass reduces the archive to the six-by-six matrix. A constant pollutant gives no rows.
     """
     size = len(POLLUTANTS)
     pairs = combinations_with_replacement(POLLUTANTS, 2)

@@ -23,7 +23,7 @@ _TILE_SIZE = 512
 
 
 def similar_cities(readings: DataFrame, pollutant: str = "no2", count: int = 5) -> DataFrame:
-    """For each city measured at all 24 hours of the day, those with the most similar daily cycle."""
+    """For each city measured at every hour of the day, those with the most similar daily cycle."""
     cycle = F.sort_array(F.collect_list(F.struct("hour_of_day", "mean")))["mean"]
     profiles = (
         placed(readings)
@@ -104,7 +104,11 @@ def _tiles(rows: DataFrame, name: str) -> DataFrame:
         rows.join(F.broadcast(tile_counts), "cell")
         .groupBy("cell", F.pmod(F.xxhash64("city"), "tiles").alias("tile"))
         .agg(F.sort_array(F.collect_list(F.struct("city", "vector"))).alias(name))
-        .select("cell", F.col(f"{name}.city").alias(name), F.flatten(f"{name}.vector").alias(f"{name}_vectors"))
+        .select(
+            "cell",
+            F.col(f"{name}.city").alias(name),
+            F.flatten(f"{name}.vector").alias(f"{name}_vectors"),
+        )
     )
 
 

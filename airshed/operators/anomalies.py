@@ -1,21 +1,26 @@
 """Readings far above what is normal for their city."""
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import DAY, WEEK, hour_of_day, period_start
+from airshed.functions.clock import DAY, hour_of_day, period_start
 from airshed.functions.columns import one_row_each
-from airshed.functions.moments import pool_preceding
+from airshed.functions.moments import trailing_moments
 from airshed.functions.stats import ROUNDING_NOISE, varies
-from airshed.model import POLLUTANTS
+from airshed.model import CROWDED_CITY_ROWS, POLLUTANTS
+from airshed.operators.partitioning import split_off_crowded, spread_by
 from airshed.operators.totals import placed
 
 _FINDING_COLUMNS = ("pollutant", "city", "ts", "concentration", "baseline_mean", "z_score")
-_FIGURES_PER_SECOND = {"count": F.count, "mean": F.avg, "variance": F.var_pop, "peak": F.max}
-_SPIKING_SECONDS = (
-    "city string, ts bigint, pollutant string, baseline_mean double, deviation double"
+_PER_SECOND = {"count_": F.count, "mean_": F.avg, "variance_": F.var_pop, "peak_": F.max}
+_BEATEN_BASELINES = (
+    "city string, ts bigint, pollutant string, "
+    "concentration double, baseline_mean double, deviation double"
 )
 
 
@@ -55,28 +60,22 @@ def unusual_values(readings: DataFrame, baselines: DataFrame, min_z: float = 3.0
     return _far_above(compared, min_z).select("message_id", *_FINDING_COLUMNS)
 
 
-def spikes(readings: DataFrame, min_z: float = 4.0, min_values: int = 12) -> DataFrame:
+def spikes(
+    readings: DataFrame, min_z: float = 4.0, min_values: int = 12, max_rows: int = CROWDED_CITY_ROWS
+) -> DataFrame:
     """The concentrations at least `min_z` deviations above the city's preceding 24 hours.
 
-    A sliding window frame would add up a whole day again for every reading. Instead readings are
-    reduced to one row per second, and a task works through one week of a city with the day before.
-    Only the seconds whose highest concentration is a spike are joined back to the readings.
+    A sliding window frame would add up a whole day again for every reading, so tasks work through
+    sorted arrays instead. A city of up to `max_rows` readings takes one task and a single shuffle.
+    A larger one is first reduced to one row per second, and then searched day by day.
     """
-
-    def find(key: tuple[pa.Scalar, ...], seconds: pa.Table) -> pa.Table:
-        return _spiking_seconds(seconds, key[1].as_py(), min_z, min_values)
-
     rows = placed(readings).select("reading_id", "city", "ts", *POLLUTANTS)
-    weeks = F.array(period_start("ts", WEEK), period_start(F.col("ts") + DAY, WEEK))
-    spiking = (
-        _per_second(rows.distinct())
-        .withColumn("week_start", F.explode(F.array_distinct(weeks)))
-        .groupBy("city", "week_start")
-        .applyInArrow(find, _SPIKING_SECONDS)
-    )
-    own_value = F.coalesce(*[F.when(F.col("pollutant") == p, F.col(p)) for p in POLLUTANTS])
-    compared = rows.join(spiking, ["city", "ts"]).withColumn("concentration", own_value)
-    return _far_above(compared, min_z).select("reading_id", *_FINDING_COLUMNS).distinct()
+    ordinary, crowded = split_off_crowded(rows, max_rows)
+    search = partial(_beaten_baselines, min_z=min_z, min_values=min_values)
+    compared = _search_by_city(ordinary, search)
+    if crowded is not None:
+        compared = compared.unionByName(_search_by_day(crowded, search))
+    return _far_above(compared, min_z).select("reading_id", *_FINDING_COLUMNS)
 
 
 def _far_above(compared: DataFrame, min_z: float) -> DataFrame:
@@ -85,35 +84,60 @@ def _far_above(compared: DataFrame, min_z: float) -> DataFrame:
     return compared.withColumn("z_score", z_score).where(F.col("z_score") >= min_z - ROUNDING_NOISE)
 
 
-def _per_second(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("city", "ts").agg(
-        *[
-            aggregate(name).alias(f"{figure}_{name}")
-            for figure, aggregate in _FIGURES_PER_SECOND.items()
-            for name in POLLUTANTS
-        ]
-    )
+def _search_by_city(rows: DataFrame, search: Callable[..., pa.Table]) -> DataFrame:
+    def search_city(readings: pa.Table) -> pa.Table:
+        _, first_copies = np.unique(readings["reading_id"].to_numpy(), return_index=True)
+        readings = readings.take(first_copies).sort_by("ts")
+        values = _per_pollutant(readings)
+        moments = np.array([~np.isnan(values), np.nan_to_num(values), np.zeros_like(values)])
+        return search(readings.select(["reading_id", "city", "ts"]), moments, values)
+
+    cities = spread_by(rows, "city").groupBy("city")
+    return cities.applyInArrow(search_city, f"reading_id bigint, {_BEATEN_BASELINES}")
 
 
-def _spiking_seconds(seconds: pa.Table, start: int, min_z: float, min_values: int) -> pa.Table:
-    """Of one city's seconds from `start` on, those with a spike, and the baseline that it beats."""
-    seconds = seconds.sort_by("ts")
-    ts = seconds["ts"].to_numpy()
-    counts, means, variances, peaks = (
-        np.column_stack([seconds[f"{figure}_{name}"].to_numpy() for name in POLLUTANTS])
-        for figure in _FIGURES_PER_SECOND
+def _search_by_day(rows: DataFrame, search: Callable[..., pa.Table]) -> DataFrame:
+    """Only the seconds whose highest concentration is a spike are joined back to the readings."""
+
+    def search_day(key: tuple[pa.Scalar, ...], seconds: pa.Table) -> pa.Table:
+        seconds = seconds.sort_by("ts")
+        counts, means, variances, peaks = (_per_pollutant(seconds, f) for f in _PER_SECOND)
+        moments = np.where(counts > 0, [counts, means, counts * variances], 0)
+        found = search(seconds.select(["city", "ts"]), moments, peaks)
+        return found.filter(found["ts"].to_numpy() >= key[1].as_py())
+
+    rows = rows.distinct()
+    own_day = period_start("ts", DAY)
+    spiking = (
+        rows.groupBy("city", "ts")
+        .agg(*[fold(p).alias(name + p) for name, fold in _PER_SECOND.items() for p in POLLUTANTS])
+        .withColumn("day_start", F.explode(F.array(own_day, own_day + DAY)))
+        .groupBy("city", "day_start")
+        .applyInArrow(search_day, _BEATEN_BASELINES)
     )
-    moments = np.where(counts > 0, [counts, means, counts * variances], 0)
-    count, mean, squares = pool_preceding(moments, np.arange(len(ts)) - ts.searchsorted(ts - DAY))
-    deviation = np.sqrt(squares / np.maximum(count - 1, 1))
+    own_value = F.coalesce(*[F.when(F.col("pollutant") == p, F.col(p)) for p in POLLUTANTS])
+    compared = rows.join(spiking, ["city", "ts"]).withColumn("concentration", own_value)
+    return compared.drop(*POLLUTANTS)
+
+
+def _per_pollutant(rows: pa.Table, prefix: str = "") -> np.ndarray:
+    """One column per pollutant, with NaN for null."""
+    return np.column_stack([rows[prefix + name].to_numpy() for name in POLLUTANTS])
+
+
+def _beaten_baselines(
+    keys: pa.Table, moments: np.ndarray, peaks: np.ndarray, min_z: float, min_values: int
+) -> pa.Table:
+    """Of one city's rows in time order, each peak that is a spike, and the baseline it beats."""
+    count, mean, squares = trailing_moments(keys["ts"].to_numpy(), moments, DAY)
+    deviation = np.sqrt(np.maximum(squares, 0) / np.maximum(count - 1, 1))
     usable = (count >= min_values) & (deviation > np.abs(mean) * ROUNDING_NOISE)
-    beaten = peaks - mean >= (min_z - ROUNDING_NOISE) * deviation
-    rows, columns = np.nonzero(usable & beaten & (ts >= start)[:, None])
+    rows, columns = np.nonzero(usable & (peaks - mean >= (min_z - ROUNDING_NOISE) * deviation))
     return pa.table(
         {
-            "city": seconds["city"].take(rows),
-            "ts": ts[rows],
+            **{name: keys[name].take(rows) for name in keys.column_names},
             "pollutant": pa.array(POLLUTANTS).take(columns),
+            "concentration": peaks[rows, columns],
             "baseline_mean": mean[rows, columns],
             "deviation": deviation[rows, columns],
         }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.clock import DAY, HOUR, period_start, week_start
 from airshed.functions.columns import one_row_each
 from airshed.model import ARRIVAL_ORDER, MEASURES, READING_COLUMNS, READING_KEY
+from airshed.operators.partitioning import spread_by
 from airshed.operators.totals import means_from_totals, placed, summed, total_types, totals
 
 
@@ -66,11 +67,13 @@ def rollup(readings: DataFrame) -> DataFrame:
         "day": period_start("hour_start", DAY),
         "week": week_start("hour_start"),
     }
-    return (
+    hourly = (
         placed(readings)
         .groupBy("city", period_start("ts", HOUR).alias("hour_start"))
         .agg(*totals(), F.max("aqi").alias("max_aqi"))
-        .repartition("city")
+    )
+    return (
+        spread_by(hourly, "city")
         .select("*", one_row_each("grain", starts, period_start=starts.get))
         .groupBy("city", "grain", "period_start")
         .agg(*summed(total_types()), F.max("max_aqi").alias("max_aqi"))

@@ -1,39 +1,31 @@
-"""How temperature and pollutants move together in each city."""
+"""How weather and pollutants move together in each city."""
 
-from itertools import combinations
+from collections.abc import Iterable
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import HOUR
 from airshed.functions.columns import one_row_each
-from airshed.functions.stats import ROUNDING_NOISE, correlation_from, pair_moments
+from airshed.functions.stats import correlation_from, pair_moments
 from airshed.model import POLLUTANTS
+from airshed.operators.partitioning import spread_by
 from airshed.operators.totals import hourly_means, named
 
+WEATHER_FACTORS = ("temperature", "pressure", "humidity", "wind_speed")
+
 
 def pollutant_pairs(readings: DataFrame) -> DataFrame:
     """Per city, the correlation of each two pollutants over the readings that have both."""
-    firsts, seconds = zip(*combinations(POLLUTANTS, 2))
-    pairs = one_row_each(
-        "pair",
-        range(len(firsts)),
-        a=lambda pair: F.col(firsts[pair]),
-        b=lambda pair: F.col(seconds[pair]),
-    )
-    return (
-        named(readings)
-        .select("city", pairs)
-        .groupBy("city", "pair")
-        .agg(
-            F.get(F.lit(list(firsts)), "pair").alias("pollutant_a"),
-            F.get(F.lit(list(seconds)), "pair").alias("pollutant_b"),
-            F.regr_count("a", "b").alias("pair_count"),
-            pair_moments("a", "b").alias("moments"),
-        )
-        .withColumn("correlation", correlation_from("moments"))
-        .drop("pair", "moments")
-    )
+    pairs = combinations(POLLUTANTS, 2)
+    return _correlate_columns(named(readings), pairs, labels=("pollutant_a", "pollutant_b"))
+
+
+def weather_correlations(polls: DataFrame) -> DataFrame:
+    """Per city, the correlation of each of the `WEATHER_FACTORS` with each pollutant."""
+    pairs = product(WEATHER_FACTORS, POLLUTANTS)
+    return _correlate_columns(polls, pairs, labels=("weather_factor", "pollutant"))
 
 
 def lagged_correlations(readings: DataFrame, max_lag_hours: int = 12) -> DataFrame:
@@ -46,7 +38,7 @@ def lagged_correlations(readings: DataFrame, max_lag_hours: int = 12) -> DataFra
         "pollutant", POLLUTANTS, pair_count=lambda name: F.col(f"count_{name}"), moments=F.col
     )
     return (
-        hourly_means(readings, ["temperature", *POLLUTANTS])
+        spread_by(hourly_means(readings, ["temperature", *POLLUTANTS]), "city")
         .withColumn("before", before)
         .select("city", "hour_start", *POLLUTANTS, F.inline("before"))
         .groupBy("city", lag_hours.alias("lag_hours"))
@@ -56,6 +48,31 @@ def lagged_correlations(readings: DataFrame, max_lag_hours: int = 12) -> DataFra
         )
         .select("city", "lag_hours", per_pollutant)
         .where(F.col("pair_count") > 0)
-        .withColumn("correlation", correlation_from("moments", ROUNDING_NOISE))
+        .withColumn("correlation", correlation_from("moments"))
         .select("city", "pollutant", "lag_hours", "pair_count", "correlation")
     )
+
+
+def _correlate_columns(
+    rows: DataFrame, pairs: Iterable[tuple[str, str]], labels: tuple[str, str]
+) -> DataFrame:
+    """One row per city and pair of columns, whose two names go in the columns `labels`."""
+    firsts, seconds = zip(*pairs)
+    numbered_pairs = one_row_each(
+        "pair",
+        range(len(firsts)),
+        a=lambda pair: F.col(firsts[pair]),
+        b=lambda pair: F.col(seconds[pair]),
+    )
+    return (
+        rows.select("city", numbered_pairs)
+        .groupBy("city", "pair")
+        .agg(
+            F.get(F.lit(list(firsts)), "pair").alias(labels[0]),
+            F.get(F.lit(list(seconds)), "pair").alias(labels[1]),
+            F.regr_count("a", "b").alias("pair_count"),
+            pair_moments("a", "b").alias("moments"),
+        )
+        .withColumn("correlation", correlation_from("moments"))
+        .drop("pair", "moments")
+    )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.functions.clock import HOUR, period_start
-from airshed.functions.strict_json import is_json_object, typed_value, with_json_object
+from airshed.functions.geo import distance_km
+from airshed.functions.strict_json import is_json_object, numbers, typed_value, with_json_object
 from airshed.operators.messages import AIR_QUALITY_SCHEMA, air_measures
 from airshed.operators.ordering import in_slices, with_earlier_max
 
@@ -20,9 +21,13 @@ AIR_BODY_SCHEMA = T.StructType().add("list", _RAW_LIST)
 WEATHER_BODY_SCHEMA = (
     T.StructType()
     .add("weather", _RAW_LIST)
-    .add("main", T.StructType().add("temp", T.DoubleType()))
-    .add("wind", T.StructType().add("speed", T.DoubleType()).add("deg", T.DoubleType()))
+    .add("main", numbers("temp", "pressure", "humidity"))
+    .add("wind", numbers("speed", "deg"))
 )
+LOCATION_SCHEMA = T.StructType().add("coord", numbers("lat", "lon"))
+
+# What a weather answer tells beyond the temperature. Messages leave it out.
+WEATHER_DETAILS = ("sky", "pressure", "humidity", "wind_speed", "wind_degrees")
 
 
 def air_answers(responses: DataFrame) -> DataFrame:
@@ -35,12 +40,14 @@ def air_answers(responses: DataFrame) -> DataFrame:
 
 
 def weather_answers(responses: DataFrame) -> DataFrame:
-    """Judge each weather response, and take its temperature, sky condition and wind."""
+    """Judge each weather response, and take its temperature and `WEATHER_DETAILS`."""
     first_sky = F.from_json(F.get("body.weather", 0), "main variant")["main"]
     return with_json_object(responses, "body", _good_body_text(), WEATHER_BODY_SCHEMA).select(
         *_answer_columns("weather", _first_fault().otherwise("ok")),
         F.col("body.main.temp").alias("temperature"),
         typed_value(first_sky, T.StringType()).alias("sky"),
+        "body.main.pressure",
+        "body.main.humidity",
         F.col("body.wind.speed").alias("wind_speed"),
         F.col("body.wind.deg").alias("wind_degrees"),
     )
@@ -48,7 +55,8 @@ def weather_answers(responses: DataFrame) -> DataFrame:
 
 def pair_polls(air: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per poll in either feed, with both answers. An absent answer is all nulls."""
-    return _once(air_answers(air)).join(_once(weather_answers(weather)), POLL_KEY, "full")
+    temperatures = weather_answers(weather).drop(*WEATHER_DETAILS)
+    return _once(air_answers(air)).join(_once(temperatures), POLL_KEY, "full")
 
 
 def measured_polls(air: DataFrame, weather: DataFrame) -> DataFrame:
@@ -147,6 +155,33 @@ def feed_health(air: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def feed_locations(responses: DataFrame, cities: DataFrame, max_km: float = 10.0) -> DataFrame:
+    """The place that a feed most often answered for in each city, checked against the city list.
+
+    verdict is 'unlisted' for a city that the map lacks and this place can supply, 'displaced' if
+    the collector polls more than `max_km` from the listed place, and else 'agrees'.
+    """
+    on_globe = (F.abs("feed_lat") <= 90) & (F.abs("feed_lon") <= 180)
+    commonest = F.max(F.struct("polls_there", "feed_lat", "feed_lon"))
+    offset_km = distance_km("feed_lat", "feed_lon", "lat", "lon")
+    verdict = F.when(F.isnull("lat"), "unlisted").when(offset_km > max_km, "displaced")
+    return (
+        with_json_object(responses, "body", _good_body_text(), LOCATION_SCHEMA)
+        .select(*POLL_KEY, "body.coord.*")
+        .withColumnsRenamed({"lat": "feed_lat", "lon": "feed_lon"})
+        .where(on_globe)
+        .distinct()
+        .groupBy("city", "feed_lat", "feed_lon")
+        .agg(F.count("*").alias("polls_there"))
+        .groupBy("city")
+        .agg(F.sum("polls_there").alias("poll_count"), commonest.alias("commonest"))
+        .select("city", "poll_count", "commonest.*")
+        .join(cities, "city", "left")
+        .withColumns({"offset_km": offset_km, "verdict": verdict.otherwise("agrees")})
+        .drop("lat", "lon")
+    )
+
+
 def _good_body_text() -> Column:
     """Error pages are not worth parsing."""
     return F.when(F.col("http_status") == HTTP_OK, F.col("body_text"))

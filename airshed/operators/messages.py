@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.functions.strict_json import with_json_object
+from airshed.functions.strict_json import numbers, with_json_object
 from airshed.model import POLLUTANTS, READING_COLUMNS
 
 AIR_QUALITY_SCHEMA = (
     T.StructType()
     .add("main", T.StructType().add("aqi", T.IntegerType()))
-    .add("components", T.StructType([T.StructField(name, T.DoubleType()) for name in POLLUTANTS]))
+    .add("components", numbers(*POLLUTANTS))
     .add("dt", T.LongType())
 )
 
@@ -38,7 +38,8 @@ def air_measures(air_quality: Column) -> list[Column]:
 def decode(messages: DataFrame) -> DataFrame:
     """Add each payload's flat reading and `reason`, which tells why no job can use it, or is null.
 
-    Bad input never fails: a wrongly typed field is null, and a broken payload is all nulls.
+    ts is the time of the poll, and measured_ts that of the measurement which the feed answered
+    with. Bad input never fails: a wrongly typed field is null, and a broken payload is all nulls.
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     message = F.col("message")
@@ -55,13 +56,14 @@ def decode(messages: DataFrame) -> DataFrame:
         message["timestamp"].alias("ts"),
         message["temperature"].alias("temperature"),
         *air_measures(message["air_quality"]),
+        message["air_quality"]["dt"].alias("measured_ts"),
         reason.alias("reason"),
     )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The readings of decoded messages that have a city and a time."""
-    return decoded.where(F.isnull("reason")).drop("payload", "reason")
+    return decoded.where(F.isnull("reason")).drop("payload", "measured_ts", "reason")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:

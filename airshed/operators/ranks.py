@@ -9,6 +9,7 @@ from airshed.functions.columns import one_row_each
 from airshed.functions.stats import clamp
 from airshed.model import AIR_MEASURES, CROWDED_CITY_ROWS, MEASURES
 from airshed.operators.ordering import in_slices, with_earlier_sums
+from airshed.operators.partitioning import split_off_crowded, spread_by
 from airshed.operators.totals import named
 from airshed.session import written
 
@@ -22,16 +23,14 @@ def rank_correlations(readings: DataFrame, max_rows: int = CROWDED_CITY_ROWS) ->
     one is ranked across all tasks, which takes more shuffles but gives the same result.
     """
     rows = named(readings).where(F.isnotnull("temperature")).select("city", *MEASURES)
-    crowded = written(rows.groupBy("city").count().where(F.col("count") > max_rows))
-    ordinary = (
-        rows.join(crowded, "city", "left_anti")
+    ordinary, crowded = split_off_crowded(rows, max_rows)
+    correlations = (
+        spread_by(ordinary, "city")
         .groupBy("city")
         .applyInArrow(_within_task, _RESULT)
         .where(F.col("pair_count") > 0)
     )
-    if crowded.isEmpty():
-        return ordinary
-    return ordinary.unionByName(_across_tasks(rows.join(crowded, "city", "left_semi")))
+    return correlations if crowded is None else correlations.unionByName(_across_tasks(crowded))
 
 
 def _within_task(readings: pa.Table) -> pa.Table:

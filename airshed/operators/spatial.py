@@ -137,14 +137,15 @@ def _grid_points_near(cities: DataFrame, per_degree: int, radius_km: float) -> D
         F.least(F.ceil((lat + reach) * per_degree), F.lit(quarter)),
     )
     # Meridians converge, so the reach in longitude grows to the full circle near a pole.
-    share = F.try_divide(haversine(F.lit(reach)), F.cos(F.radians(lat)) * F.cos(F.radians(point_lat)))
+    narrowing = F.cos(F.radians(lat)) * F.cos(F.radians(point_lat))
+    share = F.try_divide(haversine(F.lit(reach)), narrowing)
     lon_reach = F.degrees(F.asin(F.sqrt(F.least(share, F.lit(1.0))))) * 2
     west = F.floor((lon - lon_reach) * per_degree)
     east = F.least(F.ceil((lon + lon_reach) * per_degree), west + full - 1)
     return (
         cities.withColumn("lat_index", F.explode(rows.cast("array<int>")))
         .withColumn("unwrapped", F.explode(F.sequence(west, east)))
-        .withColumn("lon_index", (F.pmod(F.col("unwrapped") + half, F.lit(full)) - half).cast("int"))
+        .withColumn("lon_index", F.pmod(F.col("unwrapped") + half, F.lit(full)).cast("int") - half)
         .withColumn("distance_km", distance_km(lat, lon, point_lat, point_lon))
         .where(F.col("distance_km") <= radius_km)
         .select("city", "lat_index", "lon_index", "distance_km")

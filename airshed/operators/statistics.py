@@ -68,22 +68,26 @@ def reading_statistics(readings: DataFrame) -> DataFrame:
     return described.select(*others, *STATISTIC_TYPES)
 
 
-def pollutant_percentiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Estimated percentiles per city and pollutant, from sketches built before the shuffle."""
-    shares = list(PERCENTILES.values())
-    accuracy = int(1 / rank_error)
+def pollutant_percentiles(readings: DataFrame, sketch_size: int = 4000) -> DataFrame:
+    """Estimated percentiles per city and pollutant, from KLL sketches built before the shuffle.
+
+    They are exact up to `sketch_size` values. Beyond, the default misses the rank by less than
+    0.1 percent in 99 cases of 100.
+    """
     per_pollutant = one_row_each(
-        "pollutant", POLLUTANTS, value_count=lambda name: F.col(f"count_{name}"), estimates=F.col
+        "pollutant", POLLUTANTS, value_count=lambda name: F.col(f"count_{name}"), sketch=F.col
     )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(PERCENTILES.values())))
     return (
         named(readings)
         .groupBy("city")
         .agg(
             *[F.count(name).alias(f"count_{name}") for name in POLLUTANTS],
-            *[F.percentile_approx(name, shares, accuracy).alias(name) for name in POLLUTANTS],
+            *[F.kll_sketch_agg_double(name, sketch_size).alias(name) for name in POLLUTANTS],
         )
         .select("city", per_pollutant)
         .where(F.col("value_count") > 0)
+        .withColumn("estimates", estimates)
         .withColumns({name: F.col("estimates")[index] for index, name in enumerate(PERCENTILES)})
-        .drop("estimates")
+        .drop("sketch", "estimates")
     )

@@ -1,19 +1,21 @@
-"""What really travels on the topic: how late messages come, and which fields they carry."""
+"""What really travels on the topic: how late and how stale messages are, and their fields."""
 
 import json
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.clock import HOUR
 from airshed.functions.columns import one_row_each
+from airshed.operators.dates import with_reading_date
 from airshed.operators.ordering import in_slices, with_earlier_max
 
 CANDIDATE_ALLOWANCES = (0, 120, 600, 3600, 7200, 21600, 86400)
 
 _JSON_TYPES = {
-    dict: "object",
     list: "array",
     str: "string",
     bool: "boolean",
@@ -50,6 +52,26 @@ def lateness(readings: DataFrame, allowances: Sequence[int] = CANDIDATE_ALLOWANC
     )
 
 
+def staleness(decoded: DataFrame, max_age_seconds: int = HOUR) -> DataFrame:
+    """Per city and date of the poll, how old the measurements were that the air feed gave.
+
+    A feed that has lost its station keeps answering with the last measurement. Its messages are
+    on time and look sound, so only the time of measurement gives it away.
+    """
+    age = F.try_subtract("ts", "measured_ts")
+    return (
+        with_reading_date(decoded.where(F.isnull("reason") & age.isNotNull()))
+        .groupBy("city", "reading_date")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_distinct("measured_ts").alias("measurement_count"),
+            F.count_if(age > max_age_seconds).alias("stale_count"),
+            F.avg(age).alias("mean_age_seconds"),
+            F.max(age).alias("max_age_seconds"),
+        )
+    )
+
+
 def field_inventory(messages: DataFrame) -> DataFrame:
     """Every field path and JSON type in the payloads, how often, and when first and last seen.
 
@@ -77,25 +99,32 @@ def field_inventory(messages: DataFrame) -> DataFrame:
 
 def message_shapes(payloads: pd.Series) -> pd.Series:
     """Each payload's [path, type] pairs as JSON text; no built-in walks keys to any depth."""
-    decoder = json.JSONDecoder(parse_constant=_refuse_constant)
-    texts: dict[tuple, str] = {}
+    decoder = json.JSONDecoder(object_hook=_outline, parse_constant=_refuse_constant)
+    as_text = cache(lambda outline: json.dumps(list(_fields(outline, ""))))
 
     def shape(payload: bytes) -> str | None:
         try:
-            document = decoder.decode(payload.decode())
-            fields = tuple(_fields(document, "")) if isinstance(document, dict) else ()
+            outline = decoder.decode(payload.decode())
+            return as_text(outline) if type(outline) is tuple else None
         except (ValueError, RecursionError):
             return None
-        return texts.get(fields) or texts.setdefault(fields, json.dumps(fields))
 
     return payloads.map(shape, na_action="ignore")
 
 
-def _fields(document: dict, prefix: str) -> Iterator[tuple[str, str]]:
-    for key, value in document.items():
-        yield prefix + key, _JSON_TYPES[type(value)]
-        if type(value) is dict:
-            yield from _fields(value, f"{prefix}{key}.")
+def _outline(members: dict) -> tuple:
+    """An object without its values: its keys, and for each a type or an inner object's outline."""
+    kinds = [value if type(value) is tuple else type(value) for value in members.values()]
+    return tuple(members), tuple(kinds)
+
+
+def _fields(outline: tuple, prefix: str) -> Iterator[tuple[str, str]]:
+    for key, kind in zip(*outline):
+        if type(kind) is tuple:
+            yield prefix + key, "object"
+            yield from _fields(kind, f"{prefix}{key}.")
+        else:
+            yield prefix + key, _JSON_TYPES[kind]
 
 
 def _refuse_constant(name: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from airshed.functions.clock import HOUR, period_start, utc_date
 from airshed.functions.columns import one_row_each
 from airshed.model import MEASURES, WINDOW_HOURS
+from airshed.operators.partitioning import spread_by
 
 
 def placed(readings: DataFrame) -> DataFrame:
@@ -44,28 +45,29 @@ def totals(measures: Sequence[str] = MEASURES) -> list[Column]:
     """Aggregates from readings to the columns of `total_types`."""
     return [
         F.count("*").alias("reading_count"),
-        *[F.sum(F.col(name).cast("double")).alias(f"sum_{name}") for name in measures],
-        *[F.count(name).alias(f"count_{name}") for name in measures],
+        *[F.expr(f"sum(double({name})) AS sum_{name}") for name in measures],
+        *[F.expr(f"count({name}) AS count_{name}") for name in measures],
     ]
 
 
 def summed(columns: Sequence[str]) -> list[Column]:
     """Aggregates that add up columns under their own names."""
-    return [F.sum(name).alias(name) for name in columns]
+    return [F.expr(f"sum({name}) AS {name}") for name in columns]
 
 
 def sliding_totals(hourly: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
     """Add up hourly rows into windows of `hours` that start every hour.
 
     Every column but city and hour_start is summed. The fan-out comes after the shuffle, and the
-    result stays partitioned by city for whatever follows.
+    result stays partitioned by city for whatever follows. Sorting keeps the windows that are being
+    added to in the processor's cache, and adds up each one's hours in a fixed order.
     """
-    earliest = F.col("hour_start") - (hours - 1) * HOUR
+    offsets = F.sequence(F.lit(0), F.lit((hours - 1) * HOUR), F.lit(HOUR))
     return (
-        hourly.repartition("city")
+        spread_by(hourly, "city")
         .sortWithinPartitions("city", "hour_start")
-        .withColumn("window_start", F.explode(F.sequence(earliest, "hour_start", F.lit(HOUR))))
-        .groupBy("city", "window_start")
+        .withColumn("offset", F.explode(offsets))
+        .groupBy("city", (F.col("hour_start") - F.col("offset")).alias("window_start"))
         .agg(*summed([name for name in hourly.columns if name not in ("city", "hour_start")]))
     )
 

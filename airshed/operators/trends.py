@@ -11,6 +11,7 @@ from airshed.functions.clock import DAY, HOUR
 from airshed.functions.columns import one_row_each
 from airshed.functions.stats import clamp, varies
 from airshed.model import MEASURES, PLAUSIBLE, POLLUTANTS
+from airshed.operators.partitioning import spread_by
 from airshed.operators.totals import daily_series, hourly_means, placed
 
 # Above this squared correlation, the effects of time and temperature cannot be told apart.
@@ -48,7 +49,7 @@ def filled_hourly_series(readings: DataFrame, max_gap_hours: int = 3) -> DataFra
     bridged_hours = F.when(span <= max_gap_hours + 1, span - 1).otherwise(0)
     mean, back = F.col("mean"), F.col("hours_back")
     return (
-        hourly_means(readings, measures)
+        spread_by(hourly_means(readings, measures), "city")
         .withColumns({f"last_{name}": last_measured(name) for name in measures})
         .select("city", "hour_start", series)
         .where(mean.isNotNull())

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import HOUR
-from airshed.functions.stats import ROUNDING_NOISE, aggregate_over, correlation_from, pair_moments
+from airshed.functions.stats import aggregate_over, correlation_from, pair_moments
 from airshed.model import AIR_MEASURES, LIMITS, MEASURES, WINDOW_HOURS
 from airshed.operators.totals import hourly_totals, means_from_totals, sliding_totals
 
@@ -59,7 +59,7 @@ def _moments(over: WindowSpec | None = None) -> list[Column]:
 
 def _as_correlations(moments: DataFrame) -> DataFrame:
     columns = CORRELATION_COLUMNS.values()
-    return moments.withColumns({name: correlation_from(name, ROUNDING_NOISE) for name in columns})
+    return moments.withColumns({name: correlation_from(name) for name in columns})
 
 
 def _threshold_temperatures(

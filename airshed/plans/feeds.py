@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.jobs import dashboard, end_to_end, producer
 from airshed.model import POLLUTANTS
-from airshed.operators import feeds, patterns
+from airshed.operators import correlations, feeds, patterns
 from airshed.operators.messages import flat_readings
 from airshed.session import scratch_path
 from airshed.sources.inputs import AIR_RESPONSES, CITIES, WEATHER_RESPONSES
@@ -77,5 +77,15 @@ def wind_sector_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.by_wind_sector(feeds.measured_polls(*_responses(spark, data_dir)))
 
 
+def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each city's pollutants move with temperature, pressure, humidity and wind speed."""
+    return correlations.weather_correlations(feeds.measured_polls(*_responses(spark, data_dir)))
+
+
+def feed_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the air feed places each city: coordinates for unlisted ones, a check for the rest."""
+    return feeds.feed_locations(AIR_RESPONSES.load(spark, data_dir), CITIES.load(spark, data_dir))
+
+
 def _responses(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [feed.load(spark, data_dir) for feed in _FEEDS]

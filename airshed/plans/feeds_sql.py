@@ -5,11 +5,14 @@ from airshed.plans.shared_sql import (
     AVERAGES,
     MEASURE_LIST,
     air_values,
+    correlation,
+    distance_km,
     each,
     json_object,
     json_value,
     name_of_greatest,
     seconds,
+    stacked,
 )
 
 _FAULTS = """WHEN http_status IS NULL THEN 'timeout'
@@ -25,13 +28,16 @@ weather AS (
     SELECT *, CASE {_FAULTS} ELSE 'ok' END AS outcome,
         {json_value("doc", "main.temp", "DOUBLE")} AS temperature,
         {json_value("doc", "weather[0].main", "VARCHAR")} AS sky,
+        {json_value("doc", "main.pressure", "DOUBLE")} AS pressure,
+        {json_value("doc", "main.humidity", "DOUBLE")} AS humidity,
         {json_value("doc", "wind.speed", "DOUBLE")} AS speed,
         {json_value("doc", "wind.deg", "DOUBLE")} AS deg
     FROM (SELECT DISTINCT *, {json_object("body_text")} AS doc FROM weather_responses))"""
 
 _POLLS = f"""{_ANSWERS},
 polls AS (
-    SELECT poll_id, city, {seconds("weather.fetched_at")} AS ts, {MEASURE_LIST}, sky, speed, deg,
+    SELECT poll_id, city, {seconds("weather.fetched_at")} AS ts, {MEASURE_LIST},
+        sky, pressure, humidity, speed, deg,
         abs(epoch_us(weather.fetched_at) - epoch_us(air.fetched_at)) AS micros_apart
     FROM air JOIN weather USING (poll_id, city)
     WHERE air.outcome = 'ok' AND weather.outcome = 'ok')"""
@@ -84,3 +90,27 @@ SELECT city,
         [1 + floor((deg % 360 + 382.5) / 45)::INT % 8] END AS sector,
     count(*) AS poll_count, {each("avg(@) AS avg_@", POLLUTANTS)}
 FROM polls GROUP BY ALL"""
+
+WEATHER_CORRELATIONS = f"""WITH {_POLLS},
+by_pollutant AS ({stacked("SELECT *, '@' AS pollutant, @ AS y FROM polls", POLLUTANTS)})
+SELECT city, weather_factor, pollutant, count(x + y) AS pair_count,
+    {correlation("x", "y")} AS correlation
+FROM by_pollutant UNPIVOT INCLUDE NULLS (
+    x FOR weather_factor IN (temperature, pressure, humidity, speed AS wind_speed))
+GROUP BY city, weather_factor, pollutant"""
+
+FEED_LOCATIONS = f"""WITH {_ANSWERS},
+places AS (
+    SELECT city, count(*) AS polls_there,
+        {each(json_value("doc", "coord.@", "DOUBLE") + " AS feed_@", ("lat", "lon"))}
+    FROM air WHERE http_status = 200 AND abs(feed_lat) <= 90 AND abs(feed_lon) <= 180 GROUP BY ALL),
+feed AS (
+    SELECT city, (sum(polls_there) OVER (PARTITION BY city))::BIGINT AS poll_count, polls_there,
+        feed_lat AS lat, feed_lon AS lon
+    FROM places QUALIFY row_number() OVER (
+        PARTITION BY city ORDER BY polls_there DESC, feed_lat DESC, feed_lon DESC) = 1)
+SELECT city, poll_count, polls_there, feed.lat AS feed_lat, feed.lon AS feed_lon,
+    if(cities.lat IS NULL, NULL, {distance_km("feed", "cities")}) AS offset_km,
+    CASE WHEN offset_km IS NULL THEN 'unlisted' WHEN offset_km > 10 THEN 'displaced'
+        ELSE 'agrees' END AS verdict
+FROM feed LEFT JOIN cities USING (city)"""

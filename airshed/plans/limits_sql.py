@@ -32,7 +32,8 @@ FROM daily JOIN limit_rules USING (pollutant) GROUP BY city, rule_id, scheme, po
 
 HIGH_AQI_DURATION = f"""WITH {PLACED},
 standing AS (
-    SELECT city, ts, arg_max(aqi, reading_id) AS aqi FROM placed WHERE aqi IS NOT NULL GROUP BY ALL),
+    SELECT city, ts, arg_max(aqi, reading_id) AS aqi FROM placed
+    WHERE aqi IS NOT NULL GROUP BY ALL),
 held AS (
     SELECT *, least(lead(ts) OVER (PARTITION BY city ORDER BY ts), ts + 3600) AS until_ts
     FROM standing),
@@ -64,5 +65,6 @@ spans AS (
     SELECT city, last_hour, avg(o3) AS o3
     FROM (SELECT *, hour_start + unnest(range(8)) * 3600 AS last_hour FROM hourly)
     GROUP BY ALL HAVING count(*) >= 6)
-SELECT city, {date_of("last_hour")} AS reading_date, count(*)::INT AS valid_spans, max(o3) AS peak_o3
+SELECT city, {date_of("last_hour")} AS reading_date, count(*)::INT AS valid_spans,
+    max(o3) AS peak_o3
 FROM spans GROUP BY ALL"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.jobs.quarantine import REJECTED_MESSAGES, quarantine_messages
 from airshed.operators import topic_profile
-from airshed.operators.messages import flat_readings, usable_readings
+from airshed.operators.messages import decode, flat_readings, usable_readings
 from airshed.sources.inputs import TOPIC_MESSAGES
 from airshed.sources.store import Store
 
@@ -28,6 +28,11 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_profile.lateness(usable_readings(TOPIC_MESSAGES.load(spark, data_dir)))
 
 
+def measurement_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the measurements in each city's messages were when they were polled, day by day."""
+    return topic_profile.staleness(decode(TOPIC_MESSAGES.load(spark, data_dir)))
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that messages really carry, declared or not."""
     return topic_profile.field_inventory(TOPIC_MESSAGES.load(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements for the queries in `messages`."""
 
-from airshed.plans.shared_sql import DECODED, MEASURE_LIST, USABLE
+from airshed.plans.shared_sql import DECODED, MEASURE_LIST, USABLE, date_of, json_value
 
 PARSE_READINGS = f"WITH {DECODED} SELECT message_id, city, ts, {MEASURE_LIST} FROM decoded"
 
@@ -23,6 +23,13 @@ SELECT allowed_seconds, (SELECT count(*) FROM lags) AS message_count,
     (SELECT count(DISTINCT city) FROM lags WHERE lag > allowed_seconds) AS late_cities
 FROM (SELECT unnest([0, 120, 600, 3600, 7200, 21600, 86400]) AS allowed_seconds)"""
 
+MEASUREMENT_STALENESS = f"""WITH {DECODED},
+timed AS (SELECT city, ts, {json_value("doc", "air_quality.dt", "BIGINT")} AS dt FROM decoded)
+SELECT city, {date_of("ts")} AS reading_date, count(*) AS message_count,
+    count(DISTINCT dt) AS measurement_count, count(*) FILTER (ts - dt > 3600) AS stale_count,
+    avg(ts - dt) AS mean_age_seconds, max(ts - dt) AS max_age_seconds
+FROM timed WHERE city IS NOT NULL AND ts - dt IS NOT NULL GROUP BY ALL"""
+
 MESSAGE_SCHEMA_DRIFT = f"""WITH RECURSIVE {DECODED},
 fields AS (
     SELECT message_id, received_at, NULL::VARCHAR AS field_path, doc::JSON AS value

@@ -29,8 +29,10 @@ warmth AS (
     SELECT city, hour_start, avg(temperature) AS x FROM placed
     WHERE temperature IS NOT NULL GROUP BY ALL),
 shifted AS (SELECT *, unnest(range(13))::INT AS lag_hours FROM warmth),
-air AS (SELECT city, pollutant, hour_start, avg(concentration) AS y FROM concentrations GROUP BY ALL)
-SELECT air.city, pollutant, lag_hours, count(*) AS pair_count, {correlation("x", "y")} AS correlation
+air AS (
+    SELECT city, pollutant, hour_start, avg(concentration) AS y FROM concentrations GROUP BY ALL)
+SELECT air.city, pollutant, lag_hours, count(*) AS pair_count,
+    {correlation("x", "y")} AS correlation
 FROM shifted JOIN air
     ON air.city = shifted.city AND air.hour_start = shifted.hour_start + lag_hours * 3600
 GROUP BY air.city, pollutant, lag_hours"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import quality
+from airshed.operators import quality, units
 from airshed.sources.inputs import CITIES, CITY_STATS, READINGS
 
 
@@ -11,6 +11,11 @@ def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.value_report(READINGS.load(spark, data_dir))
 
 
+def harmonised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with Kelvin, mg/m³ and the index from 0 to 500 turned into the usual units."""
+    return units.harmonise(READINGS.load(spark, data_dir))
+
+
 def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each listed city was monitored on each day."""
     return quality.coverage(READINGS.load(spark, data_dir), CITIES.load(spark, data_dir))

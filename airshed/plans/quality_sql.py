@@ -13,6 +13,19 @@ READING_QUALITY_REPORT = " UNION ALL ".join(
     for name, (low, high) in PLAUSIBLE.items()
 )
 
+HARMONISED_READINGS = """WITH judged AS (
+    SELECT *, city IS NOT NULL AND ts IS NOT NULL AS placed,
+        temperature - 273.15 BETWEEN -90 AND 60 AS kelvin,
+        placed AND avg((aqi > 5)::INT) OVER day > 0.5 AND aqi BETWEEN 0 AND 500 AS wide,
+        placed AND avg((co < 20)::INT) FILTER (co > 0) OVER day > 0.5 AND co < 20 AS milligrams
+    FROM readings WINDOW day AS (PARTITION BY city, ts // 86400))
+SELECT reading_id, city, ts, if(kelvin, temperature - 273.15, temperature) AS temperature,
+    if(wide, least(greatest(ceil(aqi / 50), 1), 5), aqi)::INT AS aqi,
+    if(milligrams, co * 1000, co) AS co, no2, o3, so2, pm2_5, pm10,
+    concat_ws(',', if(kelvin, 'temperature', NULL), if(wide, 'aqi', NULL),
+        if(milligrams, 'co', NULL)) AS converted
+FROM judged"""
+
 CITY_COVERAGE = f"""WITH {PLACED},
 calendar AS (SELECT DISTINCT {date_of("ts")} AS reading_date FROM readings WHERE ts IS NOT NULL)
 SELECT city, reading_date, count(DISTINCT ts) AS poll_count,
@@ -61,6 +74,6 @@ kept AS (
 polled AS (
     SELECT city, reading_date AS audit_date, count(DISTINCT ts) AS n FROM placed
     WHERE reading_date IN (SELECT audit_date FROM kept) GROUP BY ALL)
-SELECT city, audit_date, coalesce(polled.n, 0) AS archived_polls, coalesce(kept.n, 0) AS stored_rows,
-    stored_rows - archived_polls AS surplus
+SELECT city, audit_date, coalesce(polled.n, 0) AS archived_polls,
+    coalesce(kept.n, 0) AS stored_rows, stored_rows - archived_polls AS surplus
 FROM kept FULL JOIN polled USING (city, audit_date) WHERE surplus <> 0"""

@@ -44,6 +44,10 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder; 0 if nothing lies here."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._system.open(self._path)) as stream:

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.model import DASHBOARD_VALUES, DEFAULT_CITIES, READING_TYPES
 from airshed.session import small_frame
+from airshed.sources.files import Location
+
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def ddl(columns: dict[str, str]) -> str:
@@ -16,10 +19,14 @@ def ddl(columns: dict[str, str]) -> str:
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table that others write. Its path is one Parquet file or a folder of them."""
+    """A table that others write. Its path is one Parquet file or a folder of them.
+
+    `holds_json` marks the tables whose rows take far longer to parse than to read.
+    """
 
     name: str
     columns: dict[str, str]
+    holds_json: bool = False
 
     def path_in(self, data_dir: str) -> str:
         """Where the table lies in a folder that holds all inputs."""
@@ -31,7 +38,8 @@ class InputTable:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the table at `path`."""
-        return spark.read.schema(ddl(self.columns)).parquet(path).select(*self.columns)
+        rows = spark.read.schema(ddl(self.columns)).parquet(path).select(*self.columns)
+        return self._on_all_cores(rows, path)
 
     def stream(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
@@ -41,7 +49,15 @@ class InputTable:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern; as a pattern, a single file works too.
-        return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
+        return self._on_all_cores(reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path)), path)
+
+    def _on_all_cores(self, rows: DataFrame, path: str) -> DataFrame:
+        """Deal out JSON that is too little to be split for every core. More is never shuffled."""
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        if self.holds_json and Location(spark, path).size() < cores * _SMALLEST_SPLIT_BYTES:
+            return rows.repartition(cores)
+        return rows
 
 
 _RESPONSE_TYPES = {
@@ -54,10 +70,12 @@ _RESPONSE_TYPES = {
 
 READINGS = InputTable("readings", {"reading_id": "bigint", **READING_TYPES})
 TOPIC_MESSAGES = InputTable(
-    "topic_messages", {"message_id": "bigint", "received_at": "timestamp", "payload": "binary"}
+    "topic_messages",
+    {"message_id": "bigint", "received_at": "timestamp", "payload": "binary"},
+    holds_json=True,
 )
-AIR_RESPONSES = InputTable("air_responses", _RESPONSE_TYPES)
-WEATHER_RESPONSES = InputTable("weather_responses", _RESPONSE_TYPES)
+AIR_RESPONSES = InputTable("air_responses", _RESPONSE_TYPES, holds_json=True)
+WEATHER_RESPONSES = InputTable("weather_responses", _RESPONSE_TYPES, holds_json=True)
 CITY_STATS = InputTable(
     "city_stats",
     {

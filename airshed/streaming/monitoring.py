@@ -83,14 +83,15 @@ def start_alerts(topic: Topic, store: Store, every_seconds: int | None = None) -
     """
     log, standing_table = store.table(ALERTS), store.table(ALERT_STANDING)
 
-    def write(messages: DataFrame, batch: str) -> None:
+    def write(arrived: DataFrame, batch: str) -> None:
         standing = standing_table.read()
-        timeline = alerts.alert_timeline(usable_readings(messages), standing)
+        timeline = alerts.alert_timeline(arrived, standing)
         with cached(alerts.alert_turns(timeline)) as turns:
             log.append_new(with_reading_date(turns))
             standing_table.replace(alerts.standing_after(timeline, turns, standing))
 
-    return start_stream("alerts", topic.stream(store.spark), write, store, every_seconds)
+    readings = usable_readings(topic.stream(store.spark))
+    return start_stream("alerts", readings, write, store, every_seconds)
 
 
 def start_limit_breaches(
@@ -136,8 +137,8 @@ def start_unusual_values(
     """Log live values far above the baselines that `store_baselines` left in the store."""
     table = store.table(UNUSUAL_VALUES)
 
-    def write(messages: DataFrame, batch: str) -> None:
-        flagged = anomalies.unusual_values(usable_readings(messages), store.read(BASELINES))
-        table.append_batch(flagged, batch)
+    def write(arrived: DataFrame, batch: str) -> None:
+        table.append_batch(anomalies.unusual_values(arrived, store.read(BASELINES)), batch)
 
-    return start_stream("unusual_values", topic.stream(store.spark), write, store, every_seconds)
+    readings = usable_readings(topic.stream(store.spark))
+    return start_stream("unusual_values", readings, write, store, every_seconds)

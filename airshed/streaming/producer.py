@@ -60,7 +60,7 @@ def pair_live_polls(air: DataFrame, weather: DataFrame, landing_delay_seconds: i
         return waiting.dropDuplicates([*feeds.POLL_KEY, time])
 
     air = once(feeds.air_answers(air), "air_fetched_at")
-    weather = feeds.weather_answers(weather).drop("sky", "wind_speed", "wind_degrees")
+    weather = feeds.weather_answers(weather).drop(*feeds.WEATHER_DETAILS)
     weather = once(weather, "weather_fetched_at")
     interval = F.expr(f"INTERVAL {POLL_SECONDS} SECONDS")
     in_time = weather.weather_fetched_at.between(

@@ -63,14 +63,15 @@ def start_consumer(
     """Decode each batch once, quarantine what is unusable, and give the rest to every writer."""
     quarantine = store.table(quarantine_of(name))
 
-    def write(messages: DataFrame, batch: str) -> None:
-        bytes_to_keep = F.when(F.isnotnull("reason"), F.col("payload"))
-        with cached(decode(messages).withColumn("payload", bytes_to_keep)) as decoded:
+    def write(decoded: DataFrame, batch: str) -> None:
+        with cached(decoded):
             quarantine.append_batch(quarantine_rows(decoded), batch)
             for writer in writers:
                 writer(accepted(decoded), batch)
 
-    return start_stream(name, topic.stream(store.spark), write, store, every_seconds)
+    bytes_to_keep = F.when(F.isnotnull("reason"), F.col("payload"))
+    messages = decode(topic.stream(store.spark)).withColumn("payload", bytes_to_keep)
+    return start_stream(name, messages, write, store, every_seconds)
 
 
 def with_event_time(readings: DataFrame, late_seconds: int | None) -> DataFrame:

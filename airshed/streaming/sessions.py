@@ -46,15 +46,15 @@ def start_reporting_sessions(
     """Keep the table of sessions. A batch leaves alone those that ended before its oldest time."""
     table = store.table(REPORTING_SESSIONS)
 
-    def write(messages: DataFrame, batch: str) -> None:
-        with cached(sessions.reporting_spans(usable_readings(messages))) as spans:
+    def write(arrived: DataFrame, batch: str) -> None:
+        with cached(sessions.reporting_spans(arrived)) as spans:
             reach = spans.agg(utc_date(F.min("first_ts") - OUTAGE_SECONDS)).first()[0]
             if reach is not None:
                 stored = table.read([day for day in table.dates() if day >= reach])
                 _merge(table, stored, _uncounted(spans, stored, batch), batch)
 
-    messages = topic.stream(store.spark)
-    return start_stream("reporting_sessions", messages, write, store, every_seconds)
+    readings = usable_readings(topic.stream(store.spark))
+    return start_stream("reporting_sessions", readings, write, store, every_seconds)
 
 
 def _uncounted(spans: DataFrame, stored: DataFrame, batch: str) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 from airshed.session import build_session
 from airshed.sources.store import Store
 from tests.awkward_network import write_awkward_network
+from tests.crashes import Crashes
+from tests.sessions import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -45,13 +47,13 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Keep small inputs spread over many tasks and out of broadcasts, as large ones would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="module")
+def crashes():
+    with Crashes().installed() as installed:
+        yield installed
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """Stopping a job after each of its writes in turn."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
@@ -12,16 +13,33 @@ class Crash(Exception):
     """Stands for the death of the application."""
 
 
-def run_crashing_after(writes: int, job: Callable[[], object]) -> bool:
-    """Run `job`, and kill it right after that many Parquet writes. Tells whether it was killed."""
-    write, done = DataFrameWriter.parquet, count(1)
+class Crashes:
+    """Counts Parquet writes by folder, so that several jobs can be crashed at the same time."""
 
-    def write_then_crash(*arguments, **options):
-        write(*arguments, **options)
-        if next(done) == writes:
-            raise Crash
+    def __init__(self):
+        self._writes_left: dict[str, int] = {}
 
-    with patch.object(DataFrameWriter, "parquet", write_then_crash):
+    @contextmanager
+    def installed(self) -> Iterator["Crashes"]:
+        write = DataFrameWriter.parquet
+
+        def write_then_crash(writer, path, *arguments, **options):
+            write(writer, path, *arguments, **options)
+            for folder in filter(path.startswith, list(self._writes_left)):
+                self._writes_left[folder] -= 1
+                if self._writes_left[folder] == 0:
+                    raise Crash
+
+        with patch.object(DataFrameWriter, "parquet", write_then_crash):
+            yield self
+
+    def run_through(self, job: Callable[[], object], folder: str = "/") -> None:
+        """Kill `job` after its first write in `folder`, then its second, until it gets through."""
+        survived_at = next(n for n in count(1) if not self._killed_after(n, job, folder))
+        assert survived_at > 1, "the job wrote nothing"
+
+    def _killed_after(self, writes: int, job: Callable[[], object], folder: str) -> bool:
+        self._writes_left[folder] = writes
         try:
             job()
         except Crash:
@@ -30,10 +48,6 @@ def run_crashing_after(writes: int, job: Callable[[], object]) -> bool:
             if Crash.__name__ not in str(failure):
                 raise
             return True
-    return False
-
-
-def run_through_crashes(job: Callable[[], object]) -> None:
-    """Kill `job` after its first write, then after its second, and so on until it gets through."""
-    survived_at = next(n for n in count(1) if not run_crashing_after(n, job))
-    assert survived_at > 1, "the job wrote nothing"
+        finally:
+            del self._writes_left[folder]
+        return False

@@ -42,6 +42,9 @@ TABLES = {
     "compact": "compacted_readings",
     "replay": "published",
     "rollup": "history",
+    "forecast": "particle_forecasts",
+    "risk": "exceedance_risks",
+    "impute": "imputed_levels",
 }
 
 

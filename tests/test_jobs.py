@@ -14,7 +14,6 @@ from airshed.plans import archive_sql, dashboard_sql, feeds_sql, messages_sql, w
 from airshed.sources import inputs
 from airshed.sources.topics import FolderTopic
 from tests.comparison import assert_holds_sql, assert_same_table
-from tests.crashes import run_through_crashes
 from tests.rows import START, frame, message, readings_frame, response, tuples
 
 
@@ -46,9 +45,9 @@ def files_of(store, layout, pattern):
     return set(Path(store.root.path, layout.name).glob(f"{pattern}/*.parquet"))
 
 
-def test_every_poll_is_published_once_or_logged(spark, responses, topic, store, awkward_dir):
-    run_through_crashes(lambda: producer.publish_polls(*responses, topic, store))
-    published = flat_readings(topic.read(spark), "poll_id")
+def test_every_poll_is_published_once_or_logged(crashes, responses, topic, store, awkward_dir):
+    crashes.run_through(lambda: producer.publish_polls(*responses, topic, store))
+    published = flat_readings(topic.read(store.spark), "poll_id")
     assert_holds_sql(published, feeds_sql.COMBINE_FEEDS, awkward_dir)
     assert_holds_sql(store.read(producer.FAILED_POLLS), feeds_sql.FAILED_POLLS, awkward_dir)
 
@@ -77,18 +76,18 @@ def test_nothing_is_quarantined_twice(messages, store, awkward_dir):
     assert_holds_sql(store.read(quarantine.REJECTED_MESSAGES), expected, awkward_dir)
 
 
-def test_merges_in_any_order_give_the_same_measures(readings, messages, store, awkward_dir):
+def test_order_of_merges_changes_no_measure(crashes, readings, messages, store, awkward_dir):
     for delivery in overlapping_deliveries(messages):
         archive.load_current_readings(readings, store)
-        run_through_crashes(lambda: archive.merge_messages(delivery, store))
+        crashes.run_through(lambda: archive.merge_messages(delivery, store))
     expected = f"SELECT * EXCLUDE (outcome) FROM ({archive_sql.ARCHIVE_MERGE})"
     assert_holds_sql(store.read(archive.CURRENT_READINGS), expected, awkward_dir)
 
 
-def test_updates_count_no_message_twice(readings, messages, store, awkward_dir):
+def test_updates_count_no_message_twice(crashes, readings, messages, store, awkward_dir):
     results.load_window_averages(readings, store)
     first, second = overlapping_deliveries(messages)
-    run_through_crashes(lambda: results.apply_messages(readings, first, store))
+    crashes.run_through(lambda: results.apply_messages(readings, first, store))
     results.apply_messages(readings, second, store)
     stored = store.read(results.WINDOW_AVERAGES)
     assert_holds_sql(stored, windows_sql.WINDOW_AVERAGES_UPSERT, awkward_dir)
@@ -110,8 +109,8 @@ def test_merge_and_update_leave_other_dates_untouched(spark, store):
         assert files_of(store, layout, "*-01-06") != busy_files
 
 
-def test_compaction_accounts_for_every_row_and_is_stable(readings, store, awkward_dir):
-    run_through_crashes(lambda: archive.compact_archive(readings, store))
+def test_compaction_accounts_for_every_row_and_is_stable(crashes, readings, store, awkward_dir):
+    crashes.run_through(lambda: archive.compact_archive(readings, store))
     compacted = store.read(archive.COMPACTED_READINGS)
     assert_holds_sql(compacted, archive_sql.ARCHIVE_COMPACTION, awkward_dir)
     set_aside = store.read(archive.UNPLACED_READINGS).count()
@@ -132,9 +131,9 @@ def test_replay_is_an_exact_round_trip_and_publishes_nothing_twice(spark, topic)
     assert tuples(flat_readings(topic.read(spark))) == tuples(readings)
 
 
-def test_rollup_replaces_periods(readings, store, awkward_dir):
+def test_rollup_replaces_periods(crashes, readings, store, awkward_dir):
     archive.roll_up_history(readings.where("reading_id < 500"), store)
-    run_through_crashes(lambda: archive.roll_up_history(readings, store))
+    crashes.run_through(lambda: archive.roll_up_history(readings, store))
     assert_holds_sql(store.read(archive.HISTORY), archive_sql.HISTORY_ROLLUP, awkward_dir)
 
 
@@ -153,8 +152,8 @@ def test_refresh_replaces_the_serving_tables(spark, store, awkward_dir):
     assert_holds_sql(dashboard.overview(store), dashboard_sql.DASHBOARD_REFRESH, awkward_dir)
 
 
-def test_run_of_all_stages_can_stop_anywhere(spark, responses, topic, store, awkward_dir):
+def test_run_of_all_stages_can_stop_anywhere(crashes, spark, responses, topic, store, awkward_dir):
     cities = inputs.CITIES.load(spark, awkward_dir)
-    run_through_crashes(lambda: end_to_end.feeds_to_dashboard(*responses, cities, topic, store))
+    crashes.run_through(lambda: end_to_end.feeds_to_dashboard(*responses, cities, topic, store))
     expected = f"SELECT city, messages AS row_count, o3_mean FROM ({feeds_sql.FEEDS_TO_DASHBOARD})"
     assert_holds_sql(dashboard.overview(store), expected, awkward_dir)

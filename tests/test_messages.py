@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from airshed.model import POLLUTANTS, READING_COLUMNS
 from airshed.operators.messages import decode
-from airshed.operators.topic_profile import field_inventory
+from airshed.operators.topic_profile import field_inventory, staleness
 from airshed.sources.inputs import TOPIC_MESSAGES
 from tests.rows import START, frame, moment, payload, tuples
 
@@ -84,7 +84,8 @@ def read_by_python(body):
         document = json.loads((body or b"").decode(), parse_constant=int)
     except ValueError:
         document = None
-    city, ts, aqi = value("city", [str]), value("timestamp", [int]), value("air_quality.main.aqi", [int])
+    city, ts = value("city", [str]), value("timestamp", [int])
+    aqi = value("air_quality.main.aqi", [int])
     faults = {
         "empty": not body,
         "malformed": not isinstance(document, dict),
@@ -176,3 +177,14 @@ def test_inventory_follows_the_written_form(spark):
         ("a.b.c.d", "decimal"): 1,
         ("list", "array"): 1,
     }
+
+
+def test_repeated_old_measurement_shows_as_stale(spark):
+    def polled(seconds, measured):
+        entry = {"air_quality": {"dt": measured}}
+        return json.dumps({"city": "A", "timestamp": START + seconds, **entry}).encode()
+
+    timed = [polled(0, START), polled(3600, START), polled(3601, START), polled(4000, START + 3997)]
+    untimed = [polled(0, None), polled(0, "now"), polled(0, -(2**63))]
+    found = staleness(decode(messages_of(spark, timed + untimed)))
+    assert tuples(found.drop("reading_date")) == [("A", 4, 2, 1, 1801.0, 3601)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import DAY, HOUR
-from airshed.jobs.models import MODEL_SCORES, report
+from airshed.jobs import models
 from airshed.learning import apportionment, forecasts, pollutant_mix, robust_line, similarity
 from airshed.learning.imputation import impute_aqi
 from airshed.learning.level_shifts import EMITTED, level_shifts
@@ -72,9 +72,9 @@ class TestPredictions:
         assert (found.groupby(COLUMNS)["predicted_aqi"].nunique() == 1).all()
 
     def test_models_beat_their_baselines_and_say_so(self, sample, store):
-        for model in (forecasts.forecast_level, forecasts.exceedance_risk, impute_aqi):
-            report(model(sample), store)
-        imputation, risk, forecast = store.read(MODEL_SCORES).orderBy("model").collect()
+        for job in (models.forecast_particles, models.estimate_risks, models.impute_levels):
+            job(sample, store)
+        imputation, risk, forecast = store.read(models.MODEL_SCORES).orderBy("model").collect()
         assert forecast.model_score < 0.95 * forecast.baseline_score
         assert risk.model_score < 0.7 * risk.baseline_score
         assert 1 - imputation.model_score < 0.3 * (1 - imputation.baseline_score)
@@ -174,7 +174,9 @@ class TestSimilarity:
         cycles = rows.pivot_table("no2", "city", rows["ts"] // HOUR % 24).dropna()
         assert self.recall(similarity.similar_cities(readings), cycles) == 1
 
-    @pytest.mark.parametrize(("size", "reach", "wanted"), [(24, 1, 1), (24, 0.5, 0.97), (2, 0.5, 0.95)])
+    @pytest.mark.parametrize(
+        ("size", "reach", "wanted"), [(24, 1, 1), (24, 0.5, 0.97), (2, 0.5, 0.95)]
+    )
     def test_search_across_cells(self, spark, as_if_large, size, reach, wanted):
         vectors = np.random.default_rng(0).normal(size=(1800, size))
         vectors[:600] = vectors[0]
@@ -279,7 +281,8 @@ class TestLevelShifts:
             weather += 0.8 * between(25) * (region == 2)
             for number in range(region * 8, region * 8 + 8):
                 level = 3 + weather + 0.5 * np.sin(hours * np.pi / 12) + planted.get(number, 0)
-                level += np.repeat(chance.normal(0, 0.05, 60), 24) + chance.normal(0, 0.1, len(hours))
+                level += np.repeat(chance.normal(0, 0.05, 60), 24)
+                level += chance.normal(0, 0.1, len(hours))
                 rows += [
                     {"city": f"city {number}", "ts": START + int(hour) * HOUR, "temperature": t}
                     | dict.fromkeys(EMITTED, value)

@@ -11,13 +11,23 @@ from pyspark.sql import functions as F
 
 from airshed.functions.clock import DAY, HOUR
 from airshed.functions.stats import correlation_from, pair_moments
-from airshed.operators import anomalies, correlations, ordering, quality, trends, windows
+from airshed.operators import (
+    anomalies,
+    correlations,
+    feeds,
+    ordering,
+    quality,
+    ranks,
+    trends,
+    units,
+    windows,
+)
 from airshed.operators.graph import connected_components
-from airshed.plans import spatial, spatial_sql
+from airshed.plans import patterns_sql, spatial, spatial_sql, trends_sql
 from airshed.session import small_frame
-from airshed.sources.inputs import CITIES, READINGS
+from airshed.sources.inputs import AIR_RESPONSES, CITIES, READINGS
 from tests.comparison import assert_matches_sql
-from tests.rows import START, arrow_table, readings_frame, tuples
+from tests.rows import START, arrow_table, frame, readings_frame, response, tuples
 
 
 @pytest.mark.parametrize(
@@ -34,7 +44,7 @@ from tests.rows import START, arrow_table, readings_frame, tuples
 )
 def test_correlation_is_null_where_undefined(spark, pairs, expected):
     rows = small_frame(spark, pairs, "x double, y double").repartition(3)
-    found = rows.agg(correlation_from(pair_moments("x", "y"))).first()[0]
+    found = rows.agg(pair_moments("x", "y").alias("m")).select(correlation_from("m")).first()[0]
     assert found == pytest.approx(expected)
 
 
@@ -72,11 +82,28 @@ def test_slices_give_what_one_window_would_while_splitting_a_hot_value(spark, as
     assert tuples(found, "id", "n", "m") == tuples(expected.toDF("id", "n", "m"))
 
 
-def test_spike_baseline_runs_from_exactly_a_day_before_to_just_before_the_second(spark):
+@pytest.mark.parametrize("max_rows", [0, 200])
+@pytest.mark.parametrize(
+    ("operator", "sql"),
+    [
+        pytest.param(anomalies.spikes, trends_sql.POLLUTION_SPIKES, id="spikes"),
+        pytest.param(ranks.rank_correlations, patterns_sql.RANK_CORRELATIONS, id="ranks"),
+    ],
+)
+def test_crowded_cities_give_the_same_result(
+    spark, as_if_large, awkward_dir, operator, sql, max_rows
+):
+    found = operator(READINGS.load(spark, awkward_dir), max_rows=max_rows)
+    assert_matches_sql(found, sql, awkward_dir)
+
+
+@pytest.mark.parametrize("max_rows", [0, 1000])
+def test_spike_baseline_runs_from_exactly_a_day_before_to_just_before_the_second(spark, max_rows):
     def spikes_at(ts):
         calm = [{"city": "A", "ts": START + 50 + n, "o3": 10.0 + n % 2} for n in range(12)]
         peaks = [{"city": "A", "ts": ts, "o3": value} for value in (11.0, 90.0, 900.0)]
-        return tuples(anomalies.spikes(readings_frame(spark, calm + peaks)), "concentration")
+        found = anomalies.spikes(readings_frame(spark, calm + peaks), max_rows=max_rows)
+        return tuples(found, "concentration")
 
     assert spikes_at(START + 50 + DAY) == [(90.0,), (900.0,)]
     assert spikes_at(START + 51 + DAY) == []
@@ -91,6 +118,41 @@ def test_spike_after_a_nearly_stuck_feed_keeps_its_precision(spark):
     assert spike.z_score == pytest.approx(expected, rel=1e-8)
 
 
+def test_units_follow_the_majority_of_a_day_and_faulty_values_stay(spark):
+    def day(number, *readings):
+        place = {"city": "A", "ts": START + number * DAY}
+        return [place | dict(zip(("temperature", "aqi", "co"), values)) for values in readings]
+
+    foreign = day(0, (293.15, 3, 0.25), (20, 51, 1.5), (20, 201, 0.5), (999, 501, 300))
+    usual = day(1, (20, 3, 250), (20, 2, 300), (20, 99, 0.5))
+    found = units.harmonise(readings_frame(spark, foreign + usual))
+    assert tuples(found, "reading_id", "temperature", "aqi", "co", "converted") == [
+        (0, 20, 1, 250, "temperature,aqi,co"),
+        (1, 20, 2, 1500, "aqi,co"),
+        (2, 20, 5, 500, "aqi,co"),
+        (3, 999, 501, 300, ""),
+        (4, 20, 3, 250, ""),
+        (5, 20, 2, 300, ""),
+        (6, 20, 99, 0.5, ""),
+    ]
+
+
+def test_feed_places_unlisted_cities_and_exposes_swapped_coordinates(spark):
+    answered = [("Right", 10, 20), ("Swapped", 20, 10), ("New", 1, 2), ("New", 1, 2)]
+    answered += [("New", 3, 4), ("New", 91, 0), ("New", "1", 2)]
+    rows = [
+        response(number, city, START, {"coord": {"lat": lat, "lon": lon}})
+        for number, (city, lat, lon) in enumerate(answered)
+    ]
+    cities = frame(spark, CITIES, [{"city": c, "lat": 10, "lon": 20} for c in ("Right", "Swapped")])
+    found = feeds.feed_locations(frame(spark, AIR_RESPONSES, rows + rows[4:] * 3), cities)
+    assert tuples(found.drop("offset_km")) == [
+        ("New", 3, 2, 1, 2, "unlisted"),
+        ("Right", 1, 1, 10, 20, "agrees"),
+        ("Swapped", 1, 1, 20, 10, "displaced"),
+    ]
+
+
 def test_stuck_run_spans_days_but_not_a_differing_reading(spark):
     levels = {"A": [1, 1, 1, 1, 1, 1, 1, 1, 1], "B": [1, 1, 1, 1, 2, 1, 1, 1, 1]}
     rows = [

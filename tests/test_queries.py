@@ -8,8 +8,10 @@ import pytest
 
 from airshed.cli import ready_made_queries
 from airshed.sources import inputs
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, duckdb_result
 from tests.rows import arrow_table
+from tests.sessions import AS_IF_LARGE, session_with
+from tests.side_by_side import side_by_side
 
 QUERIES = ready_made_queries()
 
@@ -31,17 +33,38 @@ def empty_dir(tmp_path_factory):
     return folder
 
 
+def results_on(request, spark, data_dir):
+    return side_by_side(request, lambda name: QUERIES[name](spark, data_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, sample_dir):
+    return results_on(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    return results_on(request, session_with(spark, AS_IF_LARGE), awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return results_on(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), statement_of(name), sample_dir)
+def test_matches_sql_on_sample_data(on_sample_data, sample_dir, name):
+    expected = duckdb_result(statement_of(name), sample_dir)
+    assert_same_table(on_sample_data[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_rows(spark, as_if_large, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), statement_of(name), awkward_dir)
+def test_matches_sql_on_awkward_rows(on_awkward_rows, awkward_dir, name):
+    expected = duckdb_result(statement_of(name), awkward_dir)
+    assert_same_table(on_awkward_rows[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dir, name):
+def test_runs_on_empty_tables(on_empty_tables, name):
     fixed_rows = {"message_lateness": 7, "model_scores": 3}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+    assert len(on_empty_tables[name].result()) == fixed_rows.get(name, 0)

@@ -9,11 +9,12 @@ from airshed.streaming import archive, monitoring, sessions, statistics, windows
 from airshed.streaming.producer import LIVE_FAILED_POLLS, start_producer
 from airshed.streaming.runner import wait_for
 from tests.rows import START, arrow_table, frame, land, message, response, tuples
+from tests.sessions import FEW_STATE_PARTITIONS
 
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(configure):
-    configure({"spark.sql.shuffle.partitions": "2"})
+    configure(FEW_STATE_PARTITIONS)
 
 
 @pytest.fixture

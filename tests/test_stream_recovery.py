@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from airshed.model import ARRIVAL_ORDER
 from airshed.operators.messages import flat_readings
 from airshed.plans import feeds_sql, messages_sql, streams_sql
 from airshed.sources import inputs
@@ -19,8 +20,9 @@ from airshed.streaming.producer import start_producer
 from airshed.streaming.runner import quarantine_of, wait_for
 from airshed.streaming.window_results import LIVE_RESULTS, start_window_results
 from tests.comparison import assert_holds_sql, assert_matches_sql
-from tests.crashes import run_through_crashes
 from tests.rows import land
+from tests.sessions import FEW_STATE_PARTITIONS, session_with
+from tests.side_by_side import side_by_side
 
 
 @dataclass
@@ -122,33 +124,44 @@ CONSUMERS = {
 QUARANTINING = ("archive", "deduplication", "statistics", "window_results", "all_consumers")
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(configure):
-    configure({"spark.sql.shuffle.partitions": "2"})
-
-
 def in_parts(rows: pa.Table, count: int = 3) -> list[pa.Table]:
     return [rows.take(part) for part in np.array_split(np.arange(len(rows)), count)]
 
 
-@pytest.mark.parametrize("name", CONSUMERS)
-def test_consumer_survives_crashes(store, awkward_dir, tmp_path, name):
-    consumer, topic = CONSUMERS[name], FolderTopic(str(tmp_path / "topic"))
-    messages = pq.read_table(inputs.TOPIC_MESSAGES.path_in(awkward_dir))
-    if consumer.needs_order:
-        messages = messages.sort_by([("received_at", "ascending"), ("message_id", "ascending")])
+@pytest.fixture(scope="module")
+def session(spark):
+    return session_with(spark, FEW_STATE_PARTITIONS)
 
-    def catch_up():
-        started = consumer.start(topic, store, awkward_dir)
-        wait_for(*started if isinstance(started, list) else [started])
 
-    *troubled, calm = in_parts(messages)
-    for part in troubled:
-        land(part, tmp_path / "topic")
-        run_through_crashes(catch_up)
-    land(calm, tmp_path / "topic")
-    catch_up()
+@pytest.fixture(scope="module")
+def store_after_crashes(request, session, crashes, awkward_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("consumers")
+
+    def consume(name: str) -> Store:
+        consumer, landing = CONSUMERS[name], root / f"topic_of_{name}"
+        topic, store = FolderTopic(str(landing)), Store(session, str(root / name / "store"))
+        messages = pq.read_table(inputs.TOPIC_MESSAGES.path_in(awkward_dir))
+        if consumer.needs_order:
+            messages = messages.sort_by([(column, "ascending") for column in ARRIVAL_ORDER])
 
+        def catch_up():
+            started = consumer.start(topic, store, awkward_dir)
+            wait_for(*started if isinstance(started, list) else [started])
+
+        *troubled, calm = in_parts(messages)
+        for part in troubled:
+            land(part, landing)
+            crashes.run_through(catch_up, store.root.path)
+        land(calm, landing)
+        catch_up()
+        return store
+
+    return side_by_side(request, consume)
+
+
+@pytest.mark.parametrize("name", CONSUMERS)
+def test_consumer_survives_crashes(store_after_crashes, awkward_dir, name):
+    consumer, store = CONSUMERS[name], store_after_crashes[name].result()
     assert_holds_sql(consumer.result(store), consumer.sql, awkward_dir)
     if name in QUARANTINING:
         skipped = f"""SELECT message_id, reason, payload
@@ -156,23 +169,26 @@ def test_consumer_survives_crashes(store, awkward_dir, tmp_path, name):
         assert_holds_sql(store.read(quarantine_of(name)), skipped, awkward_dir)
 
 
-def test_producer_survives_crashes_and_late_landings(spark, store, awkward_dir, tmp_path):
+def test_producer_survives_crashes_and_late_landings(session, crashes, awkward_dir, tmp_path):
     feeds, topic = (inputs.AIR_RESPONSES, inputs.WEATHER_RESPONSES), FolderTopic(f"{tmp_path}/out")
-    chance = np.random.default_rng(1)
+    store, chance = Store(session, f"{tmp_path}/store"), np.random.default_rng(1)
 
     def in_landing_order(rows: pa.Table) -> pa.Table:
         delay_micros = chance.choice([0, 0, 0, 6 * 3600], len(rows)) * 1_000_000
         return rows.take(np.argsort(rows["fetched_at"].cast("int64").to_numpy() + delay_micros))
 
     def catch_up():
-        air, weather = (feed.stream(spark, str(tmp_path / feed.name)) for feed in feeds)
+        air, weather = (feed.stream(session, str(tmp_path / feed.name)) for feed in feeds)
         wait_for(start_producer(air, weather, topic, store, every_seconds=None))
 
     landed = [in_parts(in_landing_order(pq.read_table(f.path_in(awkward_dir)))) for f in feeds]
     for step, parts in enumerate(zip(*landed)):
         for feed, part in zip(feeds, parts):
             land(part, tmp_path / feed.name)
-        run_through_crashes(catch_up) if step == 1 else catch_up()
+        if step == 1:
+            crashes.run_through(catch_up)
+        else:
+            catch_up()
 
-    published = flat_readings(topic.read(spark), "poll_id")
+    published = flat_readings(topic.read(session), "poll_id")
     assert_matches_sql(published, feeds_sql.STREAM_COMBINE_FEEDS, awkward_dir)

@@ -128,7 +128,8 @@ def test_replacement_that_lost_a_date_half_way_is_finished_by_the_next_writer(st
 def test_files_of_a_killed_append_are_never_committed(store, levels):
     layout = replace(LEVELS, date_column=None)
     table = store.table(layout)
-    levels(A).write.parquet(f"{store.root.path}/levels/_temporary/0/task_202401010000_0001_m_000000")
+    committed_task = "_temporary/0/task_202401010000_0001_m_000000"
+    levels(A).write.parquet(f"{store.root.path}/levels/{committed_task}")
     table.append_new(levels(A))
     assert tuples(table.read()) == [A]
 
