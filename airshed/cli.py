@@ -9,12 +9,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from importlib import import_module
 
-from pyspark.sql import SparkSession
-
 from airshed import plans
 from airshed.jobs import archive, dashboard, end_to_end, models, producer, quarantine, results
 from airshed.model import POLL_SECONDS, REFRESH_SECONDS
-from airshed.session import build_session
 from airshed.settings import OPTIONS, Settings
 from airshed.sources.inputs import CITY_STATS
 from airshed.streaming import monitoring, sessions, statistics, windows
@@ -42,8 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("airshed").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"airshed {options.command}")
-    COMMANDS[options.command].run(Settings(spark, options))
+    COMMANDS[options.command].run(Settings(options))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -285,6 +281,13 @@ def _query(given: Settings) -> None:
         result.show(truncate=False)
 
 
+@_command("queries")
+def _queries(given: Settings) -> None:
+    """List the ready-made queries."""
+    for name, query in sorted(ready_made_queries().items()):
+        print(f"{name:32}{query.__doc__}")
+
+
 def ready_made_queries() -> dict[str, Callable]:
     """The public functions of `airshed.plans`, by name."""
     names = (found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))

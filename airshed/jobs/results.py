@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.clock import HOUR, period_start
 from airshed.model import READING_KEY, READING_TYPES, WINDOW_KEY
-from airshed.operators import windows
+from airshed.operators import totals, windows
 from airshed.operators.dates import dates_in, on_dates, with_reading_date, with_window_date
 from airshed.operators.messages import usable_readings
-from airshed.operators.totals import hourly_totals, means_from_totals, sliding_totals
 from airshed.session import cached
 from airshed.sources.layout import Layout
 from airshed.sources.store import Store
@@ -83,18 +83,25 @@ def apply_messages(readings: DataFrame, messages: DataFrame, store: Store) -> No
 
 def _touched_windows(archived: DataFrame, applied: DataFrame, incoming: DataFrame) -> DataFrame:
     counted = archived.select(*READING_KEY).distinct()
-    unarchived = applied.join(counted, list(READING_KEY), "left_anti")
-    added = hourly_totals(unarchived).withColumn("message_count", F.col("reading_count"))
-    marks = hourly_totals(incoming, measures=()).withColumnRenamed("reading_count", "touches")
+    # Resends are added up before the join, where all those of one reading would meet.
+    added = (
+        applied.groupBy(*READING_KEY)
+        .agg(*totals.totals())
+        .join(counted, list(READING_KEY), "left_anti")
+        .groupBy("city", period_start("ts", HOUR).alias("hour_start"))
+        .agg(*totals.summed(totals.total_types()))
+        .withColumn("message_count", F.col("reading_count"))
+    )
+    marks = totals.hourly_totals(incoming, measures=()).toDF("city", "hour_start", "touches")
     hourly = (
-        hourly_totals(archived)
+        totals.hourly_totals(archived)
         .unionByName(added, allowMissingColumns=True)
         .unionByName(marks, allowMissingColumns=True)
     )
     only_messages = F.col("message_count") == F.col("reading_count")
     outcome = F.when(only_messages, "inserted").otherwise("updated").alias("outcome")
     return (
-        sliding_totals(hourly)
+        totals.sliding_totals(hourly)
         .where(F.isnotnull("touches") & F.isnotnull("message_count"))
-        .select(*WINDOW_KEY, "reading_count", *means_from_totals(), outcome)
+        .select(*WINDOW_KEY, "reading_count", *totals.means_from_totals(), outcome)
     )

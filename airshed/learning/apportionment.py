@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airshed.model import POLLUTANTS
 from airshed.operators.totals import named, summed
+from airshed.operators.units import harmonise
 from airshed.session import checkpointed, small_frame
 
 # Each source, and the pollutant by which it is recognised.
@@ -29,6 +30,7 @@ def apportion(readings: DataFrame) -> DataFrame:
     """Per city, pollutant and source: its contribution to the mean concentration, and its share.
 
     A pollutant's contributions add up to the city's mean over its complete, non-negative readings.
+    Those are harmonised first, or else the unit that a city reports in would pass for a source.
     """
     mixes, units = _binned_mixes(readings)
     profiles = _learn_profiles(mixes)
@@ -109,7 +111,7 @@ def _improve(left: np.ndarray, data: np.ndarray, right: np.ndarray) -> None:
 def _binned_mixes(readings: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Totals per city and cell of composition, and the network means that serve as units."""
     sound = F.least(*[F.coalesce(name, F.lit(-1.0)) for name in POLLUTANTS]) >= 0
-    rows = named(readings).where(sound)
+    rows = named(harmonise(readings)).where(sound)
     units = [mean or 1.0 for mean in rows.agg(*map(F.avg, POLLUTANTS)).first()]
     amounts = [F.col(name) / unit for name, unit in zip(POLLUTANTS, units)]
     parts = {f"part_{name}": a / F.col("whole") for name, a in zip(POLLUTANTS, amounts)}

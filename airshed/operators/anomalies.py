@@ -13,6 +13,7 @@ from airshed.functions.columns import one_row_each
 from airshed.functions.moments import trailing_moments
 from airshed.functions.stats import ROUNDING_NOISE, varies
 from airshed.model import CROWDED_CITY_ROWS, POLLUTANTS
+from airshed.operators.lookup import look_up
 from airshed.operators.partitioning import split_off_crowded, spread_by
 from airshed.operators.totals import placed
 
@@ -52,11 +53,9 @@ def unusual_values(readings: DataFrame, baselines: DataFrame, min_z: float = 3.0
         baseline_mean=lambda name: F.col(f"mean_{name}"),
         deviation=lambda name: F.col(f"deviation_{name}"),
     )
-    compared = (
-        readings.withColumn("hour_of_day", hour_of_day("ts"))
-        .join(baselines, ["city", "hour_of_day"])
-        .select("message_id", "city", "ts", per_pollutant)
-    )
+    by_hour = readings.withColumn("hour_of_day", hour_of_day("ts"))
+    matched = look_up(by_hour, baselines, ["city", "hour_of_day"])
+    compared = matched.select("message_id", "city", "ts", per_pollutant)
     return _far_above(compared, min_z).select("message_id", *_FINDING_COLUMNS)
 
 

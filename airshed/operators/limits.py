@@ -8,6 +8,7 @@ from airshed.functions.columns import one_row_each
 from airshed.functions.stats import name_of_greatest
 from airshed.model import LIMITS, POLLUTANTS, POOR_AQI
 from airshed.operators.archive import current_versions
+from airshed.operators.lookup import look_up
 from airshed.operators.totals import (
     daily_means,
     daily_series,
@@ -60,8 +61,7 @@ def compliance(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Per city and rule on daily means: days measured, days over, and the worst day."""
     worst_first = F.struct(-F.col("mean_value"), "reading_date")
     return (
-        daily_series(readings, "pollutant", POLLUTANTS)
-        .join(rules, "pollutant")
+        look_up(daily_series(readings, "pollutant", POLLUTANTS), rules, ["pollutant"])
         .groupBy("city", "rule_id", "scheme", "pollutant")
         .agg(
             F.count("*").alias("days_measured"),
@@ -75,7 +75,7 @@ def compliance(readings: DataFrame, rules: DataFrame) -> DataFrame:
 def breaches(daily: DataFrame, rules: DataFrame) -> DataFrame:
     """The rules that each row of a daily pollutant series breaks."""
     return (
-        daily.join(rules, "pollutant")
+        look_up(daily, rules, ["pollutant"])
         .where(F.col("mean_value") >= F.col("threshold"))
         .select("city", "reading_date", "rule_id", "pollutant", "mean_value", "value_count")
     )

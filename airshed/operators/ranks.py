@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.columns import one_row_each
 from airshed.functions.stats import clamp
 from airshed.model import AIR_MEASURES, CROWDED_CITY_ROWS, MEASURES
+from airshed.operators.lookup import look_up
 from airshed.operators.ordering import in_slices, with_earlier_sums
 from airshed.operators.partitioning import split_off_crowded, spread_by
 from airshed.operators.totals import named
@@ -70,7 +71,7 @@ def _across_tasks(rows: DataFrame) -> DataFrame:
         rank=lambda name: F.col(f"rank_{name}"),
     )
     values = (
-        rows.join(written(_temperature_ranks(rows)), ["city", "temperature"])
+        look_up(rows, written(_temperature_ranks(rows)), ["city", "temperature"])
         .select("city", ranked_pairs)
         .where(F.isnotnull("value"))
         .groupBy("city", "measure", "value")

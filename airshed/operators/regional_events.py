@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airshed.functions.geo import AXES, EARTH_RADIUS_KM, distance_km, grid_cell, position_km
 from airshed.model import LIMITS
 from airshed.operators.graph import connected_components, relabel
+from airshed.operators.lookup import look_up
 from airshed.operators.spatial import daily_sites
 from airshed.session import checkpointed
 
@@ -42,21 +43,27 @@ def regional_events(
         .withColumns(position_km())
         .withColumn("node", _node_number([day, *grid_cell(edge_km).values()], base))
     )
-    components = _components(members, _nearby_nodes(members, base, link_km), link_km)
-    nodes = members.groupBy("node").agg(
+    # Nodes that are surely linked form cores. Links that needed a closer look join cores up.
+    nearby = _nearby_nodes(members, base, link_km)
+    cores = checkpointed(connected_components(nearby.where("sure")))
+    joined_cores = connected_components(_links_between_cores(members, nearby, cores, link_km))
+    members = look_up(members, cores, ["node"], "left").select(
+        "city", "reading_date", F.coalesce("component", "node").alias("core")
+    )
+    return look_up(members, _event_of_each_core(members, joined_cores), ["core"]).drop("core")
+
+
+def _event_of_each_core(members: DataFrame, joined_cores: DataFrame) -> DataFrame:
+    cores = members.groupBy("core").agg(
         F.min(F.struct("reading_date", "city")).alias("first"), F.count("*").alias("size")
     )
-    nodes = nodes.withColumn("event", F.col("node"))
-    for labels in components:
-        nodes = relabel(nodes, "event", labels)
-    events = nodes.groupBy("event").agg(
+    cores = relabel(cores.withColumn("event", F.col("core")), "event", joined_cores)
+    events = cores.groupBy("event").agg(
         F.min("first")["reading_date"].alias("event_date"),
         F.min("first")["city"].alias("event_city"),
         F.sum("size").alias("event_size"),
     )
-    return members.join(nodes.select("node", "event").join(events, "event"), "node").select(
-        "city", "reading_date", "event_date", "event_city", "event_size"
-    )
+    return checkpointed(cores.select("core", "event").join(events, "event").drop("event"))
 
 
 def _node_number(digits: list, base: int) -> Column | int:
@@ -88,21 +95,22 @@ def _nearby_nodes(members: DataFrame, base: int, link_km: float) -> DataFrame:
     )
 
 
-def _components(members: DataFrame, nearby: DataFrame, link_km: float) -> list[DataFrame]:
-    """Labels to apply in turn: from the sure links, then from those that needed a closer look.
+def _links_between_cores(
+    members: DataFrame, nearby: DataFrame, cores: DataFrame, link_km: float
+) -> DataFrame:
+    """The cores a and b that two of their cities link.
 
     Cities are compared only for nodes that the sure links leave apart, which in dense regions are
     few, and each city stops at its first partner.
     """
-    sure = connected_components(nearby.where("sure"))
     ends = {"component_a": F.col("a"), "component_b": F.col("b")}
     doubtful = nearby.where(~F.col("sure")).withColumns(ends)
     for end in ends:
-        doubtful = relabel(doubtful, end, sure)
+        doubtful = relabel(doubtful, end, cores)
     places = members.select("node", "lat", "lon", *AXES).distinct()
     partners = places.select("node", "lat", "lon").toDF("partner", "partner_lat", "partner_lon")
     in_reach = distance_km("lat", "lon", "partner_lat", "partner_lon") <= link_km
-    confirmed = (
+    return (
         doubtful.where(F.col("component_a") != F.col("component_b"))
         .join(places.withColumnRenamed("node", "a"), "a")
         .where(_gap_to_box_b({axis: (F.col(axis),) * 2 for axis in AXES}) <= link_km + _SLACK_KM)
@@ -110,7 +118,6 @@ def _components(members: DataFrame, nearby: DataFrame, link_km: float) -> list[D
         .select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
         .distinct()
     )
-    return [sure, connected_components(confirmed)]
 
 
 def _gap_to_box_b(extent: dict[str, tuple[Column, Column]]) -> Column:

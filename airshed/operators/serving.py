@@ -7,6 +7,7 @@ from airshed.functions.clock import HOUR, period_start
 from airshed.functions.columns import one_row_each
 from airshed.functions.stats import nan_to_null
 from airshed.model import DASHBOARD_VALUES, POLLUTANTS
+from airshed.operators.lookup import look_up
 from airshed.operators.ordering import in_slices, last_per_key, with_row_number
 from airshed.operators.statistics import main_pollutant
 from airshed.operators.totals import mean_from_totals, named, totals
@@ -76,19 +77,15 @@ def latest_per_city(stats: DataFrame) -> DataFrame:
     )
 
 
-def with_coordinates(rows: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add lat and lon by exact name; null for a city that is not listed.
-
-    The city list grows with the network, so there is no broadcast hint: Spark broadcasts it while
-    it is small, and beyond that splits the partitions of a dominant city.
-    """
-    return rows.join(cities, "city", "left").select(*rows.columns, "lat", "lon")
+def with_coordinates(per_city: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add lat and lon to one row per city, by exact name; null for a city that is not listed."""
+    return per_city.join(cities, "city", "left").select(*per_city.columns, "lat", "lon")
 
 
 def map_markers(stats: DataFrame, cities: DataFrame) -> DataFrame:
-    """Every row's index with its coordinates."""
+    """Every row's index with its coordinates, which are null for a city that is not listed."""
     markers = _without_nan(stats).select("stat_id", "city", "stored_at", "aqi_mean")
-    return with_coordinates(markers, cities)
+    return look_up(markers, cities, ["city"], "left").select(*markers.columns, "lat", "lon")
 
 
 def city_map(stats: DataFrame, cities: DataFrame) -> DataFrame:

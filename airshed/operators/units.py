@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.model import PLAUSIBLE
 from airshed.operators.dates import with_reading_date
+from airshed.operators.lookup import look_up
 from airshed.operators.totals import placed
 from airshed.session import written
 
@@ -53,9 +54,9 @@ def harmonise(readings: DataFrame) -> DataFrame:
         "co": F.when(F.col("co_in_milligrams") & (F.col("co") < LEAST_CO), F.col("co") * 1000),
     }
     changed = [F.when(value.isNotNull(), name) for name, value in conversions.items()]
+    conventions = written(foreign_conventions(readings))
     return (
-        with_reading_date(readings)
-        .join(written(foreign_conventions(readings)), ["city", "reading_date"], "left")
+        look_up(with_reading_date(readings), conventions, ["city", "reading_date"], "left")
         .withColumn("converted", F.concat_ws(",", *changed))
         .withColumns({name: F.coalesce(value, name) for name, value in conversions.items()})
         .select(*readings.columns, "converted")

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.session import build_session
 from airshed.sources import inputs
 from airshed.sources.jdbc_table import Database
 from airshed.sources.store import Store
@@ -63,10 +64,14 @@ OPTIONS = {
 class Settings:
     """Parsed options, opened on first use."""
 
-    def __init__(self, spark: SparkSession, options: argparse.Namespace):
-        self.spark = spark
+    def __init__(self, options: argparse.Namespace):
         self.options = options
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The active session, or a new one."""
+        return SparkSession.getActiveSession() or build_session(f"airshed {self.options.command}")
+
     @property
     def every_seconds(self) -> int | None:
         """The pause between runs or micro-batches; None for a single run."""

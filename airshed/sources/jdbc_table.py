@@ -4,13 +4,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.session import small_frame
 from airshed.sources.layout import Layout
 
 _DEFAULT_CONNECTIONS = 8
-_LONGEST_TEXT = 2000
+_LONGEST_TEXT = 32_000
 
 
 @dataclass(frozen=True)
@@ -84,12 +85,21 @@ class JdbcTable:
 
     def _insert(self) -> str:
         """DISTINCT removes the rows that a task staged again after its executor was lost."""
-        columns = _quoted(self.layout.columns)
+        values = ", ".join(map(self._comparable, self.layout.columns))
         return (
-            f"INSERT INTO {self.layout.name} ({columns}) "
-            f"SELECT DISTINCT {columns} FROM {self._staging}"
+            f"INSERT INTO {self.layout.name} ({_quoted(self.layout.columns)}) "
+            f"SELECT DISTINCT {values} FROM {self._staging}"
         )
 
+    def _comparable(self, column: str) -> str:
+        """Some databases keep text of open length as large objects, which they cannot compare."""
+        if self.layout.columns[column] == "string":
+            string_type = self._spark._jvm.org.apache.spark.sql.types.DataTypes.StringType
+            text_type = self._dialect().getJDBCType(string_type)
+            if text_type.isDefined() and text_type.get().databaseTypeDefinition() == "CLOB":
+                return f'CAST("{column}" AS VARCHAR({_LONGEST_TEXT}))'
+        return f'"{column}"'
+
     def _key_is_in(self, table: str) -> str:
         same_key = " AND ".join(
             f'{self.layout.name}."{column}" = {self._staging}."{column}"'
@@ -98,16 +108,17 @@ class JdbcTable:
         return f"EXISTS (SELECT 1 FROM {table} WHERE {same_key})"
 
     def _load(self, rows: DataFrame, table: str, mode: str) -> None:
-        text_types = ", ".join(
-            f"{name} VARCHAR({self.layout.max_lengths.get(name, _LONGEST_TEXT)})"
-            for name, kind in self.layout.columns.items()
-            if kind == "string"
-        )
-        (
-            self.layout.conform(rows)
-            .write.options(createTableColumnTypes=text_types, numPartitions=self._connections())
-            .jdbc(self._database.url, table, mode, self._database.properties)
-        )
+        """Text has an open length, unless the layout limits it or the index needs a bound."""
+        text_keys = [name for name in self.layout.key if self.layout.columns[name] == "string"]
+        lengths = dict.fromkeys(text_keys, _LONGEST_TEXT) | self.layout.max_lengths
+        writer = self.layout.conform(rows).write.option("numPartitions", self._connections())
+        if lengths:
+            bounded = ", ".join(f"{name} VARCHAR({length})" for name, length in lengths.items())
+            writer = writer.option("createTableColumnTypes", bounded)
+        writer.jdbc(self._database.url, table, mode, self._database.properties)
+
+    def _dialect(self) -> JavaObject:
+        return self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._database.url)
 
     def _connections(self) -> int:
         return int(self._database.properties.get("numPartitions", _DEFAULT_CONNECTIONS))
@@ -132,15 +143,14 @@ class JdbcTable:
                 connection.createStatement().executeUpdate(statement)
 
     @contextmanager
-    def _transaction(self) -> Iterator:
+    def _transaction(self) -> Iterator[JavaObject]:
         """A connection opened as Spark opens its own, so that jars given at submit time count."""
         jvm = self._spark._jvm
         url = self._database.url
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
             url, self.layout.name, jvm.PythonUtils.toScalaMap(self._database.properties)
         )
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
-        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection

@@ -12,15 +12,17 @@ from airshed.sources.inputs import ddl
 class Layout:
     """Name, columns and key of a stored table.
 
-    `date_column` divides a Parquet table into folders, so that an update rewrites only the dates
-    that it touches. `served` tables go to the database, if the store has one. `max_lengths`
-    limits text columns, in characters.
+    A Parquet table is divided into folders, and an update rewrites only those that it touches:
+    one per value of `date_column`, or without it `buckets` folders by a hash of the first key
+    column. `served` tables go to the database, if the store has one. `max_lengths` limits text
+    columns, in characters.
     """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...]
     date_column: str | None = None
+    buckets: int = 1
     served: bool = False
     max_lengths: dict[str, int] = field(default_factory=dict)
 

@@ -4,17 +4,19 @@ import json
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from airshed.operators.dates import dates_in
 from airshed.session import cached
 from airshed.sources.files import Location, append_parquet
 from airshed.sources.layout import Layout
 
-# A table without dates lies in one partition. Spark swaps a partition only when the new files are
-# complete, whereas it empties an unpartitioned table before it starts to write.
-_SOLE_PARTITION = "part"
+# Even a table with a single bucket is partitioned. Spark swaps a partition only when the new files
+# are complete, whereas it empties an unpartitioned table before it starts to write.
+_BUCKET = "bucket"
+
+# Some partitions of a table, by their dates or bucket numbers. None stands for all of them.
+Partitions = Sequence[date | int] | None
 
 
 class ParquetTable:
@@ -30,7 +32,8 @@ class ParquetTable:
         self._folder = root / layout.name
         self._schema_file = root / f"_schemas/{layout.name}"
         self._staging = root / f"_staging/{layout.name}"
-        self._partition = layout.date_column or _SOLE_PARTITION
+        self._partition = layout.date_column or _BUCKET
+        self._divided = bool(layout.date_column) or layout.buckets > 1
 
     def prepare(self) -> None:
         """Create the table if it is absent, and finish a replacement that was interrupted."""
@@ -55,11 +58,11 @@ class ParquetTable:
         """The dates that have a partition, in order."""
         return [date.fromisoformat(name.partition("=")[2]) for name in self._folder.names()]
 
-    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
-        """All rows, or those of `dates`, in which case no other date's files are listed."""
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The rows of `partitions`. The files of the others are not even listed."""
         paths = [self._folder.path]
-        if dates is not None:
-            present = set(self._partitions_of(dates)) & set(self._folder.names())
+        if partitions is not None:
+            present = set(self._folder_names(partitions)) & set(self._folder.names())
             paths = [f"{self._folder.path}/{name}" for name in sorted(present)]
         reader = self._spark.read.schema(self.layout.ddl).option("basePath", self._folder.path)
         return reader.parquet(*paths).select(*self.layout.columns)
@@ -75,14 +78,15 @@ class ParquetTable:
             self._append(rows)
             return
         with cached(self.layout.conform(rows)) as rows:
-            stored = self.read(self._dates_of(rows))
+            stored = self.read(self._partitions_of(rows))
             self._append(rows.join(stored, list(self.layout.key), "left_anti"))
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Insert `rows` in place of the stored rows that have their keys.
 
         With `scope`, they take the place of all stored rows that match a row of `scope` instead,
-        which deletes those without a successor. It must hold the date column and cover `rows`.
+        which deletes those without a successor. It must cover `rows` and hold the column by which
+        the table is divided.
         """
         if self.is_empty():
             self._append(rows)
@@ -91,24 +95,24 @@ class ParquetTable:
             if scope is None:
                 identifying = (*self.layout.key, self.layout.date_column)
                 scope = rows.select(*[name for name in rows.columns if name in identifying])
-            dates = self._dates_of(scope)
-            if dates != []:
-                kept = self.read(dates).join(scope, scope.columns, "left_anti")
-                self._rewrite(kept.unionByName(rows), dates)
+            touched = self._partitions_of(scope)
+            kept = self.read(touched).join(scope, scope.columns, "left_anti")
+            self.replace(kept.unionByName(rows), touched)
 
-    def replace(self, rows: DataFrame, dates: Sequence[date] | None = None) -> None:
-        """Make `rows` the content of the table, or of `dates`. They may derive from the table."""
+    def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
+        """Make `rows` the content of `partitions`. They may derive from the table itself."""
         if self.is_empty():
             self._append(rows)
-        elif dates != []:
-            self._rewrite(rows, dates)
+        elif partitions is None:
+            self._rewrite(rows, self._folder.names())
+        elif partitions:
+            self._rewrite(rows, self._folder_names(partitions))
 
     def _append(self, rows: DataFrame) -> None:
         append_parquet(self._writer(rows), self._folder.path)
 
-    def _rewrite(self, rows: DataFrame, dates: Sequence[date] | None) -> None:
+    def _rewrite(self, rows: DataFrame, replaced: list[str]) -> None:
         """Stage the new content in full before any old row goes, so that no stop loses rows."""
-        replaced = self._folder.names() if dates is None else self._partitions_of(dates)
         with self._staging.work_folder() as staged:
             self._writer(rows).parquet((staged / "rows").path)
             (staged / "ready").write_text(json.dumps(replaced))
@@ -128,18 +132,27 @@ class ParquetTable:
         dynamic.parquet(self._folder.path, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives each date evenly sized files, however many rows it has."""
+        """Rebalancing gives each partition evenly sized files, however many rows it has."""
         rows = self._with_partition(rows)
-        if self.layout.date_column:
+        if self._divided:
             rows = rows.hint("rebalance", self._partition)
         return rows.write.partitionBy(self._partition)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        rows = self.layout.conform(rows)
-        return rows if self.layout.date_column else rows.withColumn(self._partition, F.lit("all"))
+        return self.layout.conform(rows).withColumn(self._partition, self._partition_value())
+
+    def _partition_value(self) -> Column:
+        if not self._divided:
+            return F.lit(0)
+        if self.layout.date_column:
+            return F.col(self.layout.date_column)
+        return F.pmod(F.xxhash64(self.layout.key[0]), F.lit(self.layout.buckets))
 
-    def _dates_of(self, rows: DataFrame) -> list[date] | None:
-        return dates_in(rows, self.layout.date_column) if self.layout.date_column else None
+    def _partitions_of(self, rows: DataFrame) -> Partitions:
+        """The calendar or the number of buckets bounds how many there are."""
+        if not self._divided:
+            return None
+        return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
 
-    def _partitions_of(self, dates: Sequence[date]) -> list[str]:
-        return [f"{self._partition}={day.isoformat()}" for day in dates]
+    def _folder_names(self, partitions: Partitions) -> list[str]:
+        return [f"{self._partition}={value}" for value in partitions]

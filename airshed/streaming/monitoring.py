@@ -138,7 +138,8 @@ def start_unusual_values(
     table = store.table(UNUSUAL_VALUES)
 
     def write(arrived: DataFrame, batch: str) -> None:
-        table.append_batch(anomalies.unusual_values(arrived, store.read(BASELINES)), batch)
+        with cached(arrived):
+            table.append_batch(anomalies.unusual_values(arrived, store.read(BASELINES)), batch)
 
     readings = usable_readings(topic.stream(store.spark))
     return start_stream("unusual_values", readings, write, store, every_seconds)

@@ -34,7 +34,8 @@ LIVE_WINDOWS = Layout(
     date_column="window_date",
 )
 
-LIVE_RESULTS = replace(RESULTS, name="live_results", max_lengths={})
+# A message changes every result row of its city, so this table is divided by city, not by date.
+LIVE_RESULTS = replace(RESULTS, name="live_results", buckets=32, max_lengths={})
 
 
 def start_window_results(

@@ -2,10 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+from airshed.operators.lookup import BROADCAST_ROWS_SETTING
+
 # Keep small inputs spread over many tasks and out of broadcasts, as large ones would be.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_ROWS_SETTING: "0",
 }
 
 FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}

@@ -48,7 +48,7 @@ TABLES = {
 }
 
 
-@pytest.mark.parametrize("command", [name for name in cli.COMMANDS if name != "query"])
+@pytest.mark.parametrize("command", [name for name in cli.COMMANDS if not name.startswith("quer")])
 def test_command_fills_its_table(spark, tiny_dir, tmp_path, command):
     job = cli.COMMANDS[command]
     publishes = "feeds" in job.needs or command == "replay"
@@ -97,9 +97,15 @@ def test_query_is_written_or_refused_by_name(spark, tiny_dir, tmp_path):
         cli.main(["query", "peak_days", f"--data-dir={tiny_dir}"])
 
 
+def test_queries_are_listed_with_their_purpose(capsys):
+    cli.main(["queries"])
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes == {name: query.__doc__ for name, query in cli.ready_made_queries().items()}
+
+
 def test_kafka_address_becomes_connector_options():
     arguments = ["archive", "--store=x", "--topic=kafka://a:1,b:2/air", "--kafka-option=k=v=w"]
-    topic = Settings(None, cli.build_parser().parse_args(arguments)).topic
+    topic = Settings(cli.build_parser().parse_args(arguments)).topic
     assert topic == KafkaTopic("a:1,b:2", "air", {"k": "v=w"})
     session = MagicMock()
     with patch("airshed.sources.topics.from_kafka_records"):

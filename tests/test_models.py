@@ -1,10 +1,12 @@
 """Models against brute force, planted truths and held-out days."""
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import DAY, HOUR
@@ -13,6 +15,7 @@ from airshed.learning import apportionment, forecasts, pollutant_mix, robust_lin
 from airshed.learning.imputation import impute_aqi
 from airshed.learning.level_shifts import EMITTED, level_shifts
 from airshed.model import POLLUTANTS
+from airshed.operators.units import harmonise
 from airshed.sources.inputs import READINGS
 from tests.comparison import assert_holds_sql, assert_same_table
 from tests.rows import START, readings_frame, tuples
@@ -187,13 +190,15 @@ class TestSimilarity:
 
 
 class TestPollutantMix:
-    def test_clusters_are_settled_numbered_and_tight(self, readings):
+    @pytest.mark.parametrize("copies", [1, 4])
+    def test_clusters_are_settled_numbered_and_tight(self, readings, copies):
+        readings = reduce(DataFrame.union, [readings] * copies)
         found = pollutant_mix.city_clusters(readings).toPandas().set_index("city").sort_index()
         rows = readings.toPandas()
         sound = rows[(rows[COLUMNS] >= 0).all(axis=1)].groupby("city")
         points = np.log1p(sound[COLUMNS].mean()[sound.size() >= 24])
         assert found["reading_count"].to_dict() == sound.size()[points.index].to_dict()
-        assert list(found["cluster_id"].unique()) == [0, 1, 2, 3]
+        assert list(found["cluster_id"].unique()) == [0, 1, 2, 3][: len(points.drop_duplicates())]
         centres = points.groupby(found["cluster_id"]).mean().to_numpy()
         distances = np.linalg.norm(points.to_numpy()[:, None] - centres, axis=2)
         assert np.allclose(found["distance"], distances[range(len(found)), found["cluster_id"]])
@@ -248,7 +253,7 @@ class TestApportionment:
 
     def test_contributions_add_up_to_each_mean(self, readings):
         found = apportionment.apportion(readings).toPandas()
-        rows = readings.toPandas()
+        rows = harmonise(readings).toPandas()
         means = rows[(rows[COLUMNS] >= 0).all(axis=1)].groupby("city")[COLUMNS].mean()
         totals = found.pivot_table("contribution", "city", "pollutant", "sum")
         assert (found["contribution"] >= 0).all()

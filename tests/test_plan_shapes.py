@@ -4,11 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airshed.operators import serving
+from airshed.operators.lookup import look_up
 from airshed.operators.messages import usable_readings
 from airshed.plans import dashboard, feeds, limits, patterns, quality, spatial, trends, windows
 from airshed.sources.inputs import TOPIC_MESSAGES
+from tests.rows import tuples
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -72,17 +74,14 @@ def test_filters_on_decoded_fields_do_not_parse_again(spark, tiny_dir):
     assert not re.search(r"Filter .*from_json", plan_of(readings))
 
 
-def test_dominant_city_is_split_when_the_city_list_is_too_large_to_broadcast(
-    spark, as_if_large, configure
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_busy_keys_stay_spread_when_the_lookup_table_is_too_large_to_broadcast(
+    spark, as_if_large, how
 ):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    stats = spark.range(60_000).selectExpr("id", "string(if(id % 4 > 0, 0, id)) AS city")
-    cities = spark.range(1000).selectExpr("string(id) AS city", "0D AS lat", "0D AS lon")
-    located = serving.with_coordinates(stats, cities)
-    assert len(located.collect()) == 60_000
-    assert "skew=true" in plan_of(located)
+    city = "CASE id % 3 WHEN 0 THEN '7' WHEN 1 THEN NULL ELSE string(id % 1500) END AS city"
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr(city, "id")
+    cities = spark.range(1000).selectExpr("string(id) AS city", "id / 100 AS lat")
+    found = look_up(rows, cities, ["city"], how, busiest_keys=5)
+    assert tuples(found) == tuples(rows.join(cities, "city", how))
+    rows_per_task = found.groupBy(F.spark_partition_id()).count()
+    assert rows_per_task.agg(F.max("count")).first()[0] < 4000

@@ -111,6 +111,18 @@ def test_replacement_may_derive_from_the_table_and_empty_it(store, levels, layou
     assert (store.root / "_staging" / layout.name).names() == []
 
 
+def test_upsert_rewrites_only_the_buckets_of_its_cities(store, levels):
+    def files():
+        return set(Path(store.root.path, LEVELS.name).glob("*/*.parquet"))
+
+    table = store.table(replace(LEVELS, date_column=None, buckets=64))
+    table.upsert(levels(A, B, C))
+    before = files()
+    table.upsert(levels(REVISED_A))
+    assert tuples(table.read()) == [REVISED_A, B, C]
+    assert (len(before), len(before & files())) == (3, 2)
+
+
 def test_replacement_that_lost_a_date_half_way_is_finished_by_the_next_writer(store, levels):
     def lose_monday(table, staged):
         levels().drop("day").write.parquet(f"{store.root.path}/levels/day={MONDAY}", "overwrite")
