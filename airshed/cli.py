@@ -117,10 +117,10 @@ def _current_conditions(given: Settings) -> None:
     wait_for(statistics.start_current_conditions(*sources, given.store, given.every_seconds))
 
 
-@_consumer("window-results")
+@_consumer("window-results", "limits")
 def _window_results(given: Settings) -> None:
     """Keep sliding averages with correlations and threshold temperatures."""
-    wait_for(start_window_results(given.topic, given.store, given.every_seconds))
+    wait_for(start_window_results(given.topic, given.store, given.every_seconds, given.limits))
 
 
 @_consumer("sliding-averages", "lateness")
@@ -130,11 +130,11 @@ def _sliding_averages(given: Settings) -> None:
     wait_for(windows.start_sliding_averages(given.topic, given.store, *pace))
 
 
-@_consumer("version-log", "lateness")
+@_consumer("version-log", "lateness", "limits")
 def _version_log(given: Settings) -> None:
     """Log a new version of every window that a batch touches."""
     pace = (given.every_seconds, given.options.late_seconds)
-    wait_for(windows.start_version_log(given.topic, given.store, *pace))
+    wait_for(windows.start_version_log(given.topic, given.store, *pace, given.limits))
 
 
 @_consumer("closed-windows")
@@ -202,10 +202,10 @@ def _quarantine(given: Settings) -> None:
     quarantine.quarantine_messages(given.messages(), given.store)
 
 
-@_command("load-results", "readings", "store")
+@_command("load-results", "readings", "store", "limits")
 def _load_results(given: Settings) -> None:
     """Backfill the results table from the archive."""
-    results.load_results(given.readings(), given.store)
+    results.load_results(given.readings(), given.store, given.limits)
 
 
 @_command("load-averages", "readings", "store")
@@ -252,13 +252,13 @@ def _rollup(given: Settings) -> None:
 
 @_command("forecast", "readings", "store")
 def _forecast(given: Settings) -> None:
-    """Learn to forecast fine particles six hours ahead, and score it on the last days."""
+    """Forecast fine particles for the next six hours, and score the model on the last days."""
     models.forecast_particles(given.readings(), given.store)
 
 
 @_command("risk", "readings", "store")
 def _risk(given: Settings) -> None:
-    """Learn the chance of a day over the fine-particle limit, and score it on the last days."""
+    """Estimate the chance that fine particles reach their limit tomorrow, and score the model."""
     models.estimate_risks(given.readings(), given.store)
 
 

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flawed",
-}
+_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'flawed')"""
 
 # For each declared type, the JSON values that fit it, as `schema_of_variant` names them.
 _FITTING_VALUES = {
@@ -32,64 +31,67 @@ def numbers(*names: str) -> T.StructType:
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
     """Add column `name`: `text` decoded by `schema`, or null if it is no complete JSON object."""
-    parsed = F.col("_parsed")
-    first, flawed = F.get(parsed["documents"], 0), parsed["flawed"].isNotNull()
-    flawless = ~flawed & parsed["complete"] & (F.size(parsed["documents"]) == 1)
-    wrongly_typed = flawed & is_json_object(text)
-    document = F.when(flawless, first).when(wrongly_typed, _last_values(text, first, schema))
+    first = "get(_parsed.documents, 0)"
+    document = f"""CASE
+        WHEN _parsed.flawed IS NULL
+            THEN if(_parsed.complete AND size(_parsed.documents) = 1, {first}, NULL)
+        WHEN {_is_object("_text")}
+            THEN {_last_values("_text", first, schema)} END"""
     return (
-        rows.withColumn("_parsed", _parse_enclosed(text, schema))
+        rows.withColumn("_text", text)
+        .withColumn("_parsed", F.expr(_parse_enclosed("_text", schema)))
         # Filters cannot move below a generator, where each would parse the text again.
-        .withColumn(name, F.explode(F.array(document)))
-        .drop("_parsed")
+        .withColumn(name, F.expr(f"explode(array({document}))"))
+        .drop("_text", "_parsed")
     )
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether `text` is exactly one complete JSON object."""
-    no_fields = T.StructType()
-    return _parse_enclosed(text, no_fields).eqNullSafe(_parse_enclosed(F.lit("{}"), no_fields))
+def is_json_object(column: str) -> Column:
+    """Whether the text in `column` is exactly one complete JSON object."""
+    return F.expr(_is_object(column))
+
+
+def string_field(text: Column, name: str) -> Column:
+    """A field of the JSON object `text`, or null unless its value is a string."""
+    value = F.from_json(text, f"{name} variant")[name]
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def typed_value(variant: Column, declared: T.DataType) -> Column:
-    """A variant as a string or number of the declared type; null if its JSON type differs."""
-    fits = F.schema_of_variant(variant).rlike(_FITTING_VALUES[declared.typeName()])
-    return F.when(fits, variant.try_cast(declared))
+# The functions below take and give SQL expressions. As text, an expression of this size is built
+# with one call to the JVM instead of hundreds.
 
 
-def _parse_enclosed(text: Column, schema: T.StructType) -> Column:
+def _parse_enclosed(text: str, schema: T.StructType) -> str:
     """Parse `text` inside an envelope whose last field is reached only if the text ends well."""
-    envelope = (
-        T.StructType()
-        .add("documents", T.ArrayType(schema))
-        .add("complete", T.BooleanType())
-        .add("flawed", T.StringType())
-    )
-    enclosed = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    return F.from_json(enclosed, envelope, _OPTIONS)
+    envelope = f"documents array<{schema.simpleString()}>, complete boolean, flawed string"
+    enclosed = f"""concat('{{"documents":[', {text}, '],"complete":true}}')"""
+    return f"from_json({enclosed}, '{envelope}', {_OPTIONS})"
+
+
+def _is_object(text: str) -> str:
+    """With none of its fields declared, a complete object reads just as the empty one does."""
+    found, empty = (_parse_enclosed(candidate, T.StructType()) for candidate in (text, "'{}'"))
+    return f"({found} <=> {empty})"
 
 
-def _last_values(text: Column, first_reading: Column, schema: T.StructType) -> Column:
+def _last_values(text: str, first_reading: str, schema: T.StructType) -> str:
     """Decode again level by level, in types that take any value, and check the types afterwards.
 
     `first_reading` is null where the text is the content of a JSON string and no real object.
     """
-
-    def lenient(declared: T.DataType) -> T.DataType:
-        if isinstance(declared, T.StructType):
-            return T.StringType()
-        return declared if isinstance(declared, T.ArrayType) else T.VariantType()
-
-    def checked(level: Column, field: T.StructField) -> Column:
-        value, declared = level[field.name], field.dataType
+    lenient_types, checked = [], []
+    for field in schema:
+        declared, value = field.dataType, f"level.{field.name}"
         if isinstance(declared, T.StructType):
-            return _last_values(value, first_reading[field.name], declared)
-        return value if isinstance(declared, T.ArrayType) else typed_value(value, declared)
-
-    def fields(level: Column) -> Column:
-        return F.struct(*[checked(level, field).alias(field.name) for field in schema])
-
-    shallow = T.StructType([T.StructField(f.name, lenient(f.dataType)) for f in schema])
+            kind, value = "string", _last_values(value, f"{first_reading}.{field.name}", declared)
+        elif isinstance(declared, T.ArrayType):
+            kind = declared.simpleString()
+        else:
+            fits = f"schema_of_variant({value}) RLIKE '{_FITTING_VALUES[declared.typeName()]}'"
+            kind, value = "variant", f"try_cast(if({fits}, {value}, NULL) AS {declared.typeName()})"
+        lenient_types.append(f"{field.name} {kind}")
+        checked.append(f"'{field.name}', {value}")
     # As the argument of a lambda, the level is parsed once for all of its fields.
-    decoded = F.transform(F.array(F.from_json(text, shallow)), fields)[0]
-    return F.when(first_reading.isNotNull(), decoded)
+    level = f"from_json({text}, '{', '.join(lenient_types)}')"
+    decoded = f"transform(array({level}), level -> named_struct({', '.join(checked)}))[0]"
+    return f"if({first_reading} IS NULL, NULL, {decoded})"

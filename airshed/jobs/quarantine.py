@@ -24,7 +24,7 @@ REJECTED_MESSAGES = Layout(
 
 def quarantine_messages(messages: DataFrame, store: Store) -> None:
     """Store each unusable message once, with its reason and original bytes."""
-    store.table(REJECTED_MESSAGES).append_new(quarantine_rows(decode(messages)))
+    store.table(REJECTED_MESSAGES).append_new(quarantine_rows(decode(messages, pollutants=())))
 
 
 def quarantine_rows(decoded: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import HOUR, period_start
-from airshed.model import READING_KEY, READING_TYPES, WINDOW_KEY
+from airshed.model import LIMITS, READING_KEY, READING_TYPES, WINDOW_KEY
 from airshed.operators import totals, windows
 from airshed.operators.dates import dates_in, on_dates, with_reading_date, with_window_date
 from airshed.operators.messages import usable_readings
@@ -51,9 +51,9 @@ APPLIED_MESSAGES = Layout(
 )
 
 
-def load_results(readings: DataFrame, store: Store) -> None:
+def load_results(readings: DataFrame, store: Store, limits: dict[str, float] = LIMITS) -> None:
     """Backfill the results table. Rows that its schema cannot hold are set aside, never cut."""
-    insights = windows.with_city_insights(windows.sliding_averages(readings))
+    insights = windows.with_city_insights(windows.sliding_averages(readings), limits)
     with cached(insights.withColumn("reason", RESULTS.refusal())) as checked:
         store.table(RESULTS).upsert(checked.where(F.isnull("reason")))
         store.table(REFUSED_RESULTS).upsert(checked.where(F.isnotnull("reason")))

@@ -6,8 +6,8 @@ from pyspark.sql import types as T
 
 from airshed.functions.clock import HOUR, period_start
 from airshed.functions.geo import distance_km
-from airshed.functions.strict_json import is_json_object, numbers, typed_value, with_json_object
-from airshed.operators.messages import AIR_QUALITY_SCHEMA, air_measures
+from airshed.functions.strict_json import is_json_object, numbers, string_field, with_json_object
+from airshed.operators.messages import air_measures, air_quality_schema
 from airshed.operators.ordering import in_slices, with_earlier_max
 
 HTTP_OK = 200
@@ -41,11 +41,10 @@ def air_answers(responses: DataFrame) -> DataFrame:
 
 def weather_answers(responses: DataFrame) -> DataFrame:
     """Judge each weather response, and take its temperature and `WEATHER_DETAILS`."""
-    first_sky = F.from_json(F.get("body.weather", 0), "main variant")["main"]
     return with_json_object(responses, "body", _good_body_text(), WEATHER_BODY_SCHEMA).select(
         *_answer_columns("weather", _first_fault().otherwise("ok")),
         F.col("body.main.temp").alias("temperature"),
-        typed_value(first_sky, T.StringType()).alias("sky"),
+        string_field(F.get("body.weather", 0), "main").alias("sky"),
         "body.main.pressure",
         "body.main.humidity",
         F.col("body.wind.speed").alias("wind_speed"),
@@ -71,7 +70,7 @@ def combined_messages(polls: DataFrame) -> DataFrame:
     The air feed's entry is passed on as it came, with the fields that no consumer declares yet.
     """
     head = F.struct("city", F.unix_seconds("weather_fetched_at").alias("timestamp"), "temperature")
-    entry = F.when(is_json_object(F.col("air_quality")), F.col("air_quality")).otherwise("null")
+    entry = F.when(is_json_object("air_quality"), F.col("air_quality")).otherwise("null")
     unclosed = F.btrim(F.to_json(head, {"ignoreNullFields": "false"}), F.lit("}"))
     payload = F.concat(unclosed, F.lit(',"air_quality":'), entry, F.lit("}"))
     return polls.where(_succeeded()).select(
@@ -207,8 +206,8 @@ def _answer_columns(feed: str, outcome: Column) -> list[Column | str]:
 
 
 def _with_air_measures(answers: DataFrame) -> DataFrame:
-    parsed = with_json_object(answers, "entry", F.col("air_quality"), AIR_QUALITY_SCHEMA)
-    return parsed.select(*answers.columns, *air_measures(F.col("entry")))
+    parsed = with_json_object(answers, "entry", F.col("air_quality"), air_quality_schema())
+    return parsed.select(*answers.columns, *air_measures("entry"))
 
 
 def _good(answers: DataFrame, feed: str) -> DataFrame:

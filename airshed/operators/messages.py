@@ -1,62 +1,65 @@
 """Between JSON messages and flat readings."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.functions.strict_json import numbers, with_json_object
 from airshed.model import POLLUTANTS, READING_COLUMNS
 
-AIR_QUALITY_SCHEMA = (
-    T.StructType()
-    .add("main", T.StructType().add("aqi", T.IntegerType()))
-    .add("components", numbers(*POLLUTANTS))
-    .add("dt", T.LongType())
-)
-
-MESSAGE_SCHEMA = (
-    T.StructType()
-    .add("city", T.StringType())
-    .add("timestamp", T.LongType())
-    .add("temperature", T.DoubleType())
-    .add("air_quality", AIR_QUALITY_SCHEMA)
-)
-
 # The years 1900 to 9998 in epoch seconds. A time beyond them, as from a clock in milliseconds,
 # has no date that tables can store and would stop every job that meets it.
 _STORABLE_SECONDS = (-2_208_988_800, 253_370_764_799)
 
 
-def air_measures(air_quality: Column) -> list[Column]:
-    """The index and the six pollutants of an `AIR_QUALITY_SCHEMA` struct, as flat columns."""
-    return [
-        air_quality["main"]["aqi"].alias("aqi"),
-        *[air_quality["components"][name].alias(name) for name in POLLUTANTS],
-    ]
+def message_schema(pollutants: Sequence[str] = POLLUTANTS) -> T.StructType:
+    """The declared fields of a message. Any others are ignored."""
+    return (
+        T.StructType()
+        .add("city", T.StringType())
+        .add("timestamp", T.LongType())
+        .add("temperature", T.DoubleType())
+        .add("air_quality", air_quality_schema(pollutants))
+    )
+
+
+def air_quality_schema(pollutants: Sequence[str] = POLLUTANTS) -> T.StructType:
+    """The declared fields of an entry of the air feed, which messages carry on."""
+    index = T.StructType().add("aqi", T.IntegerType())
+    schema = T.StructType().add("main", index).add("dt", T.LongType())
+    return schema.add("components", numbers(*pollutants)) if pollutants else schema
+
+
+def air_measures(entry: str, pollutants: Sequence[str] = POLLUTANTS) -> list[str]:
+    """The paths of the index and the pollutants in the `air_quality_schema` column `entry`."""
+    return [f"{entry}.main.aqi", *[f"{entry}.components.{name}" for name in pollutants]]
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
     """Add each payload's flat reading and `reason`, which tells why no job can use it, or is null.
 
     ts is the time of the poll, and measured_ts that of the measurement which the feed answered
     with. Bad input never fails: a wrongly typed field is null, and a broken payload is all nulls.
+    Parsing is faster with fewer `pollutants`.
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    message = F.col("message")
+    ts = F.col("message.timestamp")
     reason = (
-        F.when(F.coalesce(F.length("payload"), F.lit(0)) == 0, "empty")
-        .when(message.isNull(), "malformed")
-        .when(message["city"].isNull(), "no_city")
-        .when(message["timestamp"].isNull(), "no_timestamp")
-        .when(~message["timestamp"].between(*_STORABLE_SECONDS), "impossible_timestamp")
+        F.when(F.zeroifnull(F.length("payload")) == 0, "empty")
+        .when(F.isnull("message"), "malformed")
+        .when(F.isnull("message.city"), "no_city")
+        .when(ts.isNull(), "no_timestamp")
+        .when(~ts.between(*_STORABLE_SECONDS), "impossible_timestamp")
     )
-    return with_json_object(messages, "message", text, MESSAGE_SCHEMA).select(
+    return with_json_object(messages, "message", text, message_schema(pollutants)).select(
         *messages.columns,
-        message["city"].alias("city"),
-        message["timestamp"].alias("ts"),
-        message["temperature"].alias("temperature"),
-        *air_measures(message["air_quality"]),
-        message["air_quality"]["dt"].alias("measured_ts"),
+        "message.city",
+        ts.alias("ts"),
+        "message.temperature",
+        *air_measures("message.air_quality", pollutants),
+        F.col("message.air_quality.dt").alias("measured_ts"),
         reason.alias("reason"),
     )
 
@@ -72,9 +75,9 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return unusable.select("message_id", "received_at", "reason", "payload")
 
 
-def usable_readings(messages: DataFrame) -> DataFrame:
+def usable_readings(messages: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
     """Decode messages and keep the accepted ones."""
-    return accepted(decode(messages))
+    return accepted(decode(messages, pollutants))
 
 
 def flat_readings(messages: DataFrame, id_column: str = "message_id") -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB statements for the queries in `dashboard`."""
 
 from airshed.model import POLLUTANTS
-from airshed.plans.shared_sql import each, seconds
+from airshed.plans.shared_sql import each, hour_of
 from airshed.sources.inputs import DASHBOARD_VALUES
 
 _STATS = f"""stats AS (
@@ -30,7 +30,7 @@ TEMPERATURE_SERIES = f"WITH {_STATS} {_NUMBERED_POINTS} FROM chartable"
 TEMPERATURE_SERIES_THINNED = f"""WITH {_STATS},
 kept AS (
     SELECT * FROM chartable WHERE temperature_mean IS NOT NULL
-    WINDOW w AS (PARTITION BY city, {seconds("stored_at")} // 3600)
+    WINDOW w AS (PARTITION BY city, {hour_of("stored_at")})
     QUALIFY 1 IN (
         row_number() OVER (w ORDER BY stored_at, stat_id),
         row_number() OVER (w ORDER BY stored_at DESC, stat_id DESC),

@@ -8,6 +8,7 @@ from airshed.plans.shared_sql import (
     correlation,
     distance_km,
     each,
+    hour_of,
     json_object,
     json_value,
     name_of_greatest,
@@ -63,7 +64,7 @@ WHERE air_outcome <> 'ok' OR weather_outcome <> 'ok'"""
 
 FEED_HEALTH = f"""WITH responses AS (
     SELECT 'air' AS feed, * FROM air_responses UNION SELECT 'weather', * FROM weather_responses)
-SELECT feed, {seconds("fetched_at")} // 3600 * 3600 AS hour_start, count(*) AS response_count,
+SELECT feed, {hour_of("fetched_at")} AS hour_start, count(*) AS response_count,
     count(*) FILTER (http_status = 200) AS ok_count,
     count(*) FILTER (http_status = 429) AS throttled_count,
     count(*) FILTER (http_status IS NULL) AS timeout_count,

@@ -25,12 +25,13 @@ def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each candidate allowance for late data would lose."""
-    return topic_profile.lateness(usable_readings(TOPIC_MESSAGES.load(spark, data_dir)))
+    readings = usable_readings(TOPIC_MESSAGES.load(spark, data_dir), pollutants=())
+    return topic_profile.lateness(readings)
 
 
 def measurement_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the measurements in each city's messages were when they were polled, day by day."""
-    return topic_profile.staleness(decode(TOPIC_MESSAGES.load(spark, data_dir)))
+    return topic_profile.staleness(decode(TOPIC_MESSAGES.load(spark, data_dir), pollutants=()))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

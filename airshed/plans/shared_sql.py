@@ -21,21 +21,24 @@ def stacked(template: str, names: Iterable[str]) -> str:
 
 def seconds(timestamp: str) -> str:
     """A timestamp as whole epoch seconds."""
-    return f"(epoch_us({timestamp}) // 1000000)"
+    return f"floor(epoch_us({timestamp}) / 1000000)::BIGINT"
+
+
+def hour_of(timestamp: str) -> str:
+    """The first second of a timestamp's hour."""
+    return f"floor({seconds(timestamp)} / 3600)::BIGINT * 3600"
 
 
 def date_of(epoch_seconds: str) -> str:
     """The UTC date of epoch seconds."""
-    return f"(DATE '1970-01-01' + ({epoch_seconds} // 86400)::INT)"
+    return f"(DATE '1970-01-01' + floor({epoch_seconds} / 86400)::INT)"
 
 
 def correlation(x: str, y: str, over: str = "") -> str:
-    """Pearson's correlation, null unless both sides vary over the complete pairs."""
-    both_vary = " AND ".join(
-        f"min({a}) FILTER ({b} IS NOT NULL) {over} < max({a}) FILTER ({b} IS NOT NULL) {over}"
-        for a, b in ((x, y), (y, x))
-    )
-    return f"CASE WHEN {both_vary} THEN corr({x}, {y}) {over} END"
+    """Pearson's correlation, null unless both sides vary by more than the rounding of a mean."""
+    paired = f"FILTER ({x} IS NOT NULL AND {y} IS NOT NULL) {over}"
+    varies = f"max(@::DOUBLE) {paired} - min(@) {paired} > 1e-12 * max(abs(@::DOUBLE)) {paired}"
+    return f"CASE WHEN {each(varies, (x, y), ' AND ')} THEN corr({x}, {y}) {over} END"
 
 
 def name_of_greatest(template: str) -> str:
@@ -73,7 +76,10 @@ def in_windows(source: str) -> str:
 
 def window_correlations(over: str = "") -> str:
     """The seven correlations of the mean temperature."""
-    return each(f"{correlation('avg_temperature', 'avg_@', over)} AS temp_@_corr", AIR_MEASURES)
+    return ", ".join(
+        f"{correlation('avg_temperature', f'avg_{name}', over)} AS temp_{name}_corr"
+        for name in AIR_MEASURES
+    )
 
 
 def window_thresholds(over: str = "") -> str:

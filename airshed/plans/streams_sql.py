@@ -9,6 +9,7 @@ from airshed.plans.shared_sql import (
     USABLE,
     date_of,
     each,
+    hour_of,
     in_windows,
     seconds,
     window_correlations,
@@ -31,7 +32,7 @@ STREAM_MESSAGE_STATS = f"""WITH {USABLE}
 SELECT message_id, city, {STATISTICS} FROM usable GROUP BY message_id, city"""
 
 STREAM_CITY_STATS = f"""WITH {USABLE}
-SELECT city, {seconds("received_at")} // 3600 * 3600 AS hour_start, {STATISTICS}
+SELECT city, {hour_of("received_at")} AS hour_start, {STATISTICS}
 FROM usable GROUP BY city, hour_start"""
 
 STREAM_LATEST_CONDITIONS = f"""WITH {USABLE}

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.model import LIMITS
 from airshed.session import build_session
 from airshed.sources import inputs
 from airshed.sources.jdbc_table import Database
@@ -30,6 +31,14 @@ def key_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def measure_limit(text: str) -> tuple[str, float]:
+    """Split MEASURE=LEVEL."""
+    measure, level = key_value(text)
+    if measure not in LIMITS:
+        raise argparse.ArgumentTypeError(f"{measure} is not one of {', '.join(LIMITS)}")
+    return measure, float(level)
+
+
 # For each thing that a command can need, the options that set it.
 OPTIONS = {
     "store": {
@@ -50,6 +59,14 @@ OPTIONS = {
     "rules": {"--rules": _required("the user's limits on daily means")},
     "cities": {"--cities": {"metavar": "PATH", "help": "city list (default: the built-in one)"}},
     "stats": {"--stats": {"metavar": "PATH", "help": "statistics table (default: the store's)"}},
+    "limits": {
+        "--limit": {
+            "action": "append",
+            "type": measure_limit,
+            "metavar": "MEASURE=LEVEL",
+            "help": "limit for a threshold temperature, in place of the built-in one",
+        }
+    },
     "lateness": {
         "--late-seconds": {"type": int, "metavar": "N", "help": "watermark (default: none)"}
     },
@@ -77,6 +94,11 @@ class Settings:
         """The pause between runs or micro-batches; None for a single run."""
         return None if self.options.once else self.options.every
 
+    @property
+    def limits(self) -> dict[str, float]:
+        """The built-in limits, overridden by `--limit`."""
+        return LIMITS | dict(self.options.limit or ())
+
     @cached_property
     def store(self) -> Store:
         """Credentials come from the environment, to keep them out of process listings."""

@@ -90,7 +90,7 @@ def start_alerts(topic: Topic, store: Store, every_seconds: int | None = None) -
             log.append_new(with_reading_date(turns))
             standing_table.replace(alerts.standing_after(timeline, turns, standing))
 
-    readings = usable_readings(topic.stream(store.spark))
+    readings = usable_readings(topic.stream(store.spark), pollutants=())
     return start_stream("alerts", readings, write, store, every_seconds)
 
 

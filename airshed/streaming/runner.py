@@ -4,6 +4,8 @@ Spark replays the last micro-batch after a stop. Every write in a handler is saf
 together with the checkpoint that makes each message count exactly once.
 """
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -22,6 +24,8 @@ from airshed.sources.topics import Topic
 # Takes a micro-batch and its label, which stays the same when the batch is replayed.
 BatchWriter = Callable[[DataFrame, str], None]
 
+log = logging.getLogger(__name__)
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -36,11 +40,12 @@ def start_stream(
     """Run a batch `every_seconds`; with None, work off what is available and then stop."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
+        spark, started = batch.sparkSession, time.monotonic()
         # Batch numbers start again with a new checkpoint; the id tells such streams apart.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with _adaptive_execution(spark, store.spark.conf.get(_ADAPTIVE)):
             write(batch, f"{stream_id}-{number}")
+        log.info("%s: batch %d stored in %.1f s", name, number, time.monotonic() - started)
 
     once = every_seconds is None
     trigger = {"availableNow": True} if once else {"processingTime": f"{every_seconds} seconds"}
@@ -60,7 +65,10 @@ def start_consumer(
     store: Store,
     every_seconds: int | None,
 ) -> StreamingQuery:
-    """Decode each batch once, quarantine what is unusable, and give the rest to every writer."""
+    """Decode each batch once, quarantine what is unusable, and give the rest to every writer.
+
+    The query's progress reports count both kinds, in the observed metric `messages`.
+    """
     quarantine = store.table(quarantine_of(name))
 
     def write(decoded: DataFrame, batch: str) -> None:
@@ -70,7 +78,11 @@ def start_consumer(
                 writer(accepted(decoded), batch)
 
     bytes_to_keep = F.when(F.isnotnull("reason"), F.col("payload"))
-    messages = decode(topic.stream(store.spark)).withColumn("payload", bytes_to_keep)
+    messages = (
+        decode(topic.stream(store.spark))
+        .withColumn("payload", bytes_to_keep)
+        .observe("messages", F.count("*").alias("received"), F.count("reason").alias("quarantined"))
+    )
     return start_stream(name, messages, write, store, every_seconds)
 
 

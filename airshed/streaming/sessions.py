@@ -53,7 +53,7 @@ def start_reporting_sessions(
                 stored = table.read([day for day in table.dates() if day >= reach])
                 _merge(table, stored, _uncounted(spans, stored, batch), batch)
 
-    readings = usable_readings(topic.stream(store.spark))
+    readings = usable_readings(topic.stream(store.spark), pollutants=())
     return start_stream("reporting_sessions", readings, write, store, every_seconds)
 
 

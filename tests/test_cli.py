@@ -8,6 +8,7 @@ import pytest
 
 from airshed import cli
 from airshed.jobs import dashboard
+from airshed.model import LIMITS
 from airshed.session import shared_folder
 from airshed.settings import Settings
 from airshed.sources import inputs
@@ -65,6 +66,7 @@ def test_command_fills_its_table(spark, tiny_dir, tmp_path, command):
         "cities": [f"--cities={inputs.CITIES.path_in(tiny_dir)}"],
         "stats": [f"--stats={inputs.CITY_STATS.path_in(tiny_dir)}"],
         "lateness": ["--late-seconds=7200"],
+        "limits": ["--limit=aqi=3"],
     }
     once = [] if job.every is None else ["--once"]
     cli.main([command, *once, *(option for need in job.needs for option in options[need])])
@@ -103,6 +105,15 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert purposes == {name: query.__doc__ for name, query in cli.ready_made_queries().items()}
 
 
+def test_limit_option_overrides_known_measures_only(capsys):
+    command = ["load-results", "--readings=x", "--store=y"]
+    given = Settings(cli.build_parser().parse_args([*command, "--limit=aqi=3.5"]))
+    assert given.limits == LIMITS | {"aqi": 3.5}
+    with pytest.raises(SystemExit):
+        cli.main([*command, "--limit=nh3=1"])
+    assert "nh3 is not one of" in capsys.readouterr().err
+
+
 def test_kafka_address_becomes_connector_options():
     arguments = ["archive", "--store=x", "--topic=kafka://a:1,b:2/air", "--kafka-option=k=v=w"]
     topic = Settings(cli.build_parser().parse_args(arguments)).topic

@@ -1,5 +1,6 @@
 """Models against brute force, planted truths and held-out days."""
 
+from datetime import date
 from functools import reduce
 from itertools import combinations
 
@@ -49,7 +50,7 @@ class TestPredictions:
         SELECT a.*, b.actual AS baseline FROM h a JOIN h b USING (city)
         WHERE b.hour_start = a.hour_start - 21600
             AND a.hour_start // 86400 >= (SELECT max(ts) // 86400 - 2 {self.PLACED})"""
-        assert_holds_sql(predictions, expected, data_dir)
+        assert_holds_sql(predictions.dropna(subset="actual"), expected, data_dir)
         assert np.isfinite(predictions.toPandas()["predicted"]).all()
 
     def test_risk_covers_the_test_days(self, readings, data_dir):
@@ -60,7 +61,7 @@ class TestPredictions:
         SELECT city, DATE '1970-01-01' + a.n AS reading_date, a.exceeded
         FROM d a JOIN d b USING (city)
         WHERE b.n = a.n - 1 AND a.n >= (SELECT max(ts) // 86400 - 4 {self.PLACED})"""
-        assert_holds_sql(predictions, expected, data_dir)
+        assert_holds_sql(predictions.dropna(subset="exceeded"), expected, data_dir)
         assert predictions.toPandas()["risk"].between(0, 1).all()
 
     def test_imputation_covers_test_and_unlabelled_rows(self, readings, data_dir):
@@ -89,12 +90,28 @@ class TestPredictions:
 
         def known_in_advance(rows):
             levels = forecasts.forecast_level(rows).predictions.drop("actual")
-            risks = forecasts.exceedance_risk(rows).predictions.drop("exceeded")
+            risks = forecasts.exceedance_risk(rows).predictions.dropna().drop("exceeded")
             return levels.where(F.col("hour_start") < last_day + 6 * HOUR), risks
 
         for ours, theirs in zip(known_in_advance(sample), known_in_advance(altered)):
             assert_same_table(ours.toArrow(), theirs.toArrow())
 
+    def test_predictions_go_on_past_the_newest_reading_for_cities_still_reporting(self, spark):
+        hours = {"Reporting": 8 * 24, "Silent": 6 * 24}
+        rows = [
+            {"city": city, "ts": START + hour * HOUR, "pm2_5": 20.0 + hour % 24}
+            for city, count in hours.items()
+            for hour in range(count)
+        ]
+        readings = readings_frame(spark, rows)
+        levels = forecasts.forecast_level(readings).predictions.where("actual IS NULL")
+        assert tuples(levels, "city", "hour_start", "predicted") == [
+            ("Reporting", START + 8 * DAY + hour * HOUR, pytest.approx(20 + hour, abs=2))
+            for hour in range(6)
+        ]
+        risks = forecasts.exceedance_risk(readings).predictions.where("exceeded IS NULL")
+        assert tuples(risks, "city", "reading_date") == [("Reporting", date(2024, 1, 9))]
+
     @pytest.mark.parametrize("days", [2, 8])
     def test_constant_or_absent_training_data_still_gives_predictions(self, spark, days):
         same = {"city": "A", "aqi": 2, **dict.fromkeys(POLLUTANTS, 30.0)}

@@ -47,6 +47,14 @@ def test_archive_files_late_messages_under_their_own_date(topic, store, send):
     assert folders == ["reading_date=2023-12-31", "reading_date=2024-01-01"]
 
 
+def test_progress_counts_each_message_once(topic, store, send):
+    send(message(1, "A", START), message(2, "A", START), message(3, None, START))
+    query = archive.start_archive(topic, store)
+    wait_for(query)
+    counted = query.lastProgress.observedMetrics["messages"]
+    assert counted.asDict() == {"received": 3, "quarantined": 1}
+
+
 @pytest.mark.parametrize(("late_seconds", "counted"), [(None, 2), (2 * HOUR, 1)])
 def test_watermark_decides_whether_a_late_message_counts(topic, store, send, late_seconds, counted):
     for number, ts in enumerate([START + 10, START + 80 * HOUR, START + 5]):
