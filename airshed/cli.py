@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
+import textwrap
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -283,9 +284,9 @@ def _query(given: Settings) -> None:
 
 @_command("queries")
 def _queries(given: Settings) -> None:
-    """List the ready-made queries."""
+    """List the ready-made queries, with what each returns."""
     for name, query in sorted(ready_made_queries().items()):
-        print(f"{name:32}{query.__doc__}")
+        print(name, textwrap.indent(inspect.getdoc(query), "    "), sep="\n", end="\n\n")
 
 
 def ready_made_queries() -> dict[str, Callable]:

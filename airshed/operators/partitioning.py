@@ -1,8 +1,13 @@
 """Dividing work evenly among tasks, where partitioning by key and size alone would not."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.lookup import look_up
 from airshed.session import written
 
 
@@ -18,12 +23,25 @@ def spread_by(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def split_off_crowded(rows: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the cities that fit in one task, and those of larger ones, if there are any.
-
-    The list of large cities is written out, so Spark knows its size when it chooses the joins.
-    """
-    sizes = rows.groupBy("city").count()
-    crowded = written(sizes.where(F.col("count") > max_rows).select("city"))
+    """The rows of the cities that fit in one task, and those of larger ones, if there are any."""
+    sizes = rows.groupBy("city").agg(F.count("*").alias("crowd"))
+    crowded = written(sizes.where(F.col("crowd") > max_rows))
     if crowded.isEmpty():
         return rows, None
-    return rows.join(crowded, "city", "left_anti"), rows.join(crowded, "city", "left_semi")
+    marked = look_up(rows, crowded, ["city"], "left")
+    fits = F.isnull("crowd")
+    return marked.where(fits).drop("crowd"), marked.where(~fits).drop("crowd")
+
+
+def thin_out_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Without a shuffle, keep one row per key among those that a task reads together.
+
+    On a stream, `dropDuplicates` has no such step of its own and sends every copy to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            yield batch.take(keys.group_by(key).aggregate([("row", "min")])["row_min"].to_numpy())
+
+    return rows.mapInArrow(first_copies, rows.schema)

@@ -12,7 +12,12 @@ from airshed.sources.topics import FolderTopic
 
 
 def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the messages into the archive, leaving one current reading per city and time."""
+    """Merge the messages into the archive, leaving one current reading per city and time.
+
+    The archive's highest reading_id stands until a message replaces it; of several messages, the
+    last to arrive wins. outcome tells whether a row was kept, inserted, updated or confirmed
+    unchanged.
+    """
     store = Store.scratch(spark)
     archive.load_current_readings(READINGS.load(spark, data_dir), store)
     archive.merge_messages(TOPIC_MESSAGES.load(spark, data_dir), store)
@@ -20,21 +25,33 @@ def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the archive without repeated rows and superseded versions."""
+    """Rewrite the archive without repeated rows and superseded versions.
+
+    Per city and time, the highest reading_id survives. copies and versions tell how many rows, and
+    how many different sets of values, it stands for.
+    """
     store = Store.scratch(spark)
     archive.compact_archive(READINGS.load(spark, data_dir), store)
     return store.read(archive.COMPACTED_READINGS).drop("reading_date")
 
 
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archive as JSON messages again, and read them back as a consumer would."""
+    """Publish the archive as JSON messages again, and read them back as a consumer would.
+
+    This lets a new or repaired consumer work through history. Every reading_id is sent once, nulls
+    and all, and comes back exactly as it was archived.
+    """
     topic = FolderTopic(scratch_path(spark))
     archive.replay_archive(READINGS.load(spark, data_dir), topic)
     return flat_readings(topic.read(spark), "reading_id")
 
 
 def history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly, daily and weekly summaries of each city."""
+    """Store hourly, daily and weekly summaries of each city.
+
+    One row per city, grain and period; weeks start on Monday. Every reading weighs the same at
+    every grain, so a day's mean is not the mean of its hours.
+    """
     store = Store.scratch(spark)
     archive.roll_up_history(READINGS.load(spark, data_dir), store)
     return store.read(archive.HISTORY).drop("week_date")

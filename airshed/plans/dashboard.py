@@ -10,7 +10,11 @@ from airshed.sources.store import Store
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the three serving tables, and give one row per city from them."""
+    """Rebuild the three serving tables, and give one row per city from them.
+
+    A row holds the city's newest index and place on the map, the length of its temperature series
+    and its pollutant means. Statistics rows without a city or time are left out.
+    """
     store = Store.scratch(spark)
     dashboard.refresh(CITY_STATS.load(spark, data_dir), CITIES.load(spark, data_dir), store)
     means = [f"{name}_mean" for name in POLLUTANTS]
@@ -20,35 +24,61 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole statistics history, numbered from the newest row."""
+    """The whole statistics history, numbered from the newest row.
+
+    No row is dropped and no value changed. Rows without a time lead, and the higher stat_id goes
+    first among equal times, so row_no can be used for paging.
+    """
     return serving.history(CITY_STATS.load(spark, data_dir))
 
 
 def temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's full temperature line."""
+    """Each city's full temperature line.
+
+    point_no follows time, then stat_id. A point without a temperature stays as a break in the line.
+    """
     return serving.temperature_series(CITY_STATS.load(spark, data_dir))
 
 
 def temperature_series_thinned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's temperature line with at most four points an hour, peaks kept."""
+    """Each city's temperature line with at most four points an hour, peaks kept.
+
+    Of each hour, the first, last, coldest and warmest point remain, which draw the same outline as
+    all of them at a fraction of the size.
+    """
     return serving.thinned_temperature_series(CITY_STATS.load(spark, data_dir))
 
 
 def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's newest statistics row and how stale it is."""
+    """Each city's newest statistics row and how stale it is.
+
+    age_seconds is measured against the newest row of any city, not the clock, so a rerun gives the
+    same. Missing values are not filled from older rows.
+    """
     return serving.latest_per_city(CITY_STATS.load(spark, data_dir))
 
 
 def city_geo_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every statistics row with its coordinates, where the city is listed."""
+    """Every statistics row with its coordinates, where the city is listed.
+
+    Names must match exactly. Other rows stay, with null coordinates; `city_name_resolution` shows
+    which of them are mere spellings.
+    """
     return serving.map_markers(CITY_STATS.load(spark, data_dir), CITIES.load(spark, data_dir))
 
 
 def pollutant_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's mean of each pollutant, placed on a grid of two by three charts."""
+    """Each city's mean of each pollutant, placed on a grid of two by three charts.
+
+    Always six rows per city. NaN counts as missing, and a bar without values has a null mean.
+    """
     return serving.pollutant_panel(CITY_STATS.load(spark, data_dir))
 
 
 def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weighted sample of up to 50 statistics rows per city."""
+    """A weighted sample of up to 50 statistics rows per city.
+
+    Charts can load this instead of the whole table. weight is the number of rows that each drawn
+    one stands for, and the same table always gives the same sample.
+    """
     return serving.weighted_sample(CITY_STATS.load(spark, data_dir))

@@ -17,14 +17,23 @@ _FEEDS = (AIR_RESPONSES, WEATHER_RESPONSES)
 
 
 def combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one message per successful poll, and read the messages back."""
+    """Publish one message per successful poll, and read the messages back.
+
+    A poll succeeds if both feeds answered 200 with a complete JSON object and the air feed's list
+    has an entry. Its time is that of the weather answer. Every other poll is logged with its
+    bodies.
+    """
     topic = FolderTopic(scratch_path(spark))
     producer.publish_polls(*_responses(spark, data_dir), topic, Store.scratch(spark))
     return flat_readings(topic.read(spark), "poll_id")
 
 
 def stream_combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the feeds as streams, within one poll interval, and read the messages back."""
+    """Pair the feeds as streams, within one poll interval, and read the messages back.
+
+    Like `combine_feeds`, except that the two answers must be fetched at most 120 seconds apart.
+    Either may land up to six hours late.
+    """
     topic = FolderTopic(scratch_path(spark))
     air, weather = (feed.stream(spark, feed.path_in(data_dir)) for feed in _FEEDS)
     start_producer(air, weather, topic, Store.scratch(spark), every_seconds=None).awaitTermination()
@@ -32,7 +41,11 @@ def stream_combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feeds_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run producer, consumer and dashboard in turn, and give the overview of each city."""
+    """Run producer, consumer and dashboard in turn, and give the overview of each city.
+
+    A row holds the city's place, its number of messages, the values of the newest one and the
+    pollutant means over all of them.
+    """
     store, topic = Store.scratch(spark), FolderTopic(scratch_path(spark))
     cities = CITIES.load(spark, data_dir)
     end_to_end.feeds_to_dashboard(*_responses(spark, data_dir), cities, topic, store)
@@ -50,7 +63,11 @@ def feeds_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The polls that gave no message, and what went wrong on each feed."""
+    """The polls that gave no message, and what went wrong on each feed.
+
+    Each feed's outcome is the first that applies of missing, timeout, http_error, bad_body,
+    empty_list (air only) and ok. A missing or wrongly typed measure is no failure.
+    """
     failed = feeds.failed_polls(feeds.pair_polls(*_responses(spark, data_dir)))
     return failed.select(
         "poll_id", "city", "air_status", "weather_status", "air_outcome", "weather_outcome"
@@ -58,32 +75,56 @@ def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Throttling, errors and timeouts of each feed, hour by hour."""
+    """Throttling, errors and timeouts of each feed, hour by hour.
+
+    A response that landed twice counts once. cities_down are those that were polled in the hour and
+    never got status 200.
+    """
     return feeds.feed_health(*_responses(spark, data_dir))
 
 
 def recover_failed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Air readings without a temperature, given their city's last one of the past hour."""
+    """Air readings without a temperature, given their city's last one of the past hour.
+
+    The producer drops such polls although their pollution values are sound. Where no good weather
+    answer is recent enough, donor and temperature are null.
+    """
     return feeds.borrow_temperatures(*_responses(spark, data_dir))
 
 
 def weather_condition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's air under each sky condition."""
+    """Each city's air under each sky condition.
+
+    Messages do not carry the sky, so this reads the successful polls. An answer that names none
+    counts under 'unknown'.
+    """
     return patterns.by_sky(feeds.measured_polls(*_responses(spark, data_dir)))
 
 
 def wind_sector_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's pollution by the direction of the wind."""
+    """Each city's pollution by the direction of the wind.
+
+    The eight compass sectors point toward the sources. Wind under 0.5 m/s is 'calm', since its
+    direction means nothing.
+    """
     return patterns.by_wind_sector(feeds.measured_polls(*_responses(spark, data_dir)))
 
 
 def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each city's pollutants move with temperature, pressure, humidity and wind speed."""
+    """How each city's pollutants move with temperature, pressure, humidity and wind speed.
+
+    Always 24 rows per city with successful polls, each Pearson's correlation over the polls that
+    have both values.
+    """
     return correlations.weather_correlations(feeds.measured_polls(*_responses(spark, data_dir)))
 
 
 def feed_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the air feed places each city: coordinates for unlisted ones, a check for the rest."""
+    """Where the air feed places each city: coordinates for unlisted ones, a check for the rest.
+
+    One row per city whose answers carry coordinates. polls_there of its poll_count answers named
+    the commonest place.
+    """
     return feeds.feed_locations(AIR_RESPONSES.load(spark, data_dir), CITIES.load(spark, data_dir))
 
 

@@ -7,40 +7,71 @@ from airshed.sources.inputs import CITIES, LIMIT_RULES, READINGS
 
 
 def threshold_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every 24-hour window in which a city's average reaches a limit."""
+    """Every 24-hour window in which a city's average reaches a limit.
+
+    One row per city, window and measure. A single value is enough for a mean, so check value_count
+    before acting on it.
+    """
     return limits.violations(READINGS.load(spark, data_dir))
 
 
 def violation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbroken runs of violating windows, with their length and peak."""
+    """Unbroken runs of violating windows, with their length and peak.
+
+    One bad day breaks the limit in dozens of overlapping windows; this reports it once per city and
+    measure. A window without values ends a run.
+    """
     return limits.episodes(threshold_violations(spark, data_dir))
 
 
 def limit_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each city breaks each of the user's own daily limits."""
+    """How often each city breaks each of the user's own daily limits.
+
+    One row per city and rule, with the earliest of its worst days. A mean exactly at the threshold
+    breaks the rule. Rules for anything but the six pollutants give no rows.
+    """
     return limits.compliance(READINGS.load(spark, data_dir), LIMIT_RULES.load(spark, data_dir))
 
 
 def high_aqi_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long poor air lasted per city and day, however often the city was polled."""
+    """How long poor air lasted per city and day, however often the city was polled.
+
+    Counting readings would favour the cities that are polled most. Here a reading holds until the
+    next one, for an hour at most, and poor means an index of 4 or more.
+    """
     return limits.poor_air_duration(READINGS.load(spark, data_dir))
 
 
 def main_pollutant_by_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily main pollutant, measured against the limits."""
+    """Each city's daily main pollutant, measured against the limits.
+
+    By raw concentration the answer is nearly always co, which is harmless at levels that would be
+    severe for the others.
+    """
     return limits.main_pollutant_by_limit(READINGS.load(spark, data_dir))
 
 
 def worst_cities_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most polluted listed cities for each day and pollutant."""
+    """The ten most polluted listed cities for each day and pollutant.
+
+    Cities rank by daily mean, and by name where means are equal. Unlisted names are left out, so
+    stray spellings cannot take a place.
+    """
     return limits.worst_cities(READINGS.load(spark, data_dir), CITIES.load(spark, data_dir))
 
 
 def ozone_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily maximum of the 8-hour rolling ozone average."""
+    """Each city's daily maximum of the 8-hour rolling ozone average.
+
+    Ozone peaks in the afternoon, which a 24-hour average hides. A span needs values in six of its
+    hours, and belongs to the date on which it ends.
+    """
     return limits.ozone_daily_peak(READINGS.load(spark, data_dir))
 
 
 def approx_cities_over_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of cities at each limit, per day and trailing week."""
+    """The estimated number of cities at each limit, per day and trailing week.
+
+    A single value at the limit is enough to count a city. Estimates are usually within one percent.
+    """
     return limits.cities_over_limit(READINGS.load(spark, data_dir))

@@ -11,12 +11,20 @@ from airshed.sources.store import Store
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as a flat, typed reading; what cannot be read is null."""
+    """Every message as a flat, typed reading; what cannot be read is null.
+
+    Each message keeps its row. A payload that is no complete JSON object gives only nulls;
+    otherwise just the absent or wrongly typed fields are null, such as a quoted number.
+    """
     return flat_readings(TOPIC_MESSAGES.load(spark, data_dir))
 
 
 def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the messages that no job can use, and list their reasons and sizes."""
+    """Quarantine the messages that no job can use, and list their reasons and sizes.
+
+    The reasons are empty, malformed, no_city, no_timestamp and impossible_timestamp. Bad measures
+    alone never reject a message.
+    """
     store = Store.scratch(spark)
     quarantine_messages(TOPIC_MESSAGES.load(spark, data_dir), store)
     payload_bytes = F.zeroifnull(F.length("payload")).alias("payload_bytes")
@@ -24,16 +32,28 @@ def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages each candidate allowance for late data would lose."""
+    """How many messages each candidate allowance for late data would lose.
+
+    Use it to choose `--late-seconds`. A message is late by how far its time lies behind the newest
+    time that had arrived before it.
+    """
     readings = usable_readings(TOPIC_MESSAGES.load(spark, data_dir), pollutants=())
     return topic_profile.lateness(readings)
 
 
 def measurement_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old the measurements in each city's messages were when they were polled, day by day."""
+    """How old the measurements in each city's messages were when they were polled, day by day.
+
+    Stale means over an hour old. Far fewer measurements than messages show that a city is polled
+    more often than its feed is updated.
+    """
     return topic_profile.staleness(decode(TOPIC_MESSAGES.load(spark, data_dir), pollutants=()))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that messages really carry, declared or not."""
+    """The fields and JSON types that messages really carry, declared or not.
+
+    Decoding ignores unknown fields and nulls wrongly typed ones, so a change at a producer would
+    otherwise go unseen. Paths join keys with dots and do not enter arrays.
+    """
     return topic_profile.field_inventory(TOPIC_MESSAGES.load(spark, data_dir))

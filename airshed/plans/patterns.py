@@ -7,40 +7,70 @@ from airshed.sources.inputs import READINGS
 
 
 def city_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's means, extremes, main pollutant and count of readings with poor air."""
+    """Each city's means, extremes, main pollutant and count of readings with poor air.
+
+    These are the statistics consumer's figures over the whole archive. Temperature extremes are cut
+    to whole degrees, and high_aqi_hours counts readings despite its name.
+    """
     return statistics.city_statistics(READINGS.load(spark, data_dir))
 
 
 def approx_pollutant_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median, 90th and 98th percentile of each pollutant in each city."""
+    """The estimated median, 90th and 98th percentile of each pollutant in each city.
+
+    Air quality rules are often stated in high percentiles. value_count is exact, and implausible
+    values count.
+    """
     return statistics.pollutant_percentiles(READINGS.load(spark, data_dir))
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's three most polluted hours of the day."""
+    """Each city's three most polluted hours of the day.
+
+    UTC hours rank by their mean index over all dates. Ties share a rank, so a city can have more
+    than three rows.
+    """
     return patterns.peak_hours(READINGS.load(spark, data_dir))
 
 
 def city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's pollution by weekday and hour."""
+    """Each city's pollution by weekday and hour.
+
+    Rush hours and weekends show here. Weekdays run from 1 for Monday, in UTC, and all weeks are
+    pooled.
+    """
     return patterns.weekly_profile(READINGS.load(spark, data_dir))
 
 
 def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's pollution in bands of five degrees."""
+    """Each city's pollution in bands of five degrees.
+
+    band_start is the lower end of the band, so -0.5 °C lies in band -5.
+    """
     return patterns.by_temperature_band(READINGS.load(spark, data_dir))
 
 
 def lagged_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each pollutant follows the temperature of up to twelve hours before."""
+    """How each pollutant follows the temperature of up to twelve hours before.
+
+    The lag with the strongest correlation tells how slowly the air responds. Hourly means are
+    paired by the clock, so a missing hour gives no pair.
+    """
     return correlations.lagged_correlations(READINGS.load(spark, data_dir))
 
 
 def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature against each measure by rank, which spikes and wrong units do not sway."""
+    """Temperature against each measure by rank, which spikes and wrong units do not sway.
+
+    This is Spearman's correlation per city, over the readings that have both values. Equal values
+    share their mean rank.
+    """
     return ranks.rank_correlations(READINGS.load(spark, data_dir))
 
 
 def pollutant_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pollutants rise and fall together in each city."""
+    """Which pollutants rise and fall together in each city.
+
+    A high correlation hints at a common source. Always 15 rows per city, one for each pair.
+    """
     return correlations.pollutant_pairs(READINGS.load(spark, data_dir))

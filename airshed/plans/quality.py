@@ -7,35 +7,63 @@ from airshed.sources.inputs import CITIES, CITY_STATS, READINGS
 
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and implausible values of each city and measure."""
+    """Missing and implausible values of each city and measure.
+
+    The four counts add up to the city's rows. The plausible ranges are `model.PLAUSIBLE`, and
+    valid_mean leaves out all that lies beyond them.
+    """
     return quality.value_report(READINGS.load(spark, data_dir))
 
 
 def harmonised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with Kelvin, mg/m³ and the index from 0 to 500 turned into the usual units."""
+    """Every reading with Kelvin, mg/m³ and the index from 0 to 500 turned into the usual units.
+
+    Run other analyses on this to compare cities whose collectors differ. No row is dropped, and
+    converted names the measures that were changed.
+    """
     return units.harmonise(READINGS.load(spark, data_dir))
 
 
 def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How completely each listed city was monitored on each day."""
+    """How completely each listed city was monitored on each day.
+
+    Silent cities and days appear with zeros, which no report on the readings alone would show.
+    Copies of a poll count once.
+    """
     return quality.coverage(READINGS.load(spark, data_dir), CITIES.load(spark, data_dir))
 
 
 def city_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed city behind each spelling in the readings."""
+    """The listed city behind each spelling in the readings.
+
+    match_kind is exact; or loose, if one city fits but for case, accents and outer spaces; or
+    ambiguous, if several do; or unknown. Only the first two get a city.
+    """
     return quality.resolve_names(READINGS.load(spark, data_dir), CITIES.load(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outages of more than two hours, including those that still last."""
+    """Outages of more than two hours, including those that still last.
+
+    A gap runs from one reading to the next. An ongoing one ends, for now, at the newest reading of
+    any city.
+    """
     return quality.reporting_gaps(READINGS.load(spark, data_dir))
 
 
 def stuck_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods in which a city's feed kept returning the same pollutant values."""
+    """Periods in which a city's feed kept returning the same pollutant values.
+
+    Real air never repeats itself exactly, so six equal readings in a row count as a fault. Only the
+    current version of each reading is compared.
+    """
     return quality.stuck_runs(READINGS.load(spark, data_dir))
 
 
 def stats_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the statistics table lost messages or stored them twice."""
+    """Where the statistics table lost messages or stored them twice.
+
+    Per city and date, surplus is stored rows minus archived polls. Dates on which the two agree
+    give no row.
+    """
     return quality.delivery_audit(READINGS.load(spark, data_dir), CITY_STATS.load(spark, data_dir))

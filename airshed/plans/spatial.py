@@ -8,17 +8,29 @@ from airshed.sources.inputs import CITIES, READINGS
 
 
 def neighbour_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily fine particles against its three nearest reporting neighbours."""
+    """Each city's daily fine particles against its three nearest reporting neighbours.
+
+    A high local_excess points to a source in the city, not in the region. Neighbours lie within 100
+    km; without any, it is null.
+    """
     return spatial.compare_with_neighbours(*_readings_and_cities(spark, data_dir))
 
 
 def map_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily fine particles spread over a grid of quarter degrees."""
+    """Daily fine particles spread over a grid of quarter degrees.
+
+    A grid point takes the weighted mean of the cities within 50 km, and has no row if there are
+    none. Its place in degrees is its indexes divided by four.
+    """
     return spatial.map_surface(*_readings_and_cities(spark, data_dir))
 
 
 def regional_pollution_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High-particle days that touch in space and time, grouped into events."""
+    """High-particle days that touch in space and time, grouped into events.
+
+    One row per city and date with a mean pm10 of 50 or more. Steps of up to 50 km and one day chain
+    them into an event, such as a travelling dust storm.
+    """
     return regional_events(*_readings_and_cities(spark, data_dir))
 
 

@@ -16,21 +16,33 @@ from airshed.streaming.window_results import LIVE_RESULTS, start_window_results
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable message, archived under its own date."""
+    """Every usable message, archived under its own date.
+
+    A late message goes under the date of its poll, not of its arrival, and resends keep a row each.
+    All other messages are quarantined.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     archive.start_archive(topic, store).awaitTermination()
     return store.read(archive.RAW_READINGS)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first message of each city and time."""
+    """The first message of each city and time.
+
+    Later ones are copies, even if their values differ or they come days after. The lowest
+    message_id wins among those that arrive together.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     archive.start_deduplication(topic, store).awaitTermination()
     return store.read(archive.CLEAN_READINGS).drop("reading_date")
 
 
 def stream_message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One statistics row per usable message."""
+    """One statistics row per usable message.
+
+    Means and extremes are the message's own values, and one reading has no correlation. The stored
+    rows also carry the time of processing.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     statistics.start_message_statistics(topic, store).awaitTermination()
     stored = store.read(statistics.MESSAGE_STATISTICS)
@@ -38,14 +50,21 @@ def stream_message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's statistics for every hour of arrivals."""
+    """Each city's statistics for every hour of arrivals.
+
+    The figures are those of `city_batch_stats`. An hour's row is updated as more of its messages
+    are read.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     statistics.start_hourly_statistics(topic, store).awaitTermination()
     return store.read(statistics.HOURLY_STATISTICS).drop("arrival_date")
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's newest reading, with its coordinates."""
+    """Each city's newest reading, with its coordinates.
+
+    Newest goes by the time of the poll, so a late message never replaces fresher values.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     cities = CITIES.load(spark, data_dir)
     statistics.start_current_conditions(topic, cities, store).awaitTermination()
@@ -53,21 +72,32 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's 24-hour averages, kept up to date from the state store."""
+    """Each city's 24-hour averages, kept up to date from the state store.
+
+    Resends and late messages count, as in `sliding_city_averages`.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     windows.start_sliding_averages(topic, store).awaitTermination()
     return store.read(windows.SLIDING_AVERAGES).drop("window_date")
 
 
 def stream_window_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live sliding averages with each city's correlations and threshold temperatures."""
+    """Live sliding averages with each city's correlations and threshold temperatures.
+
+    The table always equals `city_window_insights` over all messages so far, however late they came
+    and however batches were cut.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     start_window_results(topic, store).awaitTermination()
     return store.read(LIVE_RESULTS)
 
 
 def stream_window_version_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of windows that are logged when each date's messages come as one batch."""
+    """The versions of windows that are logged when each date's messages come as one batch.
+
+    Averages include earlier batches, but correlations and threshold temperatures span only the
+    windows that the batch touched. Logged rows never change.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     start = partial(windows.start_version_log, store=store, every_seconds=0)
     replay_day_by_day(topic.read(spark), start)
@@ -75,28 +105,44 @@ def stream_window_version_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 24-hour averages that are final after two hours' allowance for late messages."""
+    """The 24-hour averages that are final after two hours' allowance for late messages.
+
+    Readers that cannot take revisions use these. Messages that come later, or before their own
+    time, go to a side table and count nowhere.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     wait_for(*windows.start_closed_windows(topic, store))
     return store.read(windows.CLOSED_WINDOWS).drop("window_date")
 
 
 def stream_all_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the archive, statistics and window consumers together, and reconcile their tables."""
+    """Run the archive, statistics and window consumers together, and reconcile their tables.
+
+    They agree when a city's stats_rows equal its archive_rows, and window_messages is 24 times as
+    many.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     all_consumers.start_all_consumers(topic, store).awaitTermination()
     return all_consumers.reconcile(store)
 
 
 def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every turn of a city's air to poor and back."""
+    """Every turn of a city's air to poor and back.
+
+    An index of 4 or more raises an alert and a lower one clears it. Messages that are not newer
+    than all of the city's earlier ones change nothing.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     monitoring.start_alerts(topic, store).awaitTermination()
     return store.read(monitoring.ALERTS).drop("reading_date")
 
 
 def stream_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user's daily limits that each city is breaking."""
+    """The user's daily limits that each city is breaking.
+
+    A row holds while the day's mean so far is at the threshold, and is removed if later messages
+    pull it below.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     rules = LIMIT_RULES.load(spark, data_dir)
     monitoring.start_limit_breaches(topic, rules, store).awaitTermination()
@@ -104,14 +150,22 @@ def stream_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's periods of uninterrupted reporting, and whether it has fallen silent."""
+    """Each city's periods of uninterrupted reporting, and whether it has fallen silent.
+
+    Over two hours without a message end a session. A late message can fill such a gap and join two
+    sessions again.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     sessions.start_reporting_sessions(topic, store).awaitTermination()
     return store.read(sessions.REPORTING_SESSIONS).drop("last_batch", "end_date")
 
 
 def stream_unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live values far above what the archive shows for their city and hour of the day."""
+    """Live values far above what the archive shows for their city and hour of the day.
+
+    Far means three standard deviations, over at least ten archived values that differ. The stream
+    never changes these baselines.
+    """
     topic, store = _topic_and_store(spark, data_dir)
     monitoring.store_baselines(READINGS.load(spark, data_dir), store)
     monitoring.start_unusual_values(topic, store).awaitTermination()

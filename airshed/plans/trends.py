@@ -7,25 +7,45 @@ from airshed.sources.inputs import READINGS
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily means and their change since the previous measured day."""
+    """Each city's daily means and their change since the previous measured day.
+
+    One row per city, measure and date with values. previous_date shows how far back the comparison
+    had to go.
+    """
     return trends.daily_changes(READINGS.load(spark, data_dir))
 
 
 def trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each pollutant is rising or falling, unmoved by a few extreme days."""
+    """Whether each pollutant is rising or falling, unmoved by a few extreme days.
+
+    slope_per_day is the median slope between any two of the city's daily means. The counts of
+    rising and falling pairs show how consistent it is.
+    """
     return trends.robust_slopes(READINGS.load(spark, data_dir))
 
 
 def temperature_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pollutant's trend over time, set apart from the effect of temperature."""
+    """Each pollutant's trend over time, set apart from the effect of temperature.
+
+    A cold spell can pass for a trend, so time and temperature are fitted together, from 24 readings
+    on. The figures are null where the two cannot be told apart.
+    """
     return trends.temperature_adjusted_trend(READINGS.load(spark, data_dir))
 
 
 def hourly_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regular hourly series, with gaps of up to three hours bridged."""
+    """Regular hourly series, with gaps of up to three hours bridged.
+
+    Bridged hours lie on a straight line and are marked as interpolated. Longer gaps stay without
+    rows.
+    """
     return trends.filled_hourly_series(READINGS.load(spark, data_dir))
 
 
 def pollution_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings far above their city's preceding 24 hours."""
+    """Readings far above their city's preceding 24 hours.
+
+    One row per reading and pollutant that is four standard deviations above the mean of at least
+    twelve earlier values. Copies of a reading count once.
+    """
     return anomalies.spikes(READINGS.load(spark, data_dir))

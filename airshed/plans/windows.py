@@ -10,27 +10,47 @@ from airshed.sources.store import Store
 
 
 def sliding_city_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's 24-hour averages of all measures, every hour."""
+    """Each city's 24-hour averages of all measures, every hour.
+
+    Every reading with a city and a time counts in 24 windows, copies and implausible values
+    included. Partly covered windows stay; reading_count tells how full they are.
+    """
     return windows.sliding_averages(READINGS.load(spark, data_dir))
 
 
 def city_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each city's 24-hour temperature moves with the index and each pollutant."""
+    """How each city's 24-hour temperature moves with the index and each pollutant.
+
+    Each window weighs the same, however many readings it holds. A correlation is null unless both
+    means vary.
+    """
     return windows.city_correlations(sliding_city_averages(spark, data_dir))
 
 
 def threshold_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's typical temperature while a pollution limit is reached."""
+    """Each city's typical temperature while a pollution limit is reached.
+
+    Each column averages the temperature of the windows whose mean is at the measure's entry in
+    `model.LIMITS` or above, and is null if there are none.
+    """
     return windows.threshold_temperatures(sliding_city_averages(spark, data_dir))
 
 
 def city_window_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding averages with each city's temperature correlations and threshold temperatures."""
+    """Sliding averages with each city's temperature correlations and threshold temperatures.
+
+    One row per city and window. The figures of `city_correlations` and `threshold_temperatures` are
+    repeated on all rows of their city.
+    """
     return windows.with_city_insights(sliding_city_averages(spark, data_dir).drop("reading_count"))
 
 
 def results_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the results table, and report what it took and refused of each city."""
+    """Backfill the results table, and report what it took and refused of each city.
+
+    The table holds `city_window_insights` for names of up to 50 characters. Rows of longer names
+    are set aside, since cutting them could merge two cities.
+    """
     store = Store.scratch(spark)
     results.load_results(READINGS.load(spark, data_dir), store)
     return (
@@ -48,7 +68,11 @@ def results_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_averages_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's sliding averages, then update the windows that messages touch."""
+    """Store the archive's sliding averages, then update the windows that messages touch.
+
+    Messages for a city and time that the archive has are already counted. outcome is kept for a
+    window of readings only, inserted for one of messages only, and else updated.
+    """
     store, readings = Store.scratch(spark), READINGS.load(spark, data_dir)
     results.load_window_averages(readings, store)
     results.apply_messages(readings, TOPIC_MESSAGES.load(spark, data_dir), store)

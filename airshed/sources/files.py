@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from itertools import accumulate
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -44,9 +45,11 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """The bytes of the file, or of all files in the folder; 0 if nothing lies here."""
-        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+    def holds_less_than(self, size: int) -> bool:
+        """Whether the files at this path, which may be a pattern, have under `size` bytes."""
+        matches = self._system.globStatus(self._path) or ()
+        sizes = (self._system.getContentSummary(match.getPath()).getLength() for match in matches)
+        return all(total < size for total in accumulate(sizes))
 
     def read_text(self) -> str:
         """The content of a small file."""

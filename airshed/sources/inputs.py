@@ -55,7 +55,7 @@ class InputTable:
         """Deal out JSON that is too little to be split for every core. More is never shuffled."""
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        if self.holds_json and Location(spark, path).size() < cores * _SMALLEST_SPLIT_BYTES:
+        if self.holds_json and Location(spark, path).holds_less_than(cores * _SMALLEST_SPLIT_BYTES):
             return rows.repartition(cores)
         return rows
 

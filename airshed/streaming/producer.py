@@ -10,6 +10,7 @@ from airshed.functions.clock import HOUR
 from airshed.jobs.producer import FAILED_POLLS, failure_log
 from airshed.model import POLL_SECONDS
 from airshed.operators import feeds
+from airshed.operators.partitioning import thin_out_copies
 from airshed.session import cached
 from airshed.sources.store import Store
 from airshed.sources.topics import Topic
@@ -17,6 +18,8 @@ from airshed.streaming.runner import start_stream
 
 LANDING_DELAY_SECONDS = 6 * HOUR
 
+_RESPONSE_KEY = [*feeds.POLL_KEY, "fetched_at"]
+
 LIVE_FAILED_POLLS = replace(FAILED_POLLS, name="live_failed_polls")
 
 
@@ -59,6 +62,7 @@ def pair_live_polls(air: DataFrame, weather: DataFrame, landing_delay_seconds: i
         waiting = answers.withWatermark(time, f"{landing_delay_seconds + 1} seconds")
         return waiting.dropDuplicates([*feeds.POLL_KEY, time])
 
+    air, weather = (thin_out_copies(feed, _RESPONSE_KEY) for feed in (air, weather))
     air = once(feeds.air_answers(air), "air_fetched_at")
     weather = feeds.weather_answers(weather).drop(*feeds.WEATHER_DETAILS)
     weather = once(weather, "weather_fetched_at")

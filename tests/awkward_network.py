@@ -29,6 +29,7 @@ PLACES = {
 UNLISTED = ["", " capital ", "FES", "Fe\N{COMBINING GRAVE ACCENT}s", "😀" * 51, None]
 NAMES = ["Capital"] * 7 + list(PLACES)[1:-1] + UNLISTED
 
+# Made up for the tests, and damaged on purpose.
 BROKEN_PAYLOADS = [None, b"", b" ", b"null", b"[]", b"{}", b"\xff\xfe", b'{"city": "Capital"} x']
 
 

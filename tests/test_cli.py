@@ -101,8 +101,9 @@ def test_query_is_written_or_refused_by_name(spark, tiny_dir, tmp_path):
 
 def test_queries_are_listed_with_their_purpose(capsys):
     cli.main(["queries"])
-    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert purposes == {name: query.__doc__ for name, query in cli.ready_made_queries().items()}
+    listing = capsys.readouterr().out
+    for name, query in cli.ready_made_queries().items():
+        assert f"{name}\n    {query.__doc__.splitlines()[0]}\n" in listing
 
 
 def test_limit_option_overrides_known_measures_only(capsys):

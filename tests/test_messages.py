@@ -15,6 +15,7 @@ from tests.rows import START, frame, moment, payload, tuples
 
 GOOD = payload("A", START, temperature=20, aqi=2, co=1.5, no2=2, o3=3, so2=4, pm2_5=5, pm10=6e1)
 
+# Made up for the test, and most of them damaged on purpose.
 EDGE_CASES = [
     GOOD,
     b" \n" + GOOD + b"\r\n\t",

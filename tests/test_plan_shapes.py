@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.lookup import look_up
 from airshed.operators.messages import usable_readings
+from airshed.operators.partitioning import split_off_crowded, thin_out_copies
 from airshed.plans import dashboard, feeds, limits, patterns, quality, spatial, trends, windows
 from airshed.sources.inputs import TOPIC_MESSAGES
 from tests.rows import tuples
@@ -17,6 +18,10 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_in_a_task(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -83,5 +88,22 @@ def test_busy_keys_stay_spread_when_the_lookup_table_is_too_large_to_broadcast(
     cities = spark.range(1000).selectExpr("string(id) AS city", "id / 100 AS lat")
     found = look_up(rows, cities, ["city"], how, busiest_keys=5)
     assert tuples(found) == tuples(rows.join(cities, "city", how))
-    rows_per_task = found.groupBy(F.spark_partition_id()).count()
-    assert rows_per_task.agg(F.max("count")).first()[0] < 4000
+    assert most_rows_in_a_task(found) < 4000
+
+
+@pytest.fixture
+def one_third_in_one_city(spark):
+    rows = spark.range(0, 30_000, numPartitions=8)
+    return rows.selectExpr("if(id % 3 = 0, 'hot', string(id)) AS city")
+
+
+def test_crowded_city_is_split_off_without_meeting_in_a_task(as_if_large, one_third_in_one_city):
+    ordinary, crowded = split_off_crowded(one_third_in_one_city, max_rows=100)
+    assert (ordinary.count(), crowded.count()) == (20_000, 10_000)
+    assert most_rows_in_a_task(crowded) == 10_000 / 8
+
+
+def test_copies_are_thinned_out_where_they_lie(one_third_in_one_city):
+    thinned = thin_out_copies(one_third_in_one_city, ["city"])
+    assert thinned.count() == 20_000 + 8
+    assert "Exchange" not in plan_of(thinned)
