@@ -182,7 +182,7 @@ def _dashboard(given: Settings) -> None:
     while True:
         started = time.monotonic()
         if given.options.stats:
-            stats = CITY_STATS.read(given.spark, given.options.stats)
+            stats = CITY_STATS.read_checked(given.spark, given.options.stats)
         else:
             stats = given.store.read(statistics.MESSAGE_STATISTICS)
         dashboard.refresh(stats, given.cities(), given.store)
@@ -285,8 +285,11 @@ def _query(given: Settings) -> None:
 @_command("queries")
 def _queries(given: Settings) -> None:
     """List the ready-made queries, with what each returns."""
-    for name, query in sorted(ready_made_queries().items()):
-        print(name, textwrap.indent(inspect.getdoc(query), "    "), sep="\n", end="\n\n")
+    entries = [
+        f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}"
+        for name, query in sorted(ready_made_queries().items())
+    ]
+    print("\n\n".join(entries))
 
 
 def ready_made_queries() -> dict[str, Callable]:

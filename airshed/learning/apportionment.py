@@ -6,14 +6,16 @@ binned on a grid of compositions. That grid has some tens of thousands of cells
 archive is, and the many iterations of the fit run on it instead of on the readings.
 """
 
+from functools import reduce
 from itertools import permutations
+from operator import and_
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.model import POLLUTANTS
+from airshed.model import FAULT_LEVELS, POLLUTANTS
 from airshed.operators.totals import named, summed
 from airshed.operators.units import harmonise
 from airshed.session import checkpointed, small_frame
@@ -29,7 +31,7 @@ _TINY = 1e-9
 def apportion(readings: DataFrame) -> DataFrame:
     """Per city, pollutant and source: its contribution to the mean concentration, and its share.
 
-    A pollutant's contributions add up to the city's mean over its complete, non-negative readings.
+    A pollutant's contributions add up to the city's mean over its readings with six sound values.
     Those are harmonised first, or else the unit that a city reports in would pass for a source.
     """
     mixes, units = _binned_mixes(readings)
@@ -110,7 +112,7 @@ def _improve(left: np.ndarray, data: np.ndarray, right: np.ndarray) -> None:
 
 def _binned_mixes(readings: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Totals per city and cell of composition, and the network means that serve as units."""
-    sound = F.least(*[F.coalesce(name, F.lit(-1.0)) for name in POLLUTANTS]) >= 0
+    sound = reduce(and_, [F.col(name).between(0, FAULT_LEVELS[name]) for name in POLLUTANTS])
     rows = named(harmonise(readings)).where(sound)
     units = [mean or 1.0 for mean in rows.agg(*map(F.avg, POLLUTANTS)).first()]
     amounts = [F.col(name) / unit for name, unit in zip(POLLUTANTS, units)]

@@ -28,6 +28,9 @@ PLAUSIBLE = {
     **dict.fromkeys(POLLUTANTS, (0, math.inf)),
 }
 
+# A concentration of over a hundred times its limit is a faulty sensor. Models do not learn from it.
+FAULT_LEVELS = {name: 100 * LIMITS[name] for name in POLLUTANTS}
+
 WINDOW_HOURS = 24
 POLL_SECONDS = 120
 REFRESH_SECONDS = 60

@@ -1,35 +1,50 @@
 """Connected components by repeated contraction."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.session import checkpointed
 
+LINKS_PER_TASK = 200_000
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For links between whole-number nodes a and b: each node and the lowest one it can reach.
+
+def connected_components(
+    links: DataFrame, links_per_task: int = LINKS_PER_TASK, seed: int = 0
+) -> DataFrame:
+    """For links between whole-number nodes a and b: each node, and one that names its component.
 
     Every task contracts the links of its own partition. A node that several tasks saw links the
-    components that they gave it, which makes a far smaller graph, solved in the same way. Nodes
-    with close numbers share a partition, so numbering them by place and time saves passes.
+    roots that they gave it, which makes a smaller graph, solved in the same way. Nodes with close
+    numbers share a partition, so numbering them by place and time saves passes.
     """
-    ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+        if ends:
+            yield pa.record_batch(list(_roots(np.hstack(ends), seed)), ["node", "root"])
+
+    links = checkpointed(links.select("a", "b"))
+    tasks = max(1, math.ceil(links.count() / links_per_task))
     local = checkpointed(
-        ordered.repartitionByRange("a", "b").mapInArrow(_contract, "node bigint, root bigint")
+        links.repartitionByRange(tasks, "a", "b").mapInArrow(contract, "node bigint, root bigint")
     )
-    lowest = local.groupBy("node").agg(F.min("root").alias("component"))
+    if tasks == 1:
+        return local.withColumnRenamed("root", "component")
+    chosen = local.groupBy("node").agg(F.min("root").alias("component"))
     remaining = (
-        local.join(lowest, "node")
+        local.join(chosen, "node")
         .where(F.col("root") != F.col("component"))
         .select(F.col("root").alias("a"), F.col("component").alias("b"))
+        .distinct()
     )
-    if remaining.isEmpty():
-        return lowest
-    return relabel(lowest, "component", connected_components(remaining.distinct()))
+    joined_roots = connected_components(remaining, links_per_task, seed + 1)
+    return checkpointed(relabel(chosen, "component", joined_roots))
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -39,16 +54,19 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each root under its lowest neighbour and shorten the paths, until all links agree."""
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, numbered = np.unique(np.hstack(ends), return_inverse=True)
-    a, b = numbered.reshape(2, -1)
+def _roots(ends: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes in two rows of link ends, and for each the reachable node with the lowest hash.
+
+    The hash changes from pass to pass, so even a chain whose links all lie in different tasks loses
+    about a third of its nodes each time. Going by the lowest number, it might lose only one.
+    """
+    nodes, numbered = np.unique(ends.ravel(), return_inverse=True)
+    by_hash = np.argsort(pd.util.hash_array(nodes + (seed << 48)))
+    nodes, (a, b) = nodes[by_hash], np.argsort(by_hash)[numbered].reshape(2, -1)
     root = np.arange(len(nodes))
+    # Hook each root under its lowest neighbour and shorten the paths, until all links agree.
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "root": nodes[root]})
+    return nodes, nodes[root]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.lookup import look_up
-from airshed.session import written
+from airshed.session import partition_count, written
 
 
 def spread_by(rows: DataFrame, *key: str) -> DataFrame:
@@ -17,9 +17,9 @@ def spread_by(rows: DataFrame, *key: str) -> DataFrame:
     Adaptive execution merges partitions by their bytes. It cannot know that each row is about to
     fan out or enter a fit, and would leave that work to a few tasks. A stated number is kept.
     """
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *key)
+    spark = rows.sparkSession
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or partition_count(spark)), *key)
 
 
 def split_off_crowded(rows: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None]:

@@ -45,7 +45,7 @@ def regional_events(
     )
     # Nodes that are surely linked form cores. Links that needed a closer look join cores up.
     nearby = _nearby_nodes(members, base, link_km)
-    cores = checkpointed(connected_components(nearby.where("sure")))
+    cores = connected_components(nearby.where("sure"))
     joined_cores = connected_components(_links_between_cores(members, nearby, cores, link_km))
     members = look_up(members, cores, ["node"], "left").select(
         "city", "reading_date", F.coalesce("component", "node").alias("core")

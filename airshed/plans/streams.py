@@ -23,7 +23,7 @@ def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic, store = _topic_and_store(spark, data_dir)
     archive.start_archive(topic, store).awaitTermination()
-    return store.read(archive.RAW_READINGS)
+    return store.read(archive.RAW_READINGS).drop("reading_id")
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic, store = _topic_and_store(spark, data_dir)
     archive.start_deduplication(topic, store).awaitTermination()
-    return store.read(archive.CLEAN_READINGS).drop("reading_date")
+    return store.read(archive.CLEAN_READINGS).drop("reading_id", "reading_date")
 
 
 def stream_message_stats(spark: SparkSession, data_dir: str) -> DataFrame:

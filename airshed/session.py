@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from airshed.sources.files import Location
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +22,8 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One micro-batch can need more generated classes than the default keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every expression can take longer than a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +37,30 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def partition_count(spark: SparkSession) -> int:
+    """How many partitions a shuffle gets where adaptive execution will not merge them.
+
+    A number that the user has set is kept. Spark's own default is far too many for one machine.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and _is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting this value inside the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -41,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="airshed-")
     if not context.getCheckpointDir():
@@ -82,3 +110,7 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFra
     schema = StructType.fromDDL(ddl)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -130,20 +130,20 @@ class Settings:
         return [
             feed.stream(self.spark, path, self.options.files_per_batch)
             if live
-            else feed.read(self.spark, path)
+            else feed.read_checked(self.spark, path)
             for feed, path in zip(feeds, paths)
         ]
 
     def readings(self) -> DataFrame:
         """The archive."""
-        return inputs.READINGS.read(self.spark, self.options.readings)
+        return inputs.READINGS.read_checked(self.spark, self.options.readings)
 
     def rules(self) -> DataFrame:
         """The user's limits."""
-        return inputs.LIMIT_RULES.read(self.spark, self.options.rules)
+        return inputs.LIMIT_RULES.read_checked(self.spark, self.options.rules)
 
     def cities(self) -> DataFrame:
         """The given city list, or the built-in one."""
         if self.options.cities:
-            return inputs.CITIES.read(self.spark, self.options.cities)
+            return inputs.CITIES.read_checked(self.spark, self.options.cities)
         return inputs.default_cities(self.spark)

@@ -41,6 +41,13 @@ class InputTable:
         rows = spark.read.schema(ddl(self.columns)).parquet(path).select(*self.columns)
         return self._on_all_cores(rows, path)
 
+    def read_checked(self, spark: SparkSession, path: str) -> DataFrame:
+        """As `read`, but fail if the files lack a column, which would otherwise be all nulls."""
+        missing = self.columns.keys() - spark.read.parquet(path).columns
+        if missing:
+            raise ValueError(f"{path} is no table of {self.name}: it lacks {sorted(missing)}")
+        return self.read(spark, path)
+
     def stream(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
     ) -> DataFrame:
@@ -52,10 +59,11 @@ class InputTable:
         return self._on_all_cores(reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path)), path)
 
     def _on_all_cores(self, rows: DataFrame, path: str) -> DataFrame:
-        """Deal out JSON that is too little to be split for every core. More is never shuffled."""
+        """Deal out JSON whose splits would leave most cores idle. More is never shuffled."""
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        if self.holds_json and Location(spark, path).holds_less_than(cores * _SMALLEST_SPLIT_BYTES):
+        half_busy_bytes = cores // 2 * _SMALLEST_SPLIT_BYTES
+        if self.holds_json and Location(spark, path).holds_less_than(half_busy_bytes):
             return rows.repartition(cores)
         return rows
 

@@ -37,12 +37,14 @@ class ParquetTable:
 
     def prepare(self) -> None:
         """Create the table if it is absent, and finish a replacement that was interrupted."""
+        division = self.layout.date_column or f"{self.layout.buckets} buckets"
+        definition = f"{self.layout.ddl}\ndivided by {division}\n"
         if not self._schema_file.exists():
             if self._folder.exists():
                 raise FileExistsError(f"{self._folder.path} was not created as a table by a job")
-            self._schema_file.write_text(self.layout.ddl)
-        elif self._schema_file.read_text() != self.layout.ddl:
-            raise ValueError(f"{self._folder.path} was created with other columns")
+            self._schema_file.write_text(definition)
+        elif self._schema_file.read_text() != definition:
+            raise ValueError(f"{self._folder.path} was created with other columns or partitions")
         self._folder.make_folder()
         for name in self._staging.names():
             staged = self._staging / name
@@ -78,8 +80,10 @@ class ParquetTable:
             self._append(rows)
             return
         with cached(self.layout.conform(rows)) as rows:
-            stored = self.read(self._partitions_of(rows))
-            self._append(rows.join(stored, list(self.layout.key), "left_anti"))
+            key = list(self.layout.key)
+            # This way round Spark can broadcast a small batch, and need not shuffle the table.
+            known = self.read(self._partitions_of(rows)).join(rows, key, "left_semi")
+            self._append(rows.join(known, key, "left_anti"))
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Insert `rows` in place of the stored rows that have their keys.

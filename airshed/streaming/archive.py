@@ -3,19 +3,22 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.model import ARRIVAL_ORDER, READING_KEY, READING_TYPES
+from airshed.model import ARRIVAL_ORDER, READING_KEY
 from airshed.operators.dates import with_reading_date
 from airshed.operators.ordering import first_per_key
+from airshed.sources.inputs import READINGS
 from airshed.sources.layout import Layout
 from airshed.sources.store import Store
 from airshed.sources.topics import Topic
 from airshed.streaming.runner import BatchWriter, start_consumer
 
+# These tables have all columns of `READINGS`, so the batch jobs take them as their archive.
 RAW_READINGS = Layout(
     "raw_readings",
-    {"message_id": "bigint", "reading_date": "date", **READING_TYPES},
+    {"message_id": "bigint", "reading_date": "date", **READINGS.columns},
     key=("message_id",),
     date_column="reading_date",
 )
@@ -31,7 +34,7 @@ def start_archive(topic: Topic, store: Store, every_seconds: int | None = None)
 def archive_writer(store: Store) -> BatchWriter:
     """Appends readings to `RAW_READINGS`."""
     table = store.table(RAW_READINGS)
-    return lambda readings, batch: table.append_batch(with_reading_date(readings), batch)
+    return lambda readings, batch: table.append_batch(_archive_rows(readings), batch)
 
 
 def start_deduplication(
@@ -45,6 +48,10 @@ def start_deduplication(
     table = store.table(CLEAN_READINGS)
 
     def write(readings: DataFrame, batch: str) -> None:
-        table.append_new(with_reading_date(first_per_key(readings, READING_KEY, ARRIVAL_ORDER)))
+        table.append_new(_archive_rows(first_per_key(readings, READING_KEY, ARRIVAL_ORDER)))
 
     return start_consumer("deduplication", topic, [write], store, every_seconds)
+
+
+def _archive_rows(readings: DataFrame) -> DataFrame:
+    return with_reading_date(readings).withColumn("reading_id", F.col("message_id"))

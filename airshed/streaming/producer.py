@@ -20,6 +20,10 @@ LANDING_DELAY_SECONDS = 6 * HOUR
 
 _RESPONSE_KEY = [*feeds.POLL_KEY, "fetched_at"]
 
+# A watermark starts in 1970 and would drop all responses from a collector whose clock was never
+# set. So the join goes by a clock that runs some two thousand years ahead.
+_CLOCK_LEAD_MICROS = 2**56
+
 LIVE_FAILED_POLLS = replace(FAILED_POLLS, name="live_failed_polls")
 
 
@@ -57,21 +61,23 @@ def pair_live_polls(air: DataFrame, weather: DataFrame, landing_delay_seconds: i
     Watermarks bound the state of both the join and the removal of copies to the landing delay.
     """
 
-    def once(answers: DataFrame, time: str) -> DataFrame:
-        # Rows exactly at the watermark count as late, hence one second more.
-        waiting = answers.withWatermark(time, f"{landing_delay_seconds + 1} seconds")
-        return waiting.dropDuplicates([*feeds.POLL_KEY, time])
+    def once(answers: DataFrame, fetched_at: str) -> DataFrame:
+        clock = F.timestamp_micros(F.unix_micros(fetched_at) + _CLOCK_LEAD_MICROS)
+        return (
+            answers.withColumn("clock", clock)
+            # Rows exactly at the watermark count as late, hence one second more.
+            .withWatermark("clock", f"{landing_delay_seconds + 1} seconds")
+            .dropDuplicates([*feeds.POLL_KEY, "clock"])
+        )
 
     air, weather = (thin_out_copies(feed, _RESPONSE_KEY) for feed in (air, weather))
     air = once(feeds.air_answers(air), "air_fetched_at")
     weather = feeds.weather_answers(weather).drop(*feeds.WEATHER_DETAILS)
     weather = once(weather, "weather_fetched_at")
     interval = F.expr(f"INTERVAL {POLL_SECONDS} SECONDS")
-    in_time = weather.weather_fetched_at.between(
-        air.air_fetched_at - interval, air.air_fetched_at + interval
-    )
+    in_time = weather.clock.between(air.clock - interval, air.clock + interval)
     same_poll = [air[name] == weather[name] for name in feeds.POLL_KEY]
     return air.join(weather, [*same_poll, in_time], "full").select(
         *[F.coalesce(air[name], weather[name]).alias(name) for name in feeds.POLL_KEY],
-        *[name for name in air.columns + weather.columns if name not in feeds.POLL_KEY],
+        *[name for name in air.columns + weather.columns if name not in (*feeds.POLL_KEY, "clock")],
     )

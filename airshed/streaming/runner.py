@@ -6,17 +6,16 @@ together with the checkpoint that makes each message count exactly once.
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.jobs.quarantine import REJECTED_MESSAGES, quarantine_rows
 from airshed.operators.messages import accepted, decode
-from airshed.session import cached
+from airshed.session import SHUFFLE_PARTITIONS, cached, partition_count, setting
 from airshed.sources.layout import Layout
 from airshed.sources.store import Store
 from airshed.sources.topics import Topic
@@ -43,19 +42,21 @@ def start_stream(
         spark, started = batch.sparkSession, time.monotonic()
         # Batch numbers start again with a new checkpoint; the id tells such streams apart.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with _adaptive_execution(spark, store.spark.conf.get(_ADAPTIVE)):
+        # Stateful streams turn adaptive execution off, but the writes need it against skew.
+        with setting(spark, _ADAPTIVE, store.spark.conf.get(_ADAPTIVE)):
             write(batch, f"{stream_id}-{number}")
         log.info("%s: batch %d stored in %.1f s", name, number, time.monotonic() - started)
 
     once = every_seconds is None
     trigger = {"availableNow": True} if once else {"processingTime": f"{every_seconds} seconds"}
-    return (
+    writer = (
         rows.writeStream.outputMode(output_mode)
         .foreachBatch(handle)
         .option("checkpointLocation", store.checkpoint_path(name))
         .trigger(**trigger)
-        .start()
     )
+    with setting(store.spark, SHUFFLE_PARTITIONS, str(partition_count(store.spark))):
+        return writer.start()
 
 
 def start_consumer(
@@ -87,11 +88,16 @@ def start_consumer(
 
 
 def with_event_time(readings: DataFrame, late_seconds: int | None) -> DataFrame:
-    """Add event_time, the time of the poll, with a watermark unless `late_seconds` is None."""
+    """Add event_time, the time of the poll, with a watermark unless `late_seconds` is None.
+
+    The allowance then holds for early messages too. Without that, a single one from a clock that is
+    years ahead would make all that follow it late.
+    """
     timed = readings.withColumn("event_time", F.timestamp_seconds("ts"))
     if late_seconds is None:
         return timed
-    return timed.withWatermark("event_time", f"{late_seconds} seconds")
+    believable = timed.where(F.col("ts") <= F.unix_seconds("received_at") + late_seconds)
+    return believable.withWatermark("event_time", f"{late_seconds} seconds")
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -107,14 +113,3 @@ def wait_for(*queries: StreamingQuery) -> None:
 def quarantine_of(consumer: str) -> Layout:
     """The table of the messages that the consumer of that name skipped."""
     return replace(REJECTED_MESSAGES, name=f"{consumer}_quarantine")
-
-
-@contextmanager
-def _adaptive_execution(spark: SparkSession, enabled: str) -> Iterator[None]:
-    """Stateful streams turn it off, but the batch work of their handlers needs it against skew."""
-    before = spark.conf.get(_ADAPTIVE)
-    spark.conf.set(_ADAPTIVE, enabled)
-    try:
-        yield
-    finally:
-        spark.conf.set(_ADAPTIVE, before)

@@ -1,11 +1,12 @@
 """The Spark session and the folders of input tables that all tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from airshed.session import build_session
+from airshed.session import build_session, setting
 from airshed.sources.store import Store
 from tests.awkward_network import write_awkward_network
 from tests.crashes import Crashes
@@ -18,8 +19,6 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
-        # Queries on small tables end before the JVM's optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
@@ -35,19 +34,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+
+        def change(settings: dict[str, str]) -> None:
+            for key, value in settings.items():
+                changes.enter_context(setting(spark, key, value))
+
+        yield change
 
 
 @pytest.fixture

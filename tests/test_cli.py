@@ -7,12 +7,14 @@ from unittest.mock import MagicMock, patch
 import pytest
 
 from airshed import cli
-from airshed.jobs import dashboard
+from airshed.jobs import dashboard, results
 from airshed.model import LIMITS
+from airshed.plans import streams_sql
 from airshed.session import shared_folder
 from airshed.settings import Settings
 from airshed.sources import inputs
 from airshed.sources.topics import KafkaTopic, from_kafka_records
+from tests.comparison import assert_matches_sql
 from tests.rows import START, arrow_table, land, response, tuples
 
 TABLES = {
@@ -83,6 +85,16 @@ def test_built_in_cities_place_a_poll_on_the_map(store, tmp_path):
     assert marker == [("Fès", 34.0181, -5.0078, 4.0)]
 
 
+def test_batch_jobs_take_the_streamed_archive_but_no_other_table(spark, store, tiny_dir):
+    topic, root = inputs.TOPIC_MESSAGES.path_in(tiny_dir), store.root.path
+    cli.main(["archive", "--once", f"--topic={topic}", f"--store={root}"])
+    cli.main(["load-results", f"--readings={root}/raw_readings", f"--store={root}"])
+    expected = f"FROM ({streams_sql.STREAM_WINDOW_RESULTS}) WHERE length(city) <= 50"
+    assert_matches_sql(store.read(results.RESULTS), expected, tiny_dir)
+    with pytest.raises(ValueError, match="no table of readings: it lacks .*aqi"):
+        cli.main(["load-results", f"--readings={topic}", f"--store={root}"])
+
+
 def test_dashboard_refreshes_every_minute_until_interrupted(spark, tiny_dir, tmp_path):
     options = [f"--stats={inputs.CITY_STATS.path_in(tiny_dir)}", f"--store={tmp_path}"]
     with patch.object(cli, "time") as clock, pytest.raises(KeyboardInterrupt):

@@ -39,6 +39,14 @@ def sample(spark, sample_dir):
     return READINGS.load(spark, sample_dir)
 
 
+@pytest.fixture
+def faulty_sample(sample):
+    """The sample with a few absurd values, all of them before the last week."""
+    early = F.col("ts") < sample.agg(F.max("ts")).first()[0] - 7 * DAY
+    fault = F.when(early & (F.col("reading_id") % 3000 == 0), 1e9)
+    return sample.withColumn("pm2_5", F.coalesce(fault, "pm2_5"))
+
+
 class TestPredictions:
     PLACED = "FROM readings WHERE city IS NOT NULL AND ts IS NOT NULL"
 
@@ -83,6 +91,10 @@ class TestPredictions:
         assert risk.model_score < 0.7 * risk.baseline_score
         assert 1 - imputation.model_score < 0.3 * (1 - imputation.baseline_score)
 
+    def test_faulty_values_do_not_spoil_the_forecast(self, faulty_sample):
+        score = forecasts.forecast_level(faulty_sample).score.first()
+        assert score.model_score < 0.95 * score.baseline_score
+
     def test_later_readings_do_not_reach_a_prediction(self, sample):
         last_day = sample.agg(F.max("ts")).first()[0] // DAY * DAY
         factor = F.when(F.col("ts") >= last_day, 9).otherwise(1)
@@ -283,6 +295,10 @@ class TestApportionment:
         for source, marker in apportionment.SOURCE_MARKERS.items():
             assert weights[marker].idxmax() == source
 
+    def test_faulty_values_do_not_move_the_profiles(self, sample, faulty_sample):
+        clean, faulty = (apportionment.source_profiles(r) for r in (sample, faulty_sample))
+        assert np.allclose(clean.toPandas()["weight"], faulty.toPandas()["weight"], atol=0.02)
+
 
 class TestLevelShifts:
     def test_only_lasting_local_changes_are_found(self, spark):

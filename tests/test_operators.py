@@ -1,7 +1,8 @@
 """Operators on rows built for their hard cases."""
 
 import math
-from itertools import combinations
+from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from airshed.operators import (
     anomalies,
     correlations,
     feeds,
+    graph,
     ordering,
     quality,
     ranks,
@@ -22,7 +24,6 @@ from airshed.operators import (
     units,
     windows,
 )
-from airshed.operators.graph import connected_components
 from airshed.plans import patterns_sql, spatial, spatial_sql, trends_sql
 from airshed.session import small_frame
 from airshed.sources.inputs import AIR_RESPONSES, CITIES, READINGS
@@ -190,13 +191,28 @@ def test_trend_is_null_where_time_and_temperature_move_as_one(spark):
     ]
 
 
-def test_components_of_long_shuffled_chains_and_a_hub(spark, as_if_large):
+def assert_components(spark, links, groups, links_per_task):
+    links = small_frame(spark, links, "a bigint, b bigint")
+    found = graph.connected_components(links, links_per_task).toPandas()
+    members = found.groupby("component")["node"].apply(sorted)
+    assert sorted(members) == sorted(sorted(group) for group in groups)
+    assert all(name in nodes for name, nodes in members.items())
+
+
+@pytest.mark.parametrize("links_per_task", [200, 2000])
+def test_components_of_long_shuffled_chains_and_a_hub(spark, as_if_large, links_per_task):
     *chains, star = np.split(np.random.default_rng(0).permutation(1500), [600, 602, 1000])
-    links = [pair for chain in chains for pair in zip(chain, chain[1:])]
+    links = [pair for chain in chains for pair in pairwise(chain)]
     links += [(star[0], leaf) for leaf in star]
-    found = connected_components(small_frame(spark, links, "a bigint, b bigint"))
-    expected = [(node, group.min()) for group in (*chains, star) for node in group]
-    assert tuples(found, "node", "component") == sorted(expected)
+    assert_components(spark, links, [*chains, star], links_per_task)
+
+
+def test_chains_with_one_link_in_each_task_take_few_passes(spark):
+    chains = np.arange(41 * 30).reshape(41, 30).T
+    links = [pair for chain in chains for pair in pairwise(chain)]
+    with patch.object(graph, "connected_components", wraps=graph.connected_components) as passes:
+        assert_components(spark, links, chains, links_per_task=30)
+    assert passes.call_count <= 10
 
 
 @pytest.fixture(scope="module")

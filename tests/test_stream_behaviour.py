@@ -3,6 +3,7 @@
 import pytest
 
 from airshed.functions.clock import HOUR
+from airshed.session import SHUFFLE_PARTITIONS
 from airshed.sources import inputs
 from airshed.sources.topics import FolderTopic
 from airshed.streaming import archive, monitoring, sessions, statistics, windows
@@ -47,6 +48,19 @@ def test_archive_files_late_messages_under_their_own_date(topic, store, send):
     assert folders == ["reading_date=2023-12-31", "reading_date=2024-01-01"]
 
 
+def test_state_has_one_partition_per_core_unless_a_number_is_set(spark, topic, store, send):
+    def state_partitions(start):
+        query = start(topic, store)
+        wait_for(query)
+        return query.lastProgress.stateOperators[0].numShufflePartitions
+
+    send(message(1, "A", START))
+    assert state_partitions(statistics.start_hourly_statistics) == 2
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    assert state_partitions(windows.start_sliding_averages) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+
+
 def test_progress_counts_each_message_once(topic, store, send):
     send(message(1, "A", START), message(2, "A", START), message(3, None, START))
     query = archive.start_archive(topic, store)
@@ -64,6 +78,13 @@ def test_watermark_decides_whether_a_late_message_counts(topic, store, send, lat
     assert tuples(first_day, "message_count") == [(counted,)] * 24
 
 
+def test_clock_that_is_years_ahead_makes_no_other_message_late(topic, store, send):
+    for number, ahead in enumerate([10**9, 0, 0]):
+        send(message(number, "A", START + ahead, delay=1 - ahead, aqi=1))
+        wait_for(windows.start_sliding_averages(topic, store, late_seconds=2 * HOUR))
+    assert tuples(store.read(windows.SLIDING_AVERAGES), "message_count") == [(2,)] * 24
+
+
 def test_window_closes_exactly_at_the_allowance_and_leaves_no_state(topic, store, send):
     def closed_after(number, ts):
         send(message(number, "A", ts, aqi=1))
@@ -112,6 +133,14 @@ def test_alert_stays_open_across_restarts_and_ignores_late_messages(topic, store
     assert logged == [(0, "raised", None), (3, "cleared", 300)]
 
 
+def test_producer_pairs_responses_of_any_age(spark, topic, store, tmp_path):
+    rows = [response(n, "A", at, {"list": [{}]}) for n, at in enumerate([-(10**9), 0, START])]
+    land(arrow_table(inputs.AIR_RESPONSES, rows), tmp_path / "feed")
+    air, weather = (inputs.AIR_RESPONSES.stream(spark, str(tmp_path / "feed")) for _ in range(2))
+    wait_for(start_producer(air, weather, topic, store, every_seconds=None))
+    assert tuples(topic.read(spark), "message_id") == [(0,), (1,), (2,)]
+
+
 def test_producer_logs_a_lone_response_once_its_partner_cannot_come(spark, topic, store, tmp_path):
     feeds = (inputs.AIR_RESPONSES, inputs.WEATHER_RESPONSES)
 

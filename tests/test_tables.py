@@ -153,6 +153,8 @@ def test_foreign_folders_and_other_schemas_are_left_alone(store):
     store.table(LEVELS)
     with pytest.raises(ValueError, match="other columns"):
         store.table(replace(LEVELS, columns={"city": "string"}))
+    with pytest.raises(ValueError, match="partitions"):
+        store.table(replace(LEVELS, date_column=None, buckets=4))
 
 
 def test_database_stores_rows_of_a_retried_task_once(database_store, levels):
