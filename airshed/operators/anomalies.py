@@ -16,6 +16,7 @@ from airshed.model import CROWDED_CITY_ROWS, POLLUTANTS
 from airshed.operators.lookup import look_up
 from airshed.operators.partitioning import split_off_crowded, spread_by
 from airshed.operators.totals import placed
+from airshed.session import written
 
 _FINDING_COLUMNS = ("pollutant", "city", "ts", "concentration", "baseline_mean", "z_score")
 _PER_SECOND = {"count_": F.count, "mean_": F.avg, "variance_": F.var_pop, "peak_": F.max}
@@ -105,18 +106,18 @@ def _search_by_day(rows: DataFrame, search: Callable[..., pa.Table]) -> DataFram
         found = search(seconds.select(["city", "ts"]), moments, peaks)
         return found.filter(found["ts"].to_numpy() >= key[1].as_py())
 
-    rows = rows.distinct()
     own_day = period_start("ts", DAY)
-    spiking = (
-        rows.groupBy("city", "ts")
+    spiking = written(
+        rows.distinct()
+        .groupBy("city", "ts")
         .agg(*[fold(p).alias(name + p) for name, fold in _PER_SECOND.items() for p in POLLUTANTS])
         .withColumn("day_start", F.explode(F.array(own_day, own_day + DAY)))
         .groupBy("city", "day_start")
         .applyInArrow(search_day, _BEATEN_BASELINES)
     )
     own_value = F.coalesce(*[F.when(F.col("pollutant") == p, F.col(p)) for p in POLLUTANTS])
-    compared = rows.join(spiking, ["city", "ts"]).withColumn("concentration", own_value)
-    return compared.drop(*POLLUTANTS)
+    compared = look_up(rows, spiking, ["city", "ts"]).withColumn("concentration", own_value)
+    return compared.drop(*POLLUTANTS).distinct()
 
 
 def _per_pollutant(rows: pa.Table, prefix: str = "") -> np.ndarray:

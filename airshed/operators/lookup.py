@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS_SETTING = "spark.airshed.maxBroadcastRows"
 
 _DEFAULT_BROADCAST_ROWS = 250_000
-_BUSIEST_KEYS = 10_000
+_BUSY_SHARE = 1 / 10_000
 
 
 def look_up(
@@ -16,20 +16,21 @@ def look_up(
     table: DataFrame,
     key: Sequence[str],
     how: str = "inner",
-    busiest_keys: int = _BUSIEST_KEYS,
+    busy_share: float = _BUSY_SHARE,
 ) -> DataFrame:
     """An inner or left join that never sends all rows of a busy key to one task.
 
     `table` must have few rows per key and be cheap to read again. It is counted, and broadcast if
-    it is small. Otherwise only its rows for the `busiest_keys` commonest keys are broadcast. The
-    rest is shuffled, and no key there can hold more than one in `busiest_keys` of the rows.
+    it is small. Otherwise it is shuffled, and broadcast only for the keys that hold more than
+    `busy_share` of `rows`. There can be no more than 1 / `busy_share` of those.
     """
     spark, key = rows.sparkSession, list(key)
     max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
     if table.count() <= max_rows:
         return rows.join(F.broadcast(table), key, how)
 
-    commonest = rows.groupBy(*key).count().orderBy(F.desc("count")).limit(busiest_keys)
+    sizes = rows.groupBy(*key).count()
+    commonest = sizes.where(F.col("count") > sizes.agg(F.sum("count")).scalar() * busy_share)
     busiest = F.broadcast(spark.createDataFrame(commonest.select(*key).toArrow()))
     # Null is a key like any other here, since its rows would also meet in one task.
     is_busy = [rows[name].eqNullSafe(busiest[name]) for name in key]

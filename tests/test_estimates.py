@@ -18,8 +18,7 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def test_percentiles_are_within_their_rank_error(spark, data_dir):
-    readings = READINGS.load(spark, data_dir)
+def assert_percentiles_are_close(readings):
     estimates = statistics.pollutant_percentiles(readings.repartition(7)).toPandas()
     series = readings.toPandas().melt("city", POLLUTANTS).dropna().groupby(["city", "variable"])
     assert len(estimates) == series.ngroups
@@ -32,6 +31,15 @@ def test_percentiles_are_within_their_rank_error(spark, data_dir):
             assert (values <= getattr(row, name)).sum() >= (share - 0.002) * len(values) - 1
 
 
+def test_percentiles_are_within_their_rank_error(spark, data_dir):
+    assert_percentiles_are_close(READINGS.load(spark, data_dir))
+
+
+def test_percentiles_are_close_for_cities_far_larger_than_a_sketch(spark):
+    values = [f"exp(randn({seed})) AS {name}" for seed, name in enumerate(POLLUTANTS)]
+    assert_percentiles_are_close(spark.range(400_000).selectExpr("string(id % 2) AS city", *values))
+
+
 def assert_city_counts_are_close(readings):
     rows = readings.toPandas().dropna(subset=["city", "ts"])
     dates = pd.to_datetime(rows["ts"], unit="s").dt.date

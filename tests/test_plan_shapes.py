@@ -86,7 +86,7 @@ def test_busy_keys_stay_spread_when_the_lookup_table_is_too_large_to_broadcast(
     city = "CASE id % 3 WHEN 0 THEN '7' WHEN 1 THEN NULL ELSE string(id % 1500) END AS city"
     rows = spark.range(0, 30_000, numPartitions=8).selectExpr(city, "id")
     cities = spark.range(1000).selectExpr("string(id) AS city", "id / 100 AS lat")
-    found = look_up(rows, cities, ["city"], how, busiest_keys=5)
+    found = look_up(rows, cities, ["city"], how, busy_share=0.2)
     assert tuples(found) == tuples(rows.join(cities, "city", how))
     assert most_rows_in_a_task(found) < 4000
 
