@@ -5,6 +5,7 @@ together with the checkpoint that makes each message count exactly once.
 """
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
+# A start borrows a setting of the shared session, which two threads must not do at once.
+_STARTING = threading.Lock()
+
 
 def start_stream(
     name: str,
@@ -55,7 +59,7 @@ def start_stream(
         .option("checkpointLocation", store.checkpoint_path(name))
         .trigger(**trigger)
     )
-    with setting(store.spark, SHUFFLE_PARTITIONS, str(partition_count(store.spark))):
+    with _STARTING, setting(store.spark, SHUFFLE_PARTITIONS, str(partition_count(store.spark))):
         return writer.start()
 
 

@@ -95,6 +95,10 @@ class TestPredictions:
         score = forecasts.forecast_level(faulty_sample).score.first()
         assert score.model_score < 0.95 * score.baseline_score
 
+    def test_horizon_that_would_look_into_the_future_is_refused(self, sample):
+        with pytest.raises(ValueError, match="1 to 24"):
+            forecasts.forecast_level(sample, hours_ahead=25)
+
     def test_later_readings_do_not_reach_a_prediction(self, sample):
         last_day = sample.agg(F.max("ts")).first()[0] // DAY * DAY
         factor = F.when(F.col("ts") >= last_day, 9).otherwise(1)
