@@ -31,9 +31,8 @@ def connected_components(
 
     links = checkpointed(links.select("a", "b"))
     tasks = max(1, math.ceil(links.count() / links_per_task))
-    local = checkpointed(
-        links.repartitionByRange(tasks, "a", "b").mapInArrow(contract, "node bigint, root bigint")
-    )
+    divided = links.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
+    local = checkpointed(divided.mapInArrow(contract, "node bigint, root bigint"))
     if tasks == 1:
         return local.withColumnRenamed("root", "component")
     chosen = local.groupBy("node").agg(F.min("root").alias("component"))

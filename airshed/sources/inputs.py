@@ -39,7 +39,7 @@ class InputTable:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the table at `path`."""
         rows = spark.read.schema(ddl(self.columns)).parquet(path).select(*self.columns)
-        return self._on_all_cores(rows, path)
+        return self._spread(rows, path)
 
     def read_checked(self, spark: SparkSession, path: str) -> DataFrame:
         """As `read`, but fail if the files lack a column, which would otherwise be all nulls."""
@@ -56,16 +56,20 @@ class InputTable:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern; as a pattern, a single file works too.
-        return self._on_all_cores(reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path)), path)
-
-    def _on_all_cores(self, rows: DataFrame, path: str) -> DataFrame:
-        """Deal out JSON whose splits would leave most cores idle. More is never shuffled."""
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        half_busy_bytes = cores // 2 * _SMALLEST_SPLIT_BYTES
-        if self.holds_json and Location(spark, path).holds_less_than(half_busy_bytes):
-            return rows.repartition(cores)
-        return rows
+        return self._spread(reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path)), path)
+
+    def _spread(self, rows: DataFrame, path: str) -> DataFrame:
+        return on_all_cores(rows, path) if self.holds_json else rows
+
+
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out costly rows whose files would leave most cores idle. More is never shuffled."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    half_busy_bytes = cores // 2 * _SMALLEST_SPLIT_BYTES
+    if Location(spark, path).holds_less_than(half_busy_bytes):
+        return rows.repartition(cores)
+    return rows
 
 
 _RESPONSE_TYPES = {
