@@ -11,6 +11,12 @@ _DEFAULT_BROADCAST_ROWS = 250_000
 _BUSY_SHARE = 1 / 10_000
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Count a table of short rows, and tell whether the session allows broadcasting that many."""
+    max_rows = table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS))
+    return table.count() <= int(max_rows)
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -25,8 +31,7 @@ def look_up(
     `busy_share` of `rows`. There can be no more than 1 / `busy_share` of those.
     """
     spark, key = rows.sparkSession, list(key)
-    max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    if table.count() <= max_rows:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
     sizes = rows.groupBy(*key).count()
