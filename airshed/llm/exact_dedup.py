@@ -174,7 +174,8 @@ def _settled(claims: DataFrame, partitions: int, trie_bytes: int, passes: int =
         arriving = ((key, _Claim(*fields)) for key, *fields in rows_of(batches))
         return batches_of(schema, (row_of(*item) for item in _through_trie(arriving, trie_bytes)))
 
-    routed = claims.repartition(partitions, F.length("key"), F.xxhash64("key", F.lit(passes)))
+    content = F.xxhash64("key", F.lit(passes))
+    routed = claims.repartition(partitions, F.length("key"), content, "shard")
     ticket = F.monotonically_increasing_id()
     outcome = written(routed.mapInArrow(settle, ddl).withColumn("ticket", ticket))
     results = ("keep_id", "group_size", "text_sha256")
@@ -185,7 +186,7 @@ def _settled(claims: DataFrame, partitions: int, trie_bytes: int, passes: int =
         return final
 
     # The members stay behind, and a ticket stands for them in the next pass.
-    stand_in = F.array(F.struct(F.col("ticket").alias("doc_id"), F.col("ticket").alias("text_hash")))
+    stand_in = F.expr("array(struct(ticket AS doc_id, ticket AS text_hash))")
     passed_on = unsettled.withColumns({"shard": F.lit(None).cast("int"), "members": stand_in})
     partitions = max(partitions, math.ceil(2 * weight / trie_bytes))
     later = _settled(passed_on.select(claims.columns), partitions, trie_bytes, passes + 1)
