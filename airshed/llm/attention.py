@@ -65,7 +65,7 @@ class GatedAttention:
         mean = {name: np.zeros_like(values) for name, values in model.weights.items()}
         square = {name: np.zeros_like(values) for name, values in model.weights.items()}
         for step in range(1, steps + 1 if len(labels) else 0):
-            bags = random.integers(len(labels), size=_BAGS_PER_STEP)
+            bags = random.choice(len(labels), min(len(labels), _BAGS_PER_STEP), replace=False)
             sizes = offsets[bags + 1] - offsets[bags]
             chosen = instances[ragged.ranges(offsets[bags], sizes)]
             gradients = model.gradients(chosen, ragged.offsets_of(sizes), labels[bags])

@@ -1,11 +1,13 @@
 """A document as a bag of passages, each described by a vector of small numbers."""
 
+from string import ascii_lowercase, ascii_uppercase, digits
+
 import numpy as np
 import pandas as pd
 
 from airshed.llm import ragged
 from airshed.llm.shingles import in_repeated_shingle
-from airshed.llm.texts import Texts
+from airshed.llm.texts import WHITE_SPACE, Texts
 
 PASSAGE_WORDS = 64
 
@@ -13,16 +15,20 @@ _WORD_LENGTHS = 16
 _WORD_BUCKETS = 128
 _REPEAT_WIDTH = 3
 
-FEATURES = 256 + _WORD_LENGTHS + _WORD_BUCKETS + 2 + 2
+# Kinds of characters, through which a model carries over what it has learned about one of them.
+_KINDS = (ascii_lowercase, ascii_uppercase, digits, WHITE_SPACE, ".,;:?", "#$%&*+<=>@^_|~!")
+_IS_OF_KIND = np.array([[chr(byte) in kind for kind in _KINDS] for byte in range(256)], np.float32)
+
+FEATURES = 256 + len(_KINDS) + _WORD_LENGTHS + _WORD_BUCKETS + 2 + 2
 
 
 def passage_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """A row of `FEATURES` bytes per passage, and the offsets of each text's passages.
 
     A text is divided evenly into passages of up to `PASSAGE_WORDS` words; one without words has a
-    single passage. The features are shares, scaled to 255: of each byte value (by its root, so
-    that rare ones show), word length and hashed word, and of words that do or do not repeat their
-    predecessor or lie in a phrase that the text repeats.
+    single passage. The features are shares, scaled to 255: of each byte and kind of character (by
+    their roots, so that rare ones show), of each word length and hashed word, and of words that do
+    or do not repeat their predecessor or lie in a phrase that the text repeats.
     """
     words = texts.words()
     n_words = np.diff(words.offsets)
@@ -40,9 +46,11 @@ def passage_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     stutters[words.offsets] = False
     recurs = in_repeated_shingle(pd.factorize(hashes)[0], words.offsets, _REPEAT_WIDTH)
     lengths = np.minimum(words.lengths, _WORD_LENGTHS) - 1
+    byte_shares = _shares(texts.data, np.append(first_byte, len(texts.data)), 256)
     features = np.column_stack(
         [
-            np.sqrt(_shares(texts.data, np.append(first_byte, len(texts.data)), 256)),
+            np.sqrt(byte_shares),
+            np.sqrt(byte_shares @ _IS_OF_KIND),
             _shares(lengths, word_offsets, _WORD_LENGTHS),
             _shares((hashes % _WORD_BUCKETS).view(np.int64), word_offsets, _WORD_BUCKETS),
             _shares(stutters[:-1], word_offsets, 2),
