@@ -54,8 +54,8 @@ class ChatTemplate:
         """The turns in a formatted text, as an array of their original `role` and `text`."""
 
         def turn_of(rendered: Column) -> Column:
-            role = F.substring_index(rendered, self.text_start, 1)
-            text = F.substring_index(F.substring_index(rendered, self.turn_end, 1), self.text_start, -1)
+            inside = F.substring_index(rendered, self.turn_end, 1)
+            role, text = (F.substring_index(inside, self.text_start, side) for side in (1, -1))
             return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 
         parts = F.split(formatted, re.escape(self.turn_start))
@@ -101,11 +101,12 @@ def expand_prefix_targets(
         text.alias("text"),
     )
     gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    text_bytes = F.aggregate("turns.text", F.lit(0.0), lambda n, text: n + F.octet_length(text))
     conversations = gathered.select(
         "conv_id",
         F.transform("turns", lambda turn: template.render(turn.role, turn.text)).alias("rendered"),
         F.col("turns.role").alias("roles"),
-        F.aggregate("turns.text", F.lit(0.0), lambda n, text: n + F.octet_length(text)).alias("bytes"),
+        text_bytes.alias("bytes"),
     )
     shared = _shared_out(conversations, bytes_per_task)
 
@@ -115,7 +116,8 @@ def expand_prefix_targets(
     is_wanted = (is_target | is_whole) if keep_unanswered else is_target
     frame_length = F.length(template.render(F.lit(target_role), F.lit("")))
     reply_length = F.length(F.get("rendered", "place")) - frame_length
-    examples = places.where(is_wanted & (F.pmod(F.hash("place"), "shares") == F.col("share"))).select(
+    is_in_share = F.pmod(F.hash("place"), "shares") == F.col("share")
+    examples = places.where(is_wanted & is_in_share).select(
         "conv_id",
         n_turns.cast("bigint").alias("n_turns"),
         F.concat_ws("", F.slice("rendered", 1, n_turns)).alias("text"),

@@ -108,7 +108,7 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
 def _with_templates(
     pages: DataFrame, templates: DataFrame, max_broadcast_bytes: int, pages_per_salt: int
 ) -> DataFrame:
-    """Broadcast the templates if they are small. Otherwise salt each host by its number of pages."""
+    """Broadcast the templates if they are small. Otherwise salt each host by its size."""
     row_bytes = 64 + F.octet_length("host") + 8 * (F.size("recurring") + F.size("pervasive"))
     if templates.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_broadcast_bytes:
         return pages.join(F.broadcast(templates), "host", "left")

@@ -1,4 +1,4 @@
-"""One web page as its runs of text and the elements around them, read as leniently as browsers do."""
+"""One web page as its runs of text and the elements around them, however sloppy its markup."""
 
 import html
 import re
@@ -60,7 +60,7 @@ class Element:
 
 
 class Page:
-    """`runs` are the decoded texts in page order, with an empty run wherever a block ends or starts.
+    """`runs` are the decoded texts in page order, with an empty run at every edge of a block.
 
     `elements` are those that hold text, each after its descendants.
     """

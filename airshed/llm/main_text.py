@@ -61,7 +61,7 @@ def content_of(page: Page) -> str:
 
 
 def _article(page: Page, roles: dict[str, list[Element]], present: int) -> int:
-    """The present runs in the marked article, or else in the smallest box with most of the prose."""
+    """The present runs in the marked article, or in the smallest box with most of the prose."""
     in_title = _inside(roles["h1"])
     weight, title_weight = _weigher(page, present), _weigher(page, present & in_title)
     for role in ("article", "main"):

@@ -16,7 +16,7 @@ _MEMO_BITS = 21
 
 
 class MergeOrder:
-    """The steps by which each piece is built from its characters, to be replayed for two at once."""
+    """The steps by which each piece is built from its characters, to be replayed in pairs."""
 
     def __init__(self, ids: Mapping[str, int], scores: np.ndarray):
         self._size = len(scores)

@@ -82,7 +82,7 @@ class Similarity:
                 successes = np.convolve(successes, [1 - p, p])
             return np.cumsum(successes)
 
-        # A true pair shows at most m matches up to 1 / (1 - p) times as often as the posterior says.
+        # A true pair has at most m matches up to 1 / (1 - p) times as often as that posterior.
         allowed = self.miss_probability / 2 / self.looks * (1 - p)
         seen = HASHES_PER_LOOK * np.arange(1, self.looks + 1)
         return [min(n, int(np.searchsorted(posteriors(n), allowed, "right"))) for n in seen]

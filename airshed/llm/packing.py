@@ -146,11 +146,12 @@ def _repacked(pieces: DataFrame, dealt_by: Column, partitions: int, capacity: in
     """Deal whole sequences to partitions, and repack each partition if that saves a sequence."""
     ddl = f"{_PIECE}, first_draw bigint, has_room boolean, {_CERTIFICATE}"
     schema, names = arrow_schema(ddl), arrow_schema(_PIECE).names
+    tie_breakers = [("draw", "ascending"), ("row", "ascending")]
 
     def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
-        table = pa.Table.from_batches(batches).sort_by([("draw", "ascending"), ("row", "ascending")])
+        table = pa.Table.from_batches(batches).sort_by(tie_breakers)
         row, draw, length, sequence_id, offset, partition = (c.to_numpy() for c in table.columns)
         opener, new_offset = best_fit_decreasing(length, capacity)
         saved = max(0, np.sum(offset == 0) - np.sum(new_offset == 0))

@@ -32,7 +32,8 @@ class PieceModel:
 def load_piece_model(path: str) -> PieceModel:
     """Read a `.model` file. One with user-defined or unused pieces, say, is refused."""
     serialised = Path(path).read_bytes()
-    model, library = ModelProto.FromString(serialised), SentencePieceProcessor(model_proto=serialised)
+    model = ModelProto.FromString(serialised)
+    library = SentencePieceProcessor(model_proto=serialised)
     trainer, normaliser = model.trainer_spec, model.normalizer_spec
     pieces = {entry.piece: n for n, entry in enumerate(model.pieces) if entry.type == _KINDS.NORMAL}
     if (

@@ -21,13 +21,13 @@ class Node:
 
 
 class RadixTrie:
-    """Keys are compared byte by byte, and the bytes that keys start with in common are held once."""
+    """Keys are compared byte by byte, and a start that keys have in common is held once."""
 
     def __init__(self):
         self.root = Node(b"")
 
     def path_to(self, key: bytes) -> list[Node] | None:
-        """The nodes from the root to the end of `key`, made if absent; None under a spilled edge."""
+        """The nodes from the root to the end of `key`, made if absent; None if it is spilled."""
         path, depth = [self.root], 0
         while depth < len(key):
             children, byte = path[-1].children, key[depth]

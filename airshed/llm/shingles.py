@@ -20,7 +20,7 @@ def shingle_hashes(words: Spans, width: int) -> tuple[np.ndarray, np.ndarray]:
 def shingle_numbers(
     words: np.ndarray, word_offsets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of numbered words as small numbers, equal exactly for equal ones, and offsets."""
+    """The shingles of numbered words as numbers, equal exactly for equal ones, and offsets."""
     return _folded(words + 1, word_offsets, width, _pair_numbers)
 
 

@@ -105,7 +105,7 @@ def with_text_results(
 
 
 def sample_texts(docs: DataFrame, rows: int) -> DataFrame:
-    """About so many texts from all over `docs`, in a number of tasks that depends only on `rows`."""
+    """About so many texts from all over `docs`, in a number of tasks that only `rows` sets."""
     share = min(1.0, rows / max(1, docs.count()))
     sample = docs.select("text").sample(share, seed=0).select(text_of().alias("text"))
     return sample.repartition(max(1, rows // _SAMPLE_ROWS_PER_TASK))

@@ -52,6 +52,7 @@ def convert_arc(
     """
     is_description = F.col("url").startswith(FILE_DESCRIPTION)
     is_http = F.length("http_headers") > 0
+    has_address = ~is_description & ~F.col("ip").isin("-", "0.0.0.0")
     record_type = (
         F.when(F.isnull("url"), "metadata")
         .when(is_description, "warcinfo")
@@ -71,7 +72,7 @@ def convert_arc(
         _urn_of(F.concat_ws(" ", "arc_file", "offset", "url", "date")).alias("record_id"),
         F.coalesce(_iso_date("date"), F.lit(_UNKNOWN_DATE)).alias("date"),
         F.when(~is_description, F.regexp_replace("url", r"\s", "%20")).alias("target_uri"),
-        F.when(~is_description & ~F.col("ip").isin("-", "0.0.0.0"), F.col("ip")).alias("ip_address"),
+        F.when(has_address, F.col("ip")).alias("ip_address"),
         F.when(F.col("damage").isin("truncated", "unreadable"), "unspecified").alias("truncated"),
         content_type.alias("content_type"),
         F.coalesce("http_headers", F.lit(b"")).alias("http_headers"),
