@@ -6,14 +6,18 @@ Here a text is either exactly one complete JSON object or nothing, and within an
 typed field is null while the others stay. Flawless texts, nearly all, are parsed only once.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_OPTIONS = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'flawed')"""
+# The key of the envelope around a text. It is drawn anew in every run, so no payload can hold it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
+# Skipping a value takes no stack however deep it is, but decoding one as a variant does.
+_UNLIMITED = 2**31 - 1
+_VARIANT_DEPTH = 500
 
 # For each declared type, the JSON values that fit it, as `schema_of_variant` names them.
 _FITTING_VALUES = {
@@ -31,12 +35,13 @@ def numbers(*names: str) -> T.StructType:
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
     """Add column `name`: `text` decoded by `schema`, or null if it is no complete JSON object."""
-    first = "get(_parsed.documents, 0)"
+    first = f"get(_parsed.{_SEAL}, 0)"
+    declared = f"named_struct({', '.join(f'{name!r}, {first}.{name}' for name in schema.names)})"
     document = f"""CASE
         WHEN _parsed.flawed IS NULL
-            THEN if(_parsed.complete AND size(_parsed.documents) = 1, {first}, NULL)
-        WHEN {_is_object("_text")}
-            THEN {_last_values("_text", first, schema)} END"""
+            THEN if({first} IS NOT NULL AND get(_parsed.{_SEAL}, 1).{_SEAL}, {declared}, NULL)
+        WHEN {_is_object("_text", _VARIANT_DEPTH)} THEN {_last_values("_text", first, schema)}
+        WHEN {_is_object("_text")} THEN {declared} END"""
     return (
         rows.withColumn("_text", text)
         .withColumn("_parsed", F.expr(_parse_enclosed("_text", schema)))
@@ -51,6 +56,17 @@ def is_json_object(column: str) -> Column:
     return F.expr(_is_object(column))
 
 
+def first_object(text: Column, name: str, elements: Column) -> Column:
+    """The first of the `elements` that were decoded from the list `name` in `text`, if an object.
+
+    As text, an object looks just like a string that holds one. Only a text with an escape or a
+    quoted brace can have such a string, so only those are read again to tell the two apart.
+    """
+    written = F.from_json(text, f"{name} string")[name]
+    is_string = text.rlike(r'\\|"\s*\{') & written.rlike(r'^\[\s*"')
+    return F.when(is_string, None).otherwise(F.get(elements, 0))
+
+
 def string_field(text: Column, name: str) -> Column:
     """A field of the JSON object `text`, or null unless its value is a string."""
     value = F.from_json(text, f"{name} variant")[name]
@@ -61,16 +77,22 @@ def string_field(text: Column, name: str) -> Column:
 # with one call to the JVM instead of hundreds.
 
 
-def _parse_enclosed(text: str, schema: T.StructType) -> str:
-    """Parse `text` inside an envelope whose last field is reached only if the text ends well."""
-    envelope = f"documents array<{schema.simpleString()}>, complete boolean, flawed string"
-    enclosed = f"""concat('{{"documents":[', {text}, '],"complete":true}}')"""
-    return f"from_json({enclosed}, '{envelope}', {_OPTIONS})"
+def _parse_enclosed(text: str, schema: T.StructType, max_depth: int = _UNLIMITED) -> str:
+    """Parse `text` inside a list, whose second element is the seal only if it is one value."""
+    sealable = T.StructType([*schema, T.StructField(_SEAL, T.BooleanType())])
+    enclosed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    options = f"""map(
+        'allowSingleQuotes', 'false',
+        'allowNonNumericNumbers', 'false',
+        'maxNestingDepth', '{max_depth}',
+        'columnNameOfCorruptRecord', 'flawed')"""
+    envelope = f"{_SEAL} array<{sealable.simpleString()}>, flawed string"
+    return f"from_json({enclosed}, '{envelope}', {options})"
 
 
-def _is_object(text: str) -> str:
+def _is_object(text: str, max_depth: int = _UNLIMITED) -> str:
     """With none of its fields declared, a complete object reads just as the empty one does."""
-    found, empty = (_parse_enclosed(candidate, T.StructType()) for candidate in (text, "'{}'"))
+    found, empty = (_parse_enclosed(each, T.StructType(), max_depth) for each in (text, "'{}'"))
     return f"({found} <=> {empty})"
 
 

@@ -39,12 +39,13 @@ def publish_polls(air: DataFrame, weather: DataFrame, topic: Topic, store: Store
         topic.publish_new(feeds.combined_messages(polls))
         dates = F.array_distinct(F.array_compact(F.array(*_response_dates())))
         judged = polls.select(*feeds.POLL_KEY, F.explode(dates).alias("poll_date"))
-        store.table(FAILED_POLLS).upsert(failure_log(polls), scope=judged)
+        failures = feeds.with_bodies(feeds.failed_polls(polls), air, weather)
+        store.table(FAILED_POLLS).upsert(with_poll_date(failures), scope=judged)
 
 
-def failure_log(polls: DataFrame) -> DataFrame:
-    """The failed polls as rows of `FAILED_POLLS`."""
-    return feeds.failed_polls(polls).withColumn("poll_date", F.coalesce(*_response_dates()))
+def with_poll_date(polls: DataFrame) -> DataFrame:
+    """Add the date by which tables of polls are divided."""
+    return polls.withColumn("poll_date", F.coalesce(*_response_dates()))
 
 
 def _response_dates() -> list[Column]:

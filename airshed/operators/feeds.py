@@ -6,7 +6,14 @@ from pyspark.sql import types as T
 
 from airshed.functions.clock import HOUR, period_start
 from airshed.functions.geo import distance_km
-from airshed.functions.strict_json import is_json_object, numbers, string_field, with_json_object
+from airshed.functions.strict_json import (
+    first_object,
+    is_json_object,
+    numbers,
+    string_field,
+    with_json_object,
+)
+from airshed.operators.lookup import fits_broadcast
 from airshed.operators.messages import air_measures, air_quality_schema
 from airshed.operators.ordering import in_slices, with_earlier_max
 
@@ -32,10 +39,9 @@ WEATHER_DETAILS = ("sky", "pressure", "humidity", "wind_speed", "wind_degrees")
 
 def air_answers(responses: DataFrame) -> DataFrame:
     """Judge each air response. `air_quality` is the JSON text of its first list element."""
-    entries = F.col("body.list")
-    outcome = _first_fault().when(F.size(entries) > 0, "ok").otherwise("empty_list")
+    outcome = _first_fault().when(F.size("body.list") > 0, "ok").otherwise("empty_list")
     return with_json_object(responses, "body", _good_body_text(), AIR_BODY_SCHEMA).select(
-        *_answer_columns("air", outcome), F.get(entries, 0).alias("air_quality")
+        *_answer_columns("air", outcome), _first_of("list").alias("air_quality")
     )
 
 
@@ -44,7 +50,7 @@ def weather_answers(responses: DataFrame) -> DataFrame:
     return with_json_object(responses, "body", _good_body_text(), WEATHER_BODY_SCHEMA).select(
         *_answer_columns("weather", _first_fault().otherwise("ok")),
         F.col("body.main.temp").alias("temperature"),
-        string_field(F.get("body.weather", 0), "main").alias("sky"),
+        string_field(_first_of("weather"), "main").alias("sky"),
         "body.main.pressure",
         "body.main.humidity",
         F.col("body.wind.speed").alias("wind_speed"),
@@ -53,9 +59,20 @@ def weather_answers(responses: DataFrame) -> DataFrame:
 
 
 def pair_polls(air: DataFrame, weather: DataFrame) -> DataFrame:
-    """One row per poll in either feed, with both answers. An absent answer is all nulls."""
-    temperatures = weather_answers(weather).drop(*WEATHER_DETAILS)
-    return _once(air_answers(air)).join(_once(temperatures), POLL_KEY, "full")
+    """One row per poll in either feed, with both answers but no bodies. An absent one is nulls."""
+    entries = air_answers(air).drop("air_body")
+    temperatures = weather_answers(weather).drop("weather_body", *WEATHER_DETAILS)
+    return _once(entries).join(_once(temperatures), POLL_KEY, "full")
+
+
+def with_bodies(polls: DataFrame, air: DataFrame, weather: DataFrame) -> DataFrame:
+    """Fetch both bodies for some stored polls. If those are few, no other body is shuffled."""
+    keys = polls.select(POLL_KEY)
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    for feed, responses in (("air", air), ("weather", weather)):
+        bodies = responses.select(*POLL_KEY, F.col("body_text").alias(f"{feed}_body"))
+        polls = polls.join(_once(bodies.join(wanted, POLL_KEY, "left_semi")), POLL_KEY, "left")
+    return polls
 
 
 def measured_polls(air: DataFrame, weather: DataFrame) -> DataFrame:
@@ -79,10 +96,10 @@ def combined_messages(polls: DataFrame) -> DataFrame:
 
 
 def failed_polls(polls: DataFrame) -> DataFrame:
-    """The polls that give no message, with each feed's time, status, outcome and body."""
+    """The polls that give no message, with each feed's time, status and outcome."""
     details = [
         f"{feed}_{detail}"
-        for detail in ("fetched_at", "status", "outcome", "body")
+        for detail in ("fetched_at", "status", "outcome")
         for feed in ("air", "weather")
     ]
     judged = polls.fillna("missing", ["air_outcome", "weather_outcome"])
@@ -186,6 +203,10 @@ def _good_body_text() -> Column:
     return F.when(F.col("http_status") == HTTP_OK, F.col("body_text"))
 
 
+def _first_of(name: str) -> Column:
+    return first_object(F.col("body_text"), name, F.col("body")[name])
+
+
 def _first_fault() -> Column:
     status = F.col("http_status")
     return (

@@ -1,30 +1,49 @@
-"""The continuous producer: a join of the two live feeds."""
+"""The continuous producer, which pairs the two live feeds.
+
+A response that waits for its partner is kept in the log of unpublished polls, not in the state of a
+stream join. There it can be seen, and no watermark drops it. So at every moment each poll is either
+published or in the log, exactly once, however late its responses land.
+"""
 
 from dataclasses import replace
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.clock import HOUR
-from airshed.jobs.producer import FAILED_POLLS, failure_log
+from airshed.jobs.producer import FAILED_POLLS, with_poll_date
 from airshed.model import POLL_SECONDS
 from airshed.operators import feeds
-from airshed.operators.partitioning import thin_out_copies
+from airshed.operators.dates import dates_in
 from airshed.session import cached
+from airshed.sources.layout import Layout
 from airshed.sources.store import Store
 from airshed.sources.topics import Topic
 from airshed.streaming.runner import start_stream
 
 LANDING_DELAY_SECONDS = 6 * HOUR
 
-_RESPONSE_KEY = [*feeds.POLL_KEY, "fetched_at"]
+LIVE_FAILED_POLLS = replace(
+    FAILED_POLLS,
+    name="live_failed_polls",
+    columns={
+        **FAILED_POLLS.columns,
+        "verdict": "string",
+        "air_quality": "string",
+        "temperature": "double",
+    },
+)
 
-# A watermark starts in 1970 and would drop all responses from a collector whose clock was never
-# set. So the join goes by a clock that runs some two thousand years ahead.
-_CLOCK_LEAD_MICROS = 2**56
+PUBLISHED_POLLS = Layout(
+    "published_polls",
+    {"poll_id": "bigint", "city": "string", "poll_date": "date"},
+    key=("poll_id", "city"),
+    date_column="poll_date",
+)
 
-LIVE_FAILED_POLLS = replace(FAILED_POLLS, name="live_failed_polls")
+_OUTCOMES = ["air_outcome", "weather_outcome"]
 
 
 def start_producer(
@@ -35,49 +54,78 @@ def start_producer(
     every_seconds: int | None = POLL_SECONDS,
     landing_delay_seconds: int = LANDING_DELAY_SECONDS,
 ) -> StreamingQuery:
-    """Publish a message as soon as both responses of a poll have landed, and log failed polls.
+    """Publish a message as soon as both responses of a poll have landed, and log all other polls.
 
-    A response without a partner is logged once the partner can no longer land.
+    A logged poll's verdict is `bad_response` as soon as one response has failed, and
+    `too_far_apart` if two good ones were fetched more than a poll interval apart. With one good
+    response it is `pending`, and `no_partner` once the feeds are `landing_delay_seconds` further
+    on. A partner or a copy is looked for on the response's own date and the two next to it.
     """
-    failures = store.table(LIVE_FAILED_POLLS)
+    log, ledger = store.table(LIVE_FAILED_POLLS), store.table(PUBLISHED_POLLS)
     may_be_replay = True
 
-    def write(polls: DataFrame, batch: str) -> None:
-        nonlocal may_be_replay
+    def settle(landed: DataFrame, dates: list[date]) -> None:
+        logged = log.read(dates)
+        overdue_before = _newest_micros(landed, logged) - landing_delay_seconds * 1_000_000
+        is_overdue = F.unix_micros(_last_fetch()) < overdue_before
+        reopened = _reopened(logged, landed, is_overdue)
+        earlier = reopened.replace("missing", None, _OUTCOMES).select(landed.columns)
+        sent = ledger.read(dates).join(landed, feeds.POLL_KEY, "left_semi")
+        unsent = _per_poll(earlier.union(landed)).join(sent, feeds.POLL_KEY, "left_anti")
         # Only the first batch after a start can have been sent before, so only it reads the topic.
         publish = topic.publish_new if may_be_replay else topic.publish
-        with cached(polls):
-            publish(feeds.combined_messages(polls))
-            failures.append_batch(failure_log(polls), batch)
+        with cached(with_poll_date(unsent).withColumn("verdict", _verdict(is_overdue))) as polls:
+            complete, incomplete = polls.where("verdict IS NULL"), polls.dropna(subset="verdict")
+            publish(feeds.combined_messages(complete))
+            ledger.append_new(complete)
+            scope = reopened.unionByName(polls).select(*PUBLISHED_POLLS.columns)
+            log.upsert(incomplete.fillna("missing", _OUTCOMES), scope)
+
+    def write(answers: DataFrame, batch: str) -> None:
+        nonlocal may_be_replay
+        with cached(with_poll_date(_per_poll(answers))) as landed:
+            if landed_dates := dates_in(landed, "poll_date"):
+                settle(landed, _dates_to_search(landed_dates, log.dates()))
         may_be_replay = False
 
-    polls = pair_live_polls(air, weather, landing_delay_seconds)
-    return start_stream("producer", polls, write, store, every_seconds)
+    temperatures = feeds.weather_answers(weather).drop(*feeds.WEATHER_DETAILS)
+    answers = feeds.air_answers(air).unionByName(temperatures, allowMissingColumns=True)
+    return start_stream("producer", answers, write, store, every_seconds)
 
 
-def pair_live_polls(air: DataFrame, weather: DataFrame, landing_delay_seconds: int) -> DataFrame:
-    """Pair the responses of a poll that were fetched at most one poll interval apart.
+def _per_poll(answers: DataFrame) -> DataFrame:
+    """One row per poll, from rows that each hold one feed's answer or both. Copies are equal."""
+    details = [name for name in answers.columns if name not in feeds.POLL_KEY]
+    return answers.groupBy(feeds.POLL_KEY).agg(*[F.max(name).alias(name) for name in details])
+
+
+def _dates_to_search(landed: list[date], logged: list[date]) -> list[date]:
+    """The dates around those that landed, and the last two before, where polls may be pending."""
+    around = {day + timedelta(step) for day in landed for step in (-1, 0, 1)}
+    return sorted(around.union([day for day in logged if day < max(landed)][-2:]))
+
+
+def _reopened(logged: DataFrame, landed: DataFrame, is_overdue: Column) -> DataFrame:
+    """The logged polls that have a new response or have waited long enough."""
+    due = logged.where((F.col("verdict") == "pending") & is_overdue)
+    moved = landed.select(feeds.POLL_KEY).union(due.select(feeds.POLL_KEY))
+    return logged.join(moved, feeds.POLL_KEY, "left_semi")
+
+
+def _newest_micros(landed: DataFrame, logged: DataFrame) -> int:
+    times = landed.select(_last_fetch().alias("time")).union(logged.select(_last_fetch()))
+    return times.agg(F.max(F.unix_micros("time"))).first()[0]
+
+
+def _last_fetch() -> Column:
+    return F.greatest("air_fetched_at", "weather_fetched_at")
 
-    Watermarks bound the state of both the join and the removal of copies to the landing delay.
-    """
 
-    def once(answers: DataFrame, fetched_at: str) -> DataFrame:
-        clock = F.timestamp_micros(F.unix_micros(fetched_at) + _CLOCK_LEAD_MICROS)
-        return (
-            answers.withColumn("clock", clock)
-            # Rows exactly at the watermark count as late, hence one second more.
-            .withWatermark("clock", f"{landing_delay_seconds + 1} seconds")
-            .dropDuplicates([*feeds.POLL_KEY, "clock"])
-        )
-
-    air, weather = (thin_out_copies(feed, _RESPONSE_KEY) for feed in (air, weather))
-    air = once(feeds.air_answers(air), "air_fetched_at")
-    weather = feeds.weather_answers(weather).drop(*feeds.WEATHER_DETAILS)
-    weather = once(weather, "weather_fetched_at")
-    interval = F.expr(f"INTERVAL {POLL_SECONDS} SECONDS")
-    in_time = weather.clock.between(air.clock - interval, air.clock + interval)
-    same_poll = [air[name] == weather[name] for name in feeds.POLL_KEY]
-    return air.join(weather, [*same_poll, in_time], "full").select(
-        *[F.coalesce(air[name], weather[name]).alias(name) for name in feeds.POLL_KEY],
-        *[name for name in air.columns + weather.columns if name not in (*feeds.POLL_KEY, "clock")],
+def _verdict(is_overdue: Column) -> Column:
+    """Why a poll is not published; null if it is to be."""
+    micros_apart = F.abs(F.unix_micros("air_fetched_at") - F.unix_micros("weather_fetched_at"))
+    return (
+        F.when((F.col("air_outcome") != "ok") | (F.col("weather_outcome") != "ok"), "bad_response")
+        .when(micros_apart > POLL_SECONDS * 1_000_000, "too_far_apart")
+        .when(micros_apart.isNull(), F.when(is_overdue, "no_partner").otherwise("pending"))
     )
