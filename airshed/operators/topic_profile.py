@@ -1,27 +1,35 @@
 """What really travels on the topic: how late and how stale messages are, and their fields."""
 
 import json
-from collections.abc import Iterator, Sequence
-from functools import cache
+import re
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import HOUR
 from airshed.functions.columns import one_row_each
+from airshed.functions.strict_json import is_json_object
 from airshed.operators.dates import with_reading_date
 from airshed.operators.ordering import in_slices, with_earlier_max
 
 CANDIDATE_ALLOWANCES = (0, 120, 600, 3600, 7200, 21600, 86400)
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# Matches a key, a string value, or digits and spacing. Only its groups stay in a skeleton.
+_VALUES = rf'("{_STRING_CONTENT}")\s*+(:)|("){_STRING_CONTENT}(")|[\d\s+,-]++'
+# In a skeleton: a key with what is left of its value, a string value, or a bracket.
+_SKELETON_PART = re.compile(rf'("{_STRING_CONTENT}"):(""(?!:)|[{{\[.eEtfn]|)|""|([{{}}\[\]])')
+
+# The JSON type of a value, by how its skeleton starts.
 _JSON_TYPES = {
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    type(None): "null",
-    int: "integer",
-    float: "decimal",
+    "{": "object",
+    "[": "array",
+    '""': "string",
+    **dict.fromkeys("tf", "boolean"),
+    "n": "null",
+    "": "integer",
+    **dict.fromkeys(".eE", "decimal"),
 }
 
 
@@ -75,19 +83,20 @@ def staleness(decoded: DataFrame, max_age_seconds: int = HOUR) -> DataFrame:
 def field_inventory(messages: DataFrame) -> DataFrame:
     """Every field path and JSON type in the payloads, how often, and when first and last seen.
 
-    Most messages have the same shape, so shapes are counted first and only then taken apart.
+    Payloads are stripped of their values and counted by the skeleton that remains. Only the few
+    distinct skeletons go to Python, because no built-in function walks keys to any depth.
     """
-    shape = F.pandas_udf(message_shapes, "string")("payload")
-    fields = F.from_json("shape", "array<array<string>>")
+    skeleton = F.when(is_json_object("text"), F.regexp_replace("text", _VALUES, "$1$2$3$4"))
+    fields = F.udf(skeleton_fields, "array<array<string>>", useArrow=True)
     return (
-        messages.withColumn("shape", shape)
-        .groupBy("shape")
+        messages.withColumn("text", F.try_validate_utf8(F.col("payload").cast("string")))
+        .groupBy(skeleton.alias("skeleton"))
         .agg(
             F.count("*").alias("messages"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
-        .withColumn("field", F.explode(F.array_distinct(fields)))
+        .withColumn("field", F.explode(fields("skeleton")))
         .groupBy(F.col("field")[0].alias("field_path"), F.col("field")[1].alias("json_type"))
         .agg(
             F.sum("messages").alias("message_count"),
@@ -97,35 +106,25 @@ def field_inventory(messages: DataFrame) -> DataFrame:
     )
 
 
-def message_shapes(payloads: pd.Series) -> pd.Series:
-    """Each payload's [path, type] pairs as JSON text; no built-in walks keys to any depth."""
-    decoder = json.JSONDecoder(object_hook=_outline, parse_constant=_refuse_constant)
-    as_text = cache(lambda outline: json.dumps(list(_fields(outline, ""))))
-
-    def shape(payload: bytes) -> str | None:
-        try:
-            outline = decoder.decode(payload.decode())
-            return as_text(outline) if type(outline) is tuple else None
-        except (ValueError, RecursionError):
-            return None
-
-    return payloads.map(shape, na_action="ignore")
-
-
-def _outline(members: dict) -> tuple:
-    """An object without its values: its keys, and for each a type or an inner object's outline."""
-    kinds = [value if type(value) is tuple else type(value) for value in members.values()]
-    return tuple(members), tuple(kinds)
-
-
-def _fields(outline: tuple, prefix: str) -> Iterator[tuple[str, str]]:
-    for key, kind in zip(*outline):
-        if type(kind) is tuple:
-            yield prefix + key, "object"
-            yield from _fields(kind, f"{prefix}{key}.")
-        else:
-            yield prefix + key, _JSON_TYPES[kind]
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def skeleton_fields(skeleton: str | None) -> list[list[str]]:
+    """The distinct [path, type] pairs of a JSON object's skeleton. A repeated key's last counts."""
+    top: dict[str, tuple[str, dict]] = {}
+    # The members of every open object or array. Those of an array are attached to nothing.
+    open_members = [top]
+    for key, value, bracket in _SKELETON_PART.findall(skeleton or "", 1):
+        inner = {}
+        if key:
+            name = json.loads(key).encode(errors="replace").decode()
+            open_members[-1][name] = (_JSON_TYPES[value], inner)
+        if (value or bracket) in ("{", "["):
+            open_members.append(inner)
+        elif bracket:
+            open_members.pop()
+
+    fields, waiting = set(), [("", top)]
+    while waiting:
+        prefix, members = waiting.pop()
+        for name, (kind, inner) in members.items():
+            fields.add((prefix + name, kind))
+            waiting.append((f"{prefix}{name}.", inner))
+    return [list(field) for field in fields]

@@ -1,6 +1,7 @@
 """Decoding against Python's own JSON parser. All payloads are made up for the tests."""
 
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -8,10 +9,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from airshed.model import POLLUTANTS, READING_COLUMNS
+from airshed.operators import feeds
 from airshed.operators.messages import decode
 from airshed.operators.topic_profile import field_inventory, staleness
-from airshed.sources.inputs import TOPIC_MESSAGES
-from tests.rows import START, frame, moment, payload, tuples
+from airshed.sources.inputs import AIR_RESPONSES, TOPIC_MESSAGES
+from tests.rows import START, frame, moment, payload, response, tuples
 
 GOOD = payload("A", START, temperature=20, aqi=2, co=1.5, no2=2, o3=3, so2=4, pm2_5=5, pm10=6e1)
 
@@ -24,6 +26,10 @@ EDGE_CASES = [
     GOOD + b"," + GOOD,
     GOOD + b"}",
     GOOD + b"]}",
+    GOOD + b'],"x":[1',
+    GOOD + b'],"complete":true} junk',
+    GOOD.replace(b'"A"', b'"A", "deep": ' + b'{"a": ' * 1200 + b"1" + b"}" * 1200),
+    GOOD.replace(b": 20", b": " + b"[" * 5000 + b"]" * 5000),
     b"[" + GOOD + b"]",
     b"\xef\xbb\xbf" + GOOD,
     GOOD.replace(b'"A"', b'"\xff"'),
@@ -120,6 +126,38 @@ def test_every_cut_and_every_lost_byte(spark):
     assert_decoded_as_by_python(spark, cuts + holes)
 
 
+def with_generated_ends(count):
+    chance = random.Random(0)
+    parts = [*b'] [ } { , " "x": 1 {} ],"x":[ ]}'.split(), b" ", GOOD]
+    ends = (b"".join(chance.choices(parts, k=chance.randrange(5))) for _ in range(count))
+    return [chance.choice([GOOD, GOOD.replace(b": 20", b": []"), b""]) + end for end in ends]
+
+
+def test_nothing_may_follow_the_object(spark):
+    assert_decoded_as_by_python(spark, with_generated_ends(5000))
+
+
+@pytest.mark.parametrize(
+    ("element", "is_object"),
+    [
+        ("%s", True),
+        (json.dumps("%s"), False),
+        (json.dumps(" %s"), False),
+    ],
+)
+def test_string_that_holds_json_is_no_list_entry(spark, element, is_object):
+    def responses(key, entry):
+        text = json.dumps(entry) if is_object else json.dumps(json.dumps(entry))[1:-1]
+        body = f'{{"note": "\\n", "{key}": [ {element % text}, "{{}}"]}}'
+        return frame(spark, AIR_RESPONSES, [response(1, "A", START, body)])
+
+    air, weather = responses("list", {"main": {"aqi": 3}}), responses("weather", {"main": "Rain"})
+    measured = tuples(feeds.measured_polls(air, weather), "aqi", "sky")
+    assert measured == [(3, "Rain") if is_object else (None, None)]
+    published = json.loads(feeds.combined_messages(feeds.pair_polls(air, weather)).first().payload)
+    assert published["air_quality"] == ({"main": {"aqi": 3}} if is_object else None)
+
+
 NUMBERS = st.integers(-(10**20), 10**20) | st.floats(allow_nan=False, allow_infinity=False)
 ANY_JSON = st.recursive(
     st.none() | st.booleans() | NUMBERS | st.text(max_size=4),
@@ -180,6 +218,37 @@ def test_inventory_follows_the_written_form(spark):
     }
 
 
+def fields_by_python(value, prefix=""):
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer"}
+    for key, inner in value.items() if isinstance(value, dict) else ():
+        yield prefix + key, "null" if inner is None else kinds.get(type(inner), "decimal")
+        yield from fields_by_python(inner, f"{prefix}{key}.")
+
+
+def test_inventory_of_generated_objects(spark):
+    chance = random.Random(1)
+    strings = ["", "a", '"', "\\", ":", '":', "{", "]", "1, 2", "é\u2028", "t"]
+    leaves = [*strings, 0, -12, 1.5, 1e-20, True, False, None]
+
+    def value(depth):
+        members = [value(depth - 1) for _ in range(chance.randrange(4) * (depth > 0))]
+        as_object = {chance.choice(strings): member for member in members}
+        return chance.choice([as_object, as_object, members, *chance.sample(leaves, 2)])
+
+    documents = [value(3) for _ in range(2000)]
+    styles = [{}, {"indent": 1, "separators": (" ,", " : "), "ensure_ascii": False}]
+    payloads = [json.dumps(document, **chance.choice(styles)).encode() for document in documents]
+    found = tuples(field_inventory(messages_of(spark, payloads)))
+    expected = Counter(field for each in documents for field in set(fields_by_python(each)))
+    assert {row[:2]: row[2] for row in found} == expected
+
+
+def test_inventory_reaches_any_depth_and_length(spark):
+    nested = b'{"a":' * 3000 + json.dumps("\n" * 200_000).encode() + b"}" * 3000
+    found = tuples(field_inventory(messages_of(spark, [nested])), "field_path", "json_type")
+    assert len(found) == 3000 and found[-1] == (".".join("a" * 3000), "string")
+
+
 def test_repeated_old_measurement_shows_as_stale(spark):
     def polled(seconds, measured):
         entry = {"air_quality": {"dt": measured}}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airshed.operators.lookup import look_up
 from airshed.operators.messages import usable_readings
 from airshed.operators.partitioning import split_off_crowded, thin_out_copies
+from airshed.operators.topic_profile import field_inventory
 from airshed.plans import dashboard, feeds, limits, patterns, quality, spatial, trends, windows
 from airshed.sources.inputs import TOPIC_MESSAGES
 from tests.rows import tuples
@@ -79,6 +80,12 @@ def test_filters_on_decoded_fields_do_not_parse_again(spark, tiny_dir):
     assert not re.search(r"Filter .*from_json", plan_of(readings))
 
 
+def test_only_aggregated_skeletons_of_messages_reach_python(spark, tiny_dir):
+    plan = plan_of(field_inventory(TOPIC_MESSAGES.load(spark, tiny_dir)))
+    above, _, below = plan.rpartition("Exchange hashpartitioning")
+    assert "EvalPython" in above and "Scan" in below and "Python" not in below
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_busy_keys_stay_spread_when_the_lookup_table_is_too_large_to_broadcast(
     spark, as_if_large, how
