@@ -1,6 +1,7 @@
 """Polluted days that touch in space and time, grouped into regional events such as dust storms."""
 
 import math
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +11,21 @@ from airshed.functions.geo import AXES, EARTH_RADIUS_KM, distance_km, grid_cell,
 from airshed.model import LIMITS
 from airshed.operators.graph import connected_components, relabel
 from airshed.operators.lookup import look_up
+from airshed.operators.partitioning import spread_by
 from airshed.operators.spatial import daily_sites
-from airshed.session import checkpointed
+from airshed.session import checkpointed, written
 
 # A cube's diagonal is just under the link distance, so linked cities are at most two cubes apart.
 _EDGE_PER_LINK_KM = 0.99 / math.sqrt(3)
 _CUBES_IN_REACH = 2
 _SLACK_KM = 1e-9
 
+# Tiles are cut into so many parts along each axis until two of them make few pairs of places.
+_TILE_CUTS = 4
+_PAIRS_PER_TILES = 256
+_SMALLEST_TILE_KM = 1e-8
+_CORES = ["core_a", "core_b"]
+
 
 def regional_events(
     readings: DataFrame,
@@ -31,8 +39,9 @@ def regional_events(
     City-dates are linked when at most a day and `link_km` apart, and an event is all that chains
     of links connect. It is named by its first date and its first city on that date.
 
-    Cities are never paired up. Those in one small cube on one date are all linked, and form a
-    single node that has a bounded number of neighbours however dense the region is.
+    The cities in one small cube on one date are all linked, and form a single node that has a
+    bounded number of neighbours however dense the region is. Two cubes that are neither clearly
+    linked nor clearly apart are subdivided, and cities are compared only between small tiles.
     """
     edge_km = link_km * _EDGE_PER_LINK_KM
     base = 2 * (math.ceil(EARTH_RADIUS_KM / edge_km) + _CUBES_IN_REACH) + 1
@@ -46,7 +55,8 @@ def regional_events(
     # Nodes that are surely linked form cores. Links that needed a closer look join cores up.
     nearby = _nearby_nodes(members, base, link_km)
     cores = connected_components(nearby.where("sure"))
-    joined_cores = connected_components(_links_between_cores(members, nearby, cores, link_km))
+    closer_links = _links_between_cores(members, _doubtful(nearby, cores), edge_km, link_km)
+    joined_cores = connected_components(closer_links)
     members = look_up(members, cores, ["node"], "left").select(
         "city", "reading_date", F.coalesce("component", "node").alias("core")
     )
@@ -77,53 +87,88 @@ def _nearby_nodes(members: DataFrame, base: int, link_km: float) -> DataFrame:
     reach = range(-_CUBES_IN_REACH, _CUBES_IN_REACH + 1)
     steps = [_node_number(step, base) for step in product((0, 1), reach, reach, reach)]
     forward = F.expr(f"array({', '.join(f'{step}L' for step in steps if step > 0)})")
-    box = F.struct(
-        *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
-        *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
-        F.min(F.struct("lat", "lon")).alias("sample"),
-    )
-    boxes = members.groupBy("node").agg(box.alias("box"))
-    samples = [f"box_{end}.sample.{part}" for end in "ab" for part in ("lat", "lon")]
-    extent = {axis: (F.col(f"box_a.low_{axis}"), F.col(f"box_a.high_{axis}")) for axis in AXES}
-    return checkpointed(
+    boxes = members.groupBy("node").agg(_box())
+    neighbours = (
         boxes.toDF("a", "box_a")
         .withColumn("step", F.explode(forward))
         .withColumn("b", F.col("a") + F.col("step"))
         .join(boxes.toDF("b", "box_b"), "b")
-        .where(_gap_to_box_b(extent) <= link_km + _SLACK_KM)
-        .select("a", "b", "box_b", (distance_km(*samples) <= link_km).alias("sure"))
     )
+    return checkpointed(_in_reach(neighbours, link_km))
+
+
+def _doubtful(nearby: DataFrame, cores: DataFrame) -> DataFrame:
+    """The nearby nodes that the sure links leave in different cores."""
+    pairs = nearby.where(~F.col("sure")).withColumns({"core_a": F.col("a"), "core_b": F.col("b")})
+    for end in _CORES:
+        pairs = relabel(pairs, end, cores)
+    return written(pairs.where(F.col("core_a") != F.col("core_b")))
 
 
 def _links_between_cores(
-    members: DataFrame, nearby: DataFrame, cores: DataFrame, link_km: float
+    members: DataFrame, pairs: DataFrame, edge_km: float, link_km: float
 ) -> DataFrame:
-    """The cores a and b that two of their cities link.
+    """The cores a and b that two of their cities link, given the doubtful pairs of nodes.
 
-    Cities are compared only for nodes that the sure links leave apart, which in dense regions are
-    few, and each city stops at its first partner.
+    Each step settles the pairs of small tiles by their places, and replaces the others by those
+    pairs of their parts that are still in reach and whose cores are not linked yet.
     """
-    ends = {"component_a": F.col("a"), "component_b": F.col("b")}
-    doubtful = nearby.where(~F.col("sure")).withColumns(ends)
-    for end in ends:
-        doubtful = relabel(doubtful, end, cores)
-    places = members.select("node", "lat", "lon", *AXES).distinct()
-    partners = places.select("node", "lat", "lon").toDF("partner", "partner_lat", "partner_lon")
-    in_reach = distance_km("lat", "lon", "partner_lat", "partner_lon") <= link_km
+    places = members.select(F.col("node").alias("tile"), "node", "lat", "lon", *AXES).distinct()
+    links = []
+    while True:
+        is_small = (F.col("place_pairs") <= _PAIRS_PER_TILES) | (edge_km < _SMALLEST_TILE_KM)
+        links.append(_linked_by_places(pairs.where(is_small), places, link_km))
+        large = pairs.where(~is_small).select("a", "b", *_CORES).toDF("tile_a", "tile_b", *_CORES)
+        if large.isEmpty():
+            return reduce(DataFrame.union, links).distinct().toDF("a", "b")
+
+        edge_km /= _TILE_CUTS
+        involved = large.select(F.explode(F.array("tile_a", "tile_b")).alias("tile")).distinct()
+        part = F.struct("node", *[index.alias(name) for name, index in grid_cell(edge_km).items()])
+        places = places.join(involved, "tile", "left_semi")
+        places = written(places.withColumns({"whole": F.col("tile"), "tile": part}))
+        boxes = places.groupBy("whole", "tile").agg(_box())
+        half_split = large.join(boxes.toDF("tile_a", "a", "box_a"), "tile_a")
+        split = half_split.join(boxes.toDF("tile_b", "b", "box_b"), "tile_b")
+        judged = written(_in_reach(split, link_km, *_CORES))
+        links.append(judged.where("sure").select(_CORES).distinct())
+        pairs = judged.join(links[-1], _CORES, "left_anti")
+
+
+def _linked_by_places(pairs: DataFrame, places: DataFrame, link_km: float) -> DataFrame:
+    """The cores of those pairs of tiles in which some two places are in reach."""
+    ends = [places.select("tile", "lat", "lon").toDF(e, f"lat_{e}", f"lon_{e}") for e in "ab"]
     return (
-        doubtful.where(F.col("component_a") != F.col("component_b"))
-        .join(places.withColumnRenamed("node", "a"), "a")
-        .where(_gap_to_box_b({axis: (F.col(axis),) * 2 for axis in AXES}) <= link_km + _SLACK_KM)
-        .join(partners, (F.col("b") == F.col("partner")) & in_reach, "left_semi")
-        .select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
-        .distinct()
+        spread_by(pairs, "a", "b")
+        .join(ends[0], "a")
+        .join(ends[1], "b")
+        .where(distance_km("lat_a", "lon_a", "lat_b", "lon_b") <= link_km)
+        .select(_CORES)
     )
 
 
-def _gap_to_box_b(extent: dict[str, tuple[Column, Column]]) -> Column:
-    """Straight-line distance from a box, given by its ends on each axis, to column box_b."""
+def _box() -> Column:
+    """Aggregate: the bounding box of some places, their number, and one of them as a sample."""
+    return F.struct(
+        *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
+        *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
+        F.count("*").alias("places"),
+        F.min(F.struct("lat", "lon")).alias("sample"),
+    )
+
+
+def _in_reach(pairs: DataFrame, link_km: float, *carried: str) -> DataFrame:
+    """The pairs a and b whose boxes are in reach; `sure` if their samples are."""
+    a, b = F.col("box_a"), F.col("box_b")
     gaps = [
-        F.greatest(F.col(f"box_b.low_{axis}") - high, low - F.col(f"box_b.high_{axis}"), F.lit(0.0))
-        for axis, (low, high) in extent.items()
+        F.greatest(b[f"low_{x}"] - a[f"high_{x}"], a[f"low_{x}"] - b[f"high_{x}"], F.lit(0.0))
+        for x in AXES
     ]
-    return F.sqrt(sum(gap * gap for gap in gaps))
+    samples = [box["sample"][part] for box in (a, b) for part in ("lat", "lon")]
+    return pairs.where(F.sqrt(sum(gap * gap for gap in gaps)) <= link_km + _SLACK_KM).select(
+        "a",
+        "b",
+        *carried,
+        (a["places"] * b["places"]).alias("place_pairs"),
+        (distance_km(*samples) <= link_km).alias("sure"),
+    )
