@@ -1,137 +1,217 @@
 """Hidden sources of pollution, by non-negative matrix factorisation.
 
 Every reading is taken as a sum of a few sources, each with a fixed profile over the pollutants and
-a strength that varies. Only a reading's composition tells about the profiles, so readings are
-binned on a grid of compositions. That grid has some tens of thousands of cells however large the
-archive is, and the many iterations of the fit run on it instead of on the readings.
+a strength that varies. The fit alternates between two exact steps. Tasks find the strengths of all
+readings and add up the normal equations of the profiles, which are then solved from those sums. A
+value that is missing, negative or faulty is masked; the rest of its reading still counts.
 """
 
-from functools import reduce
-from itertools import permutations
-from operator import and_
+import logging
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import permutations, product
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.model import FAULT_LEVELS, POLLUTANTS
-from airshed.operators.totals import named, summed
+from airshed.operators.totals import named
 from airshed.operators.units import harmonise
-from airshed.session import checkpointed, small_frame
+from airshed.session import small_frame, written
 
 # Each source, and the pollutant by which it is recognised.
 SOURCE_MARKERS = {"traffic": "no2", "industry": "so2", "dust": "pm10", "photochemical": "o3"}
 
-_GRID_STEPS = 12
-_MAX_SWEEPS = 500
+log = logging.getLogger(__name__)
+
+_SOURCES = len(SOURCE_MARKERS)
+_MARKERS = [POLLUTANTS.index(name) for name in SOURCE_MARKERS.values()]
+_WARM_START_ROWS = 4000
+_WARM_START_PASSES = 300
 _TINY = 1e-9
 
 
-def apportion(readings: DataFrame) -> DataFrame:
+class Fit(NamedTuple):
+    """A profile per source, the share of all squares that they leave unexplained, and the effort."""
+
+    profiles: np.ndarray
+    unexplained_share: float
+    passes: int
+    converged: bool
+
+
+def apportion(
+    readings: DataFrame,
+    fault_levels: Mapping[str, float] = FAULT_LEVELS,
+    tolerance: float = 1e-6,
+    max_passes: int = 100,
+) -> DataFrame:
     """Per city, pollutant and source: its contribution to the mean concentration, and its share.
 
-    A pollutant's contributions add up to the city's mean over its readings with six sound values.
-    Those are harmonised first, or else the unit that a city reports in would pass for a source.
+    Every city with any pollutant value has all its rows. A pollutant's contributions add up to the
+    mean of its value_count sound values, and are null without any; masked_count values were
+    negative or over `fault_levels`. converged tells whether a pass over all readings gained less
+    than `tolerance` of their squares before `max_passes` were used up.
     """
-    mixes, units = _binned_mixes(readings)
-    profiles = _learn_profiles(mixes)
-    parts = [(source, pollutant) for source in SOURCE_MARKERS for pollutant in POLLUTANTS]
-
-    def split(amounts: pd.DataFrame) -> pd.DataFrame:
-        observed = amounts.to_numpy()
-        modelled = source_strengths(observed / units, profiles)[:, :, None] * profiles
-        shares = modelled / modelled.sum(axis=1, keepdims=True)
-        return pd.DataFrame((shares * observed[:, None, :]).reshape(len(observed), len(parts)))
+    rows, units, fit = _fitted(readings, fault_levels, tolerance, max_passes)
+    parts = list(product(SOURCE_MARKERS, POLLUTANTS))
+    names = [f"{source}_{pollutant}" for source, pollutant in parts]
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def split(values: pa.Array) -> pa.Array:
+        amounts = _matrix(values.flatten())
+        strengths = source_strengths(amounts / units, fit.profiles)
+        modelled = (strengths[:, :, None] + _TINY) * (fit.profiles + _TINY)
+        shared_out = modelled * (np.nan_to_num(amounts) / modelled.sum(axis=1))[:, None]
+        return pa.StructArray.from_arrays(list(shared_out.reshape(len(amounts), -1).T), names)
 
-    schema = ", ".join(f"{source}_{pollutant} double" for source, pollutant in parts)
     results = [
         F.struct(
             F.lit(pollutant).alias("pollutant"),
             F.lit(source).alias("source"),
-            (F.sum(f"split.{source}_{pollutant}") / F.sum("readings")).alias("contribution"),
-            F.try_divide(F.sum(f"split.{source}_{pollutant}"), F.sum(pollutant)).alias("share"),
+            F.try_divide(F.sum(f"split.{name}"), F.count(pollutant)).alias("contribution"),
+            F.try_divide(F.sum(f"split.{name}"), F.sum(pollutant)).alias("share"),
+            F.count(pollutant).alias("value_count"),
+            F.count_if(f"masked_{pollutant}").alias("masked_count"),
         )
-        for source, pollutant in parts
+        for name, (source, pollutant) in zip(names, parts)
     ]
     return (
-        mixes.withColumn("split", F.pandas_udf(split, schema)(F.struct(*POLLUTANTS)))
+        rows.withColumn("split", split(F.struct(*POLLUTANTS)))
         .groupBy("city")
         .agg(F.array(*results).alias("results"))
-        .select("city", F.inline("results"))
+        .select("city", F.inline("results"), F.lit(fit.converged).alias("converged"))
     )
 
 
-def source_profiles(readings: DataFrame) -> DataFrame:
+def source_profiles(
+    readings: DataFrame,
+    fault_levels: Mapping[str, float] = FAULT_LEVELS,
+    tolerance: float = 1e-6,
+    max_passes: int = 100,
+) -> DataFrame:
     """Per source and pollutant: its weight in the profile, and its µg/m³ at a strength of one.
 
-    Weights measure each pollutant in units of its network mean, and add up to 1 for a source.
+    Weights measure each pollutant in units of its network mean, and add up to 1 for a source. Every
+    row also has the fit's unexplained_share, its passes over all readings, and converged.
     """
-    mixes, units = _binned_mixes(readings)
-    rows = [
-        (source, pollutant, weight, weight * unit)
-        for source, profile in zip(SOURCE_MARKERS, _learn_profiles(mixes))
+    rows, units, (profiles, *quality) = _fitted(readings, fault_levels, tolerance, max_passes)
+    weights = [
+        (source, pollutant, weight, weight * unit, *quality)
+        for source, profile in zip(SOURCE_MARKERS, profiles)
         for pollutant, weight, unit in zip(POLLUTANTS, profile, units)
     ]
-    schema = "source string, pollutant string, weight double, concentration double"
-    return small_frame(readings.sparkSession, [] if mixes.isEmpty() else rows, schema)
-
-
-def factorise(compositions: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Profiles, in the order of `SOURCE_MARKERS`, by hierarchical alternating least squares."""
-    markers = [POLLUTANTS.index(name) for name in SOURCE_MARKERS.values()]
-    profiles = np.eye(len(POLLUTANTS))[markers] + 0.1
-    data = compositions * np.sqrt(weights)[:, None]
-    strengths = source_strengths(data, profiles)
-    for _ in range(_MAX_SWEEPS if len(data) else 0):
-        before = profiles.copy()
-        _improve(profiles.T, data.T, strengths.T)
-        _improve(strengths, data, profiles)
-        if np.abs(profiles - before).max() < 1e-5:
-            break
-    profiles /= profiles.sum(axis=1, keepdims=True)
-    naming = max(permutations(range(len(markers))), key=lambda rows: profiles[rows, markers].sum())
-    return profiles[list(naming)]
+    schema = """source string, pollutant string, weight double, concentration double,
+        unexplained_share double, passes int, converged boolean"""
+    return small_frame(readings.sparkSession, [] if rows.isEmpty() else weights, schema)
 
 
-def source_strengths(amounts: np.ndarray, profiles: np.ndarray, sweeps: int = 30) -> np.ndarray:
-    """For each row of `amounts`, the positive strengths of the profiles that rebuild it best."""
+def source_strengths(amounts: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """For each row, the non-negative strengths that best rebuild its values other than NaN."""
+    known = ~np.isnan(amounts)
+    pattern = known @ (1 << np.arange(known.shape[1]))
     strengths = np.zeros((len(amounts), len(profiles)))
-    for _ in range(sweeps):
-        _improve(strengths, amounts, profiles)
+    for first in np.unique(pattern, return_index=True)[1]:
+        alike, seen = pattern == pattern[first], profiles * known[first]
+        strengths[alike] = _non_negative_fit(seen @ seen.T, np.nan_to_num(amounts[alike]) @ seen.T)
     return strengths
 
 
-def _improve(left: np.ndarray, data: np.ndarray, right: np.ndarray) -> None:
-    """One sweep of coordinate descent on `left`, in place, toward data = left @ right."""
-    overlap, target = right @ right.T, data @ right.T
-    for index in range(len(right)):
-        step = (target[:, index] - left @ overlap[index]) / overlap[index, index]
-        left[:, index] = np.maximum(left[:, index] + step, _TINY)
-
-
-def _binned_mixes(readings: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Totals per city and cell of composition, and the network means that serve as units."""
-    sound = reduce(and_, [F.col(name).between(0, FAULT_LEVELS[name]) for name in POLLUTANTS])
-    rows = named(harmonise(readings)).where(sound)
-    units = [mean or 1.0 for mean in rows.agg(*map(F.avg, POLLUTANTS)).first()]
-    amounts = [F.col(name) / unit for name, unit in zip(POLLUTANTS, units)]
-    parts = {f"part_{name}": a / F.col("whole") for name, a in zip(POLLUTANTS, amounts)}
-    cell = sum(
-        F.rint(F.col(part) * _GRID_STEPS).cast("int") * (_GRID_STEPS + 1) ** place
-        for place, part in enumerate(parts)
-    )
-    mixes = (
-        rows.withColumn("whole", sum(amounts) + _TINY)
-        .withColumns(parts)
-        .groupBy("city", cell.alias("cell"))
-        .agg(F.count("*").alias("readings"), *summed([*POLLUTANTS, *parts]))
+def _non_negative_fit(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Solve normal equations for each row of `targets`, trying every set of non-zero unknowns."""
+    active = np.array(list(product((0, 1), repeat=len(gram))))
+    kept = active[:, :, None] * active[:, None, :]
+    inverses = np.linalg.inv(gram * kept + _TINY * np.eye(len(gram))) * kept
+    solutions = inverses @ targets.T
+    gain = np.where((solutions >= 0).all(axis=1), (solutions * targets.T).sum(axis=1), -1)
+    return solutions[gain.argmax(axis=0), :, np.arange(len(targets))]
+
+
+def _products(amounts: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """Per pollutant, the sums of products among the strengths and the value, where it is known.
+
+    Readings count by their composition, so that the few heaviest do not decide the profiles.
+    """
+    compositions = amounts / (np.nanmean(amounts, axis=1, keepdims=True) + _TINY)
+    strengths = source_strengths(compositions, profiles)
+    terms = (np.column_stack([strengths, part])[~np.isnan(part)] for part in compositions.T)
+    return np.array([each.T @ each for each in terms])
+
+
+def _unexplained_share(products: np.ndarray, profiles: np.ndarray) -> float:
+    residual = np.vstack([profiles, -np.ones(len(POLLUTANTS))]).T
+    squares = np.einsum("pi,pij,pj", residual, products, residual)
+    return max(0.0, float(squares / (products[:, -1, -1].sum() + _TINY)))
+
+
+def _alternate(
+    products_at: Callable[[np.ndarray], np.ndarray],
+    profiles: np.ndarray,
+    tolerance: float,
+    max_passes: int,
+) -> Fit:
+    for passes in range(1, max_passes + 1):
+        products = products_at(profiles)
+        better = np.vstack([_non_negative_fit(p[:-1, :-1], p[-1:, :-1]) for p in products]).T
+        share = _unexplained_share(products, better)
+        converged = _unexplained_share(products, profiles) - share <= tolerance
+        # A source that no reading uses keeps its profile.
+        profiles = np.where(better.any(axis=1, keepdims=True), better, profiles)
+        profiles /= profiles.sum(axis=1, keepdims=True)
+        if converged:
+            break
+    return Fit(profiles, share, passes, converged)
+
+
+def _fitted(
+    readings: DataFrame, fault_levels: Mapping[str, float], tolerance: float, max_passes: int
+) -> tuple[DataFrame, np.ndarray, Fit]:
+    """The masked readings, the network means that serve as their units, and the fit to them all.
+
+    Readings are harmonised first, or else the unit that a city reports in would pass for a source.
+    A fit to a few thousand of them gives the start, which saves most passes over the rest.
+    """
+    sound = {name: F.col(name).between(0, fault_levels[name]) for name in POLLUTANTS}
+    rows = written(
+        named(harmonise(readings))
+        .dropna(how="all", subset=list(POLLUTANTS))
+        .select(
+            "city",
+            *[F.when(sound[name], F.col(name)).alias(name) for name in POLLUTANTS],
+            *[(~sound[name]).alias(f"masked_{name}") for name in POLLUTANTS],
+        )
     )
-    return checkpointed(mixes), np.array(units)
+    values = rows.select(*POLLUTANTS).dropna(how="all")
+    units = np.array([mean or 1.0 for mean in values.agg(*map(F.avg, POLLUTANTS)).first()])
+
+    drawn = values.orderBy(F.xxhash64(*POLLUTANTS)).limit(_WARM_START_ROWS).toArrow()
+    in_sample = partial(_products, _matrix(drawn.columns) / units)
+    guess = np.eye(len(POLLUTANTS))[_MARKERS] + 0.1
+    start = _alternate(in_sample, guess, tolerance / 10, _WARM_START_PASSES).profiles
+    fit = _alternate(partial(_summed_products, values, units), start, tolerance, max_passes)
+    if not fit.converged:
+        log.warning("source profiles were still improving after %d passes", fit.passes)
+    naming = max(permutations(range(_SOURCES)), key=lambda rows: fit.profiles[rows, _MARKERS].sum())
+    return rows, units, fit._replace(profiles=fit.profiles[list(naming)])
+
+
+def _summed_products(values: DataFrame, units: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """`_products` over all readings: one scan, and a shuffle of 150 numbers per task."""
+    nothing = np.zeros((len(POLLUTANTS), _SOURCES + 1, _SOURCES + 1))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (_products(_matrix(batch.columns) / units, profiles) for batch in batches)
+        yield pa.record_batch({"cell": np.arange(nothing.size), "part": sum(parts, nothing).ravel()})
+
+    parts = values.mapInArrow(add_up, "cell bigint, part double")
+    products = nothing.copy()
+    for cell, total in parts.groupBy("cell").sum("part").collect():
+        products.flat[cell] = total
+    return products
 
 
-def _learn_profiles(mixes: DataFrame) -> np.ndarray:
-    mean_parts = [F.sum(f"part_{name}") / F.sum("readings") for name in POLLUTANTS]
-    grid = mixes.groupBy("cell").agg(F.sum("readings"), *mean_parts).collect()
-    cells = np.array(sorted(grid), dtype=float).reshape(-1, 2 + len(POLLUTANTS))
-    return factorise(cells[:, 2:], cells[:, 1])
+def _matrix(columns: list[pa.Array]) -> np.ndarray:
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])

@@ -2,7 +2,8 @@
 
 From day to day, weather moves pollution about as much as a new road or a closed plant would. But
 it does so in all cities that share the weather. So, as in the homogenisation of climate records,
-each city is compared with its peers, and a step is sought in what remains.
+each city is compared with its peers, and a step is sought in what remains. A new source or a
+changed sensor may affect a single pollutant, so each pollutant is searched by itself.
 """
 
 import math
@@ -11,46 +12,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import DAY, HOUR, hour_of_day, period_start
+from airshed.functions.columns import one_row_each
 from airshed.learning.similarity import nearest_vectors
-from airshed.model import PLAUSIBLE
+from airshed.model import PLAUSIBLE, POLLUTANTS
+from airshed.operators.dates import dates_in
+from airshed.operators.partitioning import spread_by
 from airshed.operators.totals import placed
-from airshed.session import checkpointed
-
-# Ozone is left out: it forms in the air, and tends to move against the pollutants that are emitted.
-EMITTED = ("co", "no2", "so2", "pm2_5", "pm10")
+from airshed.session import written
 
 _PEERS = 6
-_SKETCH_SIZE = 32
 _MIN_NOISE = 0.01
+_SERIES = ["city", "pollutant"]
 
 
 def level_shifts(
     readings: DataFrame,
     min_factor: float = 1.3,
     min_score: float = 8.0,
+    large_factor: float = 2.0,
     min_days: int = 4,
     horizon_days: int = 14,
 ) -> DataFrame:
-    """One row per shift: city, shift_ts (its hour), direction, change_factor and score.
+    """One row per shift: city, pollutant, shift_ts (its hour), direction, change_factor and score.
 
     Up to `horizon_days` before a shift are compared with as many after it, at least `min_days`
     each. The level must change by `min_factor` or its inverse, by `min_score` standard errors, and
-    must not have returned at the far end of either side.
+    must not have returned at the far end of either side. From `large_factor` on, half the score is
+    enough, since a pollutant from few local sources, such as so2, varies much from day to day.
     """
-    hours = checkpointed(_hourly_anomalies(readings))
-    days = checkpointed(
-        hours.groupBy("city", "day_start").agg(
-            F.median("anomaly").alias("anomaly"), F.avg("warmth").alias("warmth")
-        )
-    )
-    local = checkpointed(_apart_from_peers(days))
+    hours = written(_hourly_anomalies(readings))
+    warmth = F.avg("warmth").alias("warmth")
+    days = written(hours.groupBy("city", "day_start").agg(*_medians(), warmth))
+    local = written(_apart_from_peers(days))
+    needed = F.when(F.abs("step") >= math.log(large_factor), min_score / 2).otherwise(min_score)
     steps = _best_steps(local, min_days, horizon_days).where(
-        (F.col("score") >= min_score)
-        & (F.abs("step") >= math.log(min_factor))
-        & F.col("lasting")
+        (F.col("score") >= needed) & (F.abs("step") >= math.log(min_factor)) & F.col("lasting")
     )
     return _with_hour(steps, hours, local).select(
-        "city",
+        *_SERIES,
         "shift_ts",
         F.when(F.col("step") > 0, "rise").otherwise("fall").alias("direction"),
         F.exp("step").alias("change_factor"),
@@ -58,65 +57,62 @@ def level_shifts(
     )
 
 
+def _medians() -> list[Column]:
+    return [F.median(name).alias(name) for name in POLLUTANTS]
+
+
 def _hourly_anomalies(readings: DataFrame) -> DataFrame:
-    """How far the logarithms of the pollutants, and the temperature, are from the daily cycle."""
-    logs = [F.avg(F.ln(name)).alias(name) for name in EMITTED]
+    """How far the logarithm of each pollutant, and the temperature, are from their daily cycle."""
+    logs = [F.avg(F.ln(name)).alias(name) for name in POLLUTANTS]
     temperature = F.col("temperature")
     believable = F.when(temperature.between(*PLAUSIBLE["temperature"]), temperature)
     same_hour = Window.partitionBy("city", hour_of_day("hour_start"))
-    off_cycle = {name: F.col(name) - F.avg(name).over(same_hour) for name in (*EMITTED, "warmth")}
-    anomaly = F.try_divide(
-        sum(F.zeroifnull(name) for name in EMITTED),
-        sum(F.isnotnull(name).cast("int") for name in EMITTED),
-    )
+    off_cycle = {n: F.col(n) - F.avg(n).over(same_hour) for n in (*POLLUTANTS, "warmth")}
     return (
         placed(readings)
         .groupBy("city", period_start("ts", HOUR).alias("hour_start"))
         .agg(*logs, F.avg(believable).alias("warmth"))
-        .withColumns(off_cycle)
-        .withColumns({"anomaly": anomaly, "day_start": period_start("hour_start", DAY)})
-        .where(F.isnotnull("anomaly"))
-        .drop(*EMITTED)
+        .withColumns({**off_cycle, "day_start": period_start("hour_start", DAY)})
     )
 
 
 def _apart_from_peers(days: DataFrame) -> DataFrame:
-    """Split each day's anomaly into `regional`, the median of the city's peers, and `local`."""
-    peers = nearest_vectors(_weather_sketches(days), _PEERS)
+    """Split each day's anomalies into `regional`, the median of the city's peers, and `local`."""
+    peers = nearest_vectors(_weather_histories(days), _PEERS, reach=1)
     regional = (
         peers.join(days.withColumnRenamed("city", "similar_city"), "similar_city")
         .groupBy("city", "day_start")
-        .agg(F.median("anomaly").alias("regional"))
+        .agg(F.struct(*_medians()).alias("peers"))
+    )
+    per_pollutant = one_row_each(
+        "pollutant", POLLUTANTS, anomaly=F.col, regional=lambda n: F.zeroifnull(f"peers.{n}")
     )
     return (
         days.join(regional, ["city", "day_start"], "left")
-        .fillna(0.0, "regional")
+        .select("city", "day_start", per_pollutant)
+        .where(F.isnotnull("anomaly"))
         .withColumn("local", F.col("anomaly") - F.col("regional"))
-        .select("city", "day_start", "regional", "local")
+        .drop("anomaly")
     )
 
 
-def _weather_sketches(days: DataFrame) -> DataFrame:
-    """A vector per city from its temperatures and its day-to-day changes in pollution.
+def _weather_histories(days: DataFrame) -> DataFrame:
+    """A vector per city with its temperature and its change in pollution on each of the days.
 
-    A shift alters only one of those changes. Days are folded into a fixed number of slots with
-    random signs, which keeps distances about the same for an archive of any length.
+    A shift alters only one of those changes, so it does not part a city from its peers.
     """
     day_before = Window.partitionBy("city").orderBy("day_start").rangeBetween(-DAY, -DAY)
-    change = F.col("anomaly") - F.avg("anomaly").over(day_before)
-    sign = F.pmod(F.xxhash64("day_start"), F.lit(2)) * 2 - 1
-    slot = F.pmod((F.col("day_start") / DAY).cast("int"), F.lit(_SKETCH_SIZE))
+    changes = F.array(*[F.col(name) - F.avg(name).over(day_before) for name in POLLUTANTS])
+    calendar = F.lit(dates_in(days, "day_start")).cast("array<bigint>")
 
     def unit_vector(name: str) -> Column:
-        by_slot = F.map_from_entries(F.collect_list(F.struct("slot", name)))
+        by_day = F.map_from_entries(F.collect_list(F.struct("day_start", name)))
         length = F.sqrt(F.sum(F.pow(name, 2)))
-        slots = F.sequence(F.lit(0), F.lit(_SKETCH_SIZE - 1))
-        return F.transform(slots, lambda index: F.zeroifnull(F.try_divide(by_slot[index], length)))
+        return F.transform(calendar, lambda day: F.zeroifnull(F.try_divide(by_day[day], length)))
 
     return (
-        days.withColumn("change", change)
-        .groupBy("city", slot.alias("slot"))
-        .agg(*[F.sum(sign * F.col(name)).alias(name) for name in ("warmth", "change")])
+        days.withColumn("changes", changes)
+        .withColumn("change", _mean(F.array_compact("changes")))
         .groupBy("city")
         .agg(F.concat(unit_vector("warmth"), unit_vector("change")).alias("vector"))
     )
@@ -124,7 +120,7 @@ def _weather_sketches(days: DataFrame) -> DataFrame:
 
 def _best_steps(local: DataFrame, min_days: int, horizon_days: int) -> DataFrame:
     """The days whose two-sample t statistic, `score`, is the highest within the horizon."""
-    in_time = Window.partitionBy("city").orderBy("day_start")
+    in_time = Window.partitionBy(_SERIES).orderBy("day_start")
     sides = {
         "before": in_time.rowsBetween(-horizon_days, -1),
         "after": in_time.rowsBetween(0, horizon_days - 1),
@@ -136,7 +132,8 @@ def _best_steps(local: DataFrame, min_days: int, horizon_days: int) -> DataFrame
     step, middle = F.col("step"), F.col("middle")
     opening, closing = _mean(F.slice("before", 1, 3)), _mean(F.slice("after", -3, 3))
     return (
-        local.withColumns({side: F.collect_list("local").over(sides[side]) for side in sides})
+        spread_by(local, *_SERIES)
+        .withColumns({side: F.collect_list("local").over(sides[side]) for side in sides})
         .withColumns({f"variance_{side}": F.var_pop("local").over(sides[side]) for side in sides})
         .where(F.least(*sizes) >= min_days)
         .withColumns({"step": means[1] - means[0], "middle": sum(means) / 2})
@@ -144,19 +141,22 @@ def _best_steps(local: DataFrame, min_days: int, horizon_days: int) -> DataFrame
         .withColumn("lasting", ((middle - opening) * step > 0) & ((closing - middle) * step > 0))
         .withColumn("best", F.max("score").over(in_time.rowsBetween(-horizon_days, horizon_days)))
         .where(F.col("score") == F.col("best"))
-        .select("city", F.col("day_start").alias("step_day"), "step", "middle", "score", "lasting")
+        .withColumnRenamed("day_start", "step_day")
+        .select(*_SERIES, "step_day", "step", "middle", "score", "lasting")
     )
 
 
 def _with_hour(steps: DataFrame, hours: DataFrame, local: DataFrame) -> DataFrame:
     """Add shift_ts: around the step's day, the hour that best parts the old level from the new."""
     nearby_days = F.sequence(F.col("step_day") - 2 * DAY, F.col("step_day") + DAY, F.lit(DAY))
-    toward_new = (F.col("anomaly") - F.col("regional") - F.col("middle")) * F.col("step")
-    from_here_on = Window.partitionBy("city", "step_day").orderBy(F.desc("hour_start"))
+    anomaly = F.coalesce(*[F.when(F.col("pollutant") == name, F.col(name)) for name in POLLUTANTS])
+    toward_new = (anomaly - F.col("regional") - F.col("middle")) * F.col("step")
+    from_here_on = Window.partitionBy(*_SERIES, "step_day").orderBy(F.desc("hour_start"))
     return (
         steps.withColumn("day_start", F.explode(nearby_days))
-        .join(local, ["city", "day_start"])
+        .join(local, [*_SERIES, "day_start"])
         .join(hours, ["city", "day_start"])
+        .where(anomaly.isNotNull())
         .withColumn("evidence", F.sum(toward_new).over(from_here_on))
         .groupBy(*steps.columns)
         .agg(F.max_by("hour_start", "evidence").alias("shift_ts"))

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from airshed.functions.clock import DAY, HOUR
 from airshed.jobs import models
 from airshed.learning import apportionment, forecasts, pollutant_mix, robust_line, similarity
 from airshed.learning.imputation import impute_aqi
-from airshed.learning.level_shifts import EMITTED, level_shifts
+from airshed.learning.level_shifts import level_shifts
 from airshed.model import POLLUTANTS
 from airshed.operators.units import harmonise
+from airshed.plans.models import model_scores
 from airshed.sources.inputs import READINGS
 from tests.comparison import assert_holds_sql, assert_same_table
-from tests.rows import START, readings_frame, tuples
+from tests.rows import START, arrow_table, readings_frame, tuples
 
 COLUMNS = list(POLLUTANTS)
 
@@ -91,6 +93,21 @@ class TestPredictions:
         assert risk.model_score < 0.7 * risk.baseline_score
         assert 1 - imputation.model_score < 0.3 * (1 - imputation.baseline_score)
 
+    def test_baseline_scores_by_hand(self, spark, tmp_path):
+        """Fine particles rise by 1 an hour, so they reach their limit from the second day on."""
+        rows = [
+            dict.fromkeys(POLLUTANTS, float(hour))
+            | {"reading_id": hour, "city": "A", "ts": START + hour * HOUR, "aqi": 2 + hour % 4 // 3}
+            for hour in range(8 * 24)
+        ]
+        pq.write_table(arrow_table(READINGS, rows), READINGS.path_in(str(tmp_path)))
+        scores = model_scores(spark, str(tmp_path))
+        assert tuples(scores, "model", "metric", "test_rows", "baseline_score") == [
+            ("aqi_imputation", "accuracy", 72, 0.75),
+            ("exceedance_risk", "brier", 5, 0.0),
+            ("pm2_5_forecast", "rmse", 72, 6.0),
+        ]
+
     def test_faulty_values_do_not_spoil_the_forecast(self, faulty_sample):
         score = forecasts.forecast_level(faulty_sample).score.first()
         assert score.model_score < 0.95 * score.baseline_score
@@ -160,7 +177,7 @@ class TestRobustLine:
         true_loss = np.average(np.abs(y - intercept - slope * x), weights=weights)
         assert loss == pytest.approx(true_loss, abs=1e-9)
         assert bound <= least * (1 + 1e-9) + 1e-8
-        assert loss <= least * 1.001 + 1e-7
+        assert loss <= least * (1 + robust_line.TOLERANCE) + 1e-7
 
     @pytest.mark.parametrize("max_points", [50_000, 30])
     def test_lines_are_near_the_best_whether_cities_are_split_or_not(self, readings, max_points):
@@ -176,7 +193,8 @@ class TestRobustLine:
             x, y = cities[city]
             assert count == len(x)
             assert loss == pytest.approx(np.abs(y - intercept - slope * x).mean(), abs=1e-9)
-            assert loss <= robust_line.least_absolute_line(x, y, np.ones(count))[3] * 1.006 + 1e-6
+            least = robust_line.least_absolute_line(x, y, np.ones(count), tolerance=0)[2]
+            assert loss <= least * (1 + robust_line.TOLERANCE) + 1e-6
 
     @pytest.mark.parametrize("spike", [0.0, 1e6])
     def test_spikes_do_not_bend_an_exact_line_of_a_split_city(self, spark, spike):
@@ -185,7 +203,7 @@ class TestRobustLine:
             for n in range(500)
         ]
         line = robust_line.ozone_response(readings_frame(spark, rows), max_points=30).first()
-        assert line.mean_abs_residual <= spike / 10 * 1.005 + 1e-6
+        assert line.mean_abs_residual <= spike / 10 * (1 + robust_line.TOLERANCE) + 1e-6
 
 
 class TestSimilarity:
@@ -271,7 +289,7 @@ class TestApportionment:
         "photochemical": [0, 0, 60, 0, 0, 0],
     }
 
-    def test_planted_sources_are_recovered(self, spark):
+    def test_planted_sources_are_recovered_even_in_a_city_without_so2(self, spark):
         chance, profiles = np.random.default_rng(3), np.array(list(self.PROFILES.values()))
         rows, planted = [], {}
         for main, city in enumerate(self.PROFILES):
@@ -279,18 +297,28 @@ class TestApportionment:
             rows += [{"city": city, **dict(zip(POLLUTANTS, row))} for row in strengths @ profiles]
             parts = strengths.mean(axis=0)[:, None] * profiles
             planted[city] = pd.DataFrame(parts / parts.sum(axis=0), list(self.PROFILES), COLUMNS)
+        rows = [row | {"so2": None} if row["city"] == "industry" else row for row in rows]
         found = apportionment.apportion(readings_frame(spark, rows)).collect()
         assert len(found) == 4 * 4 * 6
         for row in found:
-            assert abs(row.share - planted[row.city].loc[row.source, row.pollutant]) < 0.1
+            if (row.city, row.pollutant) == ("industry", "so2"):
+                assert (row.contribution, row.value_count) == (None, 0)
+            else:
+                assert abs(row.share - planted[row.city].loc[row.source, row.pollutant]) < 0.1
 
     def test_contributions_add_up_to_each_mean(self, readings):
         found = apportionment.apportion(readings).toPandas()
-        rows = harmonise(readings).toPandas()
-        means = rows[(rows[COLUMNS] >= 0).all(axis=1)].groupby("city")[COLUMNS].mean()
-        totals = found.pivot_table("contribution", "city", "pollutant", "sum")
-        assert (found["contribution"] >= 0).all()
-        assert np.allclose(totals[COLUMNS], means)
+        rows = harmonise(readings).dropna(subset="city").toPandas()
+        values = rows.dropna(how="all", subset=COLUMNS).set_index("city")[COLUMNS]
+        means = values[values >= 0].groupby("city").mean()
+        totals = found.groupby(["city", "pollutant"])["contribution"].sum(min_count=1).unstack()
+        assert not (found["contribution"] < 0).any() and found["converged"].all()
+        assert np.allclose(totals[COLUMNS], means, equal_nan=True)
+        assert found[["value_count", "masked_count"]].sum().sum() == 4 * values.count().sum()
+
+    def test_fit_says_when_it_was_cut_short(self, sample):
+        fits = (apportionment.source_profiles(sample, tolerance=t, max_passes=2) for t in (1, 0))
+        assert [tuples(fit, "passes", "converged")[0] for fit in fits] == [(1, True), (2, False)]
 
     def test_each_profile_leads_in_its_marker(self, sample):
         found = apportionment.source_profiles(sample).toPandas()
@@ -327,16 +355,35 @@ class TestLevelShifts:
                 level += chance.normal(0, 0.1, len(hours))
                 rows += [
                     {"city": f"city {number}", "ts": START + int(hour) * HOUR, "temperature": t}
-                    | dict.fromkeys(EMITTED, value)
-                    for hour, t, value in zip(hours, warmth, np.exp(level))
+                    | {"so2": value, "pm10": unshifted}
+                    for hour, t, value, unshifted in zip(hours, warmth, *np.exp([level, weather]))
                 ]
         found = level_shifts(readings_frame(spark, rows)).orderBy("city", "shift_ts").collect()
         expected = [(0, 10.25, 0.7), (1, 30.5, -0.6), (8, 15, 0.8), (8, 40.75, -0.8)]
-        assert [shift.city for shift in found] == [f"city {number}" for number, _, _ in expected]
+        assert [shift[:2] for shift in found] == [(f"city {n}", "so2") for n, _, _ in expected]
         for shift, (_, day, step) in zip(found, expected):
             assert abs(shift.shift_ts - START - day * DAY) <= 2 * HOUR
             assert shift.change_factor == pytest.approx(np.exp(step), rel=0.15)
             assert shift.direction == ("rise" if step > 0 else "fall")
 
+    @pytest.mark.parametrize("pollutant", ["so2", "no2", "o3"])
+    def test_threefold_shift_of_one_pollutant_shows_but_no_episode(self, sample, pollutant):
+        hours = F.count_distinct(F.floor(F.col("ts") / HOUR)).alias("hours")
+        covered = sample.dropna().groupBy("city").agg(hours).orderBy(F.desc("hours"), "city")
+        cities = [row.city for row in covered.take(16)]
+        start = int(sample.agg(F.median("ts")).first()[0])
+        lasting = F.col("city").isin(cities[::2]) & (F.col("ts") >= start)
+        passing = F.col("city").isin(cities[1::2]) & F.col("ts").between(start, start + 3 * DAY)
+
+        def found_with(raised):
+            factor = F.when(raised, 3).otherwise(1)
+            planted = sample.withColumn(pollutant, factor * F.col(pollutant))
+            near = F.col("shift_ts").between(start - DAY, start + 4 * DAY)
+            shifts = level_shifts(planted).where(near & (F.col("pollutant") == pollutant))
+            return {row.city for row in shifts.collect()}
+
+        assert len(found_with(lasting) & set(cities[::2])) >= 7
+        assert not found_with(passing) & set(cities[1::2])
+
     def test_short_and_dirty_series_give_no_shifts(self, spark, awkward_dir):
         assert level_shifts(READINGS.load(spark, awkward_dir)).isEmpty()
