@@ -42,12 +42,12 @@ class Location:
         """Create the folder and its parents, if absent."""
         self._system.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The folder's entries in order, without those that Spark treats as hidden."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The folder's entries in order; those that Spark treats as hidden only on request."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def holds_less_than(self, size: int) -> bool:
         """Whether the files at this path, which may be a pattern, have under `size` bytes."""

@@ -5,7 +5,8 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.session import small_frame
 from airshed.sources.layout import Layout
@@ -85,20 +86,23 @@ class JdbcTable:
 
     def _insert(self) -> str:
         """DISTINCT removes the rows that a task staged again after its executor was lost."""
-        values = ", ".join(map(self._comparable, self.layout.columns))
+        large = self._large_objects()
+        values = ", ".join(
+            f'CAST("{name}" AS VARCHAR({_LONGEST_TEXT}))' if name in large else f'"{name}"'
+            for name in self.layout.columns
+        )
         return (
             f"INSERT INTO {self.layout.name} ({_quoted(self.layout.columns)}) "
             f"SELECT DISTINCT {values} FROM {self._staging}"
         )
 
-    def _comparable(self, column: str) -> str:
+    def _large_objects(self) -> list[str]:
         """Some databases keep text of open length as large objects, which they cannot compare."""
-        if self.layout.columns[column] == "string":
-            string_type = self._spark._jvm.org.apache.spark.sql.types.DataTypes.StringType
-            text_type = self._dialect().getJDBCType(string_type)
-            if text_type.isDefined() and text_type.get().databaseTypeDefinition() == "CLOB":
-                return f'CAST("{column}" AS VARCHAR({_LONGEST_TEXT}))'
-        return f'"{column}"'
+        string_type = self._spark._jvm.org.apache.spark.sql.types.DataTypes.StringType
+        text_type = self._dialect().getJDBCType(string_type)
+        if text_type.isDefined() and text_type.get().databaseTypeDefinition() == "CLOB":
+            return [name for name, kind in self.layout.columns.items() if kind == "string"]
+        return []
 
     def _key_is_in(self, table: str) -> str:
         same_key = " AND ".join(
@@ -111,7 +115,9 @@ class JdbcTable:
         """Text has an open length, unless the layout limits it or the index needs a bound."""
         text_keys = [name for name in self.layout.key if self.layout.columns[name] == "string"]
         lengths = dict.fromkeys(text_keys, _LONGEST_TEXT) | self.layout.max_lengths
-        writer = self.layout.conform(rows).write.option("numPartitions", self._connections())
+        uncut = {name: _refused_if_too_long(name) for name in self._large_objects()}
+        checked = self.layout.conform(rows).withColumns(uncut)
+        writer = checked.write.option("numPartitions", self._connections())
         if lengths:
             bounded = ", ".join(f"{name} VARCHAR({length})" for name, length in lengths.items())
             writer = writer.option("createTableColumnTypes", bounded)
@@ -160,5 +166,12 @@ class JdbcTable:
             connection.commit()
 
 
+def _refused_if_too_long(name: str) -> Column:
+    """Databases may count a character beyond U+FFFF twice, as UTF-16 does."""
+    units = F.length(F.encode(name, "UTF-16BE")) / 2
+    refusal = F.raise_error(f"this database would cut {name} to {_LONGEST_TEXT} characters")
+    return F.when(units > _LONGEST_TEXT, refusal).otherwise(F.col(name))
+
+
 def _quoted(columns: Sequence[str]) -> str:
     return ", ".join(f'"{column}"' for column in columns)

@@ -1,24 +1,33 @@
 """A plain Parquet table whose writes are safe to repeat after a failure."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from airshed.session import cached
+from airshed.session import cached, small_frame
 from airshed.sources.files import Location, append_parquet
 from airshed.sources.layout import Layout
 
 # Even a table with a single bucket is partitioned. Spark swaps a partition only when the new files
 # are complete, whereas it empties an unpartitioned table before it starts to write.
 _BUCKET = "bucket"
+_SPARK_STAGING = ".spark-staging-"
 
 # Some partitions of a table, by their dates or bucket numbers. None stands for all of them.
 Partitions = Sequence[date | int] | None
 
 
+class _Before(NamedTuple):
+    """What a table's folder held before a rewrite, and the files of the replaced partitions."""
+
+    entries: list[str]
+    files: dict[str, list[str]]
+
+
 class ParquetTable:
     """The folder `<root>/<name>`, for one writer at a time and any Parquet reader.
 
@@ -47,10 +56,10 @@ class ParquetTable:
             raise ValueError(f"{self._folder.path} was created with other columns or partitions")
         self._folder.make_folder()
         for name in self._staging.names():
-            staged = self._staging / name
-            if (staged / "ready").exists() and not (staged / "published").exists():
-                self._publish(staged)
-                (staged / "published").write_text("")
+            work = self._staging / name
+            if (work / "before").exists() and not (work / "settled").exists():
+                self._recover(_Before(**json.loads((work / "before").read_text())))
+                (work / "settled").write_text("")
 
     def is_empty(self) -> bool:
         """Whether the table has no files yet."""
@@ -62,12 +71,10 @@ class ParquetTable:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of `partitions`. The files of the others are not even listed."""
-        paths = [self._folder.path]
-        if partitions is not None:
-            present = set(self._folder_names(partitions)) & set(self._folder.names())
-            paths = [f"{self._folder.path}/{name}" for name in sorted(present)]
-        reader = self._spark.read.schema(self.layout.ddl).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(*self.layout.columns)
+        if partitions is None:
+            return self._read(self._folder, [""])
+        present = set(self._folder_names(partitions)) & set(self._folder.names())
+        return self._read(self._folder, present)
 
     def append_batch(self, rows: DataFrame, batch: str) -> None:
         """Append a micro-batch in partitions of its own, which a replay of the batch replaces."""
@@ -116,20 +123,37 @@ class ParquetTable:
         append_parquet(self._writer(rows), self._folder.path)
 
     def _rewrite(self, rows: DataFrame, replaced: list[str]) -> None:
-        """Stage the new content in full before any old row goes, so that no stop loses rows."""
-        with self._staging.work_folder() as staged:
-            self._writer(rows).parquet((staged / "rows").path)
-            (staged / "ready").write_text(json.dumps(replaced))
-            self._publish(staged)
-
-    def _publish(self, staged: Location) -> None:
-        content = staged / "rows"
-        rows = self._with_partition(self._spark.read.schema(self.layout.ddl).parquet(content.path))
-        self._swap_in(rows.write.partitionBy(self._partition))
-        # A dynamic overwrite passes over the partitions that have no rows left.
-        for name in set(json.loads((staged / "ready").read_text())) - set(content.names()):
-            no_rows = rows.drop(self._partition).limit(0)
-            no_rows.write.parquet((self._folder / name).path, mode="overwrite")
+        """Write the rows once. Spark stages them in full before it swaps the first partition."""
+        before = _Before(self._folder.names(hidden=True), self._files_in(replaced))
+        with self._staging.work_folder() as work:
+            (work / "before").write_text(json.dumps(before._asdict()))
+            self._swap_in(self._writer(rows))
+            self._empty_those_passed_over(before)
+
+    def _recover(self, before: _Before) -> None:
+        """Complete a rewrite that was killed after all its rows were staged; ignore any other."""
+        for name in set(self._folder.names(hidden=True)) - set(before.entries):
+            staged = self._folder / name
+            if name.startswith(_SPARK_STAGING) and (staged / "_SUCCESS").exists():
+                self._swap_in(self._writer(self._read(staged, staged.names())))
+        has_new_partition = not set(self._folder.names()) <= set(before.entries)
+        if has_new_partition or self._files_in(before.files) != before.files:
+            self._empty_those_passed_over(before)
+
+    def _empty_those_passed_over(self, before: _Before) -> None:
+        """A dynamic overwrite leaves the partitions alone for which it has no rows."""
+        for name, files in self._files_in(before.files).items():
+            if files and files == before.files[name]:
+                no_rows = small_frame(self._spark, [], self.layout.ddl).drop(self._partition)
+                no_rows.write.parquet((self._folder / name).path, mode="overwrite")
+
+    def _files_in(self, names: Iterable[str]) -> dict[str, list[str]]:
+        return {name: (self._folder / name).names() for name in names}
+
+    def _read(self, folder: Location, names: Iterable[str]) -> DataFrame:
+        reader = self._spark.read.schema(self.layout.ddl).option("basePath", folder.path)
+        paths = [f"{folder.path}/{name}" for name in sorted(names)]
+        return reader.parquet(*paths).select(*self.layout.columns)
 
     def _swap_in(self, writer: DataFrameWriter) -> None:
         dynamic = writer.option("partitionOverwriteMode", "dynamic")
