@@ -10,16 +10,29 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from importlib import import_module
 
+from pyspark.sql.streaming import StreamingQuery
+
 from airshed import plans
-from airshed.jobs import archive, dashboard, end_to_end, models, producer, quarantine, results
+from airshed.jobs import (
+    archive,
+    dashboard,
+    end_to_end,
+    models,
+    producer,
+    quarantine,
+    results,
+    retention,
+    validation,
+)
 from airshed.model import POLL_SECONDS, REFRESH_SECONDS
 from airshed.settings import OPTIONS, Settings
 from airshed.sources.inputs import CITY_STATS
 from airshed.streaming import monitoring, sessions, statistics, windows
 from airshed.streaming.all_consumers import start_all_consumers
 from airshed.streaming.archive import start_archive, start_deduplication
+from airshed.streaming.live_system import run_live_system
 from airshed.streaming.producer import start_producer
-from airshed.streaming.runner import wait_for
+from airshed.streaming.runner import start_early_readings, wait_for
 from airshed.streaming.window_results import start_window_results
 
 
@@ -73,6 +86,13 @@ def _consumer(name: str, *needs: str) -> Callable:
     return _command(name, "topic", "store", *needs, every=0)
 
 
+def _run_keeping_early_readings(given: Settings, query: StreamingQuery) -> None:
+    """Beside a consumer with a watermark, keep the readings that it leaves out as too early."""
+    late_seconds, name = given.options.late_seconds, given.options.command.replace("-", "_")
+    side = (name, given.topic, given.store, given.every_seconds, late_seconds)
+    wait_for(query, *([] if late_seconds is None else [start_early_readings(*side)]))
+
+
 @_command("produce", "feeds", "topic", "store")
 def _produce(given: Settings) -> None:
     """Publish one message per successful poll in the landed responses."""
@@ -86,6 +106,13 @@ def _produce_live(given: Settings) -> None:
     wait_for(start_producer(air, weather, given.topic, given.store, given.every_seconds))
 
 
+@_command("feeds-to-results", "feeds", "topic", "store", "limits", every=POLL_SECONDS)
+def _feeds_to_results(given: Settings) -> None:
+    """Run the live producer, the window results and the statistics consumer side by side."""
+    air, weather = given.responses(live=True)
+    run_live_system(air, weather, given.topic, given.store, given.every_seconds, given.limits)
+
+
 @_consumer("archive")
 def _archive(given: Settings) -> None:
     """Archive every usable message as a flat reading."""
@@ -98,10 +125,17 @@ def _deduplicate(given: Settings) -> None:
     wait_for(start_deduplication(given.topic, given.store, given.every_seconds))
 
 
-@_consumer("message-stats")
+@_consumer("message-stats", "start")
 def _message_stats(given: Settings) -> None:
     """Store one statistics row per message."""
-    wait_for(statistics.start_message_statistics(given.topic, given.store, given.every_seconds))
+    pace = (given.every_seconds, given.options.start == "newest")
+    wait_for(statistics.start_message_statistics(given.topic, given.store, *pace))
+
+
+@_command("backfill-stats", "topic", "store")
+def _backfill_stats(given: Settings) -> None:
+    """Store the statistics rows that message-stats skipped by starting at the newest message."""
+    statistics.backfill_statistics(given.topic, given.store)
 
 
 @_consumer("hourly-stats", "lateness")
@@ -128,14 +162,16 @@ def _window_results(given: Settings) -> None:
 def _sliding_averages(given: Settings) -> None:
     """Keep each city's 24-hour averages."""
     pace = (given.every_seconds, given.options.late_seconds)
-    wait_for(windows.start_sliding_averages(given.topic, given.store, *pace))
+    query = windows.start_sliding_averages(given.topic, given.store, *pace)
+    _run_keeping_early_readings(given, query)
 
 
 @_consumer("version-log", "lateness", "limits")
 def _version_log(given: Settings) -> None:
     """Log a new version of every window that a batch touches."""
     pace = (given.every_seconds, given.options.late_seconds)
-    wait_for(windows.start_version_log(given.topic, given.store, *pace, given.limits))
+    query = windows.start_version_log(given.topic, given.store, *pace, given.limits)
+    _run_keeping_early_readings(given, query)
 
 
 @_consumer("closed-windows")
@@ -144,10 +180,10 @@ def _closed_windows(given: Settings) -> None:
     wait_for(*windows.start_closed_windows(given.topic, given.store, given.every_seconds))
 
 
-@_consumer("all-consumers")
+@_consumer("all-consumers", "limits")
 def _all_consumers(given: Settings) -> None:
     """Run the archive, statistics and window consumers together."""
-    wait_for(start_all_consumers(given.topic, given.store, given.every_seconds))
+    wait_for(start_all_consumers(given.topic, given.store, given.every_seconds, given.limits))
 
 
 @_consumer("alerts")
@@ -160,7 +196,8 @@ def _alerts(given: Settings) -> None:
 def _limit_breaches(given: Settings) -> None:
     """Keep the daily limits that each city is breaking."""
     pace = (given.every_seconds, given.options.late_seconds)
-    wait_for(monitoring.start_limit_breaches(given.topic, given.rules(), given.store, *pace))
+    query = monitoring.start_limit_breaches(given.topic, given.rules(), given.store, *pace)
+    _run_keeping_early_readings(given, query)
 
 
 @_consumer("sessions")
@@ -197,6 +234,21 @@ def _feeds_to_dashboard(given: Settings) -> None:
     end_to_end.feeds_to_dashboard(*given.responses(), given.cities(), given.topic, given.store)
 
 
+@_command("fold-stats", "retention", "store")
+def _fold_stats(given: Settings) -> None:
+    """Fold old statistics rows into hourly summaries."""
+    if given.options.stats:
+        stats = CITY_STATS.read_checked(given.spark, given.options.stats)
+        retention.load_statistics(stats, given.store)
+    retention.fold_old_rows(given.store, given.options.raw_hours)
+
+
+@_command("daily-report", "readings", "cities", "store", "limits")
+def _daily_report(given: Settings) -> None:
+    """Clean the archive, and publish daily means with verdicts on the limits."""
+    validation.publish_daily_report(given.readings(), given.cities(), given.store, given.limits)
+
+
 @_command("quarantine", "topic", "store")
 def _quarantine(given: Settings) -> None:
     """Store the messages that no job can use, with their reasons."""

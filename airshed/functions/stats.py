@@ -8,6 +8,9 @@ from airshed.functions.columns import as_column
 # Means of equal values can differ by this share of their size through rounding alone.
 ROUNDING_NOISE = 1e-11
 
+# The count and means of pairs, and the sums of products of their deviations from those means.
+MERGEABLE_MOMENTS = "struct<n:bigint,x:double,y:double,xy:double,xx:double,yy:double>"
+
 
 def nan_to_null(value: Column | str) -> Column:
     """The value, with NaN turned to null."""
@@ -56,6 +59,33 @@ def pair_moments(x: str, y: str, over: WindowSpec | None = None) -> Column:
     return F.struct(*[aggregate_over(F.expr(sql), over).alias(n) for n, sql in moments.items()])
 
 
+def mergeable_moments(x: str, y: str) -> Column:
+    """Aggregate: the `MERGEABLE_MOMENTS` of the rows that have both columns."""
+    sums = {"n": "count", "x": "avgx", "y": "avgy", "xy": "sxy", "xx": "sxx", "yy": "syy"}
+    return F.expr(f"struct({', '.join(f'regr_{f}({y}, {x}) AS {n}' for n, f in sums.items())})")
+
+
+def pooled_moments(parts: str) -> Column:
+    """Aggregate: the `pair_moments` of all rows behind a column of a few `mergeable_moments`.
+
+    Parts are pooled by the gaps between their means (Chan, Golub and LeVeque), so nothing cancels.
+    """
+    n, share = "(a.n + b.n)", "b.n / (a.n + b.n)"
+    means = [f"a.{side} + (b.{side} - a.{side}) * ({share}) AS {side}" for side in "xy"]
+    products = [
+        f"a.{p}{q} + b.{p}{q} + (b.{p} - a.{p}) * (b.{q} - a.{q}) * a.n * {share} AS {p}{q}"
+        for p, q in ("xy", "xx", "yy")
+    ]
+    noise = [f"{ROUNDING_NOISE**2} * (m.{s}{s} + m.n * m.{s} * m.{s}) AS {s}_noise" for s in "xy"]
+    return F.expr(
+        f"""aggregate(
+            sort_array(collect_list(if({parts}.n > 0, {parts}, NULL))),
+            cast(struct(0, 0, 0, 0, 0, 0) AS {MERGEABLE_MOMENTS}),
+            (a, b) -> struct({n} AS n, {", ".join(means + products)}),
+            m -> struct(m.xy AS xy, m.xx AS xx, m.yy AS yy, {", ".join(noise)}))"""
+    )
+
+
 def correlation_from(moments: str) -> Column:
     """Pearson's correlation from a column of `pair_moments`; null unless both sides vary.
 

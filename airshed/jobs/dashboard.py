@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.model import POLLUTANTS
 from airshed.operators import serving
+from airshed.session import cached
 from airshed.sources.layout import Layout
 from airshed.sources.store import Store
 
@@ -47,10 +48,11 @@ POLLUTANT_PANEL = Layout(
 
 
 def refresh(stats: DataFrame, cities: DataFrame, store: Store) -> None:
-    """Rebuild the three serving tables from the statistics table."""
-    store.table(CITY_MAP).replace(serving.city_map(stats, cities))
+    """Rebuild the three serving tables, with one scan for the series and one for the other two."""
     store.table(TEMPERATURE_SERIES).replace(serving.temperature_points(stats))
-    store.table(POLLUTANT_PANEL).replace(serving.pollutant_panel(serving.chartable(stats)))
+    with cached(serving.city_summaries(serving.chartable(stats))) as summaries:
+        store.table(CITY_MAP).replace(serving.city_map(summaries, cities))
+        store.table(POLLUTANT_PANEL).replace(serving.pollutant_panel(summaries))
 
 
 def overview(store: Store) -> DataFrame:

@@ -21,13 +21,17 @@ RESULTS = Layout(
         "window_start": "bigint",
         "window_end": "bigint",
         **dict.fromkeys(windows.INSIGHT_COLUMNS, "double"),
+        "window_date": "date",
     },
     key=WINDOW_KEY,
+    date_column="window_date",
     served=True,
     max_lengths={"city": 50},
 )
 
-REFUSED_RESULTS = Layout("refused_results", {**RESULTS.columns, "reason": "string"}, WINDOW_KEY)
+REFUSED_RESULTS = Layout(
+    "refused_results", {**RESULTS.columns, "reason": "string"}, WINDOW_KEY, "window_date"
+)
 
 WINDOW_AVERAGES = Layout(
     "window_averages",
@@ -54,7 +58,7 @@ APPLIED_MESSAGES = Layout(
 def load_results(readings: DataFrame, store: Store, limits: dict[str, float] = LIMITS) -> None:
     """Backfill the results table. Rows that its schema cannot hold are set aside, never cut."""
     insights = windows.with_city_insights(windows.sliding_averages(readings), limits)
-    with cached(insights.withColumn("reason", RESULTS.refusal())) as checked:
+    with cached(with_window_date(insights).withColumn("reason", RESULTS.refusal())) as checked:
         store.table(RESULTS).upsert(checked.where(F.isnull("reason")))
         store.table(REFUSED_RESULTS).upsert(checked.where(F.isnotnull("reason")))
 

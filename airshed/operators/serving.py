@@ -88,20 +88,20 @@ def map_markers(stats: DataFrame, cities: DataFrame) -> DataFrame:
     return look_up(markers, cities, ["city"], "left").select(*markers.columns, "lat", "lon")
 
 
-def city_map(stats: DataFrame, cities: DataFrame) -> DataFrame:
-    """One marker per city: its newest row, that row's main pollutant and the number of rows."""
+def city_summaries(stats: DataFrame) -> DataFrame:
+    """Per city, its newest row and its totals of the pollutants: all that map and panel need."""
     newest = F.max(F.struct(*_TIME_ORDER, *DASHBOARD_VALUES)).alias("newest")
-    markers = (
-        chartable(stats)
-        .groupBy("city")
-        .agg(F.count("*").alias("row_count"), newest)
-        .select("city", "row_count", "newest.*")
-        .withColumn("main_pollutant", main_pollutant())
-    )
-    return with_coordinates(markers, cities)
+    values = _without_nan(named(stats)).withColumns({n: F.col(f"{n}_mean") for n in POLLUTANTS})
+    return values.groupBy("city").agg(newest, *totals(POLLUTANTS))
+
+
+def city_map(summaries: DataFrame, cities: DataFrame) -> DataFrame:
+    """One marker per city: its newest row, that row's main pollutant and the number of rows."""
+    markers = summaries.select("city", F.col("reading_count").alias("row_count"), "newest.*")
+    return with_coordinates(markers.withColumn("main_pollutant", main_pollutant()), cities)
 
 
-def pollutant_panel(stats: DataFrame) -> DataFrame:
+def pollutant_panel(summaries: DataFrame) -> DataFrame:
     """Each city's mean of each pollutant, with the pollutant's place on the grid of bar charts."""
     places = {name: divmod(index, PANEL_COLUMNS) for index, name in enumerate(POLLUTANTS)}
     bars = one_row_each(
@@ -112,8 +112,7 @@ def pollutant_panel(stats: DataFrame) -> DataFrame:
         value_count=lambda name: F.col(f"count_{name}"),
         mean_value=mean_from_totals,
     )
-    values = named(stats).withColumns({name: nan_to_null(f"{name}_mean") for name in POLLUTANTS})
-    return values.groupBy("city").agg(*totals(POLLUTANTS)).select("city", bars)
+    return summaries.select("city", bars)
 
 
 def weighted_sample(stats: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:

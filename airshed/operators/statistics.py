@@ -18,7 +18,7 @@ STATISTIC_TYPES = {
     **{f"{name}_mean": "double" for name in POLLUTANTS},
     "main_pollutant": "string",
     "temp_aqi_correlation": "double",
-    "high_aqi_hours": "int",
+    "high_aqi_hours": "bigint",
 }
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
@@ -33,7 +33,7 @@ def city_statistics(readings: DataFrame, *periods: str) -> DataFrame:
     """Statistics per city and any further columns `periods`; works on streams as well.
 
     Temperature extremes are whole degrees, cut toward zero. high_aqi_hours counts readings with
-    poor air, not hours; it is null for a count that its 32-bit column cannot hold.
+    poor air, not hours.
     """
     return (
         named(readings)
@@ -45,7 +45,7 @@ def city_statistics(readings: DataFrame, *periods: str) -> DataFrame:
             F.min("aqi").alias("aqi_min"),
             F.max("aqi").alias("aqi_max"),
             pair_moments("temperature", "aqi").alias("moments"),
-            F.count_if(F.col("aqi") >= POOR_AQI).try_cast("int").alias("high_aqi_hours"),
+            F.count_if(F.col("aqi") >= POOR_AQI).alias("high_aqi_hours"),
         )
         .withColumn("main_pollutant", main_pollutant())
         .withColumn("temp_aqi_correlation", correlation_from("moments"))
@@ -61,13 +61,20 @@ def reading_statistics(readings: DataFrame) -> DataFrame:
         **dict.fromkeys(("temperature_min", "temperature_max"), whole_degrees),
         **dict.fromkeys(("aqi_min", "aqi_max"), F.col("aqi")),
         "temp_aqi_correlation": F.lit(None).cast("double"),
-        "high_aqi_hours": F.when(F.col("aqi") >= POOR_AQI, 1).otherwise(0),
+        "high_aqi_hours": F.when(F.col("aqi") >= POOR_AQI, 1).otherwise(0).cast("bigint"),
     }
     others = [name for name in readings.columns if name not in MEASURES]
     described = readings.withColumns(statistics).withColumn("main_pollutant", main_pollutant())
     return described.select(*others, *STATISTIC_TYPES)
 
 
+def with_int_count(statistics: DataFrame) -> DataFrame:
+    """high_aqi_hours in 32 bits, for readers that need that. A count beyond them is an error."""
+    too_large = F.raise_error("high_aqi_hours does not fit in an int; read it as a bigint")
+    narrow = F.coalesce(F.col("high_aqi_hours").try_cast("int"), too_large)
+    return statistics.withColumn("high_aqi_hours", narrow)
+
+
 def pollutant_percentiles(readings: DataFrame, sketch_size: int = 4000) -> DataFrame:
     """Estimated percentiles per city and pollutant, from KLL sketches built before the shuffle.
 

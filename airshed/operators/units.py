@@ -1,12 +1,12 @@
 """Bringing readings that were reported in other units onto the network's own."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.functions.clock import DAY, period_start
 from airshed.model import PLAUSIBLE
-from airshed.operators.dates import with_reading_date
 from airshed.operators.lookup import look_up
-from airshed.operators.totals import placed
+from airshed.operators.totals import named
 from airshed.session import written
 
 ZERO_CELSIUS_IN_KELVIN = 273.15
@@ -18,25 +18,34 @@ LEAST_CO = 20
 # On the index from 0 to 500, the highest values of the levels 1 to 4.
 WIDE_INDEX_STEPS = (50, 100, 150, 200)
 
+# No day starts at this second.
+_NO_DAY = -1
+
 
 def foreign_conventions(readings: DataFrame) -> DataFrame:
-    """The cities and dates with co in mg/m³ or an index from 0 to 500.
+    """The cities and days with co in mg/m³ or an index from 0 to 500.
 
     A single value cannot tell, since 3 is valid on both indexes. So the majority of a day's values
-    decides, which a few faulty ones do not sway and which follows a change of collector.
+    decides, which a few faulty ones do not sway and which follows a change of collector. Readings
+    without a time go by the majority of all their city's values.
     """
 
-    def mostly(condition: Column) -> Column:
-        return F.count_if(condition) > F.count_if(~condition)
+    def lead_of(condition: Column) -> Column:
+        return F.count_if(condition) - F.count_if(~condition)
+
+    def decided(lead: str) -> Column:
+        overall = F.sum(lead).over(Window.partitionBy("city"))
+        return F.when(F.col("day_start") == _NO_DAY, overall).otherwise(F.col(lead)) > 0
 
-    positive_co = F.when(F.col("co") > 0, F.col("co"))
+    leads = {
+        "co_in_milligrams": lead_of(F.when(F.col("co") > 0, F.col("co")) < LEAST_CO),
+        "wide_index": lead_of(F.col("aqi") > max(PLAUSIBLE["aqi"])),
+    }
     return (
-        with_reading_date(placed(readings))
-        .groupBy("city", "reading_date")
-        .agg(
-            mostly(positive_co < LEAST_CO).alias("co_in_milligrams"),
-            mostly(F.col("aqi") > max(PLAUSIBLE["aqi"])).alias("wide_index"),
-        )
+        _with_day(named(readings))
+        .groupBy("city", "day_start")
+        .agg(*[lead.alias(name) for name, lead in leads.items()])
+        .withColumns({name: decided(name) for name in leads})
         .where(F.col("co_in_milligrams") | F.col("wide_index"))
     )
 
@@ -56,8 +65,12 @@ def harmonise(readings: DataFrame) -> DataFrame:
     changed = [F.when(value.isNotNull(), name) for name, value in conversions.items()]
     conventions = written(foreign_conventions(readings))
     return (
-        look_up(with_reading_date(readings), conventions, ["city", "reading_date"], "left")
+        look_up(_with_day(readings), conventions, ["city", "day_start"], "left")
         .withColumn("converted", F.concat_ws(",", *changed))
         .withColumns({name: F.coalesce(value, name) for name, value in conversions.items()})
         .select(*readings.columns, "converted")
     )
+
+
+def _with_day(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("day_start", F.coalesce(period_start("ts", DAY), F.lit(_NO_DAY)))

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import HOUR
-from airshed.functions.stats import aggregate_over, correlation_from, pair_moments
+from airshed.functions.stats import (
+    MERGEABLE_MOMENTS,
+    aggregate_over,
+    correlation_from,
+    mergeable_moments,
+    pair_moments,
+    pooled_moments,
+)
 from airshed.model import AIR_MEASURES, LIMITS, MEASURES, WINDOW_HOURS
 from airshed.operators.totals import hourly_totals, means_from_totals, sliding_totals
 
@@ -13,7 +20,13 @@ CORRELATION_COLUMNS = {name: f"temp_{name}_corr" for name in AIR_MEASURES}
 THRESHOLD_COLUMNS = {
     name: f"{'moderate' if name == 'aqi' else 'high'}_{name}_temp_threshold" for name in LIMITS
 }
-INSIGHT_COLUMNS = (*AVERAGE_COLUMNS, *CORRELATION_COLUMNS.values(), *THRESHOLD_COLUMNS.values())
+
+# For each figure that spans a city's windows, the type of its part for some of them.
+INSIGHT_PART_TYPES = {
+    **dict.fromkeys(CORRELATION_COLUMNS.values(), MERGEABLE_MOMENTS),
+    **dict.fromkeys(THRESHOLD_COLUMNS.values(), "struct<total:double,n:bigint>"),
+}
+INSIGHT_COLUMNS = (*AVERAGE_COLUMNS, *INSIGHT_PART_TYPES)
 
 
 def sliding_averages(readings: DataFrame) -> DataFrame:
@@ -50,6 +63,37 @@ def with_city_insights(windows: DataFrame, limits: dict[str, float] = LIMITS) ->
     return _as_correlations(moments)
 
 
+def insight_parts(windows: DataFrame, period: str, limits: dict[str, float] = LIMITS) -> DataFrame:
+    """Per city and `period`, its windows' part in the correlations and threshold temperatures."""
+    reached = {THRESHOLD_COLUMNS[name]: _temperature_if_reached(name, limits) for name in limits}
+    return windows.groupBy("city", period).agg(
+        *[
+            mergeable_moments("avg_temperature", f"avg_{name}").alias(column)
+            for name, column in CORRELATION_COLUMNS.items()
+        ],
+        *[
+            F.struct(F.sum(value).alias("total"), F.count(value).alias("n")).alias(column)
+            for column, value in reached.items()
+        ],
+    )
+
+
+def insights_from_parts(parts: DataFrame) -> DataFrame:
+    """Per city, the correlations and threshold temperatures over all its `insight_parts`."""
+    moments = parts.groupBy("city").agg(
+        *[pooled_moments(column).alias(column) for column in CORRELATION_COLUMNS.values()],
+        *[
+            F.try_divide(F.sum(f"{column}.total"), F.sum(f"{column}.n")).alias(column)
+            for column in THRESHOLD_COLUMNS.values()
+        ],
+    )
+    return _as_correlations(moments)
+
+
+def _temperature_if_reached(name: str, limits: dict[str, float]) -> Column:
+    return F.when(F.col(f"avg_{name}") >= limits[name], F.col("avg_temperature"))
+
+
 def _moments(over: WindowSpec | None = None) -> list[Column]:
     return [
         pair_moments("avg_temperature", f"avg_{name}", over).alias(column)
@@ -65,9 +109,5 @@ def _as_correlations(moments: DataFrame) -> DataFrame:
 def _threshold_temperatures(
     limits: dict[str, float], over: WindowSpec | None = None
 ) -> list[Column]:
-    def while_reached(name: str) -> Column:
-        return F.avg(F.when(F.col(f"avg_{name}") >= limits[name], F.col("avg_temperature")))
-
-    return [
-        aggregate_over(while_reached(name), over).alias(THRESHOLD_COLUMNS[name]) for name in limits
-    ]
+    means = {name: F.avg(_temperature_if_reached(name, limits)) for name in limits}
+    return [aggregate_over(means[name], over).alias(THRESHOLD_COLUMNS[name]) for name in limits]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.jobs import dashboard
+from airshed.jobs import dashboard, retention
 from airshed.model import POLLUTANTS
 from airshed.operators import serving
 from airshed.sources.inputs import CITIES, CITY_STATS
@@ -72,7 +72,7 @@ def pollutant_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Always six rows per city. NaN counts as missing, and a bar without values has a null mean.
     """
-    return serving.pollutant_panel(CITY_STATS.load(spark, data_dir))
+    return serving.pollutant_panel(serving.city_summaries(CITY_STATS.load(spark, data_dir)))
 
 
 def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +82,15 @@ def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     one stands for, and the same table always gives the same sample.
     """
     return serving.weighted_sample(CITY_STATS.load(spark, data_dir))
+
+
+def stats_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics table after rows older than a day have been folded into hourly summaries.
+
+    tier is raw or hourly. Each city's newest row stays raw, and every mean comes with the count of
+    its values, so neither the map nor a weighted mean changes.
+    """
+    store = Store.scratch(spark)
+    retention.load_statistics(CITY_STATS.load(spark, data_dir), store)
+    retention.fold_old_rows(store)
+    return store.read(retention.RETAINED_STATS).drop("stored_date")

@@ -1,8 +1,7 @@
 """DuckDB statements for the queries in `dashboard`."""
 
-from airshed.model import POLLUTANTS
+from airshed.model import DASHBOARD_VALUES, POLLUTANTS
 from airshed.plans.shared_sql import each, hour_of
-from airshed.sources.inputs import DASHBOARD_VALUES
 
 _STATS = f"""stats AS (
     SELECT stat_id, city, stored_at, {each("if(isnan(@), NULL, @) AS @", DASHBOARD_VALUES)}
@@ -54,3 +53,15 @@ bars AS (
     WHERE city IS NOT NULL)
 SELECT city, pollutant, panel_row, panel_col, count(v) AS value_count, avg(v) AS mean_value
 FROM bars GROUP BY ALL"""
+
+STATS_RETENTION = f"""WITH {_STATS},
+tiers AS (
+    SELECT *, {hour_of("stored_at")} AS hour_start,
+        {_IS_NEWEST} OR hour_start >= max(hour_start) OVER () - 86400 AS stays
+    FROM chartable)
+SELECT max(stat_id) AS stat_id, city,
+    if(stays, max(stored_at), to_timestamp(hour_start)) AS stored_at,
+    if(stays, 'raw', 'hourly') AS tier, count(*) AS row_count,
+    {each("avg(@) AS @", DASHBOARD_VALUES)},
+    {each("count(@_mean) AS @_count", ("aqi", "temperature", *POLLUTANTS))}
+FROM tiers GROUP BY city, stays, hour_start, if(stays, stat_id, NULL)"""

@@ -11,6 +11,7 @@ from airshed.session import scratch_path
 from airshed.sources.inputs import AIR_RESPONSES, CITIES, WEATHER_RESPONSES
 from airshed.sources.store import Store
 from airshed.sources.topics import FolderTopic
+from airshed.streaming import live_system
 from airshed.streaming.producer import start_producer
 
 _FEEDS = (AIR_RESPONSES, WEATHER_RESPONSES)
@@ -32,7 +33,7 @@ def stream_combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the feeds as streams, within one poll interval, and read the messages back.
 
     Like `combine_feeds`, except that the two answers must be fetched at most 120 seconds apart.
-    Either may land up to six hours late.
+    Either may land late. Every other poll is logged once, as failed or as still pending.
     """
     topic = FolderTopic(scratch_path(spark))
     air, weather = (feed.stream(spark, feed.path_in(data_dir)) for feed in _FEEDS)
@@ -40,6 +41,18 @@ def stream_combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_readings(topic.read(spark), "poll_id")
 
 
+def stream_feeds_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live producer, stream processor and statistics consumer together, and sum up.
+
+    A row holds a city's numbers of statistics rows, of those with poor air and of windows, and its
+    correlations and threshold temperatures over those windows.
+    """
+    store, topic = Store.scratch(spark), FolderTopic(scratch_path(spark))
+    air, weather = (feed.stream(spark, feed.path_in(data_dir)) for feed in _FEEDS)
+    live_system.run_live_system(air, weather, topic, store, every_seconds=None)
+    return live_system.overview(store)
+
+
 def feeds_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run producer, consumer and dashboard in turn, and give the overview of each city.
 

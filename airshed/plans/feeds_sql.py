@@ -9,11 +9,14 @@ from airshed.plans.shared_sql import (
     distance_km,
     each,
     hour_of,
+    in_windows,
     json_object,
     json_value,
     name_of_greatest,
     seconds,
     stacked,
+    window_correlations,
+    window_thresholds,
 )
 
 _FAULTS = """WHEN http_status IS NULL THEN 'timeout'
@@ -47,6 +50,13 @@ COMBINE_FEEDS = f"WITH {_POLLS} SELECT poll_id, city, ts, {MEASURE_LIST} FROM po
 
 STREAM_COMBINE_FEEDS = f"{COMBINE_FEEDS} WHERE micros_apart <= 120000000"
 
+STREAM_FEEDS_TO_RESULTS = f"""WITH published AS ({STREAM_COMBINE_FEEDS}),
+windows AS (SELECT city, window_start, {AVERAGES} FROM {in_windows("published")} GROUP BY ALL)
+FROM (SELECT city, count(*) AS stats_rows, count(*) FILTER (aqi >= 4) AS high_aqi_rows
+    FROM published GROUP BY city)
+JOIN (SELECT city, count(*) AS result_rows, {window_correlations()}, {window_thresholds()}
+    FROM windows GROUP BY city) USING (city)"""
+
 FEEDS_TO_DASHBOARD = f"""WITH {_POLLS}
 SELECT city, lat, lon, count(*) OVER (PARTITION BY city) AS messages,
     ts AS latest_ts, aqi AS latest_aqi, temperature AS latest_temperature,

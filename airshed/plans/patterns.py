@@ -12,7 +12,7 @@ def city_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the statistics consumer's figures over the whole archive. Temperature extremes are cut
     to whole degrees, and high_aqi_hours counts readings despite its name.
     """
-    return statistics.city_statistics(READINGS.load(spark, data_dir))
+    return statistics.with_int_count(statistics.city_statistics(READINGS.load(spark, data_dir)))
 
 
 def approx_pollutant_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

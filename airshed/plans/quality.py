@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import quality, units
-from airshed.sources.inputs import CITIES, CITY_STATS, READINGS
+from airshed.jobs import validation
+from airshed.operators import drift, quality, units
+from airshed.operators.messages import usable_readings
+from airshed.sources.inputs import CITIES, CITY_STATS, READINGS, TOPIC_MESSAGES
+from airshed.sources.store import Store
 
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,24 @@ def stats_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     give no row.
     """
     return quality.delivery_audit(READINGS.load(spark, data_dir), CITY_STATS.load(spark, data_dir))
+
+
+def validated_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pollutant means from a cleaned archive, judged against the limits on well-covered days.
+
+    Stray spellings are resolved, and co is converted where a city reports milligrams. Old versions,
+    copies, stuck readings and negative values are quarantined. A day needs 18 hours for a verdict.
+    """
+    store, readings = Store.scratch(spark), READINGS.load(spark, data_dir)
+    validation.publish_daily_report(readings, CITIES.load(spark, data_dir), store)
+    return store.read(validation.DAILY_REPORT)
+
+
+def live_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each city's live values have drifted from those in the archive, measure by measure.
+
+    drift is the greatest gap between the two cumulative distributions, from 0 to 1. Where it is
+    high, baselines and models that were learned on the archive no longer hold.
+    """
+    live = usable_readings(TOPIC_MESSAGES.load(spark, data_dir))
+    return drift.distribution_drift(READINGS.load(spark, data_dir), live)

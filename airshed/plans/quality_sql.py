@@ -1,7 +1,7 @@
 """DuckDB statements for the queries in `quality`."""
 
-from airshed.model import PLAUSIBLE, POLLUTANTS
-from airshed.plans.shared_sql import PLACED, date_of, each, seconds
+from airshed.model import LIMITS, MEASURES, PLAUSIBLE, POLLUTANTS
+from airshed.plans.shared_sql import PLACED, USABLE, date_of, each, seconds
 
 READING_QUALITY_REPORT = " UNION ALL ".join(
     f"""SELECT city, '{name}' AS measure, count(*) - count({name}) AS null_count,
@@ -14,11 +14,13 @@ READING_QUALITY_REPORT = " UNION ALL ".join(
 )
 
 HARMONISED_READINGS = """WITH judged AS (
-    SELECT *, city IS NOT NULL AND ts IS NOT NULL AS placed,
-        temperature - 273.15 BETWEEN -90 AND 60 AS kelvin,
-        placed AND avg((aqi > 5)::INT) OVER day > 0.5 AND aqi BETWEEN 0 AND 500 AS wide,
-        placed AND avg((co < 20)::INT) FILTER (co > 0) OVER day > 0.5 AND co < 20 AS milligrams
-    FROM readings WINDOW day AS (PARTITION BY city, ts // 86400))
+    SELECT *, temperature - 273.15 BETWEEN -90 AND 60 AS kelvin,
+        if(ts IS NULL, avg(high) OVER ever, avg(high) OVER day) > 0.5
+            AND city IS NOT NULL AND aqi BETWEEN 0 AND 500 AS wide,
+        if(ts IS NULL, avg(low) OVER ever, avg(low) OVER day) > 0.5
+            AND city IS NOT NULL AND co < 20 AS milligrams
+    FROM (SELECT *, (aqi > 5)::INT AS high, if(co > 0, co < 20, NULL)::INT AS low FROM readings)
+    WINDOW ever AS (PARTITION BY city), day AS (PARTITION BY city, ts // 86400))
 SELECT reading_id, city, ts, if(kelvin, temperature - 273.15, temperature) AS temperature,
     if(wide, least(greatest(ceil(aqi / 50), 1), 5), aqi)::INT AS aqi,
     if(milligrams, co * 1000, co) AS co, no2, o3, so2, pm2_5, pm10,
@@ -77,3 +79,42 @@ polled AS (
 SELECT city, audit_date, coalesce(polled.n, 0) AS archived_polls,
     coalesce(kept.n, 0) AS stored_rows, stored_rows - archived_polls AS surplus
 FROM kept FULL JOIN polled USING (city, audit_date) WHERE surplus <> 0"""
+
+VALIDATED_DAILY_REPORT = f"""WITH standing AS (
+    SELECT DISTINCT ON (n.city, ts) n.city, ts, {each("@", POLLUTANTS)}
+    FROM readings r JOIN ({CITY_NAME_RESOLUTION}) n ON r.city = n.raw_city
+    WHERE n.city IS NOT NULL AND ts IS NOT NULL ORDER BY reading_id DESC),
+moving AS (
+    SELECT city, ts, {each("if(@ >= 0, @, NULL) AS @", POLLUTANTS)}
+    FROM standing s WINDOW w AS (PARTITION BY city ORDER BY ts)
+    QUALIFY lag(ts) OVER w IS NULL
+        OR {each("s.@ IS DISTINCT FROM lag(s.@) OVER w", POLLUTANTS, " OR ")}),
+converted AS (
+    SELECT * REPLACE (
+        if(avg((co < 25)::INT) FILTER (co > 0) OVER (PARTITION BY city) > 0.5, co * 1000, co) AS co)
+    FROM moving),
+hours AS (
+    SELECT city, {date_of("ts")} AS reading_date, ts // 3600, pollutant, count(*) AS n, avg(x) AS x
+    FROM (UNPIVOT converted ON {each("@", POLLUTANTS)} INTO NAME pollutant VALUE x) GROUP BY ALL)
+SELECT city, reading_date, pollutant, sum(n)::BIGINT AS value_count, count(*)::INT AS hours_covered,
+    avg(x) AS daily_mean,
+    CASE WHEN hours_covered < 18 THEN 'incomplete'
+        WHEN daily_mean >= (MAP {LIMITS})[pollutant] THEN 'over' ELSE 'within' END AS verdict
+FROM hours GROUP BY city, reading_date, pollutant"""
+
+LIVE_DISTRIBUTION_DRIFT = f"""WITH {PLACED}, {USABLE},
+sides AS (
+    SELECT city, false AS live, {each("@::DOUBLE AS @", MEASURES)} FROM placed
+    UNION ALL SELECT city, true, {each("@", MEASURES)} FROM usable),
+shares AS (
+    SELECT *,
+        sum(1 - live::INT) OVER up_to / nullif(sum(1 - live::INT) OVER whole, 0) AS archive_share,
+        sum(live::INT) OVER up_to / nullif(sum(live::INT) OVER whole, 0) AS live_share
+    FROM (UNPIVOT sides ON {each("@", MEASURES)} INTO NAME measure VALUE x)
+    WINDOW whole AS (PARTITION BY city, measure), up_to AS (PARTITION BY city, measure ORDER BY x))
+SELECT city, measure,
+    count(*) FILTER (NOT live) AS archive_count, count(*) FILTER (live) AS live_count,
+    min(x) FILTER (archive_share >= 0.5) AS archive_median,
+    min(x) FILTER (live_share >= 0.5) AS live_median,
+    max(abs(archive_share - live_share)) AS drift
+FROM shares GROUP BY ALL"""

@@ -1,18 +1,20 @@
 """Queries that run a consumer until it has caught up with the topic, and give what it stored."""
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.statistics import STATISTIC_TYPES
+from airshed.model import MEASURES
+from airshed.operators.statistics import STATISTIC_TYPES, with_int_count
 from airshed.sources.inputs import CITIES, LIMIT_RULES, READINGS, TOPIC_MESSAGES
 from airshed.sources.store import Store
 from airshed.sources.topics import FolderTopic, Topic
 from airshed.streaming import all_consumers, archive, monitoring, sessions, statistics, windows
-from airshed.streaming.replay import replay_day_by_day
+from airshed.streaming.replay import Replay, replay_day_by_day
 from airshed.streaming.runner import wait_for
-from airshed.streaming.window_results import LIVE_RESULTS, start_window_results
+from airshed.streaming.window_results import live_results, start_window_results
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +47,30 @@ def stream_message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic, store = _topic_and_store(spark, data_dir)
     statistics.start_message_statistics(topic, store).awaitTermination()
-    stored = store.read(statistics.MESSAGE_STATISTICS)
+    stored = with_int_count(store.read(statistics.MESSAGE_STATISTICS))
     return stored.select(F.col("stat_id").alias("message_id"), "city", *STATISTIC_TYPES)
 
 
+def stream_start_at_latest(
+    spark: SparkSession, data_dir: str, first_date: date = date(2024, 3, 5)
+) -> DataFrame:
+    """Start the statistics consumer at the newest message, resume it, and backfill the backlog.
+
+    The consumer joins the topic at the start of `first_date`, is down for the day after, and then
+    catches up. loaded_by tells whether a row came live, resumed or by backfill; together the three
+    runs store every usable message once.
+    """
+    replay, store = Replay(TOPIC_MESSAGES.load(spark, data_dir)), Store.scratch(spark)
+    start = partial(statistics.start_message_statistics, replay.topic, store, 0, from_newest=True)
+    replay.release_through(first_date - timedelta(1))
+    replay.feed(start(), first_date)
+    replay.release_through(first_date + timedelta(1))
+    replay.feed(start(), date.max)
+    statistics.backfill_statistics(replay.topic, store)
+    stored = store.read(statistics.MESSAGE_STATISTICS).withColumnRenamed("stat_id", "message_id")
+    return stored.select("message_id", "city", "ts", "loaded_by", *[f"{m}_mean" for m in MEASURES])
+
+
 def stream_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's statistics for every hour of arrivals.
 
@@ -57,7 +79,7 @@ def stream_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic, store = _topic_and_store(spark, data_dir)
     statistics.start_hourly_statistics(topic, store).awaitTermination()
-    return store.read(statistics.HOURLY_STATISTICS).drop("arrival_date")
+    return with_int_count(store.read(statistics.HOURLY_STATISTICS)).drop("arrival_date")
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +111,7 @@ def stream_window_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic, store = _topic_and_store(spark, data_dir)
     start_window_results(topic, store).awaitTermination()
-    return store.read(LIVE_RESULTS)
+    return live_results(store)
 
 
 def stream_window_version_log(spark: SparkSession, data_dir: str) -> DataFrame:

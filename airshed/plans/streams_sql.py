@@ -1,6 +1,6 @@
 """DuckDB statements for the final tables of the queries in `streams`."""
 
-from airshed.model import POLLUTANTS
+from airshed.model import MEASURES, POLLUTANTS
 from airshed.plans.shared_sql import (
     AVERAGES,
     CONCENTRATIONS,
@@ -31,6 +31,13 @@ QUALIFY row_number() OVER (PARTITION BY city, ts ORDER BY received_at, message_i
 STREAM_MESSAGE_STATS = f"""WITH {USABLE}
 SELECT message_id, city, {STATISTICS} FROM usable GROUP BY message_id, city"""
 
+STREAM_START_AT_LATEST = f"""WITH {USABLE}
+SELECT message_id, city, ts,
+    CASE sign({date_of(seconds("received_at"))} - DATE '2024-03-05')
+        WHEN -1 THEN 'backfill' WHEN 0 THEN 'live' ELSE 'resumed' END AS loaded_by,
+    {each("@::DOUBLE AS @_mean", MEASURES)}
+FROM usable"""
+
 STREAM_CITY_STATS = f"""WITH {USABLE}
 SELECT city, {hour_of("received_at")} AS hour_start, {STATISTICS}
 FROM usable GROUP BY city, hour_start"""

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.jobs.retention import RAW_HOURS
 from airshed.model import LIMITS
 from airshed.session import build_session
 from airshed.sources import inputs
@@ -64,9 +65,25 @@ OPTIONS = {
             "action": "append",
             "type": measure_limit,
             "metavar": "MEASURE=LEVEL",
-            "help": "limit for a threshold temperature, in place of the built-in one",
+            "help": "limit of a measure, in place of the built-in one",
         }
     },
+    "start": {
+        "--start": {
+            "choices": ("oldest", "newest"),
+            "default": "oldest",
+            "help": "message at which a new consumer starts (default: %(default)s)",
+        }
+    },
+    "retention": {
+        "--stats": {"metavar": "PATH", "help": "statistics rows to load first, in whole dates"},
+        "--raw-hours": {
+            "type": int,
+            "default": RAW_HOURS,
+            "metavar": "N",
+            "help": "age from which rows are folded (default: %(default)s)",
+        },
+    },
     "lateness": {
         "--late-seconds": {"type": int, "metavar": "N", "help": "watermark (default: none)"}
     },

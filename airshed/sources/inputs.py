@@ -21,7 +21,8 @@ def ddl(columns: dict[str, str]) -> str:
 class InputTable:
     """A table that others write. Its path is one Parquet file or a folder of them.
 
-    `holds_json` marks the tables whose rows take far longer to parse than to read.
+    `holds_json` marks the tables of landed JSON. Their files may lie in any sub-folders, and their
+    rows take far longer to parse than to read.
     """
 
     name: str
@@ -36,10 +37,10 @@ class InputTable:
         """Read the table from a folder that holds all inputs."""
         return self.read(spark, self.path_in(data_dir))
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the table at `path`."""
-        rows = spark.read.schema(ddl(self.columns)).parquet(path).select(*self.columns)
-        return self._spread(rows, path)
+    def read(self, spark: SparkSession, path: str, files: str = "true") -> DataFrame:
+        """Read the table at `path`. `files` is a condition on the column `_metadata`."""
+        reader = spark.read.schema(ddl(self.columns)).option("recursiveFileLookup", self.holds_json)
+        return self._spread(reader.parquet(path).where(files).select(*self.columns), path)
 
     def read_checked(self, spark: SparkSession, path: str) -> DataFrame:
         """As `read`, but fail if the files lack a column, which would otherwise be all nulls."""
@@ -49,14 +50,19 @@ class InputTable:
         return self.read(spark, path)
 
     def stream(
-        self, spark: SparkSession, path: str, files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        files_per_batch: int | None = None,
+        files: str = "true",
     ) -> DataFrame:
         """Read the files at `path` as they land, oldest first."""
         reader = spark.readStream.schema(ddl(self.columns)).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern; as a pattern, a single file works too.
-        return self._spread(reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path)), path)
+        pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
+        return self._spread(reader.parquet(pattern).where(files), path)
 
     def _spread(self, rows: DataFrame, path: str) -> DataFrame:
         return on_all_cores(rows, path) if self.holds_json else rows

@@ -1,5 +1,7 @@
 """The place where jobs keep their tables and stream checkpoints."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.session import scratch_path
@@ -15,15 +17,17 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, database: Database | None = None):
         self.spark = spark
         self.root = Location(spark, root)
-        self._database = database
+        self.database = database
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
         """A new, empty store in the session's shared folder."""
         return cls(spark, scratch_path(spark))
 
-    def table(self, layout: Layout) -> ParquetTable | JdbcTable:
-        """Open a table for writing, creating it if it is absent."""
+    def table(self, layout: Layout, writer: str | None = None) -> ParquetTable | JdbcTable:
+        """Open a table for writing, creating it if it is absent. A `writer` also claims it."""
+        if writer:
+            self.claim(writer, layout)
         table = self._locate(layout)
         table.prepare()
         return table
@@ -32,11 +36,38 @@ class Store:
         """The rows of a table, without changing anything in the store."""
         return self._locate(layout).read()
 
+    def claim(self, writer: str, *layouts: Layout) -> None:
+        """Reserve all of these tables for one writer for good, or none if one has another.
+
+        Two streams that add the same messages to a table would count them twice.
+        """
+        for layout in layouts:
+            owner = self.settled(f"writer_of_{layout.name}")
+            if owner not in (None, writer):
+                raise ValueError(f"{layout.name} is kept by {owner}, so {writer} may not write it")
+        for layout in layouts:
+            self.settle(f"writer_of_{layout.name}", lambda: writer)
+
+    def settled(self, subject: str) -> str | None:
+        """What `settle` has recorded on a subject, if anything."""
+        record = self.root / f"_settled/{subject}"
+        return record.read_text() if record.exists() else None
+
+    def settle(self, subject: str, decide: Callable[[], str]) -> str:
+        """Decide something once for the life of the store, and give that decision ever after."""
+        if self.settled(subject) is None:
+            (self.root / f"_settled/{subject}").write_text(decide())
+        return self.settled(subject)
+
     def checkpoint_path(self, stream: str) -> str:
         """Where the stream of that name records its progress and state."""
         return f"{self.root.path}/checkpoints/{stream}"
 
+    def has_run(self, stream: str) -> bool:
+        """Whether the stream of that name has ever been started on this store."""
+        return Location(self.spark, self.checkpoint_path(stream)).exists()
+
     def _locate(self, layout: Layout) -> ParquetTable | JdbcTable:
-        if layout.served and self._database:
-            return JdbcTable(self.spark, self._database, layout)
+        if layout.served and self.database:
+            return JdbcTable(self.spark, self.database, layout)
         return ParquetTable(self.root, layout)

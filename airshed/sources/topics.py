@@ -4,8 +4,10 @@ Consumers get message_id, received_at and payload from either. Producers hand ov
 `key` and a binary `payload`.
 """
 
+import json
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ from airshed.sources.files import Location, append_parquet
 from airshed.sources.inputs import TOPIC_MESSAGES
 
 _PARTITION_BITS = 16
+_BYTES_DESERIALIZER = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+
+# Names the file that a row comes from, however many slashes follow the scheme of its path.
+_FILE_KEY = "md5(regexp_replace(_metadata.file_path, ':/+', ':'))"
 
 
 class Topic(ABC):
@@ -35,6 +41,18 @@ class Topic(ABC):
     def unpublished(self, messages: DataFrame) -> DataFrame:
         """Those of `messages` whose key the topic does not hold."""
 
+    @abstractmethod
+    def end(self, spark: SparkSession) -> str:
+        """The position after the newest message, as text that can be stored."""
+
+    @abstractmethod
+    def before(self, position: str) -> "Topic":
+        """The topic whose `read` stops at that position."""
+
+    @abstractmethod
+    def after(self, position: str) -> "Topic":
+        """The topic whose `stream` starts at that position."""
+
     def publish_new(self, messages: DataFrame) -> None:
         """Append the messages whose key the topic does not hold, so a rerun sends none twice."""
         self.publish(self.unpublished(messages))
@@ -42,16 +60,32 @@ class Topic(ABC):
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
-    """Parquet files of messages. A message's id is the key that it was published with."""
+    """Parquet files of messages. A message's id is the key that it was published with.
+
+    A position is a set of files. The condition `files` keeps the others from being opened at all.
+    """
 
     path: str
     files_per_batch: int | None = None
+    files: str = field(default="true", repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return TOPIC_MESSAGES.read(spark, self.path)
+        return TOPIC_MESSAGES.read(spark, self.path, self.files)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return TOPIC_MESSAGES.stream(spark, self.path, self.files_per_batch)
+        return TOPIC_MESSAGES.stream(spark, self.path, self.files_per_batch, self.files)
+
+    def end(self, spark: SparkSession) -> str:
+        Location(spark, self.path).make_folder()
+        files = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        keys = files.selectExpr(_FILE_KEY).toArrow()[0].to_pylist()
+        return ", ".join(f"'{key}'" for key in keys or [""])
+
+    def before(self, position: str) -> "FolderTopic":
+        return replace(self, files=f"{_FILE_KEY} IN ({position})")
+
+    def after(self, position: str) -> "FolderTopic":
+        return replace(self, files=f"{_FILE_KEY} NOT IN ({position})")
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(
@@ -82,7 +116,25 @@ class KafkaTopic(Topic):
         return from_kafka_records(self._load(spark.read))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(self._load(spark.readStream))
+        reader = spark.readStream.option("startingOffsets", "earliest")
+        return from_kafka_records(self._load(reader))
+
+    def end(self, spark: SparkSession) -> str:
+        """The connector has no call for this, so the Kafka client that comes with it is asked."""
+        kafka, given = spark._jvm.org.apache.kafka, self._connection().items()
+        settings = {key[len("kafka.") :]: value for key, value in given if key.startswith("kafka.")}
+        settings |= dict.fromkeys(("key.deserializer", "value.deserializer"), _BYTES_DESERIALIZER)
+        with closing(kafka.clients.consumer.KafkaConsumer(settings)) as client:
+            numbers = [found.partition() for found in client.partitionsFor(self.name)]
+            partitions = [kafka.common.TopicPartition(self.name, number) for number in numbers]
+            ends = client.endOffsets(partitions)
+            return json.dumps({self.name: dict(zip(numbers, map(ends.get, partitions)))})
+
+    def before(self, position: str) -> "KafkaTopic":
+        return replace(self, options=self.options | {"endingOffsets": position})
+
+    def after(self, position: str) -> "KafkaTopic":
+        return replace(self, options=self.options | {"startingOffsets": position})
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("key").cast("string"), F.col("payload").alias("value"))

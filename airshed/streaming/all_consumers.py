@@ -4,23 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airshed.model import LIMITS
 from airshed.sources.store import Store
 from airshed.sources.topics import Topic
 from airshed.streaming.archive import RAW_READINGS, archive_writer
 from airshed.streaming.runner import start_consumer
 from airshed.streaming.statistics import MESSAGE_STATISTICS, statistics_writer
-from airshed.streaming.window_results import LIVE_WINDOWS, window_writer
+from airshed.streaming.window_results import LIVE_WINDOWS, results_writer, window_writer
 
 
 def start_all_consumers(
-    topic: Topic, store: Store, every_seconds: int | None = None
+    topic: Topic,
+    store: Store,
+    every_seconds: int | None = None,
+    limits: dict[str, float] = LIMITS,
 ) -> StreamingQuery:
-    """Feed all three tables from one stream, which reads and decodes each message once.
+    """Feed the tables of all three from one stream, which decodes each message once.
 
     They share a checkpoint, so after a stop between two writes the replay completes the batch.
     """
-    writers = [archive_writer(store), statistics_writer(store), window_writer(store)]
-    return start_consumer("all_consumers", topic, writers, store, every_seconds)
+    name = "all_consumers"
+    store.claim(name, RAW_READINGS, MESSAGE_STATISTICS, LIVE_WINDOWS)
+    writers = [writer(store, name) for writer in (archive_writer, statistics_writer, window_writer)]
+    writers.append(results_writer(store, limits))
+    return start_consumer(name, topic, writers, store, every_seconds)
 
 
 def reconcile(store: Store) -> DataFrame:

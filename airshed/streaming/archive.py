@@ -28,12 +28,13 @@ CLEAN_READINGS = replace(RAW_READINGS, name="clean_readings", key=READING_KEY)
 
 def start_archive(topic: Topic, store: Store, every_seconds: int | None = None) -> StreamingQuery:
     """Archive every usable message as a flat reading, under the date of its own timestamp."""
-    return start_consumer("archive", topic, [archive_writer(store)], store, every_seconds)
+    name = "archive"
+    return start_consumer(name, topic, [archive_writer(store, name)], store, every_seconds)
 
 
-def archive_writer(store: Store) -> BatchWriter:
+def archive_writer(store: Store, consumer: str) -> BatchWriter:
     """Appends readings to `RAW_READINGS`."""
-    table = store.table(RAW_READINGS)
+    table = store.table(RAW_READINGS, consumer)
     return lambda readings, batch: table.append_batch(_archive_rows(readings), batch)
 
 

@@ -1,6 +1,7 @@
-"""Working off stored messages in daily steps."""
+"""Letting stored messages enter a topic date by date, to try out a consumer on them."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +13,40 @@ from airshed.sources.files import Location
 from airshed.sources.topics import FolderTopic, Topic
 
 
-def replay_day_by_day(messages: DataFrame, start: Callable[[Topic], StreamingQuery]) -> None:
-    """Give a consumer exactly one batch per UTC date of arrival, in date order, and then stop it.
+class Replay:
+    """A scratch `topic` that gets the messages of one UTC date of arrival after the other.
 
-    `start` must start the consumer so that it keeps running. A date is released to it by renaming
-    a whole folder, so the date can be as many files as it needs.
+    A date is released by renaming a whole folder, so it can be as many files as it needs.
     """
-    work = Location(messages.sparkSession, scratch_path(messages.sparkSession))
-    held, released = work / "held", work / "released"
-    dated = messages.withColumn("arrival", utc_date(F.unix_seconds("received_at")))
-    dated.write.partitionBy("arrival").parquet(held.path)
-    released.make_folder()
-    consumer = start(FolderTopic(released.path))
-    try:
-        for day in held.names():
-            (held / day).move_to(released / day)
-            consumer.processAllAvailable()
-    finally:
-        consumer.stop()
+
+    def __init__(self, messages: DataFrame):
+        work = Location(messages.sparkSession, scratch_path(messages.sparkSession))
+        self._held, self._released = work / "held", work / "released"
+        dated = messages.withColumn("arrival", utc_date(F.unix_seconds("received_at")))
+        dated.write.partitionBy("arrival").parquet(self._held.path)
+        self._released.make_folder()
+        self.topic = FolderTopic(self._released.path)
+
+    def held_dates(self) -> list[date]:
+        """The dates that have not been released, in order."""
+        return [date.fromisoformat(name.removeprefix("arrival=")) for name in self._held.names()]
+
+    def release_through(self, last: date) -> None:
+        """Let all messages enter the topic that arrived on or before that date."""
+        for name in (f"arrival={day}" for day in self.held_dates() if day <= last):
+            (self._held / name).move_to(self._released / name)
+
+    def feed(self, consumer: StreamingQuery, *dates: date) -> None:
+        """Let a running consumer catch up with the end of each date in turn, and then stop it."""
+        try:
+            for day in dates:
+                self.release_through(day)
+                consumer.processAllAvailable()
+        finally:
+            consumer.stop()
+
+
+def replay_day_by_day(messages: DataFrame, start: Callable[[Topic], StreamingQuery]) -> None:
+    """Give a consumer exactly one batch per date. `start` must leave it running."""
+    replay = Replay(messages)
+    replay.feed(start(replay.topic), *replay.held_dates())

@@ -10,12 +10,13 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.jobs.quarantine import REJECTED_MESSAGES, quarantine_rows
-from airshed.operators.messages import accepted, decode
+from airshed.model import READING_TYPES
+from airshed.operators.messages import accepted, decode, usable_readings
 from airshed.session import SHUFFLE_PARTITIONS, cached, partition_count, setting
 from airshed.sources.layout import Layout
 from airshed.sources.store import Store
@@ -24,6 +25,12 @@ from airshed.sources.topics import Topic
 # Takes a micro-batch and its label, which stays the same when the batch is replayed.
 BatchWriter = Callable[[DataFrame, str], None]
 
+UNTIMELY_READINGS = Layout(
+    "untimely_readings",
+    {"message_id": "bigint", "received_at": "timestamp", **READING_TYPES},
+    key=("message_id",),
+)
+
 log = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -74,36 +81,43 @@ def start_consumer(
 
     The query's progress reports count both kinds, in the observed metric `messages`.
     """
-    quarantine = store.table(quarantine_of(name))
+    counted = _decoded(topic.stream(store.spark)).observe(
+        "messages", F.count("*").alias("received"), F.count("reason").alias("quarantined")
+    )
+    return start_stream(name, counted, _sorting_writer(name, writers, store), store, every_seconds)
 
-    def write(decoded: DataFrame, batch: str) -> None:
-        with cached(decoded):
-            quarantine.append_batch(quarantine_rows(decoded), batch)
-            for writer in writers:
-                writer(accepted(decoded), batch)
 
-    bytes_to_keep = F.when(F.isnotnull("reason"), F.col("payload"))
-    messages = (
-        decode(topic.stream(store.spark))
-        .withColumn("payload", bytes_to_keep)
-        .observe("messages", F.count("*").alias("received"), F.count("reason").alias("quarantined"))
-    )
-    return start_stream(name, messages, write, store, every_seconds)
+def consume_stored(
+    name: str, messages: DataFrame, writers: Sequence[BatchWriter], store: Store, batch: str
+) -> None:
+    """Treat stored messages as one batch of that consumer. The same `batch` again adds nothing."""
+    _sorting_writer(name, writers, store)(_decoded(messages), batch)
 
 
 def with_event_time(readings: DataFrame, late_seconds: int | None) -> DataFrame:
     """Add event_time, the time of the poll, with a watermark unless `late_seconds` is None.
 
     The allowance then holds for early messages too. Without that, a single one from a clock that is
-    years ahead would make all that follow it late.
+    years ahead would make all that follow it late. The observed metric `clocks` counts the messages
+    that are left out for this, and `start_early_readings` keeps them.
     """
     timed = readings.withColumn("event_time", F.timestamp_seconds("ts"))
     if late_seconds is None:
         return timed
-    believable = timed.where(F.col("ts") <= F.unix_seconds("received_at") + late_seconds)
+    counted = timed.observe("clocks", F.count_if(_is_early(late_seconds)).alias("too_early"))
+    believable = counted.where(~_is_early(late_seconds))
     return believable.withWatermark("event_time", f"{late_seconds} seconds")
 
 
+def start_early_readings(
+    consumer: str, topic: Topic, store: Store, every_seconds: int | None, late_seconds: int
+) -> StreamingQuery:
+    """Keep the readings that a consumer with this allowance leaves out for being ahead of time."""
+    layout = early_readings_of(consumer)
+    early = usable_readings(topic.stream(store.spark)).where(_is_early(late_seconds))
+    return start_stream(layout.name, early, store.table(layout).append_batch, store, every_seconds)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, or on Ctrl-C, stop the others too."""
     try:
@@ -117,3 +131,29 @@ def wait_for(*queries: StreamingQuery) -> None:
 def quarantine_of(consumer: str) -> Layout:
     """The table of the messages that the consumer of that name skipped."""
     return replace(REJECTED_MESSAGES, name=f"{consumer}_quarantine")
+
+
+def early_readings_of(consumer: str) -> Layout:
+    """The table that `start_early_readings` keeps for the consumer of that name."""
+    return replace(UNTIMELY_READINGS, name=f"{consumer}_early_readings")
+
+
+def _is_early(late_seconds: int) -> Column:
+    return F.col("ts") > F.unix_seconds("received_at") + late_seconds
+
+
+def _decoded(messages: DataFrame) -> DataFrame:
+    """Only the quarantine needs the original bytes."""
+    return decode(messages).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+
+
+def _sorting_writer(name: str, writers: Sequence[BatchWriter], store: Store) -> BatchWriter:
+    quarantine = store.table(quarantine_of(name))
+
+    def write(decoded: DataFrame, batch: str) -> None:
+        with cached(decoded):
+            quarantine.append_batch(quarantine_rows(decoded), batch)
+            for writer in writers:
+                writer(accepted(decoded), batch)
+
+    return write

@@ -13,7 +13,10 @@ from airshed.operators.statistics import STATISTIC_TYPES, city_statistics, readi
 from airshed.sources.layout import Layout
 from airshed.sources.store import Store
 from airshed.sources.topics import Topic
-from airshed.streaming.runner import BatchWriter, start_consumer, start_stream
+from airshed.streaming.runner import BatchWriter, consume_stored, start_consumer, start_stream
+
+_CONSUMER = "statistics"
+_FIRST_POSITION = f"first_position_of_{_CONSUMER}"
 
 MESSAGE_STATISTICS = Layout(
     "air_quality_stats",
@@ -23,8 +26,11 @@ MESSAGE_STATISTICS = Layout(
         "ts": "bigint",
         "stored_at": "timestamp",
         **STATISTIC_TYPES,
+        "loaded_by": "string",
+        "arrival_date": "date",
     },
     key=("stat_id",),
+    date_column="arrival_date",
     served=True,
 )
 
@@ -45,19 +51,44 @@ CURRENT_CONDITIONS = Layout(
 
 
 def start_message_statistics(
-    topic: Topic, store: Store, every_seconds: int | None = None
+    topic: Topic, store: Store, every_seconds: int | None = None, from_newest: bool = False
 ) -> StreamingQuery:
-    """Store one statistics row per usable message."""
-    return start_consumer("statistics", topic, [statistics_writer(store)], store, every_seconds)
+    """Store one statistics row per usable message.
+
+    With `from_newest`, a new consumer skips what the topic holds now. That position is recorded at
+    once, so a restart continues from it even if nothing has been consumed yet.
+    """
+    writer = statistics_writer(store, _CONSUMER)
+    if from_newest and not store.has_run(_CONSUMER):
+        store.settle(_FIRST_POSITION, lambda: topic.end(store.spark))
+    if position := store.settled(_FIRST_POSITION):
+        topic = topic.after(position)
+    return start_consumer(_CONSUMER, topic, [writer], store, every_seconds)
 
 
-def statistics_writer(store: Store) -> BatchWriter:
-    """Appends to `MESSAGE_STATISTICS`. A row takes its message's id, which a replay repeats."""
-    table = store.table(MESSAGE_STATISTICS)
+def backfill_statistics(topic: Topic, store: Store) -> None:
+    """Store the rows of exactly those messages that the consumer skipped at its first start."""
+    if position := store.settled(_FIRST_POSITION):
+        writer = statistics_writer(store, _CONSUMER, loaded_by="backfill")
+        backlog = topic.before(position).read(store.spark)
+        consume_stored(_CONSUMER, backlog, [writer], store, batch="backfill")
+
+
+def statistics_writer(store: Store, consumer: str, loaded_by: str | None = None) -> BatchWriter:
+    """Appends to `MESSAGE_STATISTICS`. A row takes its message's id, which a replay repeats.
+
+    loaded_by is by default 'live' in the consumer's first run and 'resumed' in any later one.
+    """
+    table = store.table(MESSAGE_STATISTICS, consumer)
+    stamps = {
+        "stat_id": F.col("message_id"),
+        "stored_at": F.current_timestamp(),
+        "loaded_by": F.lit(loaded_by or ("resumed" if store.has_run(consumer) else "live")),
+        "arrival_date": utc_date(F.unix_seconds("received_at")),
+    }
 
     def write(readings: DataFrame, batch: str) -> None:
-        stamp = {"stat_id": F.col("message_id"), "stored_at": F.current_timestamp()}
-        table.append_batch(reading_statistics(readings).withColumns(stamp), batch)
+        table.append_batch(reading_statistics(readings).withColumns(stamps), batch)
 
     return write
 

@@ -2,15 +2,16 @@
 
 State that no watermark may ever drop does not belong on the executors. Each window's sums and
 counts lie in a table divided by date instead, and a batch rewrites only the dates that it touches.
-"""
 
-from dataclasses import replace
+A city's correlations and threshold temperatures span all its windows, so one message changes them
+for every window. They are therefore stored once per city, folded from mergeable parts per date, and
+joined to the windows when the results are read. What a batch writes does not grow with history.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.jobs.results import RESULTS
 from airshed.model import LIMITS, WINDOW_KEY
 from airshed.operators import totals, windows
 from airshed.operators.dates import dates_in, with_window_date
@@ -34,8 +35,32 @@ LIVE_WINDOWS = Layout(
     date_column="window_date",
 )
 
-# A message changes every result row of its city, so this table is divided by city, not by date.
-LIVE_RESULTS = replace(RESULTS, name="live_results", buckets=32, max_lengths={})
+LIVE_INSIGHT_PARTS = Layout(
+    "live_insight_parts",
+    {"city": "string", "window_date": "date", **windows.INSIGHT_PART_TYPES},
+    key=("city", "window_date"),
+    date_column="window_date",
+)
+
+LIVE_INSIGHTS = Layout(
+    "live_insights",
+    {"city": "string", **dict.fromkeys(windows.INSIGHT_PART_TYPES, "double")},
+    key=("city",),
+    served=True,
+)
+
+# The averages of `LIVE_WINDOWS` for applications, kept only if the store has a database.
+LIVE_AVERAGES = Layout(
+    "live_averages",
+    {
+        "city": "string",
+        "window_start": "bigint",
+        "window_end": "bigint",
+        **dict.fromkeys(windows.AVERAGE_COLUMNS, "double"),
+    },
+    key=WINDOW_KEY,
+    served=True,
+)
 
 
 def start_window_results(
@@ -45,13 +70,20 @@ def start_window_results(
     limits: dict[str, float] = LIMITS,
 ) -> StreamingQuery:
     """Keep every city's windows, with its correlations and threshold temperatures over them all."""
-    writers = [window_writer(store), results_writer(store, limits)]
-    return start_consumer("window_results", topic, writers, store, every_seconds)
+    name = "window_results"
+    writers = [window_writer(store, name), results_writer(store, limits)]
+    return start_consumer(name, topic, writers, store, every_seconds)
 
 
-def window_writer(store: Store) -> BatchWriter:
+def live_results(store: Store) -> DataFrame:
+    """The results table: every window's averages with its city's correlations and thresholds."""
+    averages = windows.window_averages(store.read(LIVE_WINDOWS)).drop("reading_count")
+    return averages.join(store.read(LIVE_INSIGHTS), "city")
+
+
+def window_writer(store: Store, consumer: str) -> BatchWriter:
     """Adds readings to `LIVE_WINDOWS`. A window notes its last batch, so a replay passes it by."""
-    table = store.table(LIVE_WINDOWS)
+    table = store.table(LIVE_WINDOWS, consumer)
 
     def stamped(window_totals: DataFrame, batch: str) -> DataFrame:
         last_batch = F.lit(batch).alias("last_batch")
@@ -78,12 +110,25 @@ def window_writer(store: Store) -> BatchWriter:
 
 
 def results_writer(store: Store, limits: dict[str, float] = LIMITS) -> BatchWriter:
-    """Renews `LIVE_RESULTS` for the cities in a batch; its figures span all of a city's windows."""
-    table = store.table(LIVE_RESULTS)
+    """Renews `LIVE_INSIGHTS` after `window_writer`, reading only the dates that a batch touches.
+
+    The parts depend on `limits`, so a store refuses other limits than those that it began with.
+    """
+    stated = ", ".join(f"{name}={float(limits[name])}" for name in sorted(limits))
+    parts = store.table(LIVE_INSIGHT_PARTS, f"a consumer with the limits {stated}")
+    insights = store.table(LIVE_INSIGHTS)
+    window_table = store.table(LIVE_WINDOWS)
+    served = store.table(LIVE_AVERAGES) if store.database else None
 
     def write(readings: DataFrame, batch: str) -> None:
-        cities = readings.select("city").distinct()
-        changed = store.read(LIVE_WINDOWS).join(cities, "city", "left_semi")
-        table.upsert(windows.with_city_insights(windows.window_averages(changed), limits))
+        touched = totals.sliding_totals(totals.hourly_totals(readings, measures=()))
+        if not (dates := dates_in(with_window_date(touched), "window_date")):
+            return
+        renewed = window_table.read(dates)
+        parts.replace(windows.insight_parts(renewed, "window_date", limits), dates)
+        changed = parts.read().join(readings.select("city").distinct(), "city", "left_semi")
+        insights.upsert(windows.insights_from_parts(changed))
+        if served:
+            served.upsert(windows.window_averages(renewed.join(touched, list(WINDOW_KEY), "semi")))
 
     return write

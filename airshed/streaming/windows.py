@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.clock import HOUR, utc_date
-from airshed.model import LIMITS, READING_TYPES, WINDOW_HOURS, WINDOW_KEY
+from airshed.model import LIMITS, WINDOW_HOURS, WINDOW_KEY
 from airshed.operators import totals, windows
 from airshed.operators.dates import with_window_date
 from airshed.operators.messages import usable_readings
@@ -15,7 +15,7 @@ from airshed.operators.ordering import last_per_key
 from airshed.sources.layout import Layout
 from airshed.sources.store import Store
 from airshed.sources.topics import Topic
-from airshed.streaming.runner import start_stream, with_event_time
+from airshed.streaming.runner import UNTIMELY_READINGS, start_stream, with_event_time
 
 ON_TIME_SECONDS = 2 * HOUR
 
@@ -49,12 +49,6 @@ WINDOW_VERSIONS = Layout(
     served=True,
 )
 
-UNTIMELY_READINGS = Layout(
-    "untimely_readings",
-    {"message_id": "bigint", "received_at": "timestamp", **READING_TYPES},
-    key=("message_id",),
-)
-
 
 def start_sliding_averages(
     topic: Topic, store: Store, every_seconds: int | None = None, late_seconds: int | None = None

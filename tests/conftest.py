@@ -12,6 +12,12 @@ from tests.awkward_network import write_awkward_network
 from tests.crashes import Crashes
 from tests.sessions import AS_IF_LARGE
 
+# Tests read only task metrics from the event log, and these events would make it huge.
+_PLAN_EVENTS = [
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
+    for name in ("ExecutionStart", "AdaptiveExecutionUpdate", "AdaptiveSQLMetricUpdates")
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,6 +29,12 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(scratch),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_PLAN_EVENTS),
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("airshed tests", "local[*]", settings)

@@ -1,5 +1,6 @@
 """The command line, from options to stored tables."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock, patch
@@ -20,12 +21,14 @@ from tests.rows import START, arrow_table, land, response, tuples
 TABLES = {
     "produce": "failed_polls",
     "produce-live": "live_failed_polls",
+    "feeds-to-results": "live_insights",
     "archive": "raw_readings",
     "deduplicate": "clean_readings",
     "message-stats": "air_quality_stats",
+    "backfill-stats": "air_quality_stats",
     "hourly-stats": "hourly_statistics",
     "current-conditions": "current_conditions",
-    "window-results": "live_results",
+    "window-results": "live_insights",
     "sliding-averages": "sliding_averages",
     "version-log": "window_versions",
     "closed-windows": "closed_windows",
@@ -36,6 +39,8 @@ TABLES = {
     "unusual-values": "unusual_values",
     "dashboard": "city_map",
     "feeds-to-dashboard": "pollutant_panel",
+    "fold-stats": "retained_stats",
+    "daily-report": "daily_report",
     "quarantine": "rejected_messages",
     "load-results": "air_quality_results",
     "load-averages": "window_averages",
@@ -67,9 +72,14 @@ def test_command_fills_its_table(spark, tiny_dir, tmp_path, command):
         "rules": [f"--rules={inputs.LIMIT_RULES.path_in(tiny_dir)}"],
         "cities": [f"--cities={inputs.CITIES.path_in(tiny_dir)}"],
         "stats": [f"--stats={inputs.CITY_STATS.path_in(tiny_dir)}"],
+        "retention": [f"--stats={inputs.CITY_STATS.path_in(tiny_dir)}", "--raw-hours=12"],
+        "start": ["--start=oldest"],
         "lateness": ["--late-seconds=7200"],
         "limits": ["--limit=aqi=3"],
     }
+    if command == "backfill-stats":
+        places = options["topic"] + options["store"]
+        cli.main(["message-stats", "--once", "--start=newest", *places])
     once = [] if job.every is None else ["--once"]
     cli.main([command, *once, *(option for need in job.needs for option in options[need])])
     assert spark.read.parquet(str(tmp_path / TABLES[command])).count() > 0
@@ -90,7 +100,7 @@ def test_batch_jobs_take_the_streamed_archive_but_no_other_table(spark, store, t
     cli.main(["archive", "--once", f"--topic={topic}", f"--store={root}"])
     cli.main(["load-results", f"--readings={root}/raw_readings", f"--store={root}"])
     expected = f"FROM ({streams_sql.STREAM_WINDOW_RESULTS}) WHERE length(city) <= 50"
-    assert_matches_sql(store.read(results.RESULTS), expected, tiny_dir)
+    assert_matches_sql(store.read(results.RESULTS).drop("window_date"), expected, tiny_dir)
     with pytest.raises(ValueError, match="no table of readings: it lacks .*aqi"):
         cli.main(["load-results", f"--readings={topic}", f"--store={root}"])
 
@@ -135,7 +145,21 @@ def test_kafka_address_becomes_connector_options():
     with patch("airshed.sources.topics.from_kafka_records"):
         topic.stream(session)
     expected = {"subscribe": "air", "kafka.bootstrap.servers": "a:1,b:2", "k": "v=w"}
-    session.readStream.format("kafka").options.assert_called_once_with(**expected)
+    session.readStream.option.assert_called_once_with("startingOffsets", "earliest")
+    session.readStream.option().format("kafka").options.assert_called_once_with(**expected)
+
+
+def test_kafka_position_divides_the_backlog_from_the_stream():
+    session, topic = MagicMock(), KafkaTopic("a:1", "air")
+    kafka = session._jvm.org.apache.kafka
+    kafka.common.TopicPartition = lambda name, number: (name, number)
+    client = kafka.clients.consumer.KafkaConsumer()
+    client.partitionsFor.return_value = [SimpleNamespace(partition=lambda n=n: n) for n in (1, 0)]
+    client.endOffsets.return_value = {("air", 0): 7, ("air", 1): 0}
+    position = topic.end(session)
+    assert json.loads(position) == {"air": {"0": 7, "1": 0}}
+    assert topic.before(position).options == {"endingOffsets": position}
+    assert topic.after(position).options == {"startingOffsets": position}
 
 
 def test_kafka_records_get_distinct_ids_and_the_topic_schema(spark):

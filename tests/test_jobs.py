@@ -1,7 +1,6 @@
 """Batch jobs that are killed, run again or fed in pieces still store the exact result."""
 
 import json
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from airshed.sources import inputs
 from airshed.sources.topics import FolderTopic
 from tests.comparison import assert_holds_sql, assert_same_table
 from tests.rows import START, frame, message, readings_frame, response, tuples
+from tests.work import data_files, work_of
 
 
 @pytest.fixture
@@ -42,7 +42,7 @@ def overlapping_deliveries(messages):
 
 
 def files_of(store, layout, pattern):
-    return set(Path(store.root.path, layout.name).glob(f"{pattern}/*.parquet"))
+    return data_files(store, f"{layout.name}/{pattern}")
 
 
 def test_every_poll_is_published_once_or_logged(crashes, responses, topic, store, awkward_dir):
@@ -145,6 +145,23 @@ def test_results_are_loaded_or_refused_with_all_columns(readings, store, awkward
         assert_holds_sql(store.read(layout), expected, awkward_dir)
 
 
+def test_second_load_writes_only_the_dates_that_it_touches_and_those_once(spark, store):
+    history = [{"city": "A", "ts": START + day * DAY, "aqi": 1} for day in range(30)]
+    results.load_results(readings_frame(spark, history), store)
+    one_more = readings_frame(spark, [{"city": "B", "ts": START + 9 * DAY - 1, "aqi": 2}])
+    assert work_of(spark, lambda: results.load_results(one_more, store)).rows_written == 2 * 24
+    assert store.read(results.RESULTS).count() == 31 * 24
+
+
+def test_second_refresh_scans_twice_and_writes_each_row_once(spark, store, sample_dir):
+    stats, cities = (table.load(spark, sample_dir) for table in (inputs.CITY_STATS, inputs.CITIES))
+    dashboard.refresh(stats, cities, store)
+    work = work_of(spark, lambda: dashboard.refresh(stats, cities, store))
+    layouts = (dashboard.CITY_MAP, dashboard.TEMPERATURE_SERIES, dashboard.POLLUTANT_PANEL)
+    assert work.rows_written == sum(store.read(layout).count() for layout in layouts)
+    assert work.rows_read < 2.1 * stats.count()
+
+
 def test_refresh_replaces_the_serving_tables(spark, store, awkward_dir):
     stats, cities = (table.load(spark, awkward_dir) for table in (inputs.CITY_STATS, inputs.CITIES))
     dashboard.refresh(stats.withColumn("city", F.lit("Gone since")), cities, store)

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -20,15 +21,18 @@ from airshed.operators import (
     ordering,
     quality,
     ranks,
+    regional_events,
     trends,
     units,
     windows,
 )
+from airshed.operators.statistics import with_int_count
 from airshed.plans import patterns_sql, spatial, spatial_sql, trends_sql
 from airshed.session import small_frame
 from airshed.sources.inputs import AIR_RESPONSES, CITIES, READINGS
 from tests.comparison import assert_matches_sql
 from tests.rows import START, arrow_table, frame, readings_frame, response, tuples
+from tests.work import work_of
 
 
 @pytest.mark.parametrize(
@@ -138,6 +142,21 @@ def test_units_follow_the_majority_of_a_day_and_faulty_values_stay(spark):
     ]
 
 
+def test_readings_without_a_time_follow_their_city_as_a_whole(spark):
+    timed = [{"city": "A", "ts": START + n * DAY, "aqi": 80, "co": 0.3} for n in range(2)]
+    untimed = [{"city": city, "aqi": 3, "co": 0.25} for city in ("A", "B")]
+    usual = [{"city": "B", "ts": START, "aqi": 2, "co": 300.0}] * 2
+    found = units.harmonise(readings_frame(spark, timed + untimed + usual)).where("ts IS NULL")
+    assert tuples(found, "city", "aqi", "co") == [("A", 1, 250), ("B", 3, 0.25)]
+
+
+def test_count_beyond_32_bits_is_refused_where_an_int_is_wanted(spark):
+    counts = small_frame(spark, [(2**31 - 1,), (2**31,)], "high_aqi_hours bigint")
+    assert tuples(with_int_count(counts.limit(1))) == [(2**31 - 1,)]
+    with pytest.raises(PySparkException, match="does not fit in an int"):
+        with_int_count(counts).collect()
+
+
 def test_feed_places_unlisted_cities_and_exposes_swapped_coordinates(spark):
     answered = [("Right", 10, 20), ("Swapped", 20, 10), ("New", 1, 2), ("New", 1, 2)]
     answered += [("New", 3, 4), ("New", 91, 0), ("New", "1", 2)]
@@ -245,3 +264,40 @@ def crowded_dir(tmp_path_factory):
 def test_spatial_queries_in_crowded_regions(spark, as_if_large, crowded_dir, name):
     found = getattr(spatial, name)(spark, crowded_dir)
     assert_matches_sql(found, getattr(spatial_sql, name.upper()), crowded_dir)
+
+
+def events_of_two_strips(spark, cities_per_strip, bridge_km=0.0):
+    """Two diagonal strips, 40 km long and 50.2 km apart. One city may lean toward the other."""
+    along = f"(id div 2) * 40 / {cities_per_strip}"
+    across = f"(id % 2 * 50.2 + if(id = {cities_per_strip}, {bridge_km}, 0))"
+    degrees_per_km = 1 / (111.195 * math.sqrt(2))
+    cities = spark.range(2 * cities_per_strip).selectExpr(
+        "string(id) AS city",
+        f"({along} + {across}) * {degrees_per_km}D AS lat",
+        f"({along} - {across}) * {degrees_per_km}D AS lon",
+    )
+    readings = cities.selectExpr("city", f"{START}L AS ts", "60D AS pm10")
+    events = regional_events.regional_events(readings, cities)
+    return tuples(events.select("event_city", "event_size").distinct())
+
+
+def test_dense_strips_just_out_of_reach_cost_work_in_proportion(spark):
+    def compared_places(cities_per_strip):
+        compare = regional_events._linked_by_places
+        with patch.object(regional_events, "_linked_by_places", wraps=compare) as compared:
+            found = events_of_two_strips(spark, cities_per_strip)
+        assert found == [("0", cities_per_strip), ("1", cities_per_strip)]
+        steps = (call.args[0].collect() for call in compared.call_args_list)
+        tiles = [row.place_pairs for step in steps for row in step]
+        assert max(tiles, default=0) <= 256
+        return sum(tiles)
+
+    costs = []
+    for size in (4000, 16_000):
+        shuffled = work_of(spark, lambda: costs.append(compared_places(size))).rows_shuffled
+        costs[-1] += shuffled
+    assert costs[1] < 5 * costs[0]
+
+
+def test_single_pair_in_reach_joins_two_dense_strips(spark):
+    assert events_of_two_strips(spark, 4000, bridge_km=0.21) == [("0", 8000)]

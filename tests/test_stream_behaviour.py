@@ -2,15 +2,25 @@
 
 import pytest
 
-from airshed.functions.clock import HOUR
+from airshed import cli
+from airshed.functions.clock import DAY, HOUR
+from airshed.model import LIMITS
+from airshed.operators.messages import flat_readings, usable_readings
+from airshed.operators.windows import sliding_averages, with_city_insights
 from airshed.session import SHUFFLE_PARTITIONS
 from airshed.sources import inputs
+from airshed.sources.store import Store
 from airshed.sources.topics import FolderTopic
 from airshed.streaming import archive, monitoring, sessions, statistics, windows
+from airshed.streaming.all_consumers import start_all_consumers
+from airshed.streaming.live_system import overview, run_live_system
 from airshed.streaming.producer import LIVE_FAILED_POLLS, start_producer
-from airshed.streaming.runner import wait_for
+from airshed.streaming.runner import early_readings_of, quarantine_of, wait_for
+from airshed.streaming.window_results import live_results, start_window_results
+from tests.comparison import assert_same_table
 from tests.rows import START, arrow_table, frame, land, message, response, tuples
 from tests.sessions import FEW_STATE_PARTITIONS
+from tests.work import data_files, work_of
 
 
 @pytest.fixture(autouse=True)
@@ -78,11 +88,13 @@ def test_watermark_decides_whether_a_late_message_counts(topic, store, send, lat
     assert tuples(first_day, "message_count") == [(counted,)] * 24
 
 
-def test_clock_that_is_years_ahead_makes_no_other_message_late(topic, store, send):
+def test_clock_that_is_years_ahead_is_set_aside_and_makes_no_message_late(topic, store, send):
+    options = [f"--topic={topic.path}", f"--store={store.root.path}", "--late-seconds=7200"]
     for number, ahead in enumerate([10**9, 0, 0]):
         send(message(number, "A", START + ahead, delay=1 - ahead, aqi=1))
-        wait_for(windows.start_sliding_averages(topic, store, late_seconds=2 * HOUR))
+        cli.main(["sliding-averages", "--once", *options])
     assert tuples(store.read(windows.SLIDING_AVERAGES), "message_count") == [(2,)] * 24
+    assert tuples(store.read(early_readings_of("sliding_averages")), "message_id") == [(0,)]
 
 
 def test_window_closes_exactly_at_the_allowance_and_leaves_no_state(topic, store, send):
@@ -141,22 +153,123 @@ def test_producer_pairs_responses_of_any_age(spark, topic, store, tmp_path):
     assert tuples(topic.read(spark), "message_id") == [(0,), (1,), (2,)]
 
 
-def test_producer_logs_a_lone_response_once_its_partner_cannot_come(spark, topic, store, tmp_path):
+@pytest.fixture
+def land_responses(spark, tmp_path):
+    """Lands rows in both feeds, and gives the feeds as streams."""
     feeds = (inputs.AIR_RESPONSES, inputs.WEATHER_RESPONSES)
 
-    def failures_after(air, weather):
+    def landed(air, weather):
         for feed, rows in zip(feeds, (air, weather)):
             land(arrow_table(feed, rows), tmp_path / feed.name)
-        streams = [feed.stream(spark, str(tmp_path / feed.name)) for feed in feeds]
-        wait_for(start_producer(*streams, topic, store, every_seconds=None))
-        return tuples(store.read(LIVE_FAILED_POLLS), "poll_id", "weather_outcome", "weather_body")
-
-    good = {"list": [{}]}
-    at_once = failures_after(
-        [response(1, "A", START, good), response(2, "A", START, good)],
-        [response(1, "A", START + 1, "slow down", 429)],
+        return [feed.stream(spark, str(tmp_path / feed.name)) for feed in feeds]
+
+    return landed
+
+
+def good_response(poll_id, at):
+    return response(poll_id, "A", at, {"list": [{"main": {"aqi": 4}}], "main": {"temp": 9.5}})
+
+
+def test_every_poll_is_published_failed_or_pending_exactly_once(topic, store, land_responses):
+    def state_after(air, weather):
+        wait_for(start_producer(*land_responses(air, weather), topic, store, every_seconds=None))
+        sent, log = flat_readings(topic.read(store.spark)), store.read(LIVE_FAILED_POLLS)
+        return (
+            tuples(sent, "message_id", "aqi", "temperature"),
+            tuples(log, "poll_id", "verdict", "air_outcome", "weather_outcome"),
+        )
+
+    at = START - 1
+    air = [good_response(poll_id, at) for poll_id in (1, 2, 4, 5)]
+    weather = [good_response(1, at + 120), good_response(2, at + 121)]
+    weather.append(response(3, "A", at, "slow down", 429))
+    too_far = (2, "too_far_apart", "ok", "ok")
+    assert state_after(air, weather) == (
+        [(1, 4, 9.5)],
+        [
+            too_far,
+            (3, "bad_response", "missing", "http_error"),
+            (4, "pending", "ok", "missing"),
+            (5, "pending", "ok", "missing"),
+        ],
     )
-    assert at_once == [(1, "http_error", "slow down")]
-    later = [response(3, "A", START + 7 * HOUR, good)]
-    assert failures_after(later, later) == [*at_once, (2, "missing", None)]
-    assert tuples(topic.read(spark), "message_id") == [(3,)]
+
+    throttled = (3, "bad_response", "ok", "http_error")
+    copies_and_partners = ([*air, good_response(3, at)], [good_response(4, at + 2)])
+    published = [(1, 4, 9.5), (4, 4, 9.5)]
+    pending = (5, "pending", "ok", "missing")
+    assert state_after(*copies_and_partners) == (published, [too_far, throttled, pending])
+
+    given_up, days_later = (5, "no_partner", "ok", "missing"), (6, "pending", "missing", "ok")
+    later = state_after([], [good_response(6, at + 5 * DAY)])
+    assert later == (published, [too_far, throttled, given_up, days_later])
+    after_all = state_after([], [good_response(5, at)])
+    assert after_all == ([*published, (5, 4, 9.5)], [too_far, throttled, days_later])
+
+
+def test_parts_of_the_live_system_can_also_run_alone(topic, store, land_responses):
+    def feeds_after(poll_id):
+        return land_responses(*[[good_response(poll_id, START + poll_id * HOUR)]] * 2)
+
+    run_live_system(*feeds_after(1), topic, store, every_seconds=None)
+    wait_for(start_producer(*feeds_after(2), topic, store, every_seconds=None))
+    wait_for(statistics.start_message_statistics(topic, store))
+    run_live_system(*feeds_after(3), topic, store, every_seconds=None)
+    assert tuples(overview(store), "stats_rows", "high_aqi_rows", "result_rows") == [(3, 3, 26)]
+    assert not store.spark.streams.active
+
+
+def test_consumer_keeps_its_start_at_the_newest_message_and_backfill_ends_there(topic, store, send):
+    def stored_after(job):
+        job()
+        return tuples(store.read(statistics.MESSAGE_STATISTICS), "stat_id", "loaded_by")
+
+    def consume():
+        wait_for(statistics.start_message_statistics(topic, store, from_newest=True))
+
+    def backfill():
+        statistics.backfill_statistics(topic, store)
+
+    send(message(5, "A", START + DAY), message(6, None, START))
+    assert stored_after(consume) == []
+    send(message(1, "A", START))
+    assert stored_after(consume) == [(1, "resumed")]
+    send(message(2, "A", START))
+    assert stored_after(backfill) == stored_after(backfill) == [(1, "resumed"), (5, "backfill")]
+    assert stored_after(consume) == [(1, "resumed"), (2, "resumed"), (5, "backfill")]
+    assert tuples(store.read(quarantine_of("statistics")), "message_id") == [(6,)]
+
+
+def test_poll_round_writes_as_many_rows_after_30_days_as_after_3(spark, tmp_path):
+    def poll_round(hour):
+        ts = START + hour * HOUR
+        values = [{"temperature": (hour * n) % 17, "o3": 80 + hour % (n + 40)} for n in range(5)]
+        return [message(hour * 5 + n, f"city {n}", ts, **values[n]) for n in range(5)]
+
+    def rows_written_after(days):
+        folder = tmp_path / f"topic_{days}"
+        topic, store = FolderTopic(str(folder)), Store(spark, str(tmp_path / f"store_{days}"))
+        history = [row for hour in range(days * 24) for row in poll_round(hour)]
+        land(arrow_table(inputs.TOPIC_MESSAGES, history), folder)
+        wait_for(start_window_results(topic, store))
+        old_files = data_files(store, "*/window_date=2024-01-01")
+        land(arrow_table(inputs.TOPIC_MESSAGES, poll_round(days * 24)), folder)
+        work = work_of(spark, lambda: wait_for(start_window_results(topic, store)))
+        assert old_files and data_files(store, "*/window_date=2024-01-01") == old_files
+        averages = sliding_averages(usable_readings(topic.read(spark))).drop("reading_count")
+        assert_same_table(live_results(store).toArrow(), with_city_insights(averages).toArrow())
+        return work.rows_written
+
+    # Each city has 25 windows and 2 parts on the two touched dates, and one row of insights.
+    assert rows_written_after(3) == rows_written_after(30) == 5 * (25 + 2 + 1)
+
+
+def test_second_writer_and_other_limits_are_refused(topic, store, send):
+    send(message(1, "A", START, temperature=7, o3=150))
+    wait_for(start_all_consumers(topic, store))
+    assert tuples(live_results(store), "high_o3_temp_threshold") == [(7.0,)] * 24
+    for start in (start_window_results, archive.start_archive, statistics.start_message_statistics):
+        with pytest.raises(ValueError, match="is kept by all_consumers"):
+            start(topic, store)
+    with pytest.raises(ValueError, match="o3=100.0"):
+        start_all_consumers(topic, store, limits=LIMITS | {"o3": 120})

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 
 from airshed.model import ARRIVAL_ORDER
 from airshed.operators.messages import flat_readings
+from airshed.operators.statistics import with_int_count
 from airshed.plans import feeds_sql, messages_sql, streams_sql
 from airshed.sources import inputs
 from airshed.sources.store import Store
 from airshed.sources.topics import FolderTopic
 from airshed.streaming import all_consumers, archive, monitoring, sessions, statistics, windows
-from airshed.streaming.producer import start_producer
+from airshed.streaming.producer import LIVE_FAILED_POLLS, start_producer
 from airshed.streaming.runner import quarantine_of, wait_for
-from airshed.streaming.window_results import LIVE_RESULTS, start_window_results
+from airshed.streaming.window_results import live_results, start_window_results
 from tests.comparison import assert_holds_sql, assert_matches_sql
 from tests.rows import land
 from tests.sessions import FEW_STATE_PARTITIONS, session_with
@@ -34,7 +35,14 @@ class Consumer:
 
 
 def table(layout):
-    return lambda store: store.read(layout).withColumnRenamed("stat_id", "message_id")
+    return lambda store: store.read(layout)
+
+
+def statistics_table(layout):
+    def read(store):
+        return with_int_count(store.read(layout)).withColumnRenamed("stat_id", "message_id")
+
+    return read
 
 
 def plain(start):
@@ -63,12 +71,12 @@ CONSUMERS = {
     ),
     "statistics": Consumer(
         plain(statistics.start_message_statistics),
-        table(statistics.MESSAGE_STATISTICS),
+        statistics_table(statistics.MESSAGE_STATISTICS),
         streams_sql.STREAM_MESSAGE_STATS,
     ),
     "hourly_statistics": Consumer(
         plain(statistics.start_hourly_statistics),
-        table(statistics.HOURLY_STATISTICS),
+        statistics_table(statistics.HOURLY_STATISTICS),
         streams_sql.STREAM_CITY_STATS,
     ),
     "current_conditions": Consumer(
@@ -82,7 +90,7 @@ CONSUMERS = {
         streams_sql.STREAM_SLIDING_AVERAGES,
     ),
     "window_results": Consumer(
-        plain(start_window_results), table(LIVE_RESULTS), streams_sql.STREAM_WINDOW_RESULTS
+        plain(start_window_results), live_results, streams_sql.STREAM_WINDOW_RESULTS
     ),
     "closed_windows": Consumer(
         plain(windows.start_closed_windows),
@@ -192,3 +200,8 @@ def test_producer_survives_crashes_and_late_landings(session, crashes, awkward_d
 
     published = flat_readings(topic.read(session), "poll_id")
     assert_matches_sql(published, feeds_sql.STREAM_COMBINE_FEEDS, awkward_dir)
+    log = store.read(LIVE_FAILED_POLLS)
+    assert_holds_sql(log.where("verdict <> 'too_far_apart'"), feeds_sql.FAILED_POLLS, awkward_dir)
+    accounted_for = published.select("poll_id", "city").union(log.select("poll_id", "city"))
+    polls = " UNION ".join(f"SELECT poll_id, city FROM {feed.name}" for feed in feeds)
+    assert_matches_sql(accounted_for, polls, awkward_dir)

@@ -8,8 +8,10 @@ from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from airshed.jobs import results
+from airshed.operators.statistics import with_int_count
 from airshed.plans import streams_sql, windows_sql
 from airshed.session import small_frame
 from airshed.sources import inputs
@@ -18,11 +20,11 @@ from airshed.sources.layout import Layout
 from airshed.sources.parquet_table import ParquetTable
 from airshed.sources.store import Store
 from airshed.sources.topics import FolderTopic
-from airshed.streaming import statistics
+from airshed.streaming import statistics, window_results
 from airshed.streaming.runner import wait_for
 from tests.comparison import assert_holds_sql
 from tests.crashes import Crash
-from tests.rows import tuples
+from tests.rows import START, arrow_table, land, message, tuples
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -123,17 +125,27 @@ def test_upsert_rewrites_only_the_buckets_of_its_cities(store, levels):
     assert (len(before), len(before & files())) == (3, 2)
 
 
-def test_replacement_that_lost_a_date_half_way_is_finished_by_the_next_writer(store, levels):
-    def lose_monday(table, staged):
-        levels().drop("day").write.parquet(f"{store.root.path}/levels/day={MONDAY}", "overwrite")
+@pytest.mark.parametrize("stop", ["while writing", "between two partitions", "before emptying"])
+def test_killed_replacement_is_completed_or_ignored_by_the_next_writer(store, levels, stop):
+    folder, swap_in = f"{store.root.path}/levels", ParquetTable._swap_in
+
+    def killed(table, writer):
+        if stop == "before emptying":
+            swap_in(table, writer)
+        elif stop == "while writing":
+            writer.parquet(f"{folder}/.spark-staging-1/_temporary/0")
+        else:
+            writer.parquet(f"{folder}/.spark-staging-1")
+            Path(folder, f"day={MONDAY}").rename(Path(store.root.path, "lost"))
         raise Crash
 
     store.table(LEVELS).upsert(levels(A, B, C))
-    with patch.object(ParquetTable, "_publish", lose_monday), pytest.raises(Crash):
-        store.table(LEVELS).upsert(levels(REVISED_A))
-    assert tuples(store.table(LEVELS).read()) == [REVISED_A, B, C]
+    with patch.object(ParquetTable, "_swap_in", killed), pytest.raises(Crash):
+        store.table(LEVELS).replace(levels(REVISED_A, B))
+    expected = [A, B, C] if stop == "while writing" else [REVISED_A, B]
+    assert tuples(store.table(LEVELS).read()) == expected
 
-    store.table(LEVELS).upsert(levels(A))
+    store.table(LEVELS).upsert(levels(A, C))
     assert tuples(store.table(LEVELS).read()) == [A, B, C]
 
 
@@ -179,6 +191,27 @@ def test_results_and_statistics_reach_the_database(spark, database_store, tiny_d
 
     topic = FolderTopic(inputs.TOPIC_MESSAGES.path_in(tiny_dir))
     wait_for(statistics.start_message_statistics(topic, database_store))
-    stored = database_store.read(statistics.MESSAGE_STATISTICS)
+    stored = with_int_count(database_store.read(statistics.MESSAGE_STATISTICS))
     renamed = stored.withColumnRenamed("stat_id", "message_id")
     assert_holds_sql(renamed, streams_sql.STREAM_MESSAGE_STATS, tiny_dir)
+
+
+def test_live_results_reach_the_database(database_store, tmp_path):
+    for number, temperature in enumerate((10, 20)):
+        sent = [message(number, "A", START, temperature=temperature, o3=100)]
+        land(arrow_table(inputs.TOPIC_MESSAGES, sent), tmp_path / "topic")
+        topic = FolderTopic(str(tmp_path / "topic"))
+        wait_for(window_results.start_window_results(topic, database_store))
+    layouts = (window_results.LIVE_AVERAGES, window_results.LIVE_INSIGHTS)
+    averages, insights = map(database_store.read, layouts)
+    assert tuples(averages, "avg_temperature") == [(15.0,)] * 24
+    assert tuples(insights, "high_o3_temp_threshold") == [(15.0,)]
+
+
+def test_text_that_the_database_would_cut_is_refused(spark, database_store):
+    notes = Layout("notes", {"note_id": "bigint", "note": "string"}, ("note_id",), served=True)
+    table = database_store.table(notes)
+    table.upsert(small_frame(spark, [(1, "x" * 32_000)], notes.ddl))
+    with pytest.raises(PySparkException, match="would cut note"):
+        table.upsert(small_frame(spark, [(1, "😀" * 16_001)], notes.ddl))
+    assert tuples(table.read()) == [(1, "x" * 32_000)]
