@@ -4,8 +4,9 @@ Sets of a page's runs are the bits of a whole number here.
 """
 
 import re
+from collections import Counter, deque
 from collections.abc import Callable, Container, Iterable
-from itertools import accumulate, compress, groupby
+from itertools import accumulate, compress, count, groupby
 from operator import mul
 
 from airshed.llm.html_page import Element, Page
@@ -15,10 +16,11 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus footer
+    gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo recommended related replies reply responses share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar topbar trending widget""".split()
 )
 # Names that tell a state or a subject, as in "page-with-sidebar" or "tag-cookies".
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
@@ -26,8 +28,10 @@ _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_EVERY_RUN = -1
 _BOXES = ("html", "body", "div", "td", "form")
 _LONGEST_MENU_LABEL = 30
+_LEAST_SHARE_OF_FULLEST_BOX = 0.25
 
 
 def main_text(
@@ -61,35 +65,63 @@ def content_of(page: Page) -> str:
 
 
 def _article(page: Page, roles: dict[str, list[Element]], present: int) -> int:
-    """The present runs in the marked article, or in the smallest box with most of the prose."""
-    in_title = _inside(roles["h1"])
-    weight, title_weight = _weigher(page, present), _weigher(page, present & in_title)
-    for role in ("article", "main"):
-        if marked := list(filter(weight, roles[role])):
-            titled = list(filter(title_weight, marked))
-            return present & _inside([*titled, max(marked, key=weight)] if titled else marked)
-
+    """The present runs in the marked article, or else from the title to the end of its prose."""
+    weight = _weigher(page, present)
+    if marked := list(filter(weight, roles["article"])):
+        in_title = present & _inside(roles["h1"])
+        titled = [article for article in marked if _inside([article]) & in_title]
+        return present & _inside(titled or marked)
+
+    present &= _inside(filter(weight, roles["main"])) or _EVERY_RUN
     present &= ~_inside(_link_lists(page, present & _inside(roles["a"]), weight))
-    weight, title_weight = _weigher(page, present), _weigher(page, present & in_title)
-    for box in (element for element in page.elements if element.tag in _BOXES):
-        holds_most = 5 * weight(box) >= 3 * weight(page.elements[-1])
-        holds_title = title_weight(box) or not title_weight(page.elements[-1])
-        if holds_most and holds_title and "" in page.runs[box.start : box.stop]:
-            return present & _inside([box])
-    return present
+    title = max(filter(_weigher(page, present), roles["h1"]), key=weight, default=None)
+    boxes = _prose_boxes(page, present, title.stop) if title else []
+    if not boxes:
+        return present & (_inside(_prose_boxes(page, present, 0)) or _EVERY_RUN)
+    up_to_prose = (1 << max(box.stop for box in boxes)) - (1 << title.start)
+    return present & (up_to_prose | _inside(boxes))
+
+
+def _prose_boxes(page: Page, present: int, first_run: int) -> list[Element]:
+    """The first box from that run on with much prose of its own, and any that are labelled alike.
+
+    A run belongs to the innermost box with several blocks. Reader comments lose out, because they
+    follow the article and have a box each.
+    """
+    edges = [0, *accumulate(not run for run in page.runs)]
+    boxes = [e for e in page.elements if e.tag in _BOXES and edges[e.stop] > edges[e.start]]
+    box_of, unclaimed = {}, []
+    later_runs = compress(count(), _flags(page, present >> first_run << first_run))
+    waiting = deque(run for run in later_runs if page.runs[run].strip())
+    for number, box in enumerate(boxes):
+        while waiting and waiting[0] < box.stop:
+            unclaimed.append(waiting.popleft())
+        while unclaimed and unclaimed[-1] >= box.start:
+            box_of[unclaimed.pop()] = number
+    prose = Counter()
+    for run in sorted(box_of):
+        prose[box_of[run]] += len(page.runs[run].strip())
+    if not prose:
+        return []
+    enough = max(prose.values()) * (_LEAST_SHARE_OF_FULLEST_BOX if first_run else 1)
+    chosen = next(boxes[number] for number, weight in prose.items() if weight >= enough)
+    return [chosen, *(box for box in boxes if box.attributes == chosen.attributes != "")]
 
 
 def _furniture(page: Page, roles: dict[str, list[Element]]) -> Iterable[Element]:
     """What is marked as furniture, except an article's own header and wrappers of the content."""
-    in_content = _inside(roles["article"] + roles["main"])
-    landmarks = _inside(roles["h1"]) | sum({1 << element.start for element in roles["main"]})
-    weight = _weigher(page, -1)
+    in_content, in_title = _inside(roles["article"] + roles["main"]), _inside(roles["h1"])
+    weight = _weigher(page, _EVERY_RUN)
     yield from roles["hidden"]
     yield from (element for element in roles["header"] if not _inside([element]) & in_content)
     for element in roles["furniture"]:
-        is_large = element.tag in _BOXES and 2 * weight(element) > weight(page.elements[-1])
-        if not (is_large and _inside([element]) & landmarks):
-            yield element
+        if element.tag in (*_BOXES, "article", "section"):
+            titles = _inside([element]) & in_title
+            is_large = 2 * weight(element) > weight(page.elements[-1])
+            has_main = any(element.start < main.start < element.stop for main in roles["main"])
+            if has_main or titles & in_content or (titles and is_large):
+                continue
+        yield element
 
 
 def _link_lists(page: Page, in_link: int, weight: Callable[[Element], int]) -> Iterable[Element]:

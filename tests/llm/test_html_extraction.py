@@ -42,6 +42,15 @@ PAGES = {
         <div><p>{STORY}</p><p>See <a href=c>this</a> as well.</p></div><div>Margin</div>""",
         [STORY, "See this as well."],
     ),
+    "unmarked comments that outweigh a story in two parts": (
+        f"""<div><h1>Title</h1><div class=k1><p>{STORY}</div><div class=k1><p>The end.</div>
+        <div>{f"<div class=k2><p>A reader<p>{STORY * 2}</div>" * 5}</div></div>""",
+        ["Title", STORY, "The end."],
+    ),
+    "box inside a story": (
+        f"<div><h1>Title</h1><p>{STORY}<div><p>{STORY}</div><p>The end.</div><div>Margin</div>",
+        ["Title", STORY, STORY, "The end."],
+    ),
     "form around the whole page": (f"<form><h1>Title</h1><p>{STORY}</form>", ["Title", STORY]),
     "implied ends": (
         "<article><ul><li class=share>x<li>a<ul><li>b</ul>c</ul><table><tr><td>d<td>e</table></i>",
