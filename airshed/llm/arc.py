@@ -24,7 +24,6 @@ _HEADER_LINES = {
     1: re.compile(f"{_START} {_END}", re.ASCII),
     2: re.compile(f"{_START} {_VERSION_2_FIELDS} {_END}", re.ASCII),
 }
-_LONGEST_HEADER_LINE = 2**16
 _READ_BYTES = 2**24
 
 
@@ -71,12 +70,9 @@ def parse_arc(name: str | None, content: bytes | None) -> Iterator[ArcRecord]:
         return record
 
     try:
-        while line := stream.readline(_LONGEST_HEADER_LINE):
+        while line := stream.readline(_READ_BYTES):
             text = line.decode(errors="replace")
-            header = _HEADER_LINES[version].fullmatch(text)
-            if text.startswith(FILE_DESCRIPTION):
-                header = _HEADER_LINES[2].fullmatch(text) or _HEADER_LINES[1].fullmatch(text)
-            if header:
+            if header := _header_of(text, version):
                 if unparsed:
                     yield set_aside("unparsed")
                 fields = header.groupdict()
@@ -96,6 +92,14 @@ def parse_arc(name: str | None, content: bytes | None) -> Iterator[ArcRecord]:
         yield set_aside("unparsed")
 
 
+def _header_of(line: str, version: int) -> re.Match | None:
+    """A file description comes before the version that it states, so it may have either form."""
+    if not line.rstrip()[-1:].isdigit():
+        return None
+    versions = (2, 1) if line.startswith(FILE_DESCRIPTION) else (version,)
+    return next(filter(None, (_HEADER_LINES[each].fullmatch(line) for each in versions)), None)
+
+
 def _read_up_to(stream: BinaryIO, length: int) -> bytes:
     """Read in steps, so that an absurd declared length reserves no memory."""
     parts = []

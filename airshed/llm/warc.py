@@ -33,6 +33,7 @@ _FIELDS = {
     "ip_address": "WARC-IP-Address",
     "refers_to": "WARC-Refers-To",
     "refers_to_date": "WARC-Refers-To-Date",
+    "refers_to_uri": "WARC-Refers-To-Target-URI",
     "truncated": "WARC-Truncated",
     "content_type": "Content-Type",
 }
@@ -82,12 +83,13 @@ def convert_arc(
         F.when(may_repeat & F.isnull("damage"), F.unhex(F.sha2(payload, 256))).alias("content"),
     )
 
-    rank = F.struct(F.isnull("precedence"), "precedence", "record_id", "date")
+    original = F.struct("record_id", "date", "target_uri").alias("original")
+    rank = F.struct(F.isnull("precedence"), "precedence", original)
     originals = written(
         converted.groupBy("content")
         .agg(F.min(rank).alias("first"), F.count("content").alias("copies"))
         .where(F.col("copies") > 1)
-        .select("content", F.struct("first.record_id", "first.date").alias("original"))
+        .select("content", "first.original")
     )
     is_revisit = F.col("original.record_id") != F.col("record_id")
     revisited = look_up(converted, originals, ["content"], "left").withColumns(
@@ -95,6 +97,7 @@ def convert_arc(
             "record_type": F.when(is_revisit, "revisit").otherwise(F.col("record_type")),
             "refers_to": F.when(is_revisit, F.col("original.record_id")),
             "refers_to_date": F.when(is_revisit, F.col("original.date")),
+            "refers_to_uri": F.when(is_revisit, F.col("original.target_uri")),
         }
     )
     return revisited.select(*_FIELDS, "http_headers", "payload")

@@ -120,6 +120,7 @@ def test_later_copies_revisit_the_earliest_across_files(spark, as_if_large, tmp_
     assert [(r.record_type, r.refers_to, r.refers_to_date, r.payload) for r in revisits] == [
         ("revisit", original.record_id, "2001-01-01T00:00:00Z", b"")
     ] * 3
+    assert {each.refers_to_uri for each in revisits} == {"http://a.example/"}
     assert sum(each.payload == b"few" for each in records) == 4
 
 
