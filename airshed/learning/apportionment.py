@@ -35,7 +35,7 @@ _TINY = 1e-9
 
 
 class Fit(NamedTuple):
-    """A profile per source, the share of all squares that they leave unexplained, and the effort."""
+    """A profile per source, the share of all squares that they do not explain, and the effort."""
 
     profiles: np.ndarray
     unexplained_share: float
@@ -204,7 +204,8 @@ def _summed_products(values: DataFrame, units: np.ndarray, profiles: np.ndarray)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (_products(_matrix(batch.columns) / units, profiles) for batch in batches)
-        yield pa.record_batch({"cell": np.arange(nothing.size), "part": sum(parts, nothing).ravel()})
+        total = sum(parts, nothing).ravel()
+        yield pa.record_batch({"cell": np.arange(len(total)), "part": total})
 
     parts = values.mapInArrow(add_up, "cell bigint, part double")
     products = nothing.copy()
