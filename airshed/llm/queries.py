@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm import packing, sentence_pieces
 from airshed.llm.attention import GatedAttention
+from airshed.llm.chat import expand_prefix_targets
 from airshed.llm.exact_dedup import exact_duplicates, without_white_space
 from airshed.llm.html_extraction import extract_main_text
 from airshed.llm.minhash import Similarity
@@ -91,6 +92,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies_apart_from_spacing(load_table(spark, data_dir, "documents")).drop("text_hash")
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training example per assistant turn, with the place of that reply in its text."""
+    return expand_prefix_targets(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by sharing 80 percent of their word pairs."""
     docs = load_table(spark, data_dir, "documents")
