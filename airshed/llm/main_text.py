@@ -47,12 +47,16 @@ def main_text(
     roles = _by_role(page.elements)
     content = ~_inside(_furniture(page, roles))
     template = _inside(element for element in blocks if element.subtree in pervasive)
+    # Pages whose marked articles even share their title are versions of one article.
+    marked = _inside(roles["article"])
+    if template & marked & _inside(roles["h1"]):
+        template &= ~marked
     article = _article(page, roles, content & ~template)
     in_article = _weigher(page, article)
     template |= _inside(e for e in blocks if e.subtree in recurring and not in_article(e))
 
-    marked_runs = zip(page.runs, _flags(page, article & ~template))
-    runs = (run for run, stays in marked_runs if stays or not run)
+    judged_runs = zip(page.runs, _flags(page, article & ~template))
+    runs = (run for run, stays in judged_runs if stays or not run)
     texts = (" ".join("".join(parts).split()) for _, parts in groupby(runs, bool))
     deleted = sum(map(len, compress(page.runs, _flags(page, template))))
     return [text for text in texts if text], deleted
@@ -168,8 +172,8 @@ def _inside(elements: Iterable[Element]) -> int:
 
 
 def _flags(page: Page, runs: int) -> Iterable[bool]:
-    count = len(page.runs)
-    return map("1".__eq__, reversed(f"{runs % (1 << count):0{count}b}"))
+    size = len(page.runs)
+    return map("1".__eq__, reversed(f"{runs & ((1 << size) - 1):0{size}b}"))
 
 
 def _weigher(page: Page, runs: int) -> Callable[[Element], int]:

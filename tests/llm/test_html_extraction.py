@@ -102,6 +102,13 @@ def test_template_goes_on_its_own_host_only(spark, as_if_large, limits):
     assert ("Exchange hashpartitioning" in plan_of(found)) == bool(limits)
 
 
+def test_versions_of_one_article_are_no_template(spark):
+    bodies = [f"<h1>Title</h1><p>{STORY}<p>Update {number}" for number in range(6)]
+    rows = [(n, "http://a.example", f"<article>{body}</article>") for n, body in enumerate(bodies)]
+    found = extract_main_text(pages_of(spark, rows)).select("text")
+    assert_rows(found, [(f"Title\n{STORY}\nUpdate {number}",) for number in range(6)])
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     def article(source: str) -> str:
         inside = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
