@@ -95,7 +95,7 @@ def _components(members: DataFrame, candidates: DataFrame, similarity: Similarit
     Pivots are tried again, from among the strays, for as long as that clears a good part of the
     crowded buckets. They only save work: the last step compares whatever is still unconnected.
     """
-    members = members.join(candidates.select("doc_id", "load"), "doc_id")
+    members = members.join(hinted(candidates.select("doc_id", "load")), "doc_id")
     crowded = members.withColumns({"component": F.col("doc_id"), "is_stray": F.lit(True)})
     links, strays_before = None, float("inf")
     while True:
@@ -104,7 +104,7 @@ def _components(members: DataFrame, candidates: DataFrame, similarity: Similarit
         components = connected_components(links)
         # A document whose set equals its pivot's can have no link that the pivot lacks.
         copies = found.where("same").select(F.greatest("a", "b").alias("doc_id"))
-        members = _open_buckets(members.join(copies, "doc_id", "left_anti"), components)
+        members = _open_buckets(members.join(hinted(copies), "doc_id", "left_anti"), components)
         crowded = members.where(F.col("stray_blocks") > 1)
         strays = crowded.where("is_stray").count()
         if not 0 < strays < 0.75 * strays_before:
@@ -120,9 +120,9 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     """Tiles that set the smallest stray of each bucket against the rest, a block at a time."""
     first_stray = F.min_by("component", "doc_id").alias("pivot_component")
     strays = members.where("is_stray")
-    pivots = strays.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), first_stray)
+    pivots = written(strays.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), first_stray))
     meetings = written(
-        members.join(pivots, "bucket")
+        look_up(members, pivots, ["bucket"])
         .where(F.col("component") != F.col("pivot_component"))
         .select("pivot", "pivot_component", "doc_id", "component", "load")
         .distinct()
@@ -144,7 +144,7 @@ def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     placed = written(
         members.select("bucket", "band", "doc_id", "load")
         .distinct()
-        .join(known, "doc_id", "left")
+        .join(hinted(known), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
     shares = placed.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
@@ -154,7 +154,7 @@ def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
         F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
         F.ceil(F.max("load")).alias("other_blocks"),
     )
-    still_open = placed.join(buckets.where(F.col("components") > 1), "bucket")
+    still_open = look_up(placed, written(buckets.where(F.col("components") > 1)), ["bucket"])
     is_stray = F.col("component") != F.col("largest")
     return written(still_open.withColumn("is_stray", is_stray).drop("components", "largest"))
 
