@@ -8,13 +8,15 @@ are shuffled for the count; the pages are simply parsed a second time.
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from airshed.llm.html_page import Page
 from airshed.llm.main_text import content_of, main_text
-from airshed.llm.tasks import flat_map, text_of
+from airshed.llm.tasks import arrow_schema, batches_of, flat_map, rows_of, text_of
 from airshed.operators.lookup import look_up
 from airshed.session import written
 
@@ -23,6 +25,8 @@ PAGES_PER_SALT = 10_000
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _EVERY_PAGE = -1
+_PAGE = ("page_id", "url", "html")
+_TEMPLATE = ("recurring", "pervasive")
 
 
 @dataclass(frozen=True)
@@ -55,18 +59,24 @@ def extract_main_text(
         F.col("page_id").cast("bigint"), "url", _host().alias("host"), text_of("html").alias("html")
     )
     templates = written(site_templates(pages, recurrence))
-
-    def extracted(page_id, url, html, recurring, pervasive) -> Iterator[tuple]:
-        blocks, deleted = main_text(Page(html), set(recurring or ()), set(pervasive or ()))
-        text = block_separator.join(blocks)
-        yield page_id, url, text, len(text), deleted
+    ddl = "page_id bigint, url string, text string, n_chars bigint, template_chars bigint"
+    schema = arrow_schema(ddl)
+
+    def extracted(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Pages are taken host by host, so that a batch unpacks each template once."""
+        hosts = pa.table({"host": batch["host"], "row": np.arange(len(batch))})
+        for rows in hosts.group_by("host").aggregate([("row", "list")])["row_list"].to_pylist():
+            template = [set(batch[name][rows[0]].as_py() or ()) for name in _TEMPLATE]
+            for page_id, url, html in rows_of([batch.select(_PAGE).take(rows)]):
+                blocks, deleted = main_text(Page(html), *template)
+                text = block_separator.join(blocks)
+                yield page_id, url, text, len(text), deleted
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of(schema, (row for batch in batches for row in extracted(batch)))
 
     equipped = _with_templates(pages, templates, max_broadcast_bytes, pages_per_salt)
-    return flat_map(
-        equipped.select("page_id", "url", "html", "recurring", "pervasive"),
-        "page_id bigint, url string, text string, n_chars bigint, template_chars bigint",
-        extracted,
-    )
+    return equipped.mapInArrow(extract, ddl)
 
 
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
