@@ -13,7 +13,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm.tasks import arrow_schema, batches_of, rows_of
+from airshed.llm.tasks import arrow_schema, batches_of, map_batches, rows_of
 from airshed.sources.files import Location
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -63,7 +63,7 @@ def write_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batches_of(schema, map(stored, contents(rows_of(batches))))
 
-    rows.mapInArrow(write, _MANIFEST_DDL).write.parquet(f"{target.path}/{_MANIFEST}/files")
+    map_batches(rows, write, _MANIFEST_DDL).write.parquet(f"{target.path}/{_MANIFEST}/files")
 
 
 def compressed_files(records: Iterable[bytes], file_bytes: int, level: int) -> Iterator[bytes]:

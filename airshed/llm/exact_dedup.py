@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm import ragged
 from airshed.llm.radix_trie import RadixTrie
-from airshed.llm.tasks import arrow_schema, batch_of, batches_of, chunks, rows_of, text_of
+from airshed.llm.tasks import arrow_schema, batch_of, batches_of, map_batches, rows_of, text_of
 from airshed.llm.texts import WHITE_SPACE
 from airshed.session import partition_count, written
 
@@ -113,10 +113,7 @@ def _combined(claims: DataFrame) -> DataFrame:
         owners = batch.take(order[offsets[:-1]]).columns[:-2]
         return batch_of(schema, [*owners, np.diff(offsets), members])
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (combined(batch[rows]) for batch in batches for rows in chunks(batch["key"], 2**24))
-
-    return claims.mapInArrow(combine, _CLAIM)
+    return map_batches(claims, lambda batches: map(combined, batches), _CLAIM)
 
 
 @dataclass(slots=True)
@@ -177,7 +174,7 @@ def _settled(claims: DataFrame, partitions: int, trie_bytes: int, passes: int =
     content = F.xxhash64("key", F.lit(passes))
     routed = claims.repartition(partitions, F.length("key"), content, "shard")
     ticket = F.monotonically_increasing_id()
-    outcome = written(routed.mapInArrow(settle, ddl).withColumn("ticket", ticket))
+    outcome = written(map_batches(routed, settle, ddl).withColumn("ticket", ticket))
     results = ("keep_id", "group_size", "text_sha256")
     final = outcome.where(F.isnull("key")).select(*results, "members")
     unsettled = outcome.where(F.isnotnull("key"))

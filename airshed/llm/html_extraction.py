@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from airshed.llm.html_page import Page
 from airshed.llm.main_text import content_of, main_text
-from airshed.llm.tasks import arrow_schema, batches_of, flat_map, rows_of, text_of
+from airshed.llm.tasks import arrow_schema, batches_of, flat_map, map_batches, rows_of, text_of
 from airshed.operators.lookup import look_up
 from airshed.session import written
 
@@ -76,7 +76,7 @@ def extract_main_text(
         return batches_of(schema, (row for batch in batches for row in extracted(batch)))
 
     equipped = _with_templates(pages, templates, max_broadcast_bytes, pages_per_salt)
-    return equipped.mapInArrow(extract, ddl)
+    return map_batches(equipped, extract, ddl)
 
 
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:

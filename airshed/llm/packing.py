@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm import ragged
 from airshed.llm.bins import best_fit_decreasing, lower_bound
-from airshed.llm.tasks import arrow_schema, batch_of, chunks, text_of
+from airshed.llm.tasks import arrow_schema, batch_of, chunks, map_batches, text_of
 from airshed.llm.texts import Texts
 from airshed.llm.token_counts import ID_TYPE, broadcast_encoder
 from airshed.session import written
@@ -91,7 +91,7 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pieces_of(batch[rows]) for batch in batches for rows in chunks(batch["text"]))
 
-    return docs.select("doc_id", text_of().alias("text")).mapInArrow(cut, ddl)
+    return map_batches(docs.select("doc_id", text_of().alias("text")), cut, ddl)
 
 
 def pack(

@@ -13,7 +13,7 @@ from airshed.llm.attention import GatedAttention
 from airshed.llm.passages import FEATURES, passage_features
 from airshed.llm.tasks import Columns, text_of, with_text_results
 from airshed.llm.texts import Texts
-from airshed.session import written
+from airshed.session import small_frame, written
 
 THRESHOLD = 0.3
 MAX_TRAINING_DOCUMENTS = 8_000
@@ -61,7 +61,7 @@ def fit_classifier(
         else:
             left_out.append((draw,))
     if left_out:
-        surplus = docs.sparkSession.createDataFrame(left_out, "draw bigint")
+        surplus = small_frame(docs.sparkSession, left_out, "draw bigint")
         bags = bags.join(F.broadcast(surplus), "draw", "left_anti")
 
     sample = bags.toArrow().sort_by("draw")

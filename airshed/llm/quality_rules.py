@@ -20,6 +20,7 @@ from airshed.llm.tasks import (
     arrow_schema,
     batch_of,
     chunks,
+    map_batches,
     sample_texts,
     with_text_results,
 )
@@ -119,7 +120,7 @@ def profile_rules(
             for rows in chunks(texts):
                 yield batch_of(schema, list(zip(*observations(Texts.of(texts[rows])))))
 
-    observed = sample_texts(docs, sample_rows).mapInArrow(observe, ddl)
+    observed = map_batches(sample_texts(docs, sample_rows), observe, ddl)
     totals = observed.groupBy("scan", "rules").agg(F.sum("amount")).collect()
     return Profile(
         seconds={scans[scan]: total for scan, _, total in totals if scan is not None},

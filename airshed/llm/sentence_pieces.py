@@ -16,7 +16,7 @@ from airshed.llm.piece_model import load_piece_model
 from airshed.llm.tasks import Columns, broadcast, with_text_results
 from airshed.llm.texts import Texts
 
-BATCH_BYTES = 2**22
+BATCH_BYTES = 5 * 2**20
 
 
 def encode(docs: DataFrame, model_path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

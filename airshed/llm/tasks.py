@@ -21,7 +21,8 @@ from airshed.llm.texts import Texts
 CHUNK_BYTES = 2**18
 
 _ROW_OVERHEAD_BYTES = 32
-_OUTPUT_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SAMPLE_ROWS_PER_TASK = 2_000
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -52,13 +53,23 @@ def batches_of(schema: pa.Schema, rows: Iterable[tuple]) -> Iterator[pa.RecordBa
     for row in rows:
         held.append(row)
         size += sum(map(sys.getsizeof, row))
-        if size > _OUTPUT_BATCH_BYTES:
+        if size > _BATCH_BYTES:
             yield batch_of(schema, list(zip(*held)))
             held, size = [], 0
     if held:
         yield batch_of(schema, list(zip(*held)))
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    ddl: str,
+) -> DataFrame:
+    """`mapInArrow` with batches of a few megabytes."""
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, ddl)
+
+
 def flat_map(rows: DataFrame, ddl: str, function: Callable[..., Iterable[tuple]]) -> DataFrame:
     """The rows that `function` gives for the values of each row, for work such as parsing."""
     schema = arrow_schema(ddl)
@@ -66,7 +77,7 @@ def flat_map(rows: DataFrame, ddl: str, function: Callable[..., Iterable[tuple]]
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batches_of(schema, (made for row in rows_of(batches) for made in function(*row)))
 
-    return rows.mapInArrow(mapped, ddl)
+    return map_batches(rows, mapped, ddl)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -90,6 +101,7 @@ def with_text_results(
 
     Only the text goes to Python and only the results come back. Nothing is shuffled.
     """
+    _use_small_batches(docs.sparkSession)
     schema = arrow_schema(ddl)
 
     @F.arrow_udf(StructType.fromDDL(ddl))
@@ -141,7 +153,7 @@ def map_groups(
             unfinished.append(batch)
         yield from results_of(unfinished)
 
-    return rows.repartition(key).sortWithinPartitions(*order).mapInArrow(over_groups, ddl)
+    return map_batches(rows.repartition(key).sortWithinPartitions(*order), over_groups, ddl)
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
@@ -149,6 +161,16 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches, unless the user has set one.
+
+    Spark's default lets a batch of documents reach 64 MB, of which every task holds several copies
+    outside the heap. The limit is read only when a plan runs, so it cannot be set just for a call.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 class _WithCode:
     def __init__(self, value: object):
         self._pickled = cloudpickle.dumps(value)

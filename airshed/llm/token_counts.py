@@ -7,7 +7,7 @@ No pre-token is ever shuffled. What the tiers hold affects only the speed, never
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from airshed.llm import ragged
 from airshed.llm.pretokens import ByteLevelBpe
 from airshed.llm.tasks import (
+    CHUNK_BYTES,
     arrow_schema,
-    batch_of,
+    batches_of,
     broadcast,
     chunks,
+    map_batches,
     sample_texts,
     with_text_results,
 )
@@ -68,25 +70,26 @@ def broadcast_encoder(
 ) -> Broadcast:
     """A `TwoTierEncoder` whose table has up to `table_entries` pre-tokens frequent in `docs`."""
     spark, bpe = docs.sparkSession, ByteLevelBpe(tokenizer_path)
-    plain = broadcast(spark, TwoTierEncoder(bpe, PretokenTable([], [])))
+    shared = broadcast(spark, bpe)
     ddl = "pretoken binary, ids binary, occurrences bigint"
     schema = arrow_schema(ddl)
 
     def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = plain.value, Counter()
+        bpe, seen = shared.value, Counter()
         for texts in (batch["text"] for batch in batches):
-            for rows in chunks(texts, 2**22):
-                spans = encoder.bpe.split(Texts.of(texts[rows]))
+            for rows in chunks(texts, 4 * CHUNK_BYTES):
+                spans = bpe.split(Texts.of(texts[rows]))
                 found, counts = spans.to_arrow(spans.lengths <= _KEY_BYTES).value_counts().flatten()
-                seen.update(dict(zip(found.to_pylist(), counts.to_pylist())))
-        top = dict(seen.most_common(table_entries))
-        yield batch_of(schema, [list(top), list(map(encoder.cached_ids, top)), list(top.values())])
-
-    nominated = sample_texts(docs, sample_rows).mapInArrow(commonest, ddl).toArrow()
-    plain.unpersist()
-    merged = nominated.group_by(["pretoken", "ids"]).aggregate([("occurrences", "sum")])
+                seen.update(dict(zip(found.to_numpy(False), counts.to_numpy().tolist())))
+        top = seen.most_common(table_entries)
+        return batches_of(schema, ((each, _packed_ids(bpe, each), count) for each, count in top))
+
+    nominated = map_batches(sample_texts(docs, sample_rows), commonest, ddl).toArrow()
+    shared.unpersist()
+    grouped = nominated.group_by(["pretoken", "ids"], use_threads=False)
+    merged = grouped.aggregate([("occurrences", "sum")])
     chosen = merged.sort_by([("occurrences_sum", "descending")])[:table_entries]
-    table = PretokenTable(chosen["pretoken"].to_pylist(), chosen["ids"].to_pylist())
+    table = PretokenTable(chosen["pretoken"].combine_chunks(), chosen["ids"].combine_chunks())
     return broadcast(spark, TwoTierEncoder(bpe, table))
 
 
@@ -97,13 +100,13 @@ class PretokenTable:
     collision. Earlier entries get the better slots. Entry -1 stands for a miss and has no tokens.
     """
 
-    def __init__(self, pretokens: Sequence[bytes], ids: Sequence[bytes]):
-        keys = Texts.of(pa.array(pretokens, pa.binary()))
+    def __init__(self, pretokens: pa.Array, packed_ids: pa.Array):
+        keys, ids = Texts.of(pretokens), Texts.of(packed_ids)
         low, high = _keys(keys.data, keys.offsets[:-1], np.diff(keys.offsets))
         self._low, self._high = np.append(low, np.uint64(0)), np.append(high, np.uint64(0))
-        self.lengths = np.array([len(each) // ID_TYPE.itemsize for each in ids] + [0], np.uint8)
+        self.lengths = np.append(np.diff(ids.offsets) // ID_TYPE.itemsize, 0).astype(np.uint8)
         self.starts = ragged.offsets_of(self.lengths)[:-1].astype(np.int32)
-        self.ids = np.frombuffer(b"".join(ids), ID_TYPE)
+        self.ids = ids.data.view(ID_TYPE)
 
         self._bits = (4 * len(keys) | 1).bit_length()
         self._slots = np.full(2**self._bits, -1, np.int32)
@@ -168,7 +171,7 @@ class TwoTierEncoder:
         """The packed ids of one pre-token. A full cache starts afresh."""
         ids = self._cache.get(pretoken)
         if ids is None:
-            ids = self._cache[pretoken] = np.array(self.bpe.ids_of(pretoken), ID_TYPE).tobytes()
+            ids = self._cache[pretoken] = _packed_ids(self.bpe, pretoken)
             self._room -= len(pretoken) + len(ids) + _CACHE_ENTRY_BYTES
             if self._room < 0:
                 self._cache, self._room = {}, self._cache_bytes
@@ -182,6 +185,10 @@ class TwoTierEncoder:
         return ids.data.view(ID_TYPE), ids.offsets // ID_TYPE.itemsize
 
 
+def _packed_ids(bpe: ByteLevelBpe, pretoken: bytes) -> bytes:
+    return np.array(bpe.ids_of(pretoken), ID_TYPE).tobytes()
+
+
 def _keys(
     data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

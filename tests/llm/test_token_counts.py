@@ -32,7 +32,8 @@ def test_results_do_not_depend_on_what_the_tiers_hold(bpe_path, ids_of, table_en
     batch = Texts.of(pa.array(texts))
     short = [each for each in bpe.split(batch).to_arrow().unique().to_pylist() if len(each) < 16]
     ids = [np.array(bpe.ids_of(each), "<u4").tobytes() for each in short[:table_entries]]
-    encoder = TwoTierEncoder(bpe, PretokenTable(short[:table_entries], ids), cache_bytes)
+    table = PretokenTable(pa.array(short[:table_entries], pa.binary()), pa.array(ids, pa.binary()))
+    encoder = TwoTierEncoder(bpe, table, cache_bytes)
     flat, offsets = encoder.encode(batch)
     assert [part.tolist() for part in np.split(flat, offsets[1:-1])] == list(map(ids_of, texts))
     assert encoder.count(batch).tolist() == np.diff(offsets).tolist()
