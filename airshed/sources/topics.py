@@ -97,8 +97,10 @@ class FolderTopic(Topic):
         spark = messages.sparkSession
         if not Location(spark, self.path).names():
             return messages
+        # Keys tend to rise, so their range lets the scan skip most of the topic's files.
+        low, high = messages.agg(F.min("key"), F.max("key")).first()
         keys = self.read(spark).select(F.col("message_id").alias("key"))
-        return messages.join(keys, "key", "left_anti")
+        return messages.join(keys.where(F.col("key").between(low, high)), "key", "left_anti")
 
 
 @dataclass(frozen=True)
