@@ -94,7 +94,7 @@ def _salted(claims: DataFrame, copies_per_shard: int) -> DataFrame:
     if not len(crowded := commonest.toArrow()):
         return claims
     crowded = F.broadcast(claims.sparkSession.createDataFrame(crowded))
-    shard = F.pmod(F.xxhash64("members"), "shards").cast("int")
+    shard = F.pmod(F.xxhash64("members", F.spark_partition_id()), "shards").cast("int")
     marked = claims.select("*", content).join(crowded, "content", "left")
     return marked.withColumn("shard", shard).select(claims.columns)
 
