@@ -4,9 +4,9 @@ Documents that share a bucket in some band are candidates. Their signatures are
 a time, and a pair is pruned as soon as the posterior says that it cannot reach the threshold. The
 survivors are verified on their full shingle sets, so no link is false.
 
-A bucket is never expanded into its pairs. Its members are first compared with one pivot, which
-connects a group of copies of any size in linear work. Only buckets that then still span several
-components are searched in full: in tiles of bounded size, and only across components.
+A bucket is never expanded into its pairs. Its members are first compared with the most central of
+them, which connects a group of copies of any size in linear work. Only buckets that then still span
+several components are searched in full: in tiles of bounded size, and only across components.
 """
 
 import numpy as np
@@ -26,6 +26,7 @@ from airshed.session import written
 BLOCK_BYTES = 2**21
 
 _DOCUMENT_BYTES = 4096
+_MEETING = ("pivot", "pivot_component", "doc_id", "component", "load")
 
 
 def near_duplicates(
@@ -44,15 +45,18 @@ def near_duplicates(
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     hashed = docs.select(doc_id, "text", F.xxhash64("text").alias("text_hash"))
     sketches = written(_with_sketch(hashed, similarity).drop("text", "signature"))
-    members = written(_shared_buckets(sketches))
-
-    ids = hinted(written(members.select("doc_id").distinct()))
-    texts = docs.select(doc_id, text_of().alias("text")).join(ids, "doc_id", "left_semi")
-    once_each = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    pairs, members = _shared_buckets(sketches)
+
+    in_pairs = pairs.select(F.explode(F.array("pivot", "doc_id")))
+    ids = written(members.select("doc_id").union(in_pairs).distinct())
+    wanted = hinted(ids)
+    texts = docs.select(doc_id, text_of().alias("text")).join(wanted, "doc_id", "left_semi")
+    if sketches.join(wanted, "doc_id", "left_semi").count() > ids.count():
+        texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
     load = F.least((F.octet_length("text") + _DOCUMENT_BYTES) / block_bytes, F.lit(1.0))
-    candidates = written(_with_sketch(once_each, similarity).withColumn("load", load))
+    candidates = written(_with_sketch(texts, similarity).withColumn("load", load))
 
-    components = _components(members, candidates, similarity)
+    components = _components(pairs, members, candidates, similarity)
     smallest = written(components.groupBy("component").agg(F.min("node").alias("smallest")))
     named = written(look_up(components, smallest, ["component"]).select("node", "smallest"))
     placed = sketches.join(hinted(named), F.col("doc_id") == F.col("node"), "left")
@@ -80,26 +84,34 @@ def _with_sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return with_text_results(docs, ddl, sketch)
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """`bucket`, `band` and `doc_id` for the members of every bucket that has more than one."""
+def _shared_buckets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct pairs that have a bucket to themselves, and the members of larger buckets."""
     linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     members = linkable.select("doc_id", F.posexplode("buckets").alias("band", "bucket"))
-    is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
-    shared = written(members.groupBy("bucket").agg(is_shared).where("is_shared").select("bucket"))
-    return members.join(hinted(shared), "bucket", "left_semi")
+    ends = (F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+    buckets = members.groupBy("bucket").agg(*ends, F.count("*").alias("size"))
+    shared = written(buckets.where(F.col("pivot") < F.col("last")))
+    pairs = shared.where(F.col("size") == 2).select("pivot", F.col("last").alias("doc_id"))
+    larger = shared.where(F.col("size") > 2).select("bucket", "size")
+    return written(pairs.distinct()), written(members.join(larger, "bucket"))
 
 
-def _components(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(
+    pairs: DataFrame, members: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The `component` of every `node` that has a link.
 
     Pivots are tried again, from among the strays, for as long as that clears a good part of the
     crowded buckets. They only save work: the last step compares whatever is still unconnected.
     """
-    members = members.join(hinted(candidates.select("doc_id", "load")), "doc_id")
-    crowded = members.withColumns({"component": F.col("doc_id"), "is_stray": F.lit(True)})
+    loads, alone = candidates.select("doc_id", "load"), {"component": F.col("doc_id")}
+    members = _with_centrality(members).join(loads, "doc_id")
+    members = written(members.withColumns({**alone, "is_stray": F.lit(True)}))
+    paired = pairs.join(loads, "doc_id").withColumns({**alone, "pivot_component": F.col("pivot")})
+    meetings = _meetings_with_pivots(members).union(paired.select(*_MEETING))
     links, strays_before = None, float("inf")
     while True:
-        found = written(verified_links(_pivot_tiles(crowded), candidates, similarity))
+        found = written(verified_links(_pivot_tiles(meetings), candidates, similarity))
         links = found if links is None else links.union(found)
         components = connected_components(links)
         # A document whose set equals its pivot's can have no link that the pivot lacks.
@@ -109,24 +121,32 @@ def _components(members: DataFrame, candidates: DataFrame, similarity: Similarit
         strays = crowded.where("is_stray").count()
         if not 0 < strays < 0.75 * strays_before:
             break
-        strays_before = strays
+        meetings, strays_before = _meetings_with_pivots(crowded), strays
     if members.isEmpty():
         return components
     found = written(verified_links(_block_tiles(members), candidates, similarity))
     return connected_components(links.union(found))
 
 
-def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that set the smallest stray of each bucket against the rest, a block at a time."""
-    first_stray = F.min_by("component", "doc_id").alias("pivot_component")
-    strays = members.where("is_stray")
-    pivots = written(strays.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), first_stray))
-    meetings = written(
-        look_up(members, pivots, ["bucket"])
-        .where(F.col("component") != F.col("pivot_component"))
-        .select("pivot", "pivot_component", "doc_id", "component", "load")
-        .distinct()
-    )
+def _with_centrality(members: DataFrame) -> DataFrame:
+    """Each member once. The nearer a text is to its group's original, the fuller its buckets."""
+    places = F.collect_set(F.struct("bucket", "band")).alias("places")
+    per_document = members.groupBy("doc_id").agg(F.sum("size").alias("centrality"), places)
+    return per_document.select("doc_id", "centrality", F.inline("places"))
+
+
+def _meetings_with_pivots(members: DataFrame) -> DataFrame:
+    """Each bucket's most central stray, with every member that is in another component."""
+    rank = F.struct(-F.col("centrality"), "doc_id", "component")
+    best = members.where("is_stray").groupBy("bucket").agg(F.min(rank).alias("best"))
+    pivots = best.select("bucket", "best.doc_id", "best.component").toDF("bucket", *_MEETING[:2])
+    met = look_up(members, written(pivots), ["bucket"])
+    return met.where(F.col("component") != F.col("pivot_component")).select(*_MEETING)
+
+
+def _pivot_tiles(meetings: DataFrame) -> DataFrame:
+    """Tiles that set each pivot against the documents that it meets, a block at a time."""
+    meetings = written(meetings.distinct())
     sizes = meetings.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("blocks"))
     sized = look_up(meetings, written(sizes.where(F.col("blocks") > 1)), ["pivot"], "left")
     tile = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("tile")
@@ -142,8 +162,7 @@ def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """
     known = components.withColumnRenamed("node", "doc_id")
     placed = written(
-        members.select("bucket", "band", "doc_id", "load")
-        .distinct()
+        members.select("bucket", "band", "doc_id", "load", "centrality")
         .join(hinted(known), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )

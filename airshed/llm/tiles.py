@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 
 from airshed.llm import ragged
 from airshed.llm.minhash import Similarity, survivors
+from airshed.llm.selection import hinted
 from airshed.llm.tasks import CHUNK_BYTES, Columns, map_groups
 from airshed.llm.texts import Texts
+from airshed.session import written
 
 LEFT, BOTH, RIGHT = range(3)
 
@@ -30,14 +32,16 @@ def verified_links(tiles: DataFrame, candidates: DataFrame, similarity: Similari
     """
     sketches = candidates.select("doc_id", "n_shingles", "buckets", "signature")
     least_matches = similarity.least_matches()
-    likely = map_groups(
+    screened = map_groups(
         tiles.join(sketches, "doc_id"),
         ["tile", "side", "doc_id"],
         lambda rows, offsets: _screened(rows, offsets, similarity, least_matches),
         "tile bigint, place int, doc_id bigint, component bigint, partners array<int>",
     )
+    likely = written(screened)
+    needed = candidates.join(hinted(likely.select("doc_id")), "doc_id", "left_semi")
     return map_groups(
-        likely.join(candidates.select("doc_id", "text"), "doc_id"),
+        likely.join(needed.select("doc_id", "text"), "doc_id"),
         ["tile", "place"],
         lambda rows, offsets: _confirmed(rows, offsets, similarity),
         "a bigint, b bigint, same boolean",
