@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.airshed.maxBroadcastRows"
@@ -11,10 +11,11 @@ _DEFAULT_BROADCAST_ROWS = 250_000
 _BUSY_SHARE = 1 / 10_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Count a table of short rows, and tell whether the session allows broadcasting that many."""
+def fits_broadcast(table: DataFrame, weight: Column | None = None) -> bool:
+    """Whether the session allows broadcasting so many rows. A long one counts by its `weight`."""
     max_rows = table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS))
-    return table.count() <= int(max_rows)
+    rows = table.count() if weight is None else table.agg(F.zeroifnull(F.sum(weight))).first()[0]
+    return rows <= int(max_rows)
 
 
 def look_up(
