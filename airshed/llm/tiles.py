@@ -10,17 +10,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airshed.llm import ragged
 from airshed.llm.minhash import Similarity, survivors
 from airshed.llm.selection import hinted
 from airshed.llm.tasks import CHUNK_BYTES, Columns, map_groups
 from airshed.llm.texts import Texts
+from airshed.operators.lookup import fits_broadcast
 from airshed.session import written
 
 LEFT, BOTH, RIGHT = range(3)
 
 _PAIRS_PER_STEP = 2**15
+_PARTNERS_PER_ROW = 10
 
 
 def verified_links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -33,15 +36,16 @@ def verified_links(tiles: DataFrame, candidates: DataFrame, similarity: Similari
     sketches = candidates.select("doc_id", "n_shingles", "buckets", "signature")
     least_matches = similarity.least_matches()
     screened = map_groups(
-        tiles.join(sketches, "doc_id"),
+        hinted(written(tiles)).join(sketches, "doc_id"),
         ["tile", "side", "doc_id"],
         lambda rows, offsets: _screened(rows, offsets, similarity, least_matches),
         "tile bigint, place int, doc_id bigint, component bigint, partners array<int>",
     )
     likely = written(screened)
-    needed = candidates.join(hinted(likely.select("doc_id")), "doc_id", "left_semi")
+    if fits_broadcast(likely, weight=1 + F.size("partners") / _PARTNERS_PER_ROW):
+        likely = F.broadcast(likely)
     return map_groups(
-        likely.join(needed.select("doc_id", "text"), "doc_id"),
+        likely.join(candidates.select("doc_id", "text"), "doc_id"),
         ["tile", "place"],
         lambda rows, offsets: _confirmed(rows, offsets, similarity),
         "a bigint, b bigint, same boolean",
