@@ -39,8 +39,9 @@ class Location:
         return self._system.exists(self._path)
 
     def make_folder(self) -> None:
-        """Create the folder and its parents, if absent."""
-        self._system.mkdirs(self._path)
+        """Create the folder and its parents, unless something lies at this path."""
+        if not self.exists():
+            self._system.mkdirs(self._path)
 
     def names(self, hidden: bool = False) -> list[str]:
         """The folder's entries in order; those that Spark treats as hidden only on request."""
