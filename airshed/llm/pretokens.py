@@ -1,13 +1,14 @@
 """The pre-tokens of a byte-level BPE tokenizer, found for a whole batch of texts at once."""
 
 import codecs
-import json
 import re
 import sys
 from itertools import count
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from airshed.llm.texts import Spans, Texts, begins_character, code_points
 
@@ -93,17 +94,12 @@ class ByteLevelBpe:
 def _load_byte_level_bpe(path: str) -> Tokenizer:
     """Read a `tokenizers` file, refusing any whose pre-tokens `ByteLevelBpe` would get wrong."""
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    settings = json.loads(tokenizer.to_str())
-    split = settings["pre_tokenizer"] or {}
+    split, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     if (
-        settings["normalizer"]
-        or settings["model"].get("dropout")
-        or split.get("type") != "ByteLevel"
-        or split["add_prefix_space"]
-        or not split["use_regex"]
-        or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
+        tokenizer.normalizer is not None
+        or not (isinstance(tokenizer.model, BPE) and not tokenizer.model.dropout)
+        or not (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space)
+        or any(token.lstrip or token.rstrip or token.single_word for token in added)
     ):
         raise ValueError(f"{path} is no plain byte-level BPE tokenizer")
     return tokenizer

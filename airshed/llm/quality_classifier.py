@@ -6,9 +6,11 @@ sum is scored. The model is fitted on a bounded sample and then scores the corpu
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm import ragged
 from airshed.llm.attention import GatedAttention
 from airshed.llm.passages import FEATURES, passage_features
 from airshed.llm.tasks import Columns, text_of, with_text_results
@@ -64,10 +66,9 @@ def fit_classifier(
         surplus = small_frame(docs.sparkSession, left_out, "draw bigint")
         bags = bags.join(F.broadcast(surplus), "draw", "left_anti")
 
-    sample = bags.toArrow().sort_by("draw")
-    packed = Texts.of(sample["bag"].combine_chunks())
-    instances, offsets = packed.data.reshape(-1, FEATURES), packed.offsets // FEATURES
-    return GatedAttention.fit(instances, offsets, sample["label"].to_numpy(), steps)
+    instances, offsets, targets = _in_drawn_order(bags.toArrow())
+    pa.default_memory_pool().release_unused()
+    return GatedAttention.fit(instances, offsets, targets, steps)
 
 
 def score_documents(
@@ -95,3 +96,12 @@ def score_documents(
 def _bags(texts: Texts) -> Columns:
     features, offsets = passage_features(texts)
     return [Texts(features.ravel(), offsets * FEATURES).to_arrow()]
+
+
+def _in_drawn_order(sample: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages, the offsets of the bags and their labels, however Spark had ordered them."""
+    order = np.argsort(sample["draw"].to_numpy())
+    packed = b"".join(sample["bag"][row].as_buffer() for row in order)
+    offsets = ragged.offsets_of(sample["passages"].to_numpy()[order].astype(np.int64))
+    instances = np.frombuffer(packed, np.uint8).reshape(-1, FEATURES)
+    return instances, offsets, sample["label"].to_numpy()[order]

@@ -65,9 +65,14 @@ def map_batches(
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     ddl: str,
 ) -> DataFrame:
-    """`mapInArrow` with batches of a few megabytes."""
+    """`mapInArrow` with batches of a few megabytes, whose memory a task gives back at its end."""
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     _use_small_batches(rows.sparkSession)
-    return rows.mapInArrow(function, ddl)
+    return rows.mapInArrow(mapped, ddl)
 
 
 def flat_map(rows: DataFrame, ddl: str, function: Callable[..., Iterable[tuple]]) -> DataFrame:

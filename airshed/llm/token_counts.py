@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -84,12 +85,10 @@ def broadcast_encoder(
         top = seen.most_common(table_entries)
         return batches_of(schema, ((each, _packed_ids(bpe, each), count) for each, count in top))
 
-    nominated = map_batches(sample_texts(docs, sample_rows), commonest, ddl).toArrow()
+    nominated = map_batches(sample_texts(docs, sample_rows), commonest, ddl)
+    table = _table_of_commonest(nominated.toArrow(), table_entries)
     shared.unpersist()
-    grouped = nominated.group_by(["pretoken", "ids"], use_threads=False)
-    merged = grouped.aggregate([("occurrences", "sum")])
-    chosen = merged.sort_by([("occurrences_sum", "descending")])[:table_entries]
-    table = PretokenTable(chosen["pretoken"].combine_chunks(), chosen["ids"].combine_chunks())
+    pa.default_memory_pool().release_unused()
     return broadcast(spark, TwoTierEncoder(bpe, table))
 
 
@@ -134,8 +133,7 @@ class PretokenTable:
         return (entries >= 0) & ((self._low[entries] != low) | (self._high[entries] != high))
 
     def _home(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        mixed = low * np.uint64(0x9E3779B97F4A7C15) + high * np.uint64(0xBF58476D1CE4E5B9)
-        return (mixed >> np.uint64(64 - self._bits)).view(np.int64)
+        return (_hash(low, high) >> np.uint64(64 - self._bits)).view(np.int64)
 
 
 class TwoTierEncoder:
@@ -185,6 +183,22 @@ class TwoTierEncoder:
         return ids.data.view(ID_TYPE), ids.offsets // ID_TYPE.itemsize
 
 
+def _table_of_commonest(nominated: pa.Table, entries: int) -> PretokenTable:
+    """Add up the tasks' counts by hash. Should two pre-tokens collide, one is merely left out."""
+    parts = (Texts.of(chunk) for chunk in nominated["pretoken"].chunks)
+    hashes = [_hash(*_keys(part.data, part.offsets[:-1], np.diff(part.offsets))) for part in parts]
+    pretoken, distinct = pd.factorize(np.concatenate([np.zeros(0, np.uint64), *hashes]))
+    row = np.zeros(len(distinct), np.int64)
+    row[pretoken] = np.arange(len(pretoken))
+    occurrences = np.bincount(pretoken, nominated["occurrences"].to_numpy())
+    chosen = row[np.argsort(-occurrences, kind="stable")[:entries]]
+    return PretokenTable(*(nominated[c].take(chosen).combine_chunks() for c in ("pretoken", "ids")))
+
+
+def _hash(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return low * np.uint64(0x9E3779B97F4A7C15) + high * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def _packed_ids(bpe: ByteLevelBpe, pretoken: bytes) -> bytes:
     return np.array(bpe.ids_of(pretoken), ID_TYPE).tobytes()
 
