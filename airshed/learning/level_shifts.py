@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.clock import DAY, HOUR, hour_of_day, period_start
 from airshed.functions.columns import one_row_each
+from airshed.functions.stats import clamp
 from airshed.learning.similarity import nearest_vectors
 from airshed.model import PLAUSIBLE, POLLUTANTS
 from airshed.operators.dates import dates_in
@@ -39,6 +40,7 @@ def level_shifts(
     each. The level must change by `min_factor` or its inverse, by `min_score` standard errors, and
     must not have returned at the far end of either side. From `large_factor` on, half the score is
     enough, since a pollutant from few local sources, such as so2, varies much from day to day.
+    An episode makes no shift, but can tip a lasting change that is just short of these limits.
     """
     hours = written(_hourly_anomalies(readings))
     warmth = F.avg("warmth").alias("warmth")
@@ -77,25 +79,46 @@ def _hourly_anomalies(readings: DataFrame) -> DataFrame:
 
 
 def _apart_from_peers(days: DataFrame) -> DataFrame:
-    """Split each day's anomalies into `regional`, the median of the city's peers, and `local`."""
+    """Split each day's anomalies into `regional`, which the city's peers share, and `local`.
+
+    The peers' pollutants together tell the weather. How far one of them departs from it counts only
+    as much as cities follow their peers in that pollutant, which is little for one of local origin.
+    """
     peers = nearest_vectors(_weather_histories(days), _PEERS, reach=1)
     regional = (
         peers.join(days.withColumnRenamed("city", "similar_city"), "similar_city")
         .groupBy("city", "day_start")
         .agg(F.struct(*_medians()).alias("peers"))
     )
+    weather = F.zeroifnull(_median_of(F.array(*[f"peers.{name}" for name in POLLUTANTS])))
     per_pollutant = one_row_each(
-        "pollutant", POLLUTANTS, anomaly=F.col, regional=lambda n: F.zeroifnull(f"peers.{n}")
+        "pollutant",
+        POLLUTANTS,
+        anomaly=F.col,
+        departure=lambda name: F.zeroifnull(F.col(f"peers.{name}") - F.col("weather")),
     )
-    return (
+    series = written(
         days.join(regional, ["city", "day_start"], "left")
-        .select("city", "day_start", per_pollutant)
+        .withColumn("weather", weather)
+        .select("city", "day_start", "weather", per_pollutant)
         .where(F.isnotnull("anomaly"))
-        .withColumn("local", F.col("anomaly") - F.col("regional"))
-        .drop("anomaly")
+    )
+    shared = F.col("weather") + F.col("following") * F.col("departure")
+    return series.join(F.broadcast(_following(series)), "pollutant").select(
+        *_SERIES, "day_start", shared.alias("regional"), (F.col("anomaly") - shared).alias("local")
     )
 
 
+def _following(series: DataFrame) -> DataFrame:
+    """For each of the six pollutants, from 0 to 1. Daily changes are used, as shifts spare them."""
+    in_time = Window.partitionBy(_SERIES).orderBy("day_start")
+    levels = {"own": F.col("anomaly") - F.col("weather"), "theirs": F.col("departure")}
+    changes = {name: level - F.lag(level).over(in_time) for name, level in levels.items()}
+    slope = F.try_divide(F.sum(F.col("own") * F.col("theirs")), F.sum(F.pow("theirs", 2)))
+    following = F.coalesce(clamp(slope, 0.0, 1.0), F.lit(1.0)).alias("following")
+    return series.withColumns(changes).groupBy("pollutant").agg(following)
+
+
 def _weather_histories(days: DataFrame) -> DataFrame:
     """A vector per city with its temperature and its change in pollution on each of the days.
 
@@ -130,7 +153,8 @@ def _best_steps(local: DataFrame, min_days: int, horizon_days: int) -> DataFrame
     squares = sum(F.size(side) * F.col(f"variance_{side}") for side in sides)
     noise = F.greatest(F.sqrt(squares / (sum(sizes) - 2)), F.lit(_MIN_NOISE))
     step, middle = F.col("step"), F.col("middle")
-    opening, closing = _mean(F.slice("before", 1, 3)), _mean(F.slice("after", -3, 3))
+    opening = _mean(F.slice("before", 1, min_days))
+    closing = _mean(F.slice("after", -min_days, min_days))
     return (
         spread_by(local, *_SERIES)
         .withColumns({side: F.collect_list("local").over(sides[side]) for side in sides})
@@ -165,3 +189,9 @@ def _with_hour(steps: DataFrame, hours: DataFrame, local: DataFrame) -> DataFram
 
 def _mean(values: Column) -> Column:
     return F.try_divide(F.aggregate(values, F.lit(0.0), lambda a, b: a + b), F.size(values))
+
+
+def _median_of(values: Column) -> Column:
+    ordered = F.sort_array(F.array_compact(values))
+    lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - step, 1)) for step in (1, 0))
+    return (lower + upper) / 2

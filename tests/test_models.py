@@ -366,24 +366,26 @@ class TestLevelShifts:
             assert shift.change_factor == pytest.approx(np.exp(step), rel=0.15)
             assert shift.direction == ("rise" if step > 0 else "fall")
 
-    @pytest.mark.parametrize("pollutant", ["so2", "no2", "o3"])
-    def test_threefold_shift_of_one_pollutant_shows_but_no_episode(self, sample, pollutant):
+    def test_seven_in_eight_threefold_shifts_show_but_no_episode(self, spark, large_dir):
+        """Planted in well-covered cities not near a shift of their own, 32 of each kind."""
+        readings = READINGS.load(spark, large_dir)
         hours = F.count_distinct(F.floor(F.col("ts") / HOUR)).alias("hours")
-        covered = sample.dropna().groupBy("city").agg(hours).orderBy(F.desc("hours"), "city")
-        cities = [row.city for row in covered.take(16)]
-        start = int(sample.agg(F.median("ts")).first()[0])
-        lasting = F.col("city").isin(cities[::2]) & (F.col("ts") >= start)
-        passing = F.col("city").isin(cities[1::2]) & F.col("ts").between(start, start + 3 * DAY)
-
-        def found_with(raised):
+        covered = readings.dropna().groupBy("city").agg(hours)
+        steady = covered.join(level_shifts(readings, large_factor=1.8), "city", "left_anti")
+        cities = [row.city for row in steady.orderBy(F.desc("hours"), "city").take(6 * 32)]
+        start = int(readings.agg(F.median("ts")).first()[0])
+        groups = {p: (cities[n::6], cities[n + 3 :: 6]) for n, p in enumerate(["so2", "no2", "o3"])}
+        for pollutant, (lasting, passing) in groups.items():
+            in_episode = F.col("city").isin(passing) & (F.col("ts") < start + 3 * DAY)
+            raised = (F.col("ts") >= start) & (F.col("city").isin(lasting) | in_episode)
             factor = F.when(raised, 3).otherwise(1)
-            planted = sample.withColumn(pollutant, factor * F.col(pollutant))
-            near = F.col("shift_ts").between(start - DAY, start + 4 * DAY)
-            shifts = level_shifts(planted).where(near & (F.col("pollutant") == pollutant))
-            return {row.city for row in shifts.collect()}
+            readings = readings.withColumn(pollutant, factor * F.col(pollutant))
 
-        assert len(found_with(lasting) & set(cities[::2])) >= 7
-        assert not found_with(passing) & set(cities[1::2])
+        shifts = level_shifts(readings).where(F.abs(F.col("shift_ts") - start) <= 4 * DAY)
+        found = set(tuples(shifts, "city", "pollutant"))
+        for pollutant, (lasting, passing) in groups.items():
+            assert sum((city, pollutant) in found for city in lasting) >= 28, pollutant
+            assert not any((city, pollutant) in found for city in passing), pollutant
 
     def test_short_and_dirty_series_give_no_shifts(self, spark, awkward_dir):
         assert level_shifts(READINGS.load(spark, awkward_dir)).isEmpty()
