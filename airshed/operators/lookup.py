@@ -24,18 +24,20 @@ def look_up(
     key: Sequence[str],
     how: str = "inner",
     busy_share: float = _BUSY_SHARE,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that never sends all rows of a busy key to one task.
 
     `table` must have few rows per key and be cheap to read again. It is counted, and broadcast if
     it is small. Otherwise it is shuffled, and broadcast only for the keys that hold more than
-    `busy_share` of `rows`. There can be no more than 1 / `busy_share` of those.
+    `busy_share` of `rows`. There can be no more than 1 / `busy_share` of those. A caller that
+    knows the `count` of rows per key can pass it as `sizes`, which saves a shuffle of `rows`.
     """
     spark, key = rows.sparkSession, list(key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    sizes = rows.groupBy(*key).count()
+    sizes = rows.groupBy(*key).count() if sizes is None else sizes
     commonest = sizes.where(F.col("count") > sizes.agg(F.sum("count")).scalar() * busy_share)
     busiest = F.broadcast(spark.createDataFrame(commonest.select(*key).toArrow()))
     # Null is a key like any other here, since its rows would also meet in one task.

@@ -14,6 +14,7 @@ from airshed.functions.geo import (
     haversine,
     position_km,
 )
+from airshed.operators.lookup import look_up
 from airshed.operators.totals import daily_means
 from airshed.session import checkpointed
 
@@ -21,6 +22,7 @@ _CROWDED_CELL = 128
 _RADIUS_STEP = 4
 _RADIUS_LEVELS = 16
 _SLACK_KM = 1e-9
+_PROBE = ("city", "reading_date", "lat", "lon")
 
 
 def daily_sites(readings: DataFrame, cities: DataFrame, pollutant: str) -> DataFrame:
@@ -45,10 +47,11 @@ def compare_with_neighbours(
     *narrow_radii, _ = _search_radii(cities, radius_km)
     settled, pending = [], sites
     for narrow_km in narrow_radii:
-        searched = checkpointed(_with_nearest(pending, candidates, count, narrow_km))
+        searched = _with_nearest(pending, candidates, count, narrow_km, remote=bool(settled))
+        searched = checkpointed(searched)
         settled.append(searched.where(F.col("neighbour_count") == count))
         pending = searched.where(F.col("neighbour_count") < count).select(*sites.columns)
-    settled.append(_with_nearest(pending, candidates, count, radius_km))
+    settled.append(_with_nearest(pending, candidates, count, radius_km, remote=bool(settled)))
     return reduce(DataFrame.unionByName, settled).select(
         "city",
         "reading_date",
@@ -96,9 +99,13 @@ def _search_radii(cities: DataFrame, radius_km: float) -> list[float]:
 
 
 def _with_nearest(
-    sites: DataFrame, candidates: DataFrame, count: int, radius_km: float
+    sites: DataFrame, candidates: DataFrame, count: int, radius_km: float, remote: bool
 ) -> DataFrame:
-    """Add the number and mean level of each site's nearest candidates within the radius."""
+    """Add the number and mean level of each site's nearest candidates within the radius.
+
+    Sites that a narrower search left over are `remote`: a cell has few of them, but may hold a
+    whole cluster of candidates. Those then stay where they are, and the sites are sent to them.
+    """
     cell = grid_cell(radius_km)
     other = F.struct("city", "lat", "lon", "level").alias("other")
     others = candidates.withColumns(cell).select(
@@ -111,10 +118,10 @@ def _with_nearest(
         probes = probes.withColumn(index, F.explode(reached))
     distance = distance_km("lat", "lon", "other.lat", "other.lon")
     nearest_first = Window.partitionBy("city", "reading_date").orderBy(distance, "other.city")
+    probes = probes.select(F.struct("reading_date", *cell).alias("home"), *_PROBE)
+    met = look_up(others, probes, ["home"]) if remote else probes.join(others, "home")
     found = (
-        probes.withColumn("home", F.struct("reading_date", *cell))
-        .join(others, "home")
-        .where((F.col("city") != F.col("other.city")) & (distance <= radius_km))
+        met.where((F.col("city") != F.col("other.city")) & (distance <= radius_km))
         .withColumn("place", F.row_number().over(nearest_first))
         .where(F.col("place") <= count)
         .groupBy("city", "reading_date")

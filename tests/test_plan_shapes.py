@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from airshed.operators.lookup import look_up
 from airshed.operators.messages import usable_readings
 from airshed.operators.partitioning import split_off_crowded, thin_out_copies
+from airshed.operators.spatial import compare_with_neighbours
 from airshed.operators.topic_profile import field_inventory
 from airshed.plans import dashboard, feeds, limits, patterns, quality, spatial, trends, windows
 from airshed.sources.inputs import TOPIC_MESSAGES
 from tests.rows import tuples
+from tests.sessions import AS_IF_LARGE
+from tests.work import work_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -98,6 +101,32 @@ def test_busy_keys_stay_spread_when_the_lookup_table_is_too_large_to_broadcast(
     assert most_rows_in_a_task(found) < 4000
 
 
+def test_lookup_shuffles_rows_only_once_if_the_sizes_of_the_keys_are_known(spark, as_if_large):
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    sizes = spark.range(3).selectExpr("id AS key", "if(id = 0, 10000, 1) AS count")
+
+    def found() -> DataFrame:
+        return look_up(rows, sizes, ["key"], busy_share=0.2, sizes=sizes)
+
+    assert tuples(found()) == tuples(rows.join(sizes, "key"))
+    work = work_of(spark, lambda: found().collect())
+    assert work.rows_shuffled < 20_100 and work.most_rows_shuffled_to_a_task < 3000
+
+
+def test_dense_cluster_stays_spread_when_a_remote_city_seeks_neighbours_in_it(spark, configure):
+    configure(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "64"})
+    cluster = spark.range(10_000).selectExpr(
+        "string(id) AS city", "10 + id % 100 / 2e3 AS lat", "10 + (id div 100) / 2e3 AS lon"
+    )
+    cities = cluster.union(spark.sql("SELECT 'remote', 9.5d, 10d"))
+    readings = cities.selectExpr("city", "0L AS ts", "double(length(city)) AS pm2_5")
+    compared = compare_with_neighbours(readings, cities)
+    # Its nearest are the cities 0, 100 and 200.
+    assert compared.where("city = 'remote'").first().neighbour_pm2_5 == pytest.approx(7 / 3)
+    # The narrow searches are stored by now, so this is the work of the widest.
+    assert work_of(spark, compared.collect).most_rows_shuffled_to_a_task < 1000
+
+
 @pytest.fixture
 def one_third_in_one_city(spark):
     rows = spark.range(0, 30_000, numPartitions=8)

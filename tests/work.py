@@ -14,6 +14,7 @@ class Work(NamedTuple):
     rows_read: int
     rows_shuffled: int
     rows_written: int
+    most_rows_shuffled_to_a_task: int
 
 
 def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
@@ -34,6 +35,7 @@ def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
         sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Output Metrics"]["Records Written"] for task in tasks),
+        max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
     )
 
 
