@@ -93,7 +93,8 @@ def _shared_buckets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = written(buckets.where(F.col("pivot") < F.col("last")))
     pairs = shared.where(F.col("size") == 2).select("pivot", F.col("last").alias("doc_id"))
     larger = shared.where(F.col("size") > 2).select("bucket", "size")
-    return written(pairs.distinct()), written(members.join(larger, "bucket"))
+    sizes = larger.withColumnRenamed("size", "count")
+    return written(pairs.distinct()), written(look_up(members, larger, ["bucket"], sizes=sizes))
 
 
 def _components(

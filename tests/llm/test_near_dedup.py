@@ -14,6 +14,7 @@ from airshed.llm.minhash import HASHES_PER_LOOK, Similarity, survivors
 from airshed.llm.near_dedup import near_duplicates
 from airshed.llm.texts import Texts
 from tests.llm.corpus import ODD_ROWS, assert_rows, documents, odd_documents, words_of
+from tests.work import work_of
 
 
 def shingles_of(text: str | None, width: int) -> set:
@@ -114,3 +115,13 @@ def test_group_of_a_third_of_all_rows_takes_linear_work_in_small_tiles(spark, as
     tiles = (call.args[0].groupBy("tile").count() for call in verified.call_args_list)
     sizes = [row["count"] for counts in tiles for row in counts.collect()]
     assert max(sizes) < 100 and sum(sizes) < 10_000
+
+
+def test_members_of_a_hot_bucket_are_found_without_meeting_in_a_task(spark, as_if_large):
+    sketches = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "id AS doc_id", "1 AS n_shingles", "array(if(id % 3 = 0, 0, id)) AS buckets"
+    )
+    found = []
+    work = work_of(spark, lambda: found.extend(near_dedup._shared_buckets(sketches)))
+    assert [rows.count() for rows in found] == [0, 10_000]
+    assert work.most_rows_shuffled_to_a_task < 3000
