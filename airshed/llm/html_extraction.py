@@ -26,18 +26,22 @@ PAGES_PER_SALT = 10_000
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _EVERY_PAGE = -1
 _PAGE = ("page_id", "url", "html")
-_TEMPLATE = ("recurring", "pervasive")
+_TEMPLATE = ("recurring", "pervasive", "quotable")
 
 
 @dataclass(frozen=True)
 class Recurrence:
     """A subtree is template if at least `min_pages` different pages of a host have it, and at least
-    `min_share` of them. Inside the article, it must be on `min_share_in_article` of them.
+    `min_share` of them. Inside a marked article, it must be on `min_share_in_article` of them.
+
+    On at most `max_quoting_pages` pages that are a minority of the host, it may also be a quote or
+    part of a story with several versions. Its place on the page then decides.
     """
 
     min_pages: int = 4
     min_share: float = 0.01
     min_share_in_article: float = 0.75
+    max_quoting_pages: int = 8
 
 
 def extract_main_text(
@@ -80,7 +84,7 @@ def extract_main_text(
 
 
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """Per `host` that has a template: the hashes that are `recurring`, and the `pervasive` of them.
+    """Per `host` that has a template: its `recurring` hashes, and the `pervasive` and `quotable`.
 
     A host's lists cannot be longer than the blocks of its average page divided by `min_share`.
     """
@@ -104,6 +108,7 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
     totals = counts.where(is_total).select("host", F.col("count").alias("total"))
     share = F.col("count") / F.col("total")
     if_pervasive = F.when(share >= recurrence.min_share_in_article, F.col("subtree"))
+    is_rare = (F.col("count") <= recurrence.max_quoting_pages) & (share < 0.5)
     return (
         look_up(counts.where(~is_total), totals, ["host"])
         .where(share >= recurrence.min_share)
@@ -111,6 +116,7 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
         .agg(
             F.collect_list("subtree").alias("recurring"),
             F.collect_list(if_pervasive).alias("pervasive"),
+            F.collect_list(F.when(is_rare, F.col("subtree"))).alias("quotable"),
         )
     )
 
@@ -119,7 +125,7 @@ def _with_templates(
     pages: DataFrame, templates: DataFrame, max_broadcast_bytes: int, pages_per_salt: int
 ) -> DataFrame:
     """Broadcast the templates if they are small. Otherwise salt each host by its size."""
-    row_bytes = 64 + F.octet_length("host") + 8 * (F.size("recurring") + F.size("pervasive"))
+    row_bytes = 64 + F.octet_length("host") + 8 * sum(map(F.size, _TEMPLATE))
     if templates.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_broadcast_bytes:
         return pages.join(F.broadcast(templates), "host", "left")
     pages = pages.fillna({"host": ""})

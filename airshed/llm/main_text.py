@@ -4,6 +4,7 @@ Sets of a page's runs are the bits of a whole number here.
 """
 
 import re
+from bisect import bisect_left
 from collections import Counter, deque
 from collections.abc import Callable, Container, Iterable
 from itertools import accumulate, compress, count, groupby
@@ -24,6 +25,11 @@ _FURNITURE_WORDS = frozenset(
 )
 # Names that tell a state or a subject, as in "page-with-sidebar" or "tag-cookies".
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
+# The parts of tables and lists, and up to how many characters a cell holds a mere value.
+_LISTS = ("table", "ul", "ol", "dl")
+_CELLS = ("td", "th", "li", "dt", "dd")
+_LIST_PARTS = frozenset((*_LISTS, *_CELLS, "caption", "thead", "tbody", "tfoot", "tr"))
+_LONGEST_VALUE = 30
 
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
@@ -35,13 +41,15 @@ _LEAST_SHARE_OF_FULLEST_BOX = 0.25
 
 
 def main_text(
-    page: Page, recurring: Container[int], pervasive: Container[int]
+    page: Page, recurring: Container[int], pervasive: Container[int], quotable: Container[int] = ()
 ) -> tuple[list[str], int]:
     """The article's blocks in page order, and how many characters were deleted as template.
 
     Subtrees in `pervasive` are deleted wherever they stand. Those in `recurring` are spared inside
-    the article, because articles may quote each other. What varies from page to page, such as
-    adverts and reader comments, does not recur; it is known by its tags, names and place instead.
+    a marked article, because articles may quote each other. On other pages they are deleted before
+    the story is sought, unless they are values in a table or list, or `quotable` and placed like a
+    story's text. What varies from page to page, such as adverts and reader comments, does not
+    recur; it is known by its tags, names and place instead.
     """
     blocks = [element for element in page.elements if element.is_block]
     roles = _by_role(page.elements)
@@ -51,9 +59,17 @@ def main_text(
     marked = _inside(roles["article"])
     if template & marked & _inside(roles["h1"]):
         template &= ~marked
-    article = _article(page, roles, content & ~template)
+    repeated = [element for element in blocks if element.subtree in recurring]
+    article = _marked_article(page, roles, content & ~template)
+    if not article:
+        values = _listed_values(page, recurring)
+        template |= _inside(e for e in repeated if e.subtree not in quotable) & ~values
+        shared = _inside(repeated) & ~template
+        if shared and not _is_version(page, roles, content & ~template, shared):
+            template |= shared & ~values & ~_inside(_quotes(page, recurring, pervasive))
+        article = _unmarked_article(page, roles, content & ~template)
     in_article = _weigher(page, article)
-    template |= _inside(e for e in blocks if e.subtree in recurring and not in_article(e))
+    template |= _inside(element for element in repeated if not in_article(element))
 
     judged_runs = zip(page.runs, _flags(page, article & ~template))
     runs = (run for run, stays in judged_runs if stays or not run)
@@ -68,14 +84,55 @@ def content_of(page: Page) -> str:
     return "".join(compress(page.runs, _flags(page, content)))
 
 
-def _article(page: Page, roles: dict[str, list[Element]], present: int) -> int:
-    """The present runs in the marked article, or else from the title to the end of its prose."""
-    weight = _weigher(page, present)
-    if marked := list(filter(weight, roles["article"])):
-        in_title = present & _inside(roles["h1"])
-        titled = [article for article in marked if _inside([article]) & in_title]
-        return present & _inside(titled or marked)
+def _listed_values(page: Page, recurring: Container[int]) -> int:
+    """The runs of short cells in the page's own tables and lists, where values recur by chance.
+
+    Tables with other blocks in them lay the page out, and do not count.
+    """
+    own, latest_block = [], -1
+    for element in page.elements:
+        if element.is_block and element.tag not in _LIST_PARTS:
+            latest_block = element.start
+        elif element.tag in _LISTS and latest_block < element.start:
+            if element.subtree not in recurring:
+                own.append(element)
+    weight = _weigher(page, _inside(own))
+    return _inside(e for e in page.elements if e.tag in _CELLS and 0 < weight(e) <= _LONGEST_VALUE)
+
+
+def _is_version(page: Page, roles: dict[str, list[Element]], present: int, shared: int) -> bool:
+    """Whether the page shares its title and most of its text, as versions of one story do."""
+    common, own = _weigher(page, present & shared), _weigher(page, present & ~shared)
+    shares_title = any(map(common, roles["h1"])) and not any(map(own, roles["h1"]))
+    return shares_title and common(page.elements[-1]) > own(page.elements[-1])
+
 
+def _quotes(page: Page, recurring: Container[int], pervasive: Container[int]) -> Iterable[Element]:
+    """Recurring passages from a page's own paragraph to more own text or the whole site's template.
+
+    Those that open or close a box, or have a box to themselves, belong to a section's template.
+    """
+    for _, children in _families(page):
+        passage, follows_prose = [], False
+        for child in children:
+            if child.subtree not in recurring or child.subtree in pervasive:
+                yield from passage
+                passage, follows_prose = [], child.tag == "p" and child.subtree not in recurring
+            elif follows_prose and child.tag not in _BOXES:
+                passage.append(child)
+
+
+def _marked_article(page: Page, roles: dict[str, list[Element]], present: int) -> int:
+    """The present runs in the marked articles, or only in those with a title if there are any."""
+    marked = list(filter(_weigher(page, present), roles["article"]))
+    in_title = present & _inside(roles["h1"])
+    titled = [article for article in marked if _inside([article]) & in_title]
+    return present & _inside(titled or marked)
+
+
+def _unmarked_article(page: Page, roles: dict[str, list[Element]], present: int) -> int:
+    """The present runs from the title to the end of its prose."""
+    weight = _weigher(page, present)
     present &= _inside(filter(weight, roles["main"])) or _EVERY_RUN
     present &= ~_inside(_link_lists(page, present & _inside(roles["a"]), weight))
     title = max(filter(_weigher(page, present), roles["h1"]), key=weight, default=None)
@@ -164,6 +221,15 @@ def _stated_role(attributes: str, trusts_names: bool) -> str | None:
     return "header" if words - {"site", "top", "main"} == {"header"} else None
 
 
+def _families(page: Page) -> Iterable[tuple[Element, list[Element]]]:
+    """Each element with its children in page order."""
+    orphans = []
+    for element in page.elements:
+        first = bisect_left(orphans, element.start, key=lambda orphan: orphan.start)
+        yield element, orphans[first:]
+        orphans[first:] = [element]
+
+
 def _inside(elements: Iterable[Element]) -> int:
     runs = 0
     for element in elements:

@@ -102,6 +102,50 @@ def test_template_goes_on_its_own_host_only(spark, as_if_large, limits):
     assert ("Exchange hashpartitioning" in plan_of(found)) == bool(limits)
 
 
+LAYOUTS = {
+    "around the story": "<div><p>{notice}</p><p>{start}</p><p>{end}</p><p>{footer}</p></div>",
+    "amid the story": "<div><p>{start}</p><p>{notice}</p><p>{end}</p></div>",
+    "in a fuller box": "<div><p>{notice}<p>{footer}</div><div><p>{start}<p>{end}</div>",
+}
+
+
+@pytest.mark.parametrize("sizes", [(6, 6), (970, 20, 10)])
+def test_each_template_of_a_host_goes(spark, sizes):
+    sections = [section for section, size in enumerate(sizes) for _ in range(size)]
+    rows, expected = [], []
+    for host, layout in enumerate(LAYOUTS.values()):
+        for n, section in enumerate(sections):
+            start, end = f"{STORY} Number {n}.", f"The end of story {n}."
+            notice, footer = story(section), f"The small print of section {section}."
+            source = layout.format(start=start, end=end, notice=notice, footer=footer)
+            rows.append((n, f"http://{host}.example", source))
+            expected.append((n, f"{start}\n{end}", len(notice) + len(footer) * (footer in source)))
+    found = extract_main_text(pages_of(spark, rows))
+    assert_rows(found.select("page_id", "text", "template_chars"), expected)
+
+
+def test_rarest_template_goes_but_quotes_and_versions_stay(spark):
+    stories = [[f"Title {n}", story(n)] for n in range(20)]
+    stories += [[f"Title {n}", story(n), "A quote.", "More.", f"Bye {n}."] for n in range(20, 24)]
+    stories += [["One title", STORY, f"Update {n}."] for n in range(4)]
+    rows = []
+    for n, (title, *paragraphs) in enumerate(stories):
+        shown = ["A notice.", *paragraphs, "Thanks.", "Small print."] if n < 4 else paragraphs
+        rows.append((n, "http://a.example", f"<div><h1>{title}</h1><p>{'<p>'.join(shown)}</div>"))
+    found = extract_main_text(pages_of(spark, rows)).select("page_id", "text")
+    assert_rows(found, [(n, "\n".join(blocks)) for n, blocks in enumerate(stories)])
+
+
+def test_values_in_a_story_are_no_template(spark):
+    rows, expected = [], []
+    for n in range(20):
+        value = ("Yes", "No")[n % 2]
+        table = f"<table><tr><td>{n}<tr><td>{value}</table>"
+        rows.append((n, "http://a.example", f"<div><p>{story(n)}{table}<p>Notice {n % 2}</div>"))
+        expected.append((n, f"{story(n)}\n{n}\n{value}"))
+    assert_rows(extract_main_text(pages_of(spark, rows)).select("page_id", "text"), expected)
+
+
 def test_versions_of_one_article_are_no_template(spark):
     bodies = [f"<h1>Title</h1><p>{STORY}<p>Update {number}" for number in range(6)]
     rows = [(n, "http://a.example", f"<article>{body}</article>") for n, body in enumerate(bodies)]
