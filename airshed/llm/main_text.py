@@ -7,8 +7,9 @@ import re
 from bisect import bisect_left
 from collections import Counter, deque
 from collections.abc import Callable, Container, Iterable
-from itertools import accumulate, compress, count, groupby
-from operator import mul
+from dataclasses import replace
+from itertools import accumulate, compress, count, groupby, takewhile
+from operator import itemgetter, mul
 
 from airshed.llm.html_page import Element, Page
 
@@ -34,9 +35,12 @@ _LONGEST_VALUE = 30
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)]*$")
 _EVERY_RUN = -1
 _BOXES = ("html", "body", "div", "td", "form")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _LONGEST_MENU_LABEL = 30
+_LONGEST_BYLINE = 60
 _LEAST_SHARE_OF_FULLEST_BOX = 0.25
 
 
@@ -131,26 +135,103 @@ def _marked_article(page: Page, roles: dict[str, list[Element]], present: int) -
 
 
 def _unmarked_article(page: Page, roles: dict[str, list[Element]], present: int) -> int:
-    """The present runs from the title to the end of its prose."""
+    """The present runs in the main element, or else around the prose, less links and comments."""
     weight = _weigher(page, present)
-    present &= _inside(filter(weight, roles["main"])) or _EVERY_RUN
+    main = _inside(filter(weight, roles["main"]))
+    present &= main or _EVERY_RUN
     present &= ~_inside(_link_lists(page, present & _inside(roles["a"]), weight))
     title = max(filter(_weigher(page, present), roles["h1"]), key=weight, default=None)
-    boxes = _prose_boxes(page, present, title.stop) if title else []
-    if not boxes:
-        return present & (_inside(_prose_boxes(page, present, 0)) or _EVERY_RUN)
-    up_to_prose = (1 << max(box.stop for box in boxes)) - (1 << title.start)
-    return present & (up_to_prose | _inside(boxes))
+
+    edges = [0, *accumulate(not run for run in page.runs)]
+    boxes, lines = [], []
+    for element in page.elements:
+        if element.tag in _BOXES:
+            (boxes if edges[element.stop] > edges[element.start] else lines).append(element)
+    prose = _prose_boxes(page, boxes, present, title.stop) if title else []
+    if not prose:
+        title, prose = None, _prose_boxes(page, boxes, present, 0)
+    if not prose:
+        return present
+
+    fullest, most = max(prose, key=itemgetter(1))
+    enough = most * _LEAST_SHARE_OF_FULLEST_BOX
+    full = [box for box, size in prose if size >= enough]
+    chosen = full[0] if title else fullest
+    paragraphs = present & ~_inside(line for line in lines if line.tag != "td")
+    present &= ~_inside(_comment_lists(page, paragraphs, chosen, enough))
+    if main:
+        return present
+
+    # Lines that are boxed without paragraphs are margin, unless they are near the story or make it.
+    parent = _common_parent(page, present, chosen, title or chosen)
+    story = _inside([chosen if parent.tag in ("html", "body") else parent])
+    story |= _inside(box for box in boxes if box.attributes == chosen.attributes != "")
+    if title:
+        story |= _inside([fullest]) >> title.start << title.start | _inside([title])
+        story |= paragraphs & _inside([_widened(page, parent, present & paragraphs, enough)])
+    else:
+        story |= paragraphs | _inside(full)
+    story &= present
+    filled = [run for run in compress(count(), _flags(page, story)) if page.runs[run].strip()]
+    return present & ((2 << filled[-1]) - (1 << filled[0]))
+
+
+def _common_parent(page: Page, present: int, box: Element, title: Element) -> Element:
+    """The innermost element around both that holds more text than the box does."""
+    weight = _weigher(page, present)
+    around = (e for e in page.elements if _holds(e, box) and _holds(e, title))
+    return next((e for e in around if weight(e) > weight(box)), page.elements[-1])
+
+
+def _widened(page: Page, scope: Element, paragraphs: int, enough: float) -> Element:
+    """The scope, or the outermost element around it that adds enough prose or a like section."""
+    weight = _weigher(page, paragraphs)
+    for outer, children in _families(page):
+        if inner := next((child for child in children if _holds(child, scope)), None):
+            tag, names = kind = _kind(inner)
+            alike = sum(_kind(child) == kind for child in filter(weight, children))
+            is_section = alike > 1 and (tag == "section" or names)
+            if is_section or weight(outer) - weight(scope) >= enough:
+                scope = outer
+    return scope
 
 
-def _prose_boxes(page: Page, present: int, first_run: int) -> list[Element]:
-    """The first box from that run on with much prose of its own, and any that are labelled alike.
+def _comment_lists(page: Page, paragraphs: int, story: Element, enough: float) -> Iterable[Element]:
+    """Wrappers after the story's box whose entries all open with a byline, and that end the text.
 
-    A run belongs to the innermost box with several blocks. Reader comments lose out, because they
-    follow the article and have a box each.
+    Sections open with a heading or a sentence instead, and the story goes on after an interview.
     """
-    edges = [0, *accumulate(not run for run in page.runs)]
-    boxes = [e for e in page.elements if e.tag in _BOXES and edges[e.stop] > edges[e.start]]
+    headings = _inside(element for element in page.elements if element.tag in _HEADINGS)
+    weight, in_heading = _weigher(page, paragraphs & ~headings), list(_flags(page, headings))
+
+    def has_byline(entry: Element) -> bool:
+        start = next(run for run in range(entry.start, entry.stop) if page.runs[run].strip())
+        line = "".join(takewhile(bool, page.runs[start : entry.stop])).strip()
+        is_label = len(line) <= _LONGEST_BYLINE and not _SENTENCE_END.search(line)
+        return is_label and not in_heading[start] and len(line) < weight(entry)
+
+    def is_comment(entry: Element) -> bool:
+        like_story = _kind(entry) == _kind(story) and _kind(story)[1]
+        return entry.tag in ("div", "li") and not like_story and has_byline(entry)
+
+    last = None
+    for element, children in _families(page):
+        entries = list(filter(weight, children))
+        if element.start >= story.stop:
+            if len(entries) > 1 and all(map(is_comment, entries)):
+                last = element
+        elif last:
+            # This is the innermost element around both the story's box and the list.
+            near, far = (weight(replace(e, start=last.stop)) for e in (element, page.elements[-1]))
+            if not near and far < enough:
+                yield last
+            last = None
+
+
+def _prose_boxes(
+    page: Page, boxes: list[Element], present: int, first_run: int
+) -> list[tuple[Element, int]]:
+    """The boxes with prose from that run on, and how much. A run belongs to its innermost box."""
     box_of, unclaimed = {}, []
     later_runs = compress(count(), _flags(page, present >> first_run << first_run))
     waiting = deque(run for run in later_runs if page.runs[run].strip())
@@ -162,11 +243,7 @@ def _prose_boxes(page: Page, present: int, first_run: int) -> list[Element]:
     prose = Counter()
     for run in sorted(box_of):
         prose[box_of[run]] += len(page.runs[run].strip())
-    if not prose:
-        return []
-    enough = max(prose.values()) * (_LEAST_SHARE_OF_FULLEST_BOX if first_run else 1)
-    chosen = next(boxes[number] for number, weight in prose.items() if weight >= enough)
-    return [chosen, *(box for box in boxes if box.attributes == chosen.attributes != "")]
+    return [(boxes[number], size) for number, size in prose.items()]
 
 
 def _furniture(page: Page, roles: dict[str, list[Element]]) -> Iterable[Element]:
@@ -208,7 +285,7 @@ def _by_role(elements: list[Element]) -> dict[str, list[Element]]:
 
 def _stated_role(attributes: str, trusts_names: bool) -> str | None:
     """What an element's attributes say it is. Names on spans often just colour source code."""
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    values = _values(attributes)
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return "hidden"
     if values.get("role") in ("article", "main"):
@@ -221,6 +298,18 @@ def _stated_role(attributes: str, trusts_names: bool) -> str | None:
     return "header" if words - {"site", "top", "main"} == {"header"} else None
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _kind(element: Element) -> tuple[str, str]:
+    return element.tag, _values(element.attributes).get("class", "")
+
+
+def _holds(outer: Element, inner: Element) -> bool:
+    return outer.start <= inner.start and inner.stop <= outer.stop
+
+
 def _families(page: Page) -> Iterable[tuple[Element, list[Element]]]:
     """Each element with its children in page order."""
     orphans = []

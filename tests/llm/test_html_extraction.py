@@ -73,6 +73,74 @@ def story(number: int) -> str:
     return " ".join(prose(number, 30).split())
 
 
+SECTIONS = {
+    "no attributes": "<div><p>{text}</p></div>",
+    "differing ids": "<div class=sec id=s{n}><p>{text}</p></div>",
+    "differing classes": "<div class=k{n}><p>{text}</p></div>",
+    "wrapped": "<section><div><div id=s{n}><p>{text}</p></div></div></section>",
+    "no paragraphs": "<div>{text}</div>",
+}
+
+
+@pytest.mark.parametrize("name", SECTIONS)
+@pytest.mark.parametrize("parent", ["main", "div", "body"])
+@pytest.mark.parametrize("title", ["Title", ""])
+def test_story_in_sibling_boxes_stays_whole(name, parent, title):
+    texts = ["A short start.", *map(story, range(10)), "The end."]
+    boxes = "".join(SECTIONS[name].format(n=n, text=text) for n, text in enumerate(texts))
+    page = Page(f"<{parent}><h1>{title}</h1>{boxes}<div class=ad><p>x</div></{parent}>")
+    assert main_text(page, (), ())[0] == ([title, *texts] if title else texts)
+
+
+BOX = f"<div><p>{STORY}</div>"
+COMMENTS = "".join(f"<div id=c{n}><p>Reader {n}<p>{STORY}</div>" for n in range(3))
+
+SPREAD_STORIES = {
+    "title in the first box": (
+        f"<div><h1>Title</h1><p>{STORY * 2}</div><div><p>The end.</div>",
+        ["Title", STORY * 2, "The end."],
+    ),
+    "title and lead in a wrapper": (
+        f"<div><h1>Title</h1>{BOX}</div>{BOX}<div><p>End.</div>",
+        ["Title", STORY, STORY, "End."],
+    ),
+    "a title in each box": (
+        f"<div><h1>One</h1>{BOX}</div><div><h1>Part two</h1>{BOX}</div>",
+        ["One", STORY, "Part two", STORY],
+    ),
+    "short last section": (
+        f"<section><h1>Title</h1>{BOX}</section><section><div><p>End.</div></section>",
+        ["Title", STORY, "End."],
+    ),
+    "last box without a paragraph": (
+        f"<div><h1>Title</h1>{BOX}<div>The end.</div></div><div><p>Margin</div>",
+        ["Title", STORY, "The end."],
+    ),
+    "comments after the boxes": (
+        f"<main><h1>Title</h1>{BOX * 2}<div><h2>Opinions</h2>{COMMENTS}</div></main>{BOX}",
+        ["Title", STORY, STORY],
+    ),
+    "sections with headings are no comments": (
+        f"<h1>Title</h1>{BOX}<div>{f'<div><h2>Part</h2><p>{STORY}</div>' * 2}</div>",
+        ["Title", STORY, "Part", STORY, "Part", STORY],
+    ),
+    "an interview amid the story is no comments": (
+        f"<h1>Title</h1>{BOX}<div>{f'<div><p>Guest<p>{STORY}</div>' * 2}</div>{BOX}",
+        ["Title", STORY, "Guest", STORY, "Guest", STORY, STORY],
+    ),
+    "an interview that ends a section": (
+        f"<div><h1>Title</h1>{BOX}<div>{f'<div><p>Guest<p>{STORY}</div>' * 2}</div></div>{BOX}",
+        ["Title", STORY, "Guest", STORY, "Guest", STORY, STORY],
+    ),
+}
+
+
+@pytest.mark.parametrize("name", SPREAD_STORIES)
+def test_extent_of_a_spread_story(name):
+    source, blocks = SPREAD_STORIES[name]
+    assert main_text(Page(source), (), ())[0] == blocks
+
+
 def site_page(number: int, *paragraphs: str) -> str:
     """Nothing but its recurrence tells this template from the story."""
     body = "".join(f"<p>{text}</p>" for text in (*paragraphs, "Thanks for  reading."))
