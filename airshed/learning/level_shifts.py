@@ -17,6 +17,7 @@ from airshed.functions.stats import clamp
 from airshed.learning.similarity import nearest_vectors
 from airshed.model import PLAUSIBLE, POLLUTANTS
 from airshed.operators.dates import dates_in
+from airshed.operators.lookup import look_up
 from airshed.operators.partitioning import spread_by
 from airshed.operators.totals import placed
 from airshed.session import written
@@ -42,15 +43,13 @@ def level_shifts(
     enough, since a pollutant from few local sources, such as so2, varies much from day to day.
     An episode makes no shift, but can tip a lasting change that is just short of these limits.
     """
-    hours = written(_hourly_anomalies(readings))
-    warmth = F.avg("warmth").alias("warmth")
-    days = written(hours.groupBy("city", "day_start").agg(*_medians(), warmth))
-    local = written(_apart_from_peers(days))
+    days = written(_by_day(_hourly_anomalies(readings)))
+    local = written(_apart_from_peers(days.drop("hours")))
     needed = F.when(F.abs("step") >= math.log(large_factor), min_score / 2).otherwise(min_score)
     steps = _best_steps(local, min_days, horizon_days).where(
         (F.col("score") >= needed) & (F.abs("step") >= math.log(min_factor)) & F.col("lasting")
     )
-    return _with_hour(steps, hours, local).select(
+    return _with_hour(steps, days, local).select(
         *_SERIES,
         "shift_ts",
         F.when(F.col("step") > 0, "rise").otherwise("fall").alias("direction"),
@@ -74,10 +73,21 @@ def _hourly_anomalies(readings: DataFrame) -> DataFrame:
         placed(readings)
         .groupBy("city", period_start("ts", HOUR).alias("hour_start"))
         .agg(*logs, F.avg(believable).alias("warmth"))
+        # The calendar bounds a city's hours, and this one shuffle serves its cycle and its days.
+        .repartition("city")
         .withColumns({**off_cycle, "day_start": period_start("hour_start", DAY)})
     )
 
 
+def _by_day(hours: DataFrame) -> DataFrame:
+    """Per city and day: each pollutant's median, the mean warmth, and the `hours` behind them."""
+    return hours.groupBy("city", "day_start").agg(
+        *_medians(),
+        F.avg("warmth").alias("warmth"),
+        F.collect_list(F.struct("hour_start", *POLLUTANTS)).alias("hours"),
+    )
+
+
 def _apart_from_peers(days: DataFrame) -> DataFrame:
     """Split each day's anomalies into `regional`, which the city's peers share, and `local`.
 
@@ -170,16 +180,18 @@ def _best_steps(local: DataFrame, min_days: int, horizon_days: int) -> DataFrame
     )
 
 
-def _with_hour(steps: DataFrame, hours: DataFrame, local: DataFrame) -> DataFrame:
+def _with_hour(steps: DataFrame, days: DataFrame, local: DataFrame) -> DataFrame:
     """Add shift_ts: around the step's day, the hour that best parts the old level from the new."""
     nearby_days = F.sequence(F.col("step_day") - 2 * DAY, F.col("step_day") + DAY, F.lit(DAY))
     anomaly = F.coalesce(*[F.when(F.col("pollutant") == name, F.col(name)) for name in POLLUTANTS])
     toward_new = (anomaly - F.col("regional") - F.col("middle")) * F.col("step")
     from_here_on = Window.partitionBy(*_SERIES, "step_day").orderBy(F.desc("hour_start"))
+    nearby = written(
+        steps.withColumn("day_start", F.explode(nearby_days)).join(local, [*_SERIES, "day_start"])
+    )
     return (
-        steps.withColumn("day_start", F.explode(nearby_days))
-        .join(local, [*_SERIES, "day_start"])
-        .join(hours, ["city", "day_start"])
+        look_up(days.select("city", "day_start", "hours"), nearby, ["city", "day_start"])
+        .select(*nearby.columns, F.inline("hours"))
         .where(anomaly.isNotNull())
         .withColumn("evidence", F.sum(toward_new).over(from_here_on))
         .groupBy(*steps.columns)

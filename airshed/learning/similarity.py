@@ -1,12 +1,15 @@
 """Nearest neighbours among cities that are described by vectors.
 
 Some cities serve as pivots, and every city lives in the cell of its nearest pivot. A city searches
-its own cell first. How far it had to go there decides which other cells are worth a visit. Vectors
-meet only in tiles of bounded size, from which just the best few matches come back as rows.
+its own cell first. How far it had to go there decides which other cells are worth a visit.
+
+Long vectors have nearly every cell within reach, so a city is never copied to the cells that it
+visits. Cities and cells are stored in packs of bounded size, tasks read the packs that they
+compare, and just the best few matches come back as rows.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +24,19 @@ from airshed.session import checkpointed
 _MAX_PIVOTS = 65_536
 _TILE_SIZE = 512
 
+# A pack holds about so many cities, or fewer if their vectors would have more than so many values.
+_PACK_SIZE = 4096
+_PACK_VALUES = 2**20
+
+# At most so many tasks share the visits of a pack, and each sends on only a city's best matches.
+_TASKS_PER_PACK = 4
+
+# Far more than the relative rounding error of `_squared_gaps`.
+_ROUNDING = 1e-9
+
+# Given a pair of packs, for each of its blocks in turn: which of the seekers search it.
+_Visitors = Callable[[tuple], Iterator[np.ndarray]]
+
 
 def similar_cities(readings: DataFrame, pollutant: str = "no2", count: int = 5) -> DataFrame:
     """For each city measured at every hour of the day, those with the most similar daily cycle."""
@@ -47,24 +63,30 @@ def nearest_vectors(
     behind a border, so the default finds nearly all of them in far fewer cells.
     """
     points = checkpointed(points.select("city", "vector"))
-    pivots = _pivots(points, cell_size)
+    total = points.count()
+    pivots = _pivots(points, total, cell_size)
     housed = checkpointed(points.withColumn("cell", _home_cell(pivots)))
     # Of many cities with the very same vector, only the first few by name can ever be chosen.
     turn = F.row_number().over(Window.partitionBy("vector").orderBy("city"))
     candidates = housed.withColumn("turn", turn).where(F.col("turn") <= count + 1)
-    blocks = checkpointed(_tiles(candidates, "candidates"))
-    at_home = checkpointed(_best(_matches(housed, blocks, count), count))
-    radii = at_home.where(F.col("place") == count).select("city", "distance")
-    visits = housed.join(radii, "city", "left").select(
-        "city", "vector", F.explode(_cells_to_visit(pivots, count, reach)).alias("cell")
+    values = total * pivots.value.shape[-1]
+    packs = math.ceil(max(total / _PACK_SIZE, values / _PACK_VALUES, 1))
+    blocks = _packed_blocks(candidates, packs)
+    unbounded = housed.withColumns(dict.fromkeys(("radius", "bound"), F.lit(math.inf)))
+    local = _matches(_packed_seekers(unbounded, packs), blocks, _residents, count)
+    at_home = checkpointed(_best(local, count))
+    radii = at_home.where(F.col("place") == count).select("city", F.col("distance").alias("radius"))
+    bounded = (
+        housed.join(radii, "city", "left")
+        .fillna(math.inf, "radius")
+        .withColumn("bound", _bound(pivots, count))
     )
-    abroad = _matches(checkpointed(visits), blocks, count)
+    abroad = _matches(_packed_seekers(bounded, packs), blocks, _within_reach(pivots, reach), count)
     return _best(at_home.drop("place").unionByName(abroad), count)
 
 
-def _pivots(points: DataFrame, cell_size: int) -> Broadcast:
+def _pivots(points: DataFrame, total: int, cell_size: int) -> Broadcast:
     """A few times the root of the number of points balances finding a cell against searching it."""
-    total = points.count()
     wanted = min(math.ceil(total / cell_size), 4 * math.isqrt(total), _MAX_PIVOTS)
     drawn = points.orderBy(F.xxhash64("city"), "city").limit(wanted).collect()
     vectors = np.unique(np.array([row["vector"] for row in drawn]), axis=0)
@@ -79,60 +101,123 @@ def _home_cell(pivots: Broadcast) -> Column:
     return F.pandas_udf(nearest, "int")("vector")
 
 
-def _cells_to_visit(pivots: Broadcast, count: int, reach: float) -> Column:
-    def within_reach(vectors: pd.Series, homes: pd.Series, radii: pd.Series) -> pd.Series:
-        centres = pivots.value
-        gaps = (row for part in _stacks(vectors) for row in _squared_gaps(part, centres))
-        visits = []
-        for to_pivots, home, radius in zip(gaps, homes, radii.fillna(np.inf)):
-            if len(centres) > count:
-                radius = min(radius, math.sqrt(np.partition(to_pivots, count)[count]))
-            apart = np.linalg.norm(centres - centres[home], axis=1)
-            near = to_pivots - to_pivots[home] <= 2 * reach * radius * np.maximum(apart, 1e-300)
-            near[home] = False
-            visits.append(np.flatnonzero(near))
-        return pd.Series(visits)
+def _bound(pivots: Broadcast, count: int) -> Column:
+    """The farthest that the last neighbour can be. Pivots are cities too, so they limit it."""
 
-    return F.pandas_udf(within_reach, "array<int>")("vector", "cell", "distance")
+    def tighten(vectors: pd.Series, radii: pd.Series) -> pd.Series:
+        if len(pivots.value) <= count:
+            return radii
+        gaps = (_squared_gaps(part, pivots.value) for part in _stacks(vectors))
+        to_pivots = [np.sqrt(np.partition(part, count)[:, count]) for part in gaps]
+        return np.fmin(radii, np.concatenate(to_pivots))
 
+    return F.pandas_udf(tighten, "double")("vector", "radius")
 
-def _tiles(rows: DataFrame, name: str) -> DataFrame:
-    """Pack each cell's cities into arrays of about `_TILE_SIZE`, however crowded the cell is."""
-    tile_counts = rows.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_SIZE).alias("tiles"))
-    # There is one count per pivot, so `_MAX_PIVOTS` bounds the broadcast.
+
+def _residents(pair: tuple) -> Iterator[np.ndarray]:
+    return (pair.homes == cell for cell in pair.cells)
+
+
+def _within_reach(pivots: Broadcast, reach: float) -> _Visitors:
+    def visitors(pair: tuple) -> Iterator[np.ndarray]:
+        ours = pair.seekers_vectors.reshape(len(pair.seekers), -1)
+        homes = pivots.value[pair.homes]
+        to_home = ((ours - homes) ** 2).sum(axis=1)
+        for cell in pair.cells:
+            to_pivot = ((ours - pivots.value[cell]) ** 2).sum(axis=1)
+            apart = np.maximum(np.linalg.norm(homes - pivots.value[cell], axis=1), 1e-300)
+            yield (to_pivot - to_home <= 2 * reach * pair.bounds * apart) & (pair.homes != cell)
+
+    return visitors
+
+
+def _packed(rows: DataFrame, key: Column, packs: int, partitions: int) -> DataFrame:
+    """Deal the rows out by `key` into so many arrays, named `rows`, and those into partitions."""
     return (
-        rows.join(F.broadcast(tile_counts), "cell")
+        rows.groupBy(F.pmod(F.xxhash64(key), F.lit(packs)).cast("int").alias("pack"))
+        .agg(F.collect_list(F.struct(*rows.columns)).alias("rows"))
+        .repartitionById(partitions, "pack")
+    )
+
+
+def _packed_seekers(seekers: DataFrame, packs: int) -> DataFrame:
+    return checkpointed(
+        _packed(seekers, F.col("city"), packs, packs).select(
+            "pack",
+            F.col("rows.city").alias("seekers"),
+            F.flatten("rows.vector").alias("seekers_vectors"),
+            F.col("rows.cell").alias("homes"),
+            F.col("rows.radius").alias("radii"),
+            F.col("rows.bound").alias("bounds"),
+        )
+    )
+
+
+def _packed_blocks(candidates: DataFrame, packs: int) -> DataFrame:
+    """Cut each cell into blocks of about `_TILE_SIZE`, however crowded it is, and pack those."""
+    tile_counts = candidates.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_SIZE).alias("tiles"))
+    # There is one count per pivot, so `_MAX_PIVOTS` bounds the broadcast.
+    blocks = (
+        candidates.join(F.broadcast(tile_counts), "cell")
         .groupBy("cell", F.pmod(F.xxhash64("city"), "tiles").alias("tile"))
-        .agg(F.sort_array(F.collect_list(F.struct("city", "vector"))).alias(name))
-        .select(
-            "cell",
-            F.col(f"{name}.city").alias(name),
-            F.flatten(f"{name}.vector").alias(f"{name}_vectors"),
+        .agg(F.sort_array(F.collect_list(F.struct("city", "vector"))).alias("block"))
+        .withColumns({"size": F.size("block"), "vectors": F.flatten("block.vector")})
+        .select("cell", "tile", "size", "block.city", "vectors")
+    )
+    return checkpointed(
+        _packed(blocks, F.struct("cell", "tile"), packs, min(packs, _TASKS_PER_PACK)).select(
+            F.flatten("rows.city").alias("candidates"),
+            F.flatten("rows.vectors").alias("candidates_vectors"),
+            F.col("rows.cell").alias("cells"),
+            F.col("rows.size").alias("sizes"),
         )
     )
 
 
-def _matches(seekers: DataFrame, blocks: DataFrame, count: int) -> DataFrame:
-    """Each seeker's nearest `count` from every block of the cell that it is visiting."""
+def _matches(seekers: DataFrame, blocks: DataFrame, visitors: _Visitors, count: int) -> DataFrame:
+    """Matches that include each seeker's nearest `count` within its radius in the cells it visits.
+
+    A task holds one pack of seekers while its share of the packed blocks streams past, so the
+    pairs of packs are neither shuffled nor stored.
+    """
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for tile in (tile for batch in batches for tile in batch.itertuples()):
-            ours = tile.seekers_vectors.reshape(len(tile.seekers), -1)
-            theirs = tile.candidates_vectors.reshape(len(tile.candidates), -1)
-            chosen = _squared_gaps(ours, theirs).argsort(axis=1, kind="stable")[:, : count + 1]
-            yield pd.DataFrame(
-                {
-                    "city": np.repeat(tile.seekers, chosen.shape[1]),
-                    "similar_city": tile.candidates[chosen.ravel()],
-                    "distance": np.linalg.norm(ours[:, None] - theirs[chosen], axis=2).ravel(),
-                }
-            )
-
-    tiles = _tiles(seekers, "seekers").join(blocks, "cell")
-    found = tiles.mapInPandas(search, "city string, similar_city string, distance double")
+        pack, best = None, None
+        for pair in (pair for batch in batches for pair in batch.itertuples()):
+            if pair.pack != pack:
+                # One more than `count`, since a seeker also meets itself.
+                pack, best = pair.pack, np.repeat(pair.radii[:, None], count + 1, axis=1)
+            yield from _improvements(pair, visitors, best)
+
+    pairs = blocks.crossJoin(seekers.hint("shuffle_replicate_nl"))
+    found = pairs.mapInPandas(search, "city string, similar_city string, distance double")
     return found.where(F.col("city") != F.col("similar_city"))
 
 
+def _improvements(pair: tuple, visitors: _Visitors, best: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The matches that equal or beat a seeker's `best` distances so far, which they then enter."""
+    ours = pair.seekers_vectors.reshape(len(pair.seekers), -1)
+    cuts = np.cumsum(pair.sizes)[:-1]
+    blocks = np.split(pair.candidates_vectors.reshape(len(pair.candidates), -1), cuts)
+    for visiting, names, theirs in zip(visitors(pair), np.split(pair.candidates, cuts), blocks):
+        gaps = _squared_gaps(ours[visiting], theirs)
+        may_gain = gaps.min(axis=1) - _ROUNDING * gaps[:, 0] <= best[visiting, -1] ** 2
+        rows = np.flatnonzero(visiting)[may_gain]
+        if not len(rows):
+            continue
+        chosen = gaps[may_gain].argsort(axis=1, kind="stable")[:, : best.shape[1]]
+        distances = np.linalg.norm(ours[rows, None] - theirs[chosen], axis=2)
+        best[rows] = np.sort(np.hstack([best[rows], distances]))[:, : best.shape[1]]
+        kept = distances <= best[rows, -1:]
+        yield pd.DataFrame(
+            {
+                "city": np.repeat(pair.seekers[rows], kept.sum(axis=1)),
+                "similar_city": names[chosen[kept]],
+                "distance": distances[kept],
+            }
+        )
+
+
 def _best(matches: DataFrame, count: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("city").orderBy("distance", "similar_city"))
     ranked = matches.withColumn("place", place).where(F.col("place") <= count)

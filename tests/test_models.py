@@ -22,6 +22,7 @@ from airshed.plans.models import model_scores
 from airshed.sources.inputs import READINGS
 from tests.comparison import assert_holds_sql, assert_same_table
 from tests.rows import START, arrow_table, readings_frame, tuples
+from tests.work import work_of
 
 COLUMNS = list(POLLUTANTS)
 
@@ -239,6 +240,29 @@ class TestSimilarity:
         found = similarity.nearest_vectors(spark.createDataFrame(points), 5, reach, cell_size=40)
         assert self.recall(found, vectors) >= wanted
 
+    @pytest.mark.parametrize("cell_size", [25, 1000])
+    def test_exact_search_over_many_packs_does_not_copy_cities_to_cells(
+        self, spark, as_if_large, monkeypatch, cell_size
+    ):
+        """Every cell is within reach of such long vectors, and whole numbers make many ties."""
+        monkeypatch.setattr(similarity, "_PACK_SIZE", 400, raising=False)
+        vectors = np.random.default_rng(1).integers(-3, 4, size=(2000, 40)).astype(float)
+        names = [f"city {n:04}" for n in range(len(vectors))]
+        points = spark.createDataFrame(pd.DataFrame({"city": names, "vector": vectors.tolist()}))
+        found = []
+
+        def search():
+            nearest = similarity.nearest_vectors(points, 3, reach=1, cell_size=cell_size)
+            found.extend(nearest.select("city", "place", "similar_city").collect())
+
+        assert work_of(spark, search).bytes_shuffled < 8 * vectors.nbytes
+        orders = (((vectors - own) ** 2).sum(axis=1).argsort(kind="stable") for own in vectors)
+        assert sorted(map(tuple, found)) == [
+            (name, place, names[order[place]])
+            for name, order in zip(names, orders)
+            for place in (1, 2, 3)
+        ]
+
 
 class TestPollutantMix:
     @pytest.mark.parametrize("copies", [1, 4])
@@ -387,5 +411,17 @@ class TestLevelShifts:
             assert sum((city, pollutant) in found for city in lasting) >= 28, pollutant
             assert not any((city, pollutant) in found for city in passing), pollutant
 
+    def test_hours_are_not_shuffled_again_for_their_days_or_to_time_a_shift(self, spark, configure):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        rows = [
+            {"city": f"city {n}", "ts": START + hour * HOUR, "so2": 9 if n or hour < 245 else 27}
+            for n in range(8)
+            for hour in range(20 * 24)
+        ]
+        readings, found = readings_frame(spark, rows), []
+        work = work_of(spark, lambda: found.extend(level_shifts(readings).collect()))
+        assert [shift[:4] for shift in found] == [("city 0", "so2", START + 245 * HOUR, "rise")]
+        assert work.rows_shuffled < 3 * len(rows)
+
     def test_short_and_dirty_series_give_no_shifts(self, spark, awkward_dir):
         assert level_shifts(READINGS.load(spark, awkward_dir)).isEmpty()

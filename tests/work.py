@@ -15,6 +15,7 @@ class Work(NamedTuple):
     rows_shuffled: int
     rows_written: int
     most_rows_shuffled_to_a_task: int
+    bytes_shuffled: int
 
 
 def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
@@ -36,6 +37,7 @@ def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Output Metrics"]["Records Written"] for task in tasks),
         max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
+        sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
     )
 
 
