@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from airshed.model import LIMITS, READING_KEY
 from airshed.operators import validation
 from airshed.operators.dates import with_reading_date
-from airshed.session import written
 from airshed.sources.inputs import READINGS
 from airshed.sources.layout import Layout
 from airshed.sources.store import Store
@@ -44,7 +43,7 @@ def publish_daily_report(
     readings: DataFrame, cities: DataFrame, store: Store, limits: dict[str, float] = LIMITS
 ) -> None:
     """Rebuild all three tables from the archive."""
-    judged = written(validation.judge(readings, cities))
+    judged = validation.judge(readings, cities)
     store.table(INVALID_READINGS).replace(validation.left_out(judged))
     store.table(VALIDATED_READINGS).replace(with_reading_date(validation.cleaned(judged)))
     report = validation.daily_report(store.read(VALIDATED_READINGS), limits)

@@ -1,5 +1,7 @@
 """Cleaning the archive for official figures, with a reason for everything that is left out."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from airshed.functions.clock import DAY, period_start, utc_date
 from airshed.functions.columns import one_row_each
 from airshed.model import LIMITS, POLLUTANTS
 from airshed.operators.lookup import look_up
+from airshed.operators.partitioning import split_off_crowded
 from airshed.operators.quality import resolve_names
 from airshed.operators.totals import hourly_totals, mean_from_totals
 from airshed.session import written
@@ -16,26 +19,31 @@ MIN_HOURS = 18
 # A city whose carbon monoxide is mostly below this reports it in mg/m³.
 CO_IN_MILLIGRAMS_BELOW = 25
 
+# Several times what polling gives. A city's day with more rows is reduced before a task sorts it.
+CROWDED_DAY_ROWS = 5_000
+
+_CITY_DAY = ["listed_city", "day_start"]
+
 
-def judge(readings: DataFrame, cities: DataFrame) -> DataFrame:
+def judge(
+    readings: DataFrame, cities: DataFrame, max_day_rows: int = CROWDED_DAY_ROWS
+) -> DataFrame:
     """Each distinct reading with its copies, its listed_city, and the reason to skip it, or null.
 
     The reasons are unknown_city, no_time, superseded (by a higher id for the city and time) and
-    stuck (all pollutants equal those of the city's preceding current reading).
+    stuck (all pollutants equal those of the city's preceding current reading). The result is
+    stored, so it is cheap to read more than once.
     """
-    names = resolve_names(readings, cities).select("raw_city", "city").toDF("city", "listed_city")
-    distinct = readings.groupBy(readings.columns).agg(F.count("*").alias("copies"))
-    rows = written(look_up(distinct, written(names.dropna()), ["city"], "left"))
-    newest = F.max(F.struct("reading_id", F.struct(*POLLUTANTS).alias("values"))).alias("newest")
-    current = rows.dropna(subset=["listed_city", "ts"]).groupBy("listed_city", "ts").agg(newest)
-    reason = (
-        F.when(F.isnull("listed_city"), "unknown_city")
-        .when(F.isnull("ts"), "no_time")
-        .when(F.isnull("is_stuck"), "superseded")
-        .when(F.col("is_stuck"), "stuck")
-    )
-    compared = _against_predecessor(current.select("listed_city", "ts", "newest.*"))
-    return rows.join(compared, "reading_id", "left").select(*rows.columns, reason.alias("reason"))
+    rows = _with_listed_city(readings, cities).withColumn("day_start", period_start("ts", DAY))
+    unplaced = F.when(F.isnull("listed_city"), "unknown_city").when(F.isnull("ts"), "no_time")
+    in_days = written(_judge_within_days(rows.where(unplaced.isNull()), max_day_rows))
+    parts = [
+        in_days.where(~F.col("opens_day")),
+        written(_judge_openings(in_days)),
+        written(_with_copies(rows.where(unplaced.isNotNull())).withColumn("reason", unplaced)),
+    ]
+    columns = [*readings.columns, "copies", "listed_city", "reason"]
+    return reduce(DataFrame.union, [part.select(columns) for part in parts])
 
 
 def left_out(judged: DataFrame) -> DataFrame:
@@ -102,17 +110,75 @@ def daily_report(
     )
 
 
-def _against_predecessor(current: DataFrame) -> DataFrame:
-    """reading_id and is_stuck. A task sorts a city's day, and is told how the last one ended."""
-    rows = current.withColumn("day_start", period_start("ts", DAY))
-    by_day = Window.partitionBy("listed_city").orderBy("day_start")
-    carried = (
-        rows.groupBy("listed_city", "day_start")
-        .agg(F.max_by("values", "ts").alias("last"))
-        .select("listed_city", "day_start", F.lag("last").over(by_day).alias("carried"))
+def _with_listed_city(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """Only the spellings that are not listed themselves are looked up, as they are far fewer."""
+    strays = (
+        resolve_names(readings, cities)
+        .where(F.col("match_kind") != "exact")
+        .select("raw_city", "city", "match_kind")
+        .toDF("city", "match", "match_kind")
+    )
+    listed = F.when(F.isnull("match_kind"), F.col("city")).otherwise(F.col("match"))
+    matched = look_up(readings, written(strays), ["city"], "left")
+    return matched.select(*readings.columns, listed.alias("listed_city"))
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _thinned(crowded: DataFrame) -> DataFrame:
+    """Merge copies and set old versions `aside`, which leaves a day at most one row a second."""
+    moment = ["listed_city", "ts"]
+    newest = crowded.groupBy(moment).agg(F.max("reading_id").alias("reading_id"))
+    return (
+        _with_copies(crowded)
+        .join(newest.withColumn("is_newest", F.lit(True)), [*moment, "reading_id"], "left")
+        .withColumn("aside", F.when(F.isnull("is_newest"), F.col("reading_id")))
+        .drop("is_newest")
+    )
+
+
+def _judge_within_days(rows: DataFrame, max_day_rows: int) -> DataFrame:
+    """Add copies, reason, opens_day and closes_day, all from one sort of each city's day."""
+    ordinary, crowded = split_off_crowded(rows, max_day_rows, _CITY_DAY)
+    counted = ordinary.withColumns({"copies": F.lit(1), "aside": F.lit(None).cast("bigint")})
+    if crowded is not None:
+        counted = counted.unionByName(_thinned(crowded))
+
+    rest = [name for name in rows.columns if name not in (*_CITY_DAY, "ts", "reading_id")]
+    in_day = Window.partitionBy(*_CITY_DAY, "aside").orderBy("ts", F.desc("reading_id"), *rest)
+    alike = in_day.rangeBetween(Window.currentRow, Window.currentRow)
+    earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    all_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ts, is_current, values = F.col("ts"), F.col("is_current"), F.struct(*POLLUTANTS)
+    versions = {
+        "copies": F.sum("copies").over(alike),
+        "is_first_copy": F.rank().over(in_day) == F.row_number().over(in_day),
+        "is_current": F.isnull("aside") & ~ts.eqNullSafe(F.lag(ts).over(in_day)),
+        "last_ts": F.max(ts).over(all_day),
+    }
+    reason = F.when(~is_current, "superseded").when(values.eqNullSafe(F.col("before")), "stuck")
+    return (
+        counted.withColumns(versions)
+        .where("is_first_copy")
+        .withColumn("before", F.last(F.when(is_current, values), ignorenulls=True).over(earlier))
+        .select(
+            *rows.columns,
+            "copies",
+            reason.alias("reason"),
+            (is_current & F.isnull("before")).alias("opens_day"),
+            (is_current & (ts == F.col("last_ts"))).alias("closes_day"),
+        )
     )
-    in_day = Window.partitionBy("listed_city", "day_start").orderBy("ts")
-    before = F.coalesce(F.lag("values").over(in_day), "carried")
-    return rows.join(carried, ["listed_city", "day_start"]).select(
-        "reading_id", F.col("values").eqNullSafe(before).alias("is_stuck")
+
+
+def _judge_openings(in_days: DataFrame) -> DataFrame:
+    """Each day's first current reading, compared with the last of the city's preceding day."""
+    values = F.struct(*POLLUTANTS)
+    before = F.lag(values).over(Window.partitionBy("listed_city").orderBy("ts"))
+    return (
+        in_days.where(F.col("opens_day") | F.col("closes_day"))
+        .withColumn("reason", F.when(values.eqNullSafe(before), "stuck"))
+        .where("opens_day")
     )
