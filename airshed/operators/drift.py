live_distribution_drift: count values a few cities at a time

Symptom: Each scan task held a hash table of all distinct values in its split, up to eight per reading, which spills as splits hold more rows or cities.
Evidence: On 0.09 GB that stage held 352 MB in a task, twice as much as any other, and passed on 17.6 million rows in 410 MB.
Fix: Readings are dealt out by city and side in pieces of limited size and sorted before they fan out, and measures travel as numbers. A crowded city is split too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2509 -> 1765 s, shuffle 6.46 -> 5.19 GB, spill 1.08 -> 0.18 GB, read 4.88 -> 3.43 GB, longest task 74 -> 18 s, peak JVM execution memory of a task 885 -> 1141 MB; at 6 GB of input CPU 12844 -> 7561 s, shuffle 47.29 -> 38.80 GB, spill 8.34 -> 0.30 GB, read 31.07 -> 20.67 GB, longest task 110 -> 33 s, peak JVM execution memory of a task 2586 -> 1781 MB; with hot keys, at 1 GB of input CPU 2265 -> 1713 s, shuffle 5.93 -> 4.90 GB, spill 0.93 -> 0.21 GB, read 4.60 -> 3.25 GB, longest task 64 -> 19 s, peak JVM execution memory of a task 885 -> 1174 MB.

@@ -20,14 +20,22 @@ def distribution_drift(archive: DataFrame, live: DataFrame) -> DataFrame:
     All of it is exact. Readings are reduced to counts per distinct value, and these are summed up
     in even slices, so that no city's values meet in one task. drift is the Kolmogorov-Smirnov
     distance, and null if a side is empty.
+
+    A task holds every distinct value that it counts, up to eight per reading. So the readings are
+    first dealt out by city in pieces of limited size, which also splits a crowded city, and the
+    measures go by their numbers until the end.
     """
     archived, streamed = (
         placed(rows).select("city", *MEASURES, F.lit(side).alias("side"))
         for side, rows in zip(_SIDES, (archive, live))
     )
-    per_measure = one_row_each("measure", MEASURES, value=lambda name: F.col(name).cast("double"))
+    per_measure = one_row_each(
+        "measure", range(len(MEASURES)), value=lambda number: F.col(MEASURES[number]).cast("double")
+    )
     values = (
         archived.union(streamed)
+        .hint("rebalance", "city", "side")
+        .sortWithinPartitions("city")
         .select("city", "side", per_measure)
         .where(F.isnotnull("value"))
         .groupBy(*_KEY, "value")
@@ -42,4 +50,5 @@ def distribution_drift(archive: DataFrame, live: DataFrame) -> DataFrame:
         look_up(running, counts, _KEY)
         .groupBy(counts.columns)
         .agg(*medians, F.max(F.abs(share["archive"] - share["live"])).alias("drift"))
+        .withColumn("measure", F.get(F.lit(list(MEASURES)), F.col("measure")))
     )

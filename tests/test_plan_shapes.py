@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.model import MEASURES
+from airshed.operators.drift import distribution_drift
 from airshed.operators.lookup import look_up
 from airshed.operators.messages import usable_readings
 from airshed.operators.partitioning import split_off_crowded, thin_out_copies
@@ -127,6 +129,19 @@ def test_dense_cluster_stays_spread_when_a_remote_city_seeks_neighbours_in_it(sp
     assert work_of(spark, compared.collect).most_rows_shuffled_to_a_task < 1000
 
 
+def test_no_task_counts_the_values_of_a_whole_split_or_crowded_city_for_drift(spark, configure):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
+    readings = spark.range(0, 24_000, numPartitions=3).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 100)) AS city",
+        "id AS ts",
+        *[f"id / 7 AS {name}" for name in MEASURES],
+    )
+    work = work_of(spark, lambda: distribution_drift(readings, readings.limit(1)).collect())
+    # Each split has 64,000 distinct values, and so has the crowded city.
+    assert work.most_rows_shuffled_by_a_task < 40_000
+    assert work.most_rows_shuffled_to_a_task < 40_000
+
+
 @pytest.fixture
 def one_third_in_one_city(spark):
     rows = spark.range(0, 30_000, numPartitions=8)

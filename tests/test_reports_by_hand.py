@@ -159,6 +159,19 @@ def test_drift_is_the_widest_gap_between_the_distributions(report):
     assert found == [("co", 1, 0, 9, None, None), ("o3", 4, 5, 2, 4, approx(3 / 4 - 1 / 5))]
 
 
+def test_drift_counts_copies_and_empty_names_but_no_row_without_city_or_time(report):
+    archive = [at(0, aqi=1) | {"reading_id": 7}] * 2 + [at(0, aqi=5), at(0, "B")]
+    archive += [at(0, None, aqi=3), {"city": "A", "aqi": 3}, at(0, "", temperature=-0.0)]
+    live = [message(1, "A", START, aqi=5, pm10=2)] * 2 + [message(2, "", START, temperature=0)]
+    live += [message(3, None, START, aqi=3), message(4, "A", START) | {"payload": None}]
+    columns = "city measure archive_count live_count archive_median live_median drift"
+    assert report("live_distribution_drift", columns, archive, [(TOPIC_MESSAGES, live)]) == [
+        ("", "temperature", 1, 1, 0, 0, 0),
+        ("A", "aqi", 3, 2, 1, 5, approx(2 / 3)),
+        ("A", "pm10", 0, 2, None, 2, None),
+    ]
+
+
 def test_daily_report_accounts_for_everything_that_it_leaves_out(spark, store):
     rows = [at(hour * HOUR, "Fès", co=9 + hour % 2, o3=hour - 1) for hour in range(18)]
     rows += [at(0, " fes", co=9, o3=-2), at(3 * DAY, "Fès", co=10, o3=16), at(0), {"city": "Fès"}]

@@ -16,6 +16,7 @@ class Work(NamedTuple):
     rows_written: int
     most_rows_shuffled_to_a_task: int
     bytes_shuffled: int
+    most_rows_shuffled_by_a_task: int
 
 
 def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
@@ -32,12 +33,14 @@ def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
         events.seek(start)
         lines = events.read(logged_bytes() - start).split(b"\n")[:-1]
     tasks = [json.loads(line)["Task Metrics"] for line in lines if b'"Task Metrics"' in line]
+    shuffled = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
     return Work(
         sum(task["Input Metrics"]["Records Read"] for task in tasks),
-        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(shuffled),
         sum(task["Output Metrics"]["Records Written"] for task in tasks),
         max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        max(shuffled, default=0),
     )
 
 
