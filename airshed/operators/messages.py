stream_window_version_log: gather rows by city before they grow

Symptom: The version log shuffled 379 MB for 0.04 GB of messages.
Evidence: Every task saw most cities, so a day's 140,000 windows reached the state store as about 665,000 partial rows (38 MB). They were then shuffled again with the terms of the correlations already added (21 MB).
Fix: Messages are dealt out in ranges of city and id before they fan out, which also splits a crowded city, and changed windows go to their city before those terms are added. Nothing is broadcast.
Effect: at 1 GB of input CPU 1222 -> 1436 s, shuffle 5.76 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.93 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 6531 -> 3699 s, shuffle 33.38 -> 10.60 GB, spill 7.44 -> 0.00 GB, read 7.68 -> 11.49 GB, longest task 158 -> 9 s, peak JVM execution memory of a task 918 -> 503 MB; with hot keys, at 1 GB of input CPU 1260 -> 1315 s, shuffle 5.76 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.93 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -80,6 +80,16 @@ def usable_readings(messages: DataFrame, pollutants: Sequence[str] = POLLUTANTS)
     return accepted(decode(messages, pollutants))
 
 
+def gather_by_city(messages: DataFrame) -> DataFrame:
+    """Deal out messages evenly, so that only a crowded city's are divided among several tasks.
+
+    This also works on a stream. The bounds are sampled in a pass of their own, which is why it is
+    done before the costly decoding. A rough match of the name will do, as it decides only the task.
+    """
+    city = F.regexp_extract(F.col("payload").cast("string"), r'"city"\s*:\s*"([^"]*)', 1)
+    return messages.repartitionByRange(city, "message_id")
+
+
 def flat_readings(messages: DataFrame, id_column: str = "message_id") -> DataFrame:
     """One flat reading per message, usable or not, with the message's id as `id_column`."""
     return decode(messages).select(F.col("message_id").alias(id_column), *READING_COLUMNS)

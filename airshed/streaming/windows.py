@@ -10,8 +10,9 @@ from airshed.functions.clock import HOUR, utc_date
 from airshed.model import LIMITS, WINDOW_HOURS, WINDOW_KEY
 from airshed.operators import totals, windows
 from airshed.operators.dates import with_window_date
-from airshed.operators.messages import usable_readings
+from airshed.operators.messages import gather_by_city, usable_readings
 from airshed.operators.ordering import last_per_key
+from airshed.operators.partitioning import spread_by
 from airshed.sources.layout import Layout
 from airshed.sources.store import Store
 from airshed.sources.topics import Topic
@@ -72,14 +73,18 @@ def start_version_log(
 ) -> StreamingQuery:
     """Append a new version of every window that a batch touches, leaving earlier ones as they are.
 
-    Correlations and threshold temperatures span the city's windows of that batch only.
+    Correlations and threshold temperatures span the city's windows of that batch only. Messages are
+    gathered by city before they fan out, or every task would shuffle its own part of every window.
     """
     table = store.table(WINDOW_VERSIONS)
 
     def write(changed: DataFrame, batch: str) -> None:
-        table.append_batch(windows.with_city_insights(changed, limits), batch)
+        # Left to itself, Spark would shuffle the rows only after adding the terms of the insights.
+        by_city = spread_by(changed, "city")
+        table.append_batch(windows.with_city_insights(by_city, limits), batch)
 
-    updates = window_updates(usable_readings(topic.stream(store.spark)), late_seconds)
+    messages = gather_by_city(topic.stream(store.spark))
+    updates = window_updates(usable_readings(messages), late_seconds)
     return start_stream("version_log", updates, write, store, every_seconds, "update")
 
 

@@ -97,6 +97,37 @@ def test_clock_that_is_years_ahead_is_set_aside_and_makes_no_message_late(topic,
     assert tuples(store.read(early_readings_of("sliding_averages")), "message_id") == [(0,)]
 
 
+def test_version_log_shuffles_a_window_from_few_tasks_and_splits_a_crowded_city(
+    spark, configure, topic, store, send
+):
+    configure({SHUFFLE_PARTITIONS: "8"})
+    cities = [*map(str, range(20)), *["crowded"] * 100]
+    polls = [(city, START + hour * HOUR) for city in cities for hour in range(24)]
+    messages = [message(number, *poll, aqi=1) for number, poll in enumerate(polls)]
+    for file in range(8):
+        send(*messages[file::8])
+    work = work_of(spark, lambda: wait_for(windows.start_version_log(topic, store)))
+    assert work.rows_written == 21 * 47
+    assert work.rows_shuffled < len(messages) + 3 * work.rows_written
+    assert work.most_rows_shuffled_to_a_task < len(messages) / 4
+
+
+@pytest.mark.parametrize("late_seconds", [None, 2 * HOUR])
+def test_version_log_counts_repeated_ids_and_skips_broken_messages(
+    topic, store, send, late_seconds
+):
+    # These payloads are made up for the test, and broken on purpose.
+    broken = [None, b"", b"\xff\xfe", b'{"city": "A", "timest', b"[" * 5000, rb'{"city": "\ud800"}']
+    good = [message(1, "A", START, aqi=1)] * 2 + [message(2, "", START)]
+    send(*good, *[message(3, "A", START) | {"payload": payload} for payload in broken])
+    wait_for(windows.start_version_log(topic, store, late_seconds=late_seconds))
+    for city in (None, "A"):
+        send(message(1, city, START, aqi=4))
+        wait_for(windows.start_version_log(topic, store, late_seconds=late_seconds))
+    logged = tuples(store.read(windows.WINDOW_VERSIONS), "city", "message_count", "avg_aqi")
+    assert logged == [("", 1, None)] * 24 + [("A", 2, 1)] * 24 + [("A", 3, 2)] * 24
+
+
 def test_window_closes_exactly_at_the_allowance_and_leaves_no_state(topic, store, send):
     def closed_after(number, ts):
         send(message(number, "A", ts, aqi=1))
