@@ -75,20 +75,32 @@ def apply_messages(readings: DataFrame, messages: DataFrame, store: Store) -> No
     Messages are first entered in a ledger, once each. The windows that they touch are then computed
     afresh from the surrounding dates of archive and ledger. Nothing is ever added to a stored
     figure, so neither a stop half-way nor overlapping deliveries can count a message twice.
+
+    The ledger is read back only if it held messages of those dates before. Otherwise it has just
+    the ones at hand, and every window that counts any of them is touched.
     """
     ledger = store.table(APPLIED_MESSAGES)
+    entered = set(ledger.dates())
     with cached(with_reading_date(usable_readings(messages))) as incoming:
         ledger.append_new(incoming)
         days = dates_in(incoming, "reading_date")
         around = sorted({day + timedelta(step) for day in days for step in (-1, 0, 1)})
-        touched = _touched_windows(on_dates(readings, around), ledger.read(around), incoming)
+        earlier = entered.intersection(around)
+        # Only readings of the messages' own dates can be the same polls.
+        same_days = on_dates(readings, sorted(earlier.union(days)))
+        if earlier:
+            added = _added_hours(ledger.read(around), same_days)
+            added = added.unionByName(_touched_hours(incoming), allowMissingColumns=True)
+        else:
+            added = _added_hours(incoming, same_days).withColumn("touches", F.col("message_count"))
+        touched = _touched_windows(on_dates(readings, around), added)
         store.table(WINDOW_AVERAGES).upsert(with_window_date(touched))
 
 
-def _touched_windows(archived: DataFrame, applied: DataFrame, incoming: DataFrame) -> DataFrame:
+def _added_hours(applied: DataFrame, archived: DataFrame) -> DataFrame:
     counted = archived.select(*READING_KEY).distinct()
     # Resends are added up before the join, where all those of one reading would meet.
-    added = (
+    return (
         applied.groupBy(*READING_KEY)
         .agg(*totals.totals())
         .join(counted, list(READING_KEY), "left_anti")
@@ -96,12 +108,14 @@ def _touched_windows(archived: DataFrame, applied: DataFrame, incoming: DataFram
         .agg(*totals.summed(totals.total_types()))
         .withColumn("message_count", F.col("reading_count"))
     )
-    marks = totals.hourly_totals(incoming, measures=()).toDF("city", "hour_start", "touches")
-    hourly = (
-        totals.hourly_totals(archived)
-        .unionByName(added, allowMissingColumns=True)
-        .unionByName(marks, allowMissingColumns=True)
-    )
+
+
+def _touched_hours(incoming: DataFrame) -> DataFrame:
+    return totals.hourly_totals(incoming, measures=()).toDF("city", "hour_start", "touches")
+
+
+def _touched_windows(archived: DataFrame, added: DataFrame) -> DataFrame:
+    hourly = totals.hourly_totals(archived).unionByName(added, allowMissingColumns=True)
     only_messages = F.col("message_count") == F.col("reading_count")
     outcome = F.when(only_messages, "inserted").otherwise("updated").alias("outcome")
     return (

@@ -93,6 +93,32 @@ def test_updates_count_no_message_twice(crashes, readings, messages, store, awkw
     assert_holds_sql(stored, windows_sql.WINDOW_AVERAGES_UPSERT, awkward_dir)
 
 
+def test_update_of_new_dates_reads_its_messages_and_the_day_before_once(spark, store, tmp_path):
+    path = str(tmp_path / "readings")
+    day_before = [{"city": "A", "ts": START - 1 - second} for second in range(500)]
+    readings_frame(spark, day_before).write.parquet(path)
+    readings = inputs.READINGS.read(spark, path)
+    messages = frame(spark, inputs.TOPIC_MESSAGES, [message(n, "A", START + n) for n in range(500)])
+    work = work_of(spark, lambda: results.apply_messages(readings, messages, store))
+    assert work.rows_read < 600
+    assert store.read(results.APPLIED_MESSAGES).count() == 500
+    stored = tuples(store.read(results.WINDOW_AVERAGES), "reading_count", "outcome")
+    assert stored == [(500, "inserted")] + [(1000, "updated")] * 23
+
+
+def test_first_and_repeated_update_agree_on_copies_and_unplaced_rows(spark, store):
+    rows = [{"reading_id": 1, "city": "A", "ts": START, "aqi": 1}] * 2
+    readings = readings_frame(spark, [*rows, {"city": "A", "aqi": 9}, {"ts": START + 1, "aqi": 9}])
+    delivery = [message(1, "A", START + 1, aqi=4)] * 2 + [message(2, "A", START, aqi=9)]
+    delivery += [message(3, None, START, aqi=9), message(4, "", START)]
+    results.load_window_averages(readings, store)
+    for sent in (delivery, delivery, []):
+        results.apply_messages(readings, frame(spark, inputs.TOPIC_MESSAGES, sent), store)
+        stored = store.read(results.WINDOW_AVERAGES)
+        found = tuples(stored, "city", "reading_count", "avg_aqi", "outcome")
+        assert found == [("", 1, None, "inserted")] * 24 + [("A", 4, 2.5, "updated")] * 24
+
+
 def test_merge_and_update_leave_other_dates_untouched(spark, store):
     readings = readings_frame(spark, [{"city": "A", "ts": START + d * DAY} for d in (0, 5)])
     messages = frame(spark, inputs.TOPIC_MESSAGES, [message(1, "A", START + 5 * DAY + 1, aqi=2)])
